@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from bestiary.sources.scratch import checkpoint
 _HELD_OUT_EVERY = 5
 _N_HASHED_FEATURES = 4096
 _SMOOTHING = 0.05
+_MIN_STARTS = 2
+_MAX_STARTS = 10
 
 # The classifier's features: a row's moves, its abilities, and which stat is its best.
 _FEATURE_TOKENS = """flatten(array_compact(array(
@@ -79,24 +81,34 @@ def predict_primary_type(typed: DataFrame) -> DataFrame:
     return names.transform(model.transform(creatures)).select("id", "actual_type", "is_training", "predicted_type")
 
 
-def archetypes(typed: DataFrame, k: int = 6, n_starts: int = 2) -> DataFrame:
+def archetypes(typed: DataFrame, k: int = 6) -> DataFrame:
     """Cluster the creatures by k-means on their profiles, the stats' shares of their total.
 
     Gives ``cluster_no`` and ``sq_distance`` to the cluster's mean profile. Training sees each
-    distinct profile once with its weight, and the best of ``n_starts`` seeded runs is kept.
+    distinct profile once, with its number of creatures as the weight.
     """
     shares = F.array(*[F.col(stat) / F.col("stat_total") for stat in STATS])
     creatures = checkpoint(rated_creatures(typed).where("stat_total > 0").select("id", shares.alias("profile")))
-    if creatures.isEmpty():
-        return creatures.selectExpr("id", "0 AS cluster_no", "0D AS sq_distance")
-
     features = array_to_vector(F.col("profile"))
     profiles = checkpoint(creatures.groupBy("profile").count().select(features.alias("features"), "count"))
-    runs = [KMeans(k=k, weightCol="count", predictionCol="cluster_no", maxIter=100, seed=seed) for seed in range(n_starts)]
-    best = min((run.fit(profiles) for run in runs), key=lambda model: model.summary.trainingCost)
+    n_clusters = min(k, profiles.count())
+    if n_clusters < 2:
+        return creatures.selectExpr("id", "0 AS cluster_no", "0D AS sq_distance")
 
-    assigned = best.transform(creatures.withColumn("features", features))
+    assigned = _best_k_means(profiles, n_clusters).transform(creatures.withColumn("features", features))
     mean = F.array(*[F.avg(F.col("profile")[index]) for index in range(len(STATS))])
-    means = assigned.groupBy("cluster_no").agg(mean.alias("mean"))
+    k_means = F.broadcast(assigned.groupBy("cluster_no").agg(mean.alias("mean")))
     distance = " + ".join(f"pow(profile[{index}] - mean[{index}], 2)" for index in range(len(STATS)))
-    return assigned.join(F.broadcast(means), "cluster_no").selectExpr("id", "cluster_no", f"{distance} AS sq_distance")
+    return assigned.join(k_means, "cluster_no").selectExpr("id", "cluster_no", f"{distance} AS sq_distance")
+
+
+def _best_k_means(points: DataFrame, k: int) -> KMeansModel:
+    """The tightest of a few seeded runs, with further ones for as long as that leaves a cluster empty."""
+    k_means = KMeans(k=k, weightCol="count", predictionCol="cluster_no", maxIter=100)
+    runs = []
+    for seed in range(_MAX_STARTS):
+        runs.append(k_means.setParams(seed=seed, initSteps=2 + seed).fit(points))
+        best = min(runs, key=lambda run: run.summary.trainingCost)
+        if len(runs) >= _MIN_STARTS and sum(map(bool, best.summary.clusterSizes)) == k:
+            break
+    return best

@@ -1,0 +1,193 @@
+"""Run the loads, the streams and the queries against a lake.
+
+The session comes from Spark's own configuration: master, storage and Delta settings are given to
+``spark-submit``, not to this program.
+"""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bestiary import schemas
+from bestiary.analytics import queries as analytics_queries
+from bestiary.functions.urls import LAST_OFFSET, PAGE_SIZE
+from bestiary.plans import archive, details, exports, history, listing, refresh, typed
+from bestiary.plans import queries as job_queries
+from bestiary.reports import queries as report_queries
+from bestiary.sources.catalog import Catalog, RecordedCatalog
+from bestiary.sources.http import RequestPolicy
+from bestiary.sources.lake import LISTING, RAW, TYPED, Lake
+from bestiary.sources.live import LiveCatalog
+from bestiary.streaming import ingest, monitors
+from bestiary.streaming import queries as stream_queries
+from bestiary.streaming.batches import arriving_files
+
+Options = argparse.Namespace
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (job_queries, report_queries, analytics_queries, stream_queries)
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__
+}
+
+
+def _refresh(lake: Lake, options: Options) -> None:
+    """Load the listing, the raw documents and the typed table in order."""
+    if options.resume:
+        refresh.resumable_refresh(_catalog(lake, options), lake, options.resume, **_walk(options))
+    else:
+        refresh.refresh(_catalog(lake, options), lake, **_walk(options))
+
+
+def _listing(lake: Lake, options: Options) -> None:
+    """Load the listing from the catalog's pages."""
+    catalog, table = _catalog(lake, options), lake.table(LISTING)
+    if options.mode == "merge":
+        listing.merge_listing(catalog.page_responses(**_walk(options)), table)
+    else:
+        listing.load_listing(catalog, table, page_report=lake.table("page_report"), **_walk(options))
+
+
+def _details(lake: Lake, options: Options) -> None:
+    """Load one raw document per listed name."""
+    job = (lake.table(LISTING), _catalog(lake, options), lake.table(RAW))
+    if options.mode == "top-up":
+        details.top_up_details(*job)
+    elif options.mode == "retry":
+        details.load_details_with_retries(*job, lake.table("dead_letters"), options.max_requests)
+    else:
+        details.load_details(*job)
+
+
+def _typed(lake: Lake, options: Options) -> None:
+    """Load the typed table from the raw documents, or bring it up to date from the detail log."""
+    table = lake.table(TYPED)
+    if options.mode == "strict":
+        typed.load_typed_strictly(lake.table(RAW), table, lake.table("quarantine"))
+    elif options.mode == "upsert":
+        typed.upsert_typed(lake.detail_responses(), table)
+    elif options.mode == "delete-retired":
+        typed.delete_retired(lake.detail_responses(), table, lake.table("tombstones"))
+    else:
+        typed.load_typed(lake.table(RAW), table)
+
+
+def _derive(lake: Lake, options: Options) -> None:
+    """Write a further table from the lake's own."""
+    _DERIVED[options.table](lake, options.table)
+
+
+_DERIVED: dict[str, Callable[[Lake, str], object]] = {
+    "current_documents": lambda lake, name: history.write_current_documents(lake.detail_responses(), lake.table(name)),
+    "document_history": lambda lake, name: history.write_document_history(lake.detail_responses(), lake.table(name)),
+    "exported_documents": lambda lake, name: exports.export_documents(lake.creatures(), lake.table(name)),
+    "exported_pages": lambda lake, name: exports.export_pages(lake.listing(), lake.table(name)),
+    "flat": lambda lake, name: exports.normalize(lake.creatures(), Lake(lake.spark, f"{lake.folder}/{name}")),
+    "response_archive": lambda lake, name: archive.ResponseArchive(lake, name).add(lake.detail_responses()),
+}
+
+
+def _stream(lake: Lake, options: Options) -> None:
+    """Keep a table current from files that arrive in the inbox's raw, pages and details folders."""
+    raw, pages, responses = (
+        partial(arriving_files, lake.spark, f"{options.inbox}/{folder}", schema) for folder, schema in _INBOX.items()
+    )
+    table = lake.table(options.table)
+    if options.table == TYPED:
+        writer = ingest.typed_writer(raw(), table)
+    elif options.table == "listing_entries":
+        writer = ingest.entries_writer(pages(), table)
+    elif options.table == "listing_fetches":
+        writer = monitors.ListingFetches(table).writer(pages(), responses())
+    else:
+        writer = _DETAIL_STREAMS[options.table](table).writer(responses())
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+_INBOX = {"raw": schemas.RAW, "pages": schemas.PAGE_RESPONSE, "details": schemas.DETAIL_RESPONSE}
+_DETAIL_STREAMS = {
+    "current_creatures": ingest.CurrentCreatures,
+    "payloads": ingest.DistinctPayloads,
+    "request_health": monitors.RequestHealth,
+    "failure_bursts": monitors.FailureBursts,
+}
+
+
+def _query(lake: Lake, options: Options) -> None:
+    """Run a named query, and show its first rows or store all of them."""
+    result = QUERIES[options.name](lake.spark, lake.folder)
+    if options.save_as:
+        lake.store(options.save_as, result)
+    else:
+        result.show(options.rows, truncate=80)
+
+
+def _catalog(lake: Lake, options: Options) -> Catalog:
+    if not options.url:
+        return RecordedCatalog(Lake(lake.spark, options.logs or lake.folder))
+    policy = RequestPolicy(options.concurrency, timeout_seconds=options.timeout, max_requests=options.max_requests)
+    return LiveCatalog(lake, options.url, policy)
+
+
+def _walk(options: Options) -> dict:
+    return {"page_size": options.page_size, "last_offset": None if options.all_pages else options.last_offset}
+
+
+def _parser() -> argparse.ArgumentParser:
+    source = argparse.ArgumentParser(add_help=False)
+    origin = source.add_mutually_exclusive_group()
+    origin.add_argument("--url", help="ask the live service at this collection URL")
+    origin.add_argument("--logs", metavar="LAKE", help="replay this lake's response logs (default: the lake's own)")
+    source.add_argument("--concurrency", type=int, default=RequestPolicy.max_concurrent, help="requests in flight")
+    source.add_argument("--timeout", type=float, default=RequestPolicy.timeout_seconds, help="seconds per request")
+    source.add_argument("--max-requests", type=int, default=RequestPolicy.max_requests, help="attempts per key")
+
+    walk = argparse.ArgumentParser(add_help=False)
+    walk.add_argument("--page-size", type=int, default=PAGE_SIZE, help="entries per page (default: %(default)s)")
+    end = walk.add_mutually_exclusive_group()
+    end.add_argument("--last-offset", type=int, default=LAST_OFFSET, help="greatest offset (default: %(default)s)")
+    end.add_argument("--all-pages", action="store_true", help="walk the whole catalog")
+
+    parser = argparse.ArgumentParser(prog="bestiary", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> Callable:
+        own = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        own.add_argument("lake", help="the lake's folder, such as s3a://bucket/lake")
+        own.set_defaults(run=run)
+        return own.add_argument
+
+    option = command("refresh", _refresh, source, walk)
+    option("--resume", metavar="ID", help="journal the stages under this id, and skip those it has finished")
+    option = command("listing", _listing, source, walk)
+    option("--mode", choices=["replace", "merge"], default="replace")
+    option = command("details", _details, source)
+    option("--mode", choices=["replace", "top-up", "retry"], default="replace")
+    option = command("typed", _typed)
+    option("--mode", choices=["replace", "strict", "upsert", "delete-retired"], default="replace")
+    option = command("derive", _derive)
+    option("table", choices=_DERIVED)
+    option = command("stream", _stream)
+    option("table", choices=[TYPED, "listing_entries", "listing_fetches", *_DETAIL_STREAMS])
+    option("--inbox", required=True, help="the folder in which Parquet files arrive")
+    option("--every", metavar="INTERVAL", help="keep running, such as '1 minute' (default: catch up and stop)")
+    option = command("query", _query)
+    option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    option("--rows", type=int, default=PAGE_SIZE, help="rows to show (default: %(default)s)")
+    option("--save-as", metavar="TABLE", help="store the result in the lake instead of showing it")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Any failure propagates, so that a scheduler sees a non-zero exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("bestiary").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("bestiary").getOrCreate()
+    options.run(Lake(spark, options.lake), options)

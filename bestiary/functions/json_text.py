@@ -61,9 +61,9 @@ def decoded_with_verdict(text: Column, schema: StructType) -> Column:
 def canonical_json(text: Column) -> Column:
     """Well-formed JSON in the raw table's form.
 
-    Items are separated by ``", "`` and keys followed by ``": "``. Key order, nulls and number
-    values stay, and only quotes, backslashes and control characters are escaped. Spark has no such
-    writer; this Arrow batch function takes half the time of regular expressions that do the same.
+    Items are separated by ``", "`` and keys followed by ``": "``. Keys, nulls and numbers stay as
+    written, and only quotes, backslashes and control characters are escaped. Spark has no such
+    writer, and regular expressions that do the same are several times slower than this Arrow function.
     """
     return F.arrow_udf(_rewrite_batch, STRING)(text)
 
@@ -112,5 +112,15 @@ def _rewrite_batch(texts: pa.Array) -> pa.Array:
 
 
 def _rewrite(text: str) -> bytes:
+    # Once escaped quotes are spelled another way, the odd parts are exactly the strings.
+    parts = text.replace("\\\\", "\\u005c").replace('\\"', "\\u0022").split('"')
+    compact = "".join('"'.join(parts[::2]).split())
+    parts[::2] = compact.replace(",", ", ").replace(":", ": ").split('"')
+    if "\\" in text:
+        parts[1::2] = [_escape_anew(string) if "\\" in string else string for string in parts[1::2]]
     # Half a surrogate pair has no UTF-8 form, so it stays an escape.
-    return json.dumps(json.loads(text), ensure_ascii=False).encode("utf-8", "backslashreplace")
+    return '"'.join(parts).encode("utf-8", "backslashreplace")
+
+
+def _escape_anew(string: str) -> str:
+    return json.dumps(json.loads(f'"{string}"'), ensure_ascii=False)[1:-1]

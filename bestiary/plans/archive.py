@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from bestiary.functions.time import utc_day
 from bestiary.schemas import DETAIL_RESPONSE
 from bestiary.sources.files import Folder
+from bestiary.sources.lake import Lake
 
 _DAY = "request_day"
 _ARCHIVED = StructType([*DETAIL_RESPONSE.fields, StructField(_DAY, DateType())])
@@ -17,12 +18,13 @@ _ARCHIVED = StructType([*DETAIL_RESPONSE.fields, StructField(_DAY, DateType())])
 class ResponseArchive:
     """Plain partitioned Parquet that holds each response once, under the UTC day of its request."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+    def __init__(self, lake: Lake, name: str = "response_archive"):
+        self.path = f"{lake.folder}/{name}"
+        self._folder = Folder(lake.spark, self.path)
 
     def read(self) -> DataFrame:
         """All archived responses, with their ``request_day``."""
-        return self._folder.spark.read.schema(_ARCHIVED).parquet(self._folder.path)
+        return self._folder.spark.read.schema(_ARCHIVED).parquet(self.path)
 
     def add(self, responses: DataFrame) -> None:
         """Archive the responses that are not there yet.
@@ -47,7 +49,7 @@ class ResponseArchive:
     def _write(self, dated: DataFrame, mode: str) -> None:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         writer = dated.hint("rebalance", _DAY).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode, partitionBy=_DAY)
+        writer.parquet(self.path, mode, partitionBy=_DAY)
 
 
 def daily_summary(archived: DataFrame, offered: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 MAX_LOGGED_NAMES = 100
 
 _NAME = struct(name=STRING)
-_TOPPED_UP = struct(data=STRING, requested_name=STRING)
+_TOPPED_UP = struct(data=STRING, _requested_name=STRING)
 
 
 @dataclass(frozen=True)
@@ -66,15 +66,15 @@ def top_up_details(listing: Table, catalog: Catalog, raw: Table) -> DataFrame:
 
     Gives each listed name's ``action``: present, appended (with ``response_id`` and ``id``) or failed.
     """
-    stored = decode_documents(raw.read(_TOPPED_UP), "name", keep=["requested_name"])
-    held = stored.select(F.explode(F.array("name", "requested_name")).alias("name")).distinct()
+    stored = decode_documents(raw.read(_TOPPED_UP), "name", keep=["_requested_name"])
+    held = stored.select(F.explode(F.array("name", "_requested_name")).alias("name")).distinct()
     listed = listed_names(listing.read(_NAME)).select("name")
     names = checkpoint(listed.join(held.withColumn("action", F.lit("present")), "name", "left"))
 
     missing = names.where(F.col("action").isNull()).select("name")
     with _judged(_latest_answers(missing, catalog)) as answers:
         found = F.col("problem").isNull()
-        n_rows = raw.append(answers.where(found).select("data", F.col("name").alias("requested_name")))
+        n_rows = raw.append(answers.where(found).select("data", F.col("name").alias("_requested_name")))
         action = F.when(found, "appended").otherwise("failed").alias("action")
         source = F.when(found, F.col("response_id")).alias("response_id")
         looked_up = checkpoint(decode_documents(answers, "id", keep=["name", action, source]))

@@ -23,9 +23,9 @@ MAX_LOGGED_PAGES = 100
 _MERGED_LISTING = struct(
     name=STRING,
     url=STRING,
-    first_seen_at=TIMESTAMP,
-    last_seen_at=TIMESTAMP,
-    named_by=struct(requested_at=TIMESTAMP, response_id=LONG, entry_no=INT),
+    _first_seen_at=TIMESTAMP,
+    _last_seen_at=TIMESTAMP,
+    _named_by=struct(requested_at=TIMESTAMP, response_id=LONG, entry_no=INT),
 )
 
 
@@ -110,25 +110,26 @@ def merge_listing(responses: DataFrame, table: Table) -> int:
     """Upsert the entries of all good pages by URL, so that a failed page makes no entry vanish.
 
     A URL takes the name of its latest sighting that has one. The table remembers that sighting in
-    ``named_by``, so pages may be merged again or out of order. ``action`` tells what this merge did.
+    ``_named_by``, so pages may be merged again or out of order. It also gains ``_first_seen_at``,
+    ``_last_seen_at`` and ``_action``, which tells whether this merge inserted, updated or kept a row.
     """
-    sighting = F.struct("requested_at", "response_id", "entry_no")
-    sighted = entries(responses, "requested_at", "response_id").select(
+    rows = entries(responses, "requested_at", "response_id").select(
         "name",
         "url",
-        F.col("requested_at").alias("first_seen_at"),
-        F.col("requested_at").alias("last_seen_at"),
-        F.when(is_filled("name"), sighting).alias("named_by"),
+        F.col("requested_at").alias("_first_seen_at"),
+        F.col("requested_at").alias("_last_seen_at"),
+        F.when(is_filled("name"), F.struct("requested_at", "response_id", "entry_no")).alias("_named_by"),
         F.lit(False).alias("is_stored"),
     )
-    stored = table.read(_MERGED_LISTING).withColumn("is_stored", F.lit(True))
-    by_url = stored.unionByName(sighted).where(F.col("url").isNotNull()).groupBy("url")
+    if table.exists():
+        rows = rows.unionByName(table.read(_MERGED_LISTING).withColumn("is_stored", F.lit(True)))
+    by_url = rows.dropna(subset="url").groupBy("url")
     merged = by_url.agg(
-        F.max_by("name", "named_by").alias("sighted_name"),
+        F.max_by("name", "_named_by").alias("sighted_name"),
         F.min(F.when(F.col("is_stored"), F.col("name"))).alias("stored_name"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-        F.max("named_by").alias("named_by"),
+        F.min("_first_seen_at").alias("_first_seen_at"),
+        F.max("_last_seen_at").alias("_last_seen_at"),
+        F.max("_named_by").alias("_named_by"),
         F.bool_or("is_stored").alias("is_stored"),
     ).withColumn("name", F.coalesce("sighted_name", "stored_name"))
     action = (
@@ -136,5 +137,4 @@ def merge_listing(responses: DataFrame, table: Table) -> int:
         .when(F.col("name").eqNullSafe(F.col("stored_name")), "kept")
         .otherwise("updated")
     )
-    rows = merged.select(*_MERGED_LISTING.names, action.alias("action"))
-    return table.overwrite(rows, allow_empty=True, allow_new_schema=True)
+    return table.overwrite(merged.select(*_MERGED_LISTING.names, action.alias("_action")), allow_empty=True)

@@ -45,7 +45,8 @@ def listing_merge(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     copy = Lake.scratch(spark).store(LISTING, lake.listing())
     listing.merge_listing(lake.page_responses(), copy)
-    return copy.read().select("url", "name", "first_seen_at", "last_seen_at", "action")
+    noted = [F.col(f"_{name}").alias(name) for name in ("first_seen_at", "last_seen_at", "action")]
+    return copy.read().select("url", "name", *noted)
 
 
 def listing_to_pages(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -164,6 +165,6 @@ def normalize_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 def response_log_archive(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Archive the detail responses by day without their copies; shows each day's figures."""
     responses = Lake(spark, lake_dir).detail_responses()
-    store = archive.ResponseArchive(spark, f"{Lake.scratch(spark).folder}/response_archive")
+    store = archive.ResponseArchive(Lake.scratch(spark))
     store.add(responses)
     return archive.daily_summary(store.read(), responses)

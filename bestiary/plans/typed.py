@@ -71,16 +71,19 @@ def delete_retired(responses: DataFrame, table: Table, tombstones: Table) -> int
     """Delete the rows of names that got a 404 after their last good response, and count them.
 
     Faults and broken bodies say nothing about a name, so an outage deletes nothing. One tombstone
-    per row is stored before the rows go; a run that stops in between can simply be repeated.
+    per row is added before the rows go; a run that stops in between can simply be repeated.
     """
     standing = failures_since_last_good(responses).select("name", "last_good_at", "gone_since")
-    retired = checkpoint(standing.where(F.col("gone_since").isNotNull()))
+    retired = checkpoint(standing.dropna(subset="gone_since"))
     stored = table.read()
     marked = lookup(stored, retired, ["name"], "left")
-    gone = F.col("gone_since").isNotNull()
-    deleted = marked.where(gone).select("id", "name", "last_good_at", "gone_since")
-    n_deleted = tombstones.overwrite(deleted, allow_empty=True)
-    if n_deleted:
-        table.overwrite(marked.where(~gone).select(stored.columns), allow_empty=True)
+    deleted = marked.dropna(subset="gone_since").select("id", "name", "last_good_at", "gone_since")
+    if tombstones.exists():
+        retirement = ["name", "gone_since"]
+        deleted = lookup(checkpoint(deleted), tombstones.read().select(retirement).distinct(), retirement, "anti")
+    tombstones.append(deleted)
+
+    remaining = marked.where(F.col("gone_since").isNull()).select(stored.columns)
+    n_deleted = stored.count() - table.overwrite(remaining, allow_empty=True)
     log.info("typed: %d retired rows deleted", n_deleted)
     return n_deleted

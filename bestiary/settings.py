@@ -1,8 +1,14 @@
-"""Session settings that size the library's tasks."""
+"""The library's settings, which are read from the Spark session."""
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_SLICE = "spark.bestiary.rowsPerSlice"
+TABLE_FORMAT = "spark.bestiary.tableFormat"
+
+
+def table_format(spark: SparkSession) -> str:
+    """The format of a lake's tables: ``parquet``, ``orc`` or ``delta``."""
+    return spark.conf.get(TABLE_FORMAT, "parquet")
 
 
 def rows_per_slice(spark: SparkSession) -> int:

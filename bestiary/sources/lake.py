@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bestiary import schemas
+from bestiary.settings import table_format
 from bestiary.sources.scratch import scratch_folder
 from bestiary.sources.tables import Table, open_table
 
@@ -24,7 +25,6 @@ class Lake:
 
     spark: SparkSession
     folder: str
-    table_format: str = "parquet"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -33,7 +33,8 @@ class Lake:
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return open_table(self.spark, f"{self.folder}/{name}.{self.table_format}", self.table_format)
+        suffix = table_format(self.spark)
+        return open_table(self.spark, f"{self.folder}/{name}.{suffix}", suffix)
 
     def store(self, name: str, rows: DataFrame) -> Table:
         """Replace the table of that name with the rows, which may be none."""

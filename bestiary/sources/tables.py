@@ -26,7 +26,8 @@ class Table(ABC):
     """A stored table with one writer at a time. A failed write raises and changes nothing.
 
     Writes return their number of rows. A stream passes its ``batch_id``, which makes the write a
-    no-op if that batch is already stored, as it may be after a restart.
+    no-op if that batch is already stored, as it may be after a restart. Columns whose names start
+    with an underscore are a job's own bookkeeping and may come and go; all others must match.
     """
 
     def __init__(self, spark: SparkSession, path: str, table_format: str):
@@ -60,20 +61,27 @@ class Table(ABC):
         An empty or differently shaped load usually means that something broke upstream, so both
         are refused unless they are allowed.
         """
-        if not allow_new_schema and self.exists():
-            stored = self.read()
-            if stored.dtypes != frame.dtypes:
-                raise SchemaMismatchError(f"{self.path} holds {stored.dtypes}, not {frame.dtypes}")
+        if not allow_new_schema:
+            self._require_same_columns(frame)
         return self._write(frame, "overwrite", allow_empty, batch_id)
 
     def append(self, frame: DataFrame, *, batch_id: int | None = None) -> int:
-        """Add rows and leave the stored files as they are. The rows may bring new columns."""
+        """Add rows of the table's shape, and leave the stored files as they are."""
+        self._require_same_columns(frame)
         return self._write(frame, "append", True, batch_id)
 
     def side_table(self, name: str) -> "Table":
         """A table that belongs to this one, in a subfolder that readers of this one ignore."""
         return open_table(self.spark, f"{self.path}/_side/{name}", self._format)
 
+    def _require_same_columns(self, frame: DataFrame) -> None:
+        if self.exists():
+            stored, offered = (
+                [column for column in rows.dtypes if not column[0].startswith("_")] for rows in (self.read(), frame)
+            )
+            if stored != offered:
+                raise SchemaMismatchError(f"{self.path} holds {stored}, not {offered}")
+
 
 class FileTable(Table):
     """A table of plain Parquet or ORC files.
