@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bestiary.analytics.creatures import rated_creatures
 from bestiary.schemas import STATS
-from bestiary.sources.scratch import checkpoint
+from bestiary.sources.scratch import checkpoint, counted_checkpoint
 
 _HELD_OUT_EVERY = 5
 _N_HASHED_FEATURES = 4096
@@ -90,8 +90,9 @@ def archetypes(typed: DataFrame, k: int = 6) -> DataFrame:
     shares = F.array(*[F.col(stat) / F.col("stat_total") for stat in STATS])
     creatures = checkpoint(rated_creatures(typed).where("stat_total > 0").select("id", shares.alias("profile")))
     features = array_to_vector(F.col("profile"))
-    profiles = checkpoint(creatures.groupBy("profile").count().select(features.alias("features"), "count"))
-    n_clusters = min(k, profiles.count())
+    distinct = creatures.groupBy("profile").count()
+    profiles, n_profiles = counted_checkpoint(distinct.select(features.alias("features"), "count"))
+    n_clusters = min(k, n_profiles)
     if n_clusters < 2:
         return creatures.selectExpr("id", "0 AS cluster_no", "0D AS sq_distance")
 

@@ -9,12 +9,14 @@ from bestiary.analytics.creatures import move_sets
 from bestiary.operators.components import connected_components
 from bestiary.operators.joins import lookup, match
 from bestiary.operators.similar_sets import similar_sets
-from bestiary.sources.scratch import checkpoint
+from bestiary.sources.scratch import checkpoint, counted_checkpoint, measured_checkpoint
 
 BY_LEVEL = "by-level"
 MIN_COMPARED_MOVES = 5
 NEARLY_THE_SAME = Fraction(4, 5)
 
+_MOVES_PER_STRIPE = 64
+
 
 def learnsets(typed: DataFrame) -> DataFrame:
     """Per creature and version group, the moves learned by level as ``LEVEL:NAME``, in order.
@@ -69,21 +71,32 @@ def joint_learners(sets: DataFrame) -> DataFrame:
     """From rows of sorted ``moves``: ``move_a`` before ``move_b``, and ``n_both``, the sets with both.
 
     Creatures are never paired with each other, so a popular move costs nothing extra. Equal sets
-    are counted once with a weight, and each set's counts stream straight into the map-side sums, of
-    which a task holds at most one per cell of the result.
+    are counted once with a weight, and a large set is shared among the tasks in stripes. A stripe's
+    cells stream straight into the map-side sums, so no task shuffles more than the result holds.
     """
-    weighted = sets.groupBy("moves").count().select("*", F.posexplode("moves").alias("index", "move_a"))
-    cells = weighted.selectExpr("count", "move_a", "explode(slice(moves, index + 2, size(moves))) AS move_b")
+    starts = f"explode(sequence(0, greatest(size(moves) - 1, 0), {_MOVES_PER_STRIPE})) AS start"
+    stripes = sets.selectExpr("moves", starts).groupBy("moves", "start").count()
+    firsts = stripes.selectExpr("*", f"posexplode(slice(moves, start + 1, {_MOVES_PER_STRIPE})) AS (index, move_a)")
+    cells = firsts.selectExpr("count", "move_a", "explode(slice(moves, start + index + 2, size(moves))) AS move_b")
     return cells.groupBy("move_a", "move_b").agg(F.sum("count").alias("n_both"))
 
 
 def cooccurrence(typed: DataFrame, min_creatures: int = 3) -> DataFrame:
-    """The moves that at least ``min_creatures`` learn together, with their lift over chance."""
-    sets = checkpoint(move_sets(typed).where(F.size("moves") > 0).select("moves"))
-    n_creatures = sets.count()
+    """The moves that at least ``min_creatures`` learn together, with their lift over chance.
+
+    A move that fewer creatures learn can be in no result, so it leaves the sets first. That keeps a
+    document with a mass of one-off moves from costing their square.
+    """
+    sets, n_creatures = counted_checkpoint(move_sets(typed).where(F.size("moves") > 0))
+    counts, moves = measured_checkpoint(learners(sets), n_rare=F.count_if(F.col("n") < min_creatures))
+    if moves["n_rare"]:
+        common = counts.where(F.col("n") >= min_creatures).select("move")
+        kept = lookup(sets.select("id", F.explode("moves").alias("move")), common, ["move"], "semi")
+        sets = kept.groupBy("id").agg(F.sort_array(F.collect_list("move")).alias("moves"))
+
     together = joint_learners(sets).where(F.col("n_both") >= min_creatures)
     for side in "ab":
-        together = together.join(learners(sets).toDF(f"move_{side}", f"n_{side}"), f"move_{side}")
+        together = together.join(counts.toDF(f"move_{side}", f"n_{side}"), f"move_{side}")
     lift = F.expr(f"double(n_both) * {n_creatures} / (double(n_a) * n_b)")
     return together.select("move_a", "move_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 

@@ -9,7 +9,7 @@ from bestiary.operators.neighbours import nearest_neighbours
 from bestiary.operators.running import running_sum
 from bestiary.operators.skyline import skyline
 from bestiary.schemas import STATS
-from bestiary.sources.scratch import checkpoint
+from bestiary.sources.scratch import checkpoint, counted_checkpoint
 
 
 def summary_per_type(typed: DataFrame) -> DataFrame:
@@ -56,8 +56,7 @@ def total_ranking(typed: DataFrame) -> DataFrame:
 
     Ranks are worked out per distinct total and joined back; the creatures are never sorted.
     """
-    creatures = checkpoint(rated_creatures(typed).select("id", "stat_total"))
-    n_creatures = creatures.count()
+    creatures, n_creatures = counted_checkpoint(rated_creatures(typed).select("id", "stat_total"))
     totals = running_sum(creatures.groupBy("stat_total").count(), "count", "n_at_or_below", order=["stat_total"])
     return lookup(creatures, totals, ["stat_total"]).select(
         "id",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bestiary.analytics.creatures import move_sets
 from bestiary.analytics.moves import joint_learners, learners
 from bestiary.operators.joins import match
-from bestiary.sources.scratch import checkpoint
+from bestiary.sources.scratch import checkpoint, counted_checkpoint
 
 # A matrix of 2048 by 2048 votes takes 32 MB.
 MAX_BROADCAST_MOVES = 2048
@@ -34,12 +34,12 @@ def suggest_moves(typed: DataFrame, k: int = 5, max_broadcast_moves: int = MAX_B
     vote is not suggested. The votes are broadcast if there are few enough moves, else joined.
     """
     sets = checkpoint(move_sets(typed).where(F.size("moves") > 0))
-    counts = checkpoint(learners(sets))
+    counts, n_moves = counted_checkpoint(learners(sets))
     both_ways = "inline(array((move_a AS move, move_b AS move_name), (move_b AS move, move_a AS move_name)))"
     votes = joint_learners(sets).selectExpr("n_both", both_ways).join(counts, "move")
     votes = votes.selectExpr("move", "move_name", f"ceil(n_both * {_FULL_VOTE} / (n + {_SHRINKAGE})) AS vote")
 
-    elect = _elect_by_matrix if counts.count() <= max_broadcast_moves else _elect_by_join
+    elect = _elect_by_matrix if n_moves <= max_broadcast_moves else _elect_by_join
     return elect(sets, votes, k).selectExpr("id", "place", "move_name", f"votes / n_voters / {_FULL_VOTE} AS score")
 
 

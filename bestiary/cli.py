@@ -8,11 +8,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary import schemas
 from bestiary.analytics import queries as analytics_queries
 from bestiary.functions.urls import LAST_OFFSET, PAGE_SIZE
 from bestiary.plans import archive, details, exports, history, listing, refresh, typed
@@ -24,7 +22,7 @@ from bestiary.sources.lake import LISTING, RAW, TYPED, Lake
 from bestiary.sources.live import LiveCatalog
 from bestiary.streaming import ingest, monitors
 from bestiary.streaming import queries as stream_queries
-from bestiary.streaming.batches import arriving_files
+from bestiary.streaming.base import Stream
 
 Options = argparse.Namespace
 
@@ -32,7 +30,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (job_queries, report_queries, analytics_queries, stream_queries)
     for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
 
 
@@ -93,32 +91,29 @@ _DERIVED: dict[str, Callable[[Lake, str], object]] = {
 
 
 def _stream(lake: Lake, options: Options) -> None:
-    """Keep a table current from files that arrive in the inbox's raw, pages and details folders."""
-    raw, pages, responses = (
-        partial(arriving_files, lake.spark, f"{options.inbox}/{folder}", schema) for folder, schema in _INBOX.items()
-    )
-    table = lake.table(options.table)
-    if options.table == TYPED:
-        writer = ingest.typed_writer(raw(), table)
-    elif options.table == "listing_entries":
-        writer = ingest.entries_writer(pages(), table)
-    elif options.table == "listing_fetches":
-        writer = monitors.ListingFetches(table).writer(pages(), responses())
-    else:
-        writer = _DETAIL_STREAMS[options.table](table).writer(responses())
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    """Keep a table current from the files that arrive in an inbox."""
+    _STREAMS[options.table](lake.table(options.table)).watch(options.inbox, options.every)
 
 
-_INBOX = {"raw": schemas.RAW, "pages": schemas.PAGE_RESPONSE, "details": schemas.DETAIL_RESPONSE}
-_DETAIL_STREAMS = {
+_STREAMS: dict[str, type[Stream]] = {
+    TYPED: ingest.TypedRows,
+    "listing_entries": ingest.ListingEntries,
     "current_creatures": ingest.CurrentCreatures,
     "payloads": ingest.DistinctPayloads,
     "request_health": monitors.RequestHealth,
     "failure_bursts": monitors.FailureBursts,
+    "listing_fetches": monitors.ListingFetches,
 }
 
 
+def _compact(lake: Lake, options: Options) -> None:
+    """Gather a table's small files into large ones, and print the folders that may then be deleted."""
+    table = lake.table(options.table)
+    table.compact()
+    for path in table.superseded_paths():
+        print(path)
+
+
 def _query(lake: Lake, options: Options) -> None:
     """Run a named query, and show its first rows or store all of them."""
     result = QUERIES[options.name](lake.spark, lake.folder)
@@ -132,7 +127,7 @@ def _catalog(lake: Lake, options: Options) -> Catalog:
     if not options.url:
         return RecordedCatalog(Lake(lake.spark, options.logs or lake.folder))
     policy = RequestPolicy(options.concurrency, timeout_seconds=options.timeout, max_requests=options.max_requests)
-    return LiveCatalog(lake, options.url, policy)
+    return LiveCatalog(lake, options.url, policy, continue_run=options.continue_run)
 
 
 def _walk(options: Options) -> dict:
@@ -147,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--concurrency", type=int, default=RequestPolicy.max_concurrent, help="requests in flight")
     source.add_argument("--timeout", type=float, default=RequestPolicy.timeout_seconds, help="seconds per request")
     source.add_argument("--max-requests", type=int, default=RequestPolicy.max_requests, help="attempts per key")
+    source.add_argument("--continue-run", action="store_true", help="skip the names that the last run has settled")
 
     walk = argparse.ArgumentParser(add_help=False)
     walk.add_argument("--page-size", type=int, default=PAGE_SIZE, help="entries per page (default: %(default)s)")
@@ -174,9 +170,11 @@ def _parser() -> argparse.ArgumentParser:
     option = command("derive", _derive)
     option("table", choices=_DERIVED)
     option = command("stream", _stream)
-    option("table", choices=[TYPED, "listing_entries", "listing_fetches", *_DETAIL_STREAMS])
-    option("--inbox", required=True, help="the folder in which Parquet files arrive")
+    option("table", choices=_STREAMS)
+    option("--inbox", required=True, help="Parquet files arrive below INBOX/<source table>")
     option("--every", metavar="INTERVAL", help="keep running, such as '1 minute' (default: catch up and stop)")
+    option = command("compact", _compact)
+    option("table")
     option = command("query", _query)
     option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     option("--rows", type=int, default=PAGE_SIZE, help="rows to show (default: %(default)s)")

@@ -1,126 +1,130 @@
-"""Check, decode and rewrite JSON text.
+"""Check and decode JSON text with Spark's own parser.
 
 Decoding is lenient. Keys match case-sensitively, undeclared keys are dropped, and text that is no
 JSON object gives null. A *misfit*, a value of the wrong type, becomes null while its siblings and
 the array around it stay.
+
+Parsing is the main cost of nearly every job, so each function here parses a sound text once. Only
+damaged texts get a second look. All of them take the *name* of the column that holds the text.
 """
 
-import json
 from collections.abc import Callable
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from bestiary.schemas import STRING, struct
+from bestiary.schemas import BOOLEAN, STRING, struct
 
 _DAMAGED = "_damaged_text"
+_ITEMS = "_wrapped_items"
 _END = "_end_of_text"
+
+_REPORT_DAMAGE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPENS_OBJECT = r"\A\s*\{"
+_OPENS_FIRST_KEY = r'\A\s*\{\s*"'
 
 
-def is_json_object(text: Column, *, non_empty: bool = False) -> Column:
+def is_json_object(text: str, *, non_empty: bool = False) -> Column:
     """True if the whole text is one strictly well-formed JSON object. Never null.
 
-    Spark's parser stops at the first closing brace, so the text is read as the first element of an
-    array whose second element is a marker: trailing text displaces the marker. No field of the
-    text is declared, which makes this a single pass that builds no values.
+    No field of the text is declared, so the parser checks it without building any value.
     """
-    opening = r'\A\s*\{\s*"' if non_empty else r"\A\s*\{"
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
-    markers = F.from_json(wrapped, f"array<struct<{_END}:boolean>>", _STRICT)[_END]
-    return text.isNotNull() & text.rlike(opening) & markers.eqNullSafe(F.expr("array(null, true)"))
+    items = F.from_json(_before_marker(text), f"array<struct<{_END}:boolean>>", _STRICT)
+    opens = F.col(text).rlike(_OPENS_FIRST_KEY if non_empty else _OPENS_OBJECT)
+    return F.isnotnull(text) & opens & _ends_at_marker(items)
 
 
-def decode(text: Column, schema: StructType) -> Column:
+def decode(text: str, schema: StructType) -> Column:
     """The text as a struct of the schema, null if it is no JSON object."""
-    return _let(_parse(text, schema), lambda parsed: _settle(parsed, schema))
-
+    return _let(_parse(F.col(text), schema), lambda parsed: _settle(text, parsed, schema))
 
-def decoded_fields(text: Column, schema: StructType) -> Column:
-    """One column per field of the schema, for use in ``select``. One row in gives one row out.
 
-    This is a generator rather than a projection because Catalyst pushes later filters below a
-    projection, and each of them would parse the text again.
-    """
-    return F.inline(F.array(decode(text, schema)))
-
-
-def decoded_with_verdict(text: Column, schema: StructType) -> Column:
-    """Two columns for ``select``: ``document``, and ``lossless``, true if nothing was nulled."""
+def decode_with_verdict(text: str, schema: StructType) -> Column:
+    """A struct of the decoded ``document`` and ``lossless``, which is true if nothing was nulled."""
 
     def judge(parsed: Column) -> Column:
         lossless = parsed.isNotNull() & parsed[_DAMAGED].isNull()
-        return F.struct(_settle(parsed, schema).alias("document"), lossless.alias("lossless"))
+        return F.struct(_settle(text, parsed, schema).alias("document"), lossless.alias("lossless"))
 
-    return F.inline(F.transform(F.array(_parse(text, schema)), judge))
+    return _let(_parse(F.col(text), schema), judge)
 
 
-def canonical_json(text: Column) -> Column:
-    """Well-formed JSON in the raw table's form.
+def decode_well_formed(text: str, schema: StructType) -> Column:
+    """Like :func:`decode`, but null unless the text is a strictly well-formed object with a key.
 
-    Items are separated by ``", "`` and keys followed by ``": "``. Keys, nulls and numbers stay as
-    written, and only quotes, backslashes and control characters are escaped. Spark has no such
-    writer, and regular expressions that do the same are several times slower than this Arrow function.
+    This gives what :func:`is_json_object` and :func:`decode` give together, in one pass.
     """
-    return F.arrow_udf(_rewrite_batch, STRING)(text)
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":'), _before_marker(text), F.lit("}"))
+    wrapper = struct(**{_ITEMS: ArrayType(_plus(schema, _END, BOOLEAN))})
 
+    def unwrap(parsed: Column) -> Column:
+        clean = F.when(_ends_at_marker(parsed[_ITEMS]), parsed[_ITEMS][0].dropFields(_END))
+        careful = F.expr(_by_element_sql(f"`{text}`", schema))
+        return F.when(parsed[_DAMAGED].isNull(), clean).when(is_json_object(text), careful)
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    return F.when(F.col(text).rlike(_OPENS_FIRST_KEY), _let(_parse(wrapped, wrapper, **_STRICT), unwrap))
 
 
-def _parse(text: Column, schema: StructType) -> Column:
-    """Spark's own decoding, plus a field that holds the text if any part of it did not fit."""
-    watched = StructType([*schema.fields, StructField(_DAMAGED, STRING)])
-    return F.from_json(text, watched, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED})
+def fields_of(decoded: Column) -> Column:
+    """One column per field of a decoded struct, for use in ``select``. One row in gives one row out.
 
+    This is a generator rather than a projection because Catalyst pushes later filters below a
+    projection, and each of them would parse the text again.
+    """
+    return F.inline(F.array(decoded))
 
-def _settle(parsed: Column, schema: StructType) -> Column:
-    """Accept a clean parse as it is, and take a second look at a damaged one.
 
-    Spark salvages fields from some malformed texts, and drops a whole array for one element of the
-    wrong type. Only the few damaged texts pay for putting that right.
+def _before_marker(text: str) -> Column:
+    """A JSON array of the text and a marker.
+
+    Spark's parser ignores what follows an object's closing brace. In an array, such trailing text
+    either breaks the syntax or displaces the marker.
     """
-    damaged = parsed[_DAMAGED]
-    is_object = _parse(damaged, struct())[_DAMAGED].isNull()
-    clean = F.when(damaged.isNull(), parsed.dropFields(_DAMAGED))
-    return clean.when(is_object, _decode_by_element(schema, damaged))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
 
 
-def _decode_by_element(schema: StructType, text: Column) -> Column:
-    types = {field.name: field.dataType for field in schema}
-    arrays = {name: kind.elementType for name, kind in types.items() if isinstance(kind, ArrayType)}
-    shallow = F.from_json(text, struct(**types | dict.fromkeys(arrays, ArrayType(STRING))))
+def _ends_at_marker(items: Column) -> Column:
+    return items[_END].eqNullSafe(F.expr("array(null, true)"))
 
-    def decode_arrays(outer: Column) -> Column:
-        result = outer
-        for name, element in arrays.items():
-            elements = F.transform(outer[name], partial(_decode_by_element, element))
-            result = result.withField(f"`{name}`", elements)
-        return result
 
-    return F.when(text.rlike(r"\A\s*\{"), _let(shallow, decode_arrays) if arrays else shallow)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
 
+def _plus(schema: StructType, name: str, data_type: DataType) -> StructType:
+    return StructType([*schema.fields, StructField(name, data_type)])
 
-def _rewrite_batch(texts: pa.Array) -> pa.Array:
-    rewritten = [None if text is None else _rewrite(text) for text in texts.to_pylist()]
-    return pa.array(rewritten, pa.string())
 
+def _parse(text: Column, schema: StructType, **options: str) -> Column:
+    """Spark's own decoding, plus a field that is set if any part of the text did not fit."""
+    return F.from_json(text, _plus(schema, _DAMAGED, STRING), _REPORT_DAMAGE | options)
 
-def _rewrite(text: str) -> bytes:
-    # Once escaped quotes are spelled another way, the odd parts are exactly the strings.
-    parts = text.replace("\\\\", "\\u005c").replace('\\"', "\\u0022").split('"')
-    compact = "".join('"'.join(parts[::2]).split())
-    parts[::2] = compact.replace(",", ", ").replace(":", ": ").split('"')
-    if "\\" in text:
-        parts[1::2] = [_escape_anew(string) if "\\" in string else string for string in parts[1::2]]
-    # Half a surrogate pair has no UTF-8 form, so it stays an escape.
-    return '"'.join(parts).encode("utf-8", "backslashreplace")
 
+def _settle(text: str, parsed: Column, schema: StructType) -> Column:
+    """Accept a clean parse as it is, and put a damaged one right.
 
-def _escape_anew(string: str) -> str:
-    return json.dumps(json.loads(f'"{string}"'), ensure_ascii=False)[1:-1]
+    Spark salvages fields from some malformed texts, and drops a whole array for one element of the
+    wrong type. The rules above allow neither.
+    """
+    is_object = _parse(F.col(text), struct())[_DAMAGED].isNull()
+    careful = F.expr(_by_element_sql(f"`{text}`", schema))
+    return F.when(parsed[_DAMAGED].isNull(), parsed.dropFields(_DAMAGED)).when(is_object, careful)
+
+
+def _by_element_sql(text: str, schema: StructType) -> str:
+    """SQL that reads each array as a list of texts first, and then decodes every element alone."""
+    shallow, values = {}, []
+    for field in schema:
+        value = f"_parent.`{field.name}`"
+        if isinstance(field.dataType, ArrayType):
+            shallow[field.name] = ArrayType(STRING)
+            value = f"transform({value}, _element -> {_by_element_sql('_element', field.dataType.elementType)})"
+        else:
+            shallow[field.name] = field.dataType
+        values.append(f"'{field.name}', {value}")
+    parent = f"from_json({text}, '{struct(**shallow).json()}')"
+    decoded = f"transform(array({parent}), _parent -> named_struct({', '.join(values)}))[0]"
+    return f"if({text} RLIKE r'{_OPENS_OBJECT}', {decoded}, null)"

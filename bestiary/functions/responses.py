@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bestiary.functions.json_text import is_json_object
+from bestiary.functions.json_text import decode_well_formed, is_json_object
 from bestiary.functions.text import is_filled
 
 FIRST_ERROR = 400
@@ -11,16 +12,27 @@ NOT_FOUND = 404
 TOO_MANY_REQUESTS = 429
 FIRST_SERVER_ERROR = 500
 
+LOOKUP_PROBLEMS = ("never_asked", "no_answer", "not_found", "http_error", "bad_body")
+
 
 def request_order() -> Column:
     """What orders responses: the time of the request, then the id. Arrival never matters."""
     return F.struct("requested_at", "response_id")
 
 
+def is_success() -> Column:
+    """The service answered with a status below 400, whatever the body. Never null."""
+    return F.isnotnull("status") & (F.col("status") < FIRST_ERROR)
+
+
 def is_good() -> Column:
     """The status is below 400 and the body is a JSON object with at least one key. Never null."""
-    status = F.col("status")
-    return status.isNotNull() & (status < FIRST_ERROR) & is_json_object(F.col("body"), non_empty=True)
+    return is_success() & is_json_object("body", non_empty=True)
+
+
+def good_body(schema: StructType) -> Column:
+    """The decoded body if the response is good, else null. One parse both judges and decodes it."""
+    return F.when(is_success(), decode_well_formed("body", schema))
 
 
 def is_not_found() -> Column:
@@ -42,16 +54,17 @@ def page_problem() -> Column:
         F.when(status.isNull(), "no_answer")
         .when(status >= FIRST_ERROR, "http_error")
         .when(~is_filled("body"), "empty_body")
-        .when(~is_json_object(F.col("body")), "malformed")
+        .when(~is_json_object("body"), "malformed")
         .otherwise("no_results"),
     )
 
 
-def detail_problem() -> Column:
-    """Why a detail response gives no document, or null if it is good."""
+def lookup_problem() -> Column:
+    """Why a name's answer gives no document, or null if it is good. A null ``response_id`` is no answer at all."""
     status = F.col("status")
     return (
-        F.when(status.isNull(), "no_answer")
+        F.when(F.isnull("response_id"), "never_asked")
+        .when(status.isNull(), "no_answer")
         .when(status == NOT_FOUND, "not_found")
         .when(status >= FIRST_ERROR, "http_error")
         .when(~is_good(), "bad_body")

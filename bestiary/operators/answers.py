@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.responses import is_fault, is_good, is_not_found, request_order
+from bestiary.functions.text import is_filled
 from bestiary.operators.joins import lookup
 from bestiary.sources.scratch import checkpoint
 
@@ -23,6 +24,12 @@ def latest(responses: DataFrame, keys: Sequence[str], *columns: str, **totals: C
     return grouped.select(*keys, "_latest.*", *totals)
 
 
+def latest_decisive(responses: DataFrame) -> DataFrame:
+    """Each usable name's latest response that is good or a 404. All others say nothing about it."""
+    decisive = responses.where(is_filled("name") & (is_not_found() | is_good()))
+    return latest(decisive, ["name"], "response_id", "requested_at", "status", "body")
+
+
 def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
     """Add ``body`` to rows that are unique by ``response_id``.
 
@@ -35,7 +42,7 @@ def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
 def after_retries(responses: DataFrame, max_requests: int) -> DataFrame:
     """Per name, the answer on which a client that retries faults stops in the name's last run.
 
-    Gives ``name``, ``n_requests``, and that answer's ``response_id``, ``status`` and ``body``.
+    Gives ``name``, ``n_requests``, and that answer's ``response_id`` and ``status``.
     """
     in_runs = responses.where(F.col("run_no").isNotNull())
     distinct = in_runs.select("name", "run_no", "requested_at", "response_id", "status").distinct()
@@ -48,8 +55,7 @@ def after_retries(responses: DataFrame, max_requests: int) -> DataFrame:
     n_requests = F.col("n_requests")
     preference = F.struct("run_no", ~is_fault(), F.when(is_fault(), n_requests).otherwise(-n_requests))
     final = F.max_by(F.struct("n_requests", "response_id", "status"), preference)
-    chosen = first_few.groupBy("name").agg(final.alias("final")).select("name", "final.*")
-    return with_bodies(checkpoint(chosen), responses)
+    return first_few.groupBy("name").agg(final.alias("final")).select("name", "final.*")
 
 
 def failures_since_last_good(responses: DataFrame) -> DataFrame:
@@ -59,9 +65,7 @@ def failures_since_last_good(responses: DataFrame) -> DataFrame:
     among them. For a name without a good response, all responses are later.
     """
     named = responses.where(F.col("name").isNotNull())
-    judged = checkpoint(
-        named.select("name", request_order().alias("order"), "status", is_good().alias("good"))
-    )
+    judged = checkpoint(named.select("name", request_order().alias("order"), "status", is_good().alias("good")))
     last_good = judged.groupBy("name").agg(F.max(F.when(F.col("good"), F.col("order"))).alias("last_good"))
     failures = lookup(judged.where(~F.col("good")), last_good, ["name"])
     since = failures.where(F.col("last_good").isNull() | (F.col("order") > F.col("last_good")))

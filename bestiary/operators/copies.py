@@ -9,17 +9,26 @@ from bestiary.settings import rows_per_slice, task_count
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     """Give each row as often as its column ``times`` says, numbered from 0 in ``copy_no``.
 
-    Ordinary rows are repeated where they lie. A row with very many copies is first dealt out in
-    slices, so that no task makes them all. The frame is read twice; pass a stored one.
+    No task makes more than one slice of a row's copies at a time. The frame is read twice; pass a
+    stored one.
     """
-    spark = frame.sparkSession
-    step = rows_per_slice(spark)
-    last, first = F.col(times) - 1, F.col("_first_copy")
-    few = frame.where(F.col(times).between(1, step)).withColumn("_first_copy", F.lit(0))
-    many = (
-        frame.where(F.col(times) > step)
-        .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
-        .repartition(task_count(spark), *frame.columns, first)
-    )
-    copy_no = F.explode(F.sequence(first, F.least(first + step - 1, last)))
-    return few.unionByName(many).withColumn("copy_no", copy_no).drop("_first_copy")
+    return first_copies(frame, times).unionByName(further_copies(frame, times))
+
+
+def first_copies(frame: DataFrame, times: str) -> DataFrame:
+    """The first slice of each row's copies, made where the row lies. For most rows that is all."""
+    return _one_slice(frame.where(F.col(times) > 0).withColumn("_first_copy", F.lit(0)), times)
+
+
+def further_copies(frame: DataFrame, times: str) -> DataFrame:
+    """The copies beyond the first slice, dealt out over the tasks slice by slice."""
+    step = rows_per_slice(frame.sparkSession)
+    starts = F.explode(F.sequence(F.lit(step), F.col(times) - 1, F.lit(step)))
+    slices = frame.where(F.col(times) > step).withColumn("_first_copy", starts)
+    return _one_slice(slices.repartition(task_count(frame.sparkSession), *slices.columns), times)
+
+
+def _one_slice(slices: DataFrame, times: str) -> DataFrame:
+    first = F.col("_first_copy")
+    end = F.least(first + rows_per_slice(slices.sparkSession), F.col(times))
+    return slices.withColumn("copy_no", F.explode(F.sequence(first, end - 1))).drop("_first_copy")

@@ -4,20 +4,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bestiary.functions.json_text import canonical_json, decoded_fields
+from bestiary.functions.canonical import canonical_json
+from bestiary.functions.json_text import decode, decode_with_verdict, fields_of
+from bestiary.functions.responses import good_body
 from bestiary.schemas import DOCUMENT, pick
 
 
-def decode_documents(
-    frame: DataFrame, *paths: str, text: str = "data", keep: Sequence[Column | str] = ()
-) -> DataFrame:
+def decode_documents(frame: DataFrame, *paths: str, text: str = "data", keep: Sequence[Column | str] = ()) -> DataFrame:
     """The columns to ``keep``, then the document's fields: all 19, or those that the paths reach.
 
     One row in gives one row out, without a shuffle. Text that is no JSON object gives nulls.
     """
-    schema = pick(DOCUMENT, *paths) if paths else DOCUMENT
-    return frame.select(*keep, decoded_fields(F.col(text), schema))
+    return frame.select(*keep, fields_of(decode(text, _schema(paths))))
+
+
+def good_documents(responses: DataFrame, *paths: str, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """Like :func:`decode_documents` for the bodies of detail responses, leaving out those that are not good."""
+    return responses.select(*keep, F.inline(F.array_compact(F.array(good_body(_schema(paths))))))
+
+
+def judge_documents(raw: DataFrame) -> DataFrame:
+    """Each raw row's ``data``, its decoded ``document``, and ``lossless``, true if nothing was nulled."""
+    return raw.select("data", fields_of(decode_with_verdict("data", DOCUMENT)))
 
 
 def document_json(typed: DataFrame) -> Column:
@@ -35,3 +45,7 @@ def species_name() -> Column:
 def lengths(*arrays: str) -> list[Column]:
     """For each array, ``n_<array>``: its length counting null elements, null for a null array."""
     return [F.array_size(array).alias(f"n_{array}") for array in arrays]
+
+
+def _schema(paths: Sequence[str]) -> StructType:
+    return pick(DOCUMENT, *paths) if paths else DOCUMENT

@@ -1,55 +1,70 @@
-"""Equi-joins that cut hot keys into slices.
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive skew handling does not apply when one side is aggregated by the join key, and it cannot
-see that a small input will multiply. These joins count the keys first, which reads the key columns
-once more, so give them stored or checkpointed rows. Without hot keys they are plain joins.
+Adaptive execution does not split a skewed partition when the other side is aggregated by the join
+key, it finds out that a side is small only after it has shuffled the large one, and it cannot see
+that a small input will multiply. So these joins measure first. Counting reads the key columns once
+more; give them stored or checkpointed rows.
 
-At most ``MAX_HOT_KEYS`` keys, the heaviest, are sliced. Any other key is joined by the ordinary
-shuffle and holds less than a thousandth of the work.
+At most ``MAX_HOT_KEYS`` keys, the heaviest, are cut into slices. Any other key is joined by the
+ordinary shuffle and holds less than a thousandth of the work. The result is always the plain join's.
 """
 
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.settings import rows_per_slice, task_count
-from bestiary.sources.scratch import checkpoint
+from bestiary.settings import broadcast_bytes, rows_per_slice, task_count
+from bestiary.sources.scratch import measured_checkpoint
 
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
 
+# What a row takes in a broadcast hash table beyond its values.
+_BYTES_PER_ROW = 64
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The row counts of the heaviest keys that exceed one slice, by the keys' hash."""
+    """The row counts of the heaviest keys that exceed one slice, by the keys' ``xxhash64``."""
     counts = rows.groupBy(F.xxhash64(*keys)).count()
     hot = counts.where(F.col("count") > rows_per_slice(rows.sparkSession))
     return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with few rows per key. ``how`` is inner, left, semi or anti.
+    """Join rows to a narrow table with few rows per key. ``how`` is inner, left, semi or anti.
 
-    A hot key's rows are sliced by the partition that they come from, which a rerun of a lost task
-    reproduces, and the table's rows for that key go to every slice.
+    The table is computed once and measured. A small one is broadcast, and the rows stay where they
+    are. Otherwise a hot key's rows are sliced by the partition that they come from, which a rerun
+    of a lost task reproduces, and the table's rows for that key go to every slice.
     """
     _require_same_types(rows, table, keys)
+    table, is_small = _measured(table)
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys), how)
     hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
+
     step = rows_per_slice(rows.sparkSession)
-    slices = rows.sparkSession.createDataFrame(
-        [(key, min(math.ceil(n_rows / step), MAX_SLICES)) for key, n_rows in hot.items()],
-        "_key long, _slices int",
-    )
-    sliced = _attach(rows, keys, slices).select(
-        *rows.columns, (F.spark_partition_id() % F.col("_slices")).alias("_slice")
-    )
-    spread = _attach(table, keys, slices).select(*table.columns, _each("_slices").alias("_slice"))
+    slices = [{"_key": key, "_n_slices": min(math.ceil(n / step), MAX_SLICES)} for key, n in hot.items()]
+    own_slice = F.spark_partition_id() % F.col("_n_slices")
+    sliced = _with_counts(rows, keys, slices).select(*rows.columns, own_slice.alias("_slice"))
+    spread = _with_counts(table, keys, slices).select(*table.columns, _each_of("_n_slices").alias("_slice"))
     return sliced.join(spread, [*keys, "_slice"], how).drop("_slice")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose key is not among the ``wanted`` ones, if that takes no shuffle.
+
+    This only saves later work. With too many wanted keys to broadcast, all rows stay.
+    """
+    wanted, is_small = _measured(wanted)
+    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if is_small else rows
+
+
 def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join two sides that may both repeat a key.
 
@@ -57,53 +72,60 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     column, and the cells are spread over the tasks. Every match is made in exactly one cell.
     """
     _require_same_types(left, right, keys)
-    spark = left.sparkSession
-    step = rows_per_slice(spark)
-    key = F.xxhash64(*keys).alias("key")
-    sides = left.dropna(subset=list(keys)).select(key, F.lit(True).alias("is_left"))
-    sides = sides.union(right.select(key, F.lit(False)))
-    counts = sides.groupBy("key").agg(
-        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
-    )
-    n_matches = F.col("n_left").cast("double") * F.col("n_right")
-    hot = counts.where(n_matches > step).orderBy(n_matches.desc()).limit(MAX_HOT_KEYS).collect()
-    if not hot:
+    grids = _plan_grids(left, right, keys)
+    if not grids:
         return left.join(right, list(keys))
-
-    grids = spark.createDataFrame(
-        [(row.key, *_grid_shape(row.n_left, row.n_right, step)) for row in hot],
-        "_key long, _rows int, _columns int",
-    )
     cell = [*keys, "_row", "_column"]
 
     def to_cells(side: DataFrame, own: str, other: str) -> DataFrame:
-        # Serial numbers tell exact copies apart; the checkpoint fixes them for reruns.
-        numbered = checkpoint(side.withColumn("_serial", F.monotonically_increasing_id()))
-        placed = _attach(numbered, keys, grids).select(
+        # Serial numbers tell exact copies apart. The sort makes a rerun of a lost task repeat them.
+        numbered = side.sortWithinPartitions(*side.columns).withColumn("_serial", F.monotonically_increasing_id())
+        placed = _with_counts(numbered, keys, grids).select(
             *side.columns,
-            F.pmod(F.hash("_serial"), F.col(f"{own}s")).alias(own),
-            _each(f"{other}s").alias(other),
+            F.pmod(F.hash("_serial"), F.col(f"_n{own}s")).alias(own),
+            _each_of(f"_n{other}s").alias(other),
         )
-        return placed.repartition(task_count(spark), *cell)
+        return placed.repartition(task_count(side.sparkSession), *cell)
 
-    matches = to_cells(left, "_row", "_column").join(to_cells(right, "_column", "_row"), cell)
+    matches = to_cells(left, "_row", "_column").join(to_cells(right, "_column", "_row").hint("merge"), cell)
     return matches.drop("_row", "_column")
 
 
-def _grid_shape(n_left: int, n_right: int, matches_per_cell: int) -> tuple[int, int]:
-    """Grid rows and columns whose cells are about square, which copies the fewest rows."""
-    n_cells = min(math.ceil(n_left * n_right / matches_per_cell), MAX_SLICES)
-    n_rows = min(math.ceil(math.sqrt(n_cells * n_left / n_right)), n_cells)
-    return n_rows, math.ceil(n_cells / n_rows)
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table as a checkpoint, and whether it is small enough to broadcast."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
+    stored, size = measured_checkpoint(table, n_bytes=F.sum(row_bytes))
+    return stored, (size["n_bytes"] or 0) < broadcast_bytes(table.sparkSession)
+
+
+def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[dict[str, int]]:
+    """A grid for each key with more matches than fit one slice. Square cells copy the fewest rows."""
+    step = rows_per_slice(left.sparkSession)
+    key = F.xxhash64(*keys).alias("key")
+    left_keys = left.dropna(subset=list(keys)).select(key, F.lit(True).alias("is_left"))
+    counts = (
+        left_keys.union(right.select(key, F.lit(False)))
+        .groupBy("key")
+        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+    )
+    n_matches = F.col("n_left").cast("double") * F.col("n_right")
+
+    grids = []
+    for hot in counts.where(n_matches > step).orderBy(n_matches.desc()).limit(MAX_HOT_KEYS).collect():
+        n_cells = min(math.ceil(hot.n_left * hot.n_right / step), MAX_SLICES)
+        n_rows = min(math.ceil(math.sqrt(n_cells * hot.n_left / hot.n_right)), n_cells)
+        grids.append({"_key": hot.key, "_n_rows": n_rows, "_n_columns": math.ceil(n_cells / n_rows)})
+    return grids
 
 
-def _attach(frame: DataFrame, keys: Sequence[str], slices: DataFrame) -> DataFrame:
-    """Add the numbers of slices, which has at most ``MAX_HOT_KEYS`` rows; other keys get 1."""
-    joined = frame.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(slices), "_key", "left")
-    return joined.fillna(1, slices.columns[1:])
+def _with_counts(frame: DataFrame, keys: Sequence[str], hot: list[dict[str, int]]) -> DataFrame:
+    """Add the hot keys' numbers of slices, at most ``MAX_HOT_KEYS`` rows. Other keys get 1."""
+    counts = frame.sparkSession.createDataFrame(pa.Table.from_pylist(hot))
+    joined = frame.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(counts), "_key", "left")
+    return joined.fillna(1, counts.columns[1:])
 
 
-def _each(count: str) -> Column:
+def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 

@@ -1,8 +1,8 @@
 """Look at JSON documents as they are, where a declared schema would hide the difference.
 
 Spark has no function that visits every value of a document, so short visitors run over Arrow
-batches. Each batch is tallied before the shuffle; only paths and counts leave a task. Texts that
-are not strictly well-formed JSON objects are skipped.
+batches, once per distinct text. Only paths and counts leave a task. Texts that are not strictly
+well-formed JSON objects are skipped.
 """
 
 import json
@@ -48,10 +48,11 @@ def undeclared_keys(text: Column, schema: StructType) -> Column:
     template = _template(schema)
 
     def find_all(texts: pa.Array) -> pa.Array:
-        found = [set() for _ in range(len(texts))]
-        for document, paths in zip(map(_load, texts.to_pylist()), found):
+        distinct = texts.dictionary_encode()
+        found = [set() for _ in range(len(distinct.dictionary))]
+        for document, paths in zip(map(_load, distinct.dictionary.to_pylist()), found):
             _find_undeclared(template, "", document, paths)
-        return pa.array([list(map(_utf8, paths)) for paths in found], pa.list_(pa.string()))
+        return pa.array([list(map(_utf8, paths)) for paths in found], pa.list_(pa.string())).take(distinct.indices)
 
     return F.arrow_udf(find_all, ArrayType(STRING))(text)
 
@@ -62,10 +63,10 @@ def _tally(texts: DataFrame, visit: Callable[[dict], Iterable[tuple[str, str]]])
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, documents = Counter(), Counter()
-            for text in batch.column(0).to_pylist():
-                found = list(visit(_load(text)))
-                values.update(found)
-                documents.update(set(found))
+            for text, n_copies in Counter(batch.column(0).to_pylist()).items():
+                for shape, n_values in Counter(visit(_load(text))).items():
+                    values[shape] += n_values * n_copies
+                    documents[shape] += n_copies
             rows = [
                 {"path": _utf8(path), "kind": kind, "n_values": n, "n_documents": documents[path, kind]}
                 for (path, kind), n in values.items()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.running import running_sum
-from bestiary.sources.scratch import checkpoint
+from bestiary.sources.scratch import counted_checkpoint
 
 # Bytes per coordinate of a curve key: room for rotated and shifted 32-bit values.
 _KEY_BYTES = 5
@@ -30,8 +30,7 @@ def nearest_neighbours(
     """
     if block_size <= k:
         raise ValueError("a block must hold more than k points")
-    points = checkpoint(frame.select("id", F.array(*dimensions).alias("point")))
-    n_points = points.count()
+    points, n_points = counted_checkpoint(frame.select("id", F.array(*dimensions).alias("point")))
     n_blocks = max(n_points // block_size, 1)
 
     curves = F.lit(list(range(n_curves if n_blocks > 1 else 1)))

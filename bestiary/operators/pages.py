@@ -3,21 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.json_text import decode, decoded_fields
-from bestiary.functions.responses import is_good
+from bestiary.functions.json_text import fields_of
+from bestiary.functions.responses import good_body
 from bestiary.functions.text import is_filled
 from bestiary.functions.urls import page_url
 from bestiary.operators.copies import repeat_rows
 from bestiary.operators.running import running_sum
 from bestiary.schemas import ENVELOPE, pick
-from bestiary.sources.scratch import checkpoint
+from bestiary.sources.scratch import measured_checkpoint
 
 
 def open_pages(responses: DataFrame) -> DataFrame:
     """Add ``good``, the envelope's fields (null unless good) and ``n_entries`` to page responses."""
-    judged = responses.withColumn("good", is_good())
-    opened = judged.select("*", decoded_fields(F.when(F.col("good"), F.col("body")), ENVELOPE))
-    return opened.withColumn("n_entries", F.coalesce(F.array_size("results"), F.lit(0)))
+    opened = responses.select("*", fields_of(F.struct(good_body(ENVELOPE).alias("envelope"))))
+    n_entries = F.zeroifnull(F.array_size("envelope.results")).alias("n_entries")
+    return opened.select(*responses.columns, F.isnotnull("envelope").alias("good"), "envelope.*", n_entries)
 
 
 def catalog_size(opened: DataFrame) -> int:
@@ -26,8 +26,8 @@ def catalog_size(opened: DataFrame) -> int:
 
 
 def page_results() -> Column:
-    """The ``results`` array of a page's ``body``, null if there is none."""
-    return decode(F.col("body"), pick(ENVELOPE, "results"))["results"]
+    """The ``results`` array of a page response, null if it is not good or has none."""
+    return good_body(pick(ENVELOPE, "results"))["results"]
 
 
 def explode_entries(pages: DataFrame, results: Column, *keep: str) -> DataFrame:
@@ -38,7 +38,7 @@ def explode_entries(pages: DataFrame, results: Column, *keep: str) -> DataFrame:
 
 def entries(responses: DataFrame, *keep: str) -> DataFrame:
     """The entries of all good page responses. Null and repeated entries stay."""
-    return explode_entries(responses.where(is_good()), page_results(), *keep)
+    return explode_entries(responses, page_results(), *keep)
 
 
 def sightings(responses: DataFrame) -> DataFrame:
@@ -67,10 +67,11 @@ def listing_slice(listing: DataFrame, offset: int, limit: int) -> DataFrame:
 
 def to_envelopes(listing: DataFrame, page_size: int, collection_url: str) -> DataFrame:
     """Cut the listing, in name order, into pages: ``page_offset`` and the envelope as ``body``."""
-    size = listing.count()
     counted = listing.groupBy("name", "url").agg(F.count("*").alias("n_copies"))
     placed = running_sum(counted, "n_copies", "places_taken", order=_name_order())
-    rows = repeat_rows(checkpoint(placed), "n_copies").selectExpr(
+    placed, totals = measured_checkpoint(placed, n_rows=F.sum("n_copies"))
+    size = totals["n_rows"] or 0
+    rows = repeat_rows(placed, "n_copies").selectExpr(
         "places_taken - n_copies + copy_no AS place", "struct(name, url) AS entry"
     )
     pages = rows.groupBy(F.expr(f"(place div {page_size}) * {page_size}").alias("page_offset")).agg(
@@ -86,5 +87,10 @@ def to_envelopes(listing: DataFrame, page_size: int, collection_url: str) -> Dat
     return pages.select("page_offset", F.to_json(envelope, {"ignoreNullFields": "false"}).alias("body"))
 
 
+def from_envelopes(pages: DataFrame) -> DataFrame:
+    """The entries of pages that :func:`to_envelopes` made, with their ``page_offset`` and ``entry_no``."""
+    return explode_entries(pages, F.from_json("body", ENVELOPE)["results"], "page_offset")
+
+
 def _name_order() -> list[Column]:
     return [F.asc_nulls_last("name"), F.asc_nulls_last("url")]

@@ -1,31 +1,30 @@
 """Running aggregates that never send a large group through one task.
 
-A plain window sorts each group in a single task. Here large groups are range-partitioned into
-slices, each slice runs its own window, and what the earlier slices add up to is carried in.
-``order`` must leave no ties whose order matters.
+A plain window sorts each group in a single task, which suits ordinary groups. A hot group, or a
+whole table, is range-partitioned into slices instead: each slice runs its own window, and what the
+earlier slices add up to is carried in. ``order`` must leave no ties whose order matters.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import hot_keys
 from bestiary.sources.scratch import checkpoint
 
+Aggregate = Callable[[str], Column]
+Order = Sequence[Column | str]
 
-def running_sum(
-    frame: DataFrame, value: str, name: str, *, order: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
+
+def running_sum(frame: DataFrame, value: str, name: str, *, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add the sum of ``value`` over the group's rows up to and including each row."""
     parts = _earlier(frame, F.sum, value, order, by)
     total = F.col(value) + F.zeroifnull("_in_slice") + F.zeroifnull("_carried")
     return parts.select(*frame.columns, total.alias(name))
 
 
-def greatest_before(
-    frame: DataFrame, value: str, name: str, *, order: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
+def greatest_before(frame: DataFrame, value: str, name: str, *, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add the greatest ``value`` among the group's earlier rows, null if there is none.
 
     With a struct that starts with the ordering columns, this is the previous non-null value.
@@ -34,30 +33,35 @@ def greatest_before(
     return parts.select(*frame.columns, F.greatest("_in_slice", "_carried").alias(name))
 
 
-def _earlier(
-    frame: DataFrame,
-    aggregate: Callable[[str], Column],
-    value: str,
-    order: Sequence[Column | str],
-    by: Sequence[str],
-) -> DataFrame:
+def _earlier(frame: DataFrame, aggregate: Aggregate, value: str, order: Order, by: Sequence[str]) -> DataFrame:
     """Aggregate each row's predecessors in two parts: ``_in_slice`` and ``_carried``."""
-    if by:
-        frame = checkpoint(frame)
-        if not hot_keys(frame, by):
-            in_group = aggregate(value).over(_before(by, order))
-            return frame.withColumns({"_in_slice": in_group, "_carried": F.lit(None)})
+    if not by:
+        return _earlier_in_slices(frame, aggregate, value, order, by)
 
-    # Range boundaries come from a sample, so the slices are fixed before they are read twice.
+    frame = checkpoint(frame)
+    in_one_slice = {"_in_slice": aggregate(value).over(_rows_before(by, order)), "_carried": F.lit(None)}
+    hot = hot_keys(frame, by)
+    if not hot:
+        return frame.withColumns(in_one_slice)
+    is_hot = F.xxhash64(*by).isin(*hot)
+    sliced = _earlier_in_slices(frame.where(is_hot), aggregate, value, order, by)
+    return frame.where(~is_hot).withColumns(in_one_slice).unionByName(sliced)
+
+
+def _earlier_in_slices(
+    frame: DataFrame, aggregate: Aggregate, value: str, order: Order, by: Sequence[str]
+) -> DataFrame:
+    # Range boundaries differ from run to run, so the slices are fixed before they are read twice.
     ranged = frame.repartitionByRange(*by, *order)
     sliced = checkpoint(ranged.withColumn("_slice", F.struct(F.spark_partition_id().alias("_no"), *by)))
+    within = sliced.withColumn("_in_slice", aggregate(value).over(_rows_before(["_slice"], order)))
+
     totals = sliced.groupBy("_slice").agg(aggregate(value).alias(value))
-    across_slices = _before([f"_slice.{column}" for column in by], ["_slice._no"])
-    # Only a slice's first group can have begun earlier: this is at most one row per partition.
-    carried = totals.select("_slice", aggregate(value).over(across_slices).alias("_carried")).dropna()
-    within = sliced.withColumn("_in_slice", aggregate(value).over(_before(["_slice"], order)))
-    return within.join(F.broadcast(carried), "_slice", "left")
+    earlier_slices = _rows_before([f"_slice.{column}" for column in by], ["_slice._no"])
+    # Only a partition's first group can have begun earlier, so this is at most one row per partition.
+    carried = totals.select("_slice", aggregate(value).over(earlier_slices).alias("_carried")).dropna()
+    return within.join(F.broadcast(carried), "_slice", "left").drop("_slice")
 
 
-def _before(by: Sequence[str], order: Sequence[Column | str]):
+def _rows_before(by: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -47,9 +47,8 @@ class ResponseArchive:
         self._write(_dated_once(responses.where(utc_day("requested_at") == day)), "overwrite")
 
     def _write(self, dated: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        writer = dated.hint("rebalance", _DAY).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode, partitionBy=_DAY)
+        # Dropping copies has spread the rows evenly, so even a very large day needs no second shuffle.
+        dated.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=_DAY)
 
 
 def daily_summary(archived: DataFrame, offered: DataFrame) -> DataFrame:

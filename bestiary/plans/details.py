@@ -9,25 +9,26 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bestiary.functions.json_text import canonical_json
-from bestiary.functions.responses import detail_problem, is_fault
-from bestiary.operators.answers import after_retries, latest
-from bestiary.operators.copies import repeat_rows
+from bestiary.functions.canonical import canonical_json
+from bestiary.functions.responses import LOOKUP_PROBLEMS, is_fault, lookup_problem
+from bestiary.functions.text import is_filled
+from bestiary.operators.answers import after_retries, latest, with_bodies
+from bestiary.operators.copies import first_copies, further_copies
 from bestiary.operators.documents import decode_documents
+from bestiary.operators.joins import prefilter
 from bestiary.operators.pages import listed_names
 from bestiary.schemas import STRING, struct
+from bestiary.settings import rows_per_slice
 from bestiary.sources.catalog import Catalog
 from bestiary.sources.http import MAX_REQUESTS
-from bestiary.sources.scratch import checkpoint, staged
+from bestiary.sources.scratch import checkpoint, measured_checkpoint, staged
 from bestiary.sources.tables import EmptyLoadError, Table
 
 log = logging.getLogger(__name__)
 
-MAX_LOGGED_NAMES = 100
-
 _NAME = struct(name=STRING)
 _TOPPED_UP = struct(data=STRING, _requested_name=STRING)
 
@@ -44,15 +45,25 @@ def load_details(listing: Table, catalog: Catalog, destination: Table) -> Detail
     """Replace the raw table with the document of each listing row.
 
     A name whose latest answer is not good is logged and skipped. If no document is left, this
-    raises ``EmptyLoadError`` before the destination is touched.
+    raises ``EmptyLoadError`` and the destination stays as it was. The documents are shuffled once
+    and written once.
     """
-    rows = listing.read(_NAME)
-    with _judged(_latest_answers(listed_names(rows), catalog)) as answers:
-        found = answers.where(F.col("problem").isNull())
-        if found.isEmpty():
-            raise EmptyLoadError(f"no name gave a document; {destination.path} is kept")
-        documents = repeat_rows(found.select("data", "n_listed"), "n_listed").select("data")
-        report = DetailsReport(n_names=rows.count(), n_rows=destination.overwrite(documents))
+    names, listed = measured_checkpoint(
+        listing.read(_NAME).groupBy("name").agg(F.count("*").alias("n_listed")),
+        n_rows=F.zeroifnull(F.sum("n_listed")),
+        n_hot_names=F.count_if(_is_hot(listing)),
+    )
+    usable = names.where(is_filled("name"))
+    responses = catalog.detail_responses(usable)
+
+    with _logging_failures(_latest_answers(usable, responses)) as answers:
+        documents = first_copies(_found(answers), "n_listed")
+        if listed["n_hot_names"]:
+            # The few names with very many rows are answered once more, to spread their copies.
+            hot = names.where(_is_hot(listing))
+            hot_answers = _latest_answers(hot, prefilter(responses, hot.select("name")))
+            documents = documents.unionByName(further_copies(_found(hot_answers), "n_listed"))
+        report = DetailsReport(n_names=listed["n_rows"], n_rows=destination.overwrite(documents.select("data")))
     log.info("details: %d names read, %d documents collected", report.n_names, report.n_rows)
     return report
 
@@ -71,15 +82,16 @@ def top_up_details(listing: Table, catalog: Catalog, raw: Table) -> DataFrame:
     listed = listed_names(listing.read(_NAME)).select("name")
     names = checkpoint(listed.join(held.withColumn("action", F.lit("present")), "name", "left"))
 
-    missing = names.where(F.col("action").isNull()).select("name")
-    with _judged(_latest_answers(missing, catalog)) as answers:
-        found = F.col("problem").isNull()
+    missing = names.where(F.isnull("action")).select("name")
+    responses = prefilter(catalog.detail_responses(missing), missing)
+    with _logging_failures(_latest_answers(missing, responses)) as judged, staged(_with_data(judged)) as answers:
+        found = F.isnull("problem")
         n_rows = raw.append(answers.where(found).select("data", F.col("name").alias("_requested_name")))
         action = F.when(found, "appended").otherwise("failed").alias("action")
         source = F.when(found, F.col("response_id")).alias("response_id")
         looked_up = checkpoint(decode_documents(answers, "id", keep=["name", action, source]))
     log.info("details: %d documents appended", n_rows)
-    return looked_up.unionByName(names.where(F.col("action").isNotNull()), allowMissingColumns=True)
+    return looked_up.unionByName(names.where(F.isnotnull("action")), allowMissingColumns=True)
 
 
 def load_details_with_retries(
@@ -92,15 +104,20 @@ def load_details_with_retries(
     faults), rejected (a definite answer without a document) or unanswered.
     """
     names = listed_names(listing.read(_NAME)).select("name")
-    final = after_retries(catalog.detail_responses(names), max_requests)
-    landed = F.col("problem").isNull()
+    responses = catalog.detail_responses(names)
+    final = checkpoint(names.join(after_retries(responses, max_requests), "name", "left").fillna({"n_requests": 0}))
+    answered = with_bodies(final.where(F.isnotnull("response_id")), responses)
+    all_names = answered.unionByName(final.where(F.isnull("response_id")), allowMissingColumns=True)
+
+    landed = F.isnull("problem")
     outcome = (
         F.when(landed, "landed")
-        .when(F.col("response_id").isNull(), "unanswered")
+        .when(F.isnull("response_id"), "unanswered")
         .when(is_fault(), "gave_up")
         .otherwise("rejected")
     )
-    with _judged(names.join(final, "name", "left").fillna({"n_requests": 0})) as answers:
+    judged = all_names.withColumn("problem", lookup_problem())
+    with _logging_failures(judged) as logged, staged(_with_data(logged)) as answers:
         outcomes = checkpoint(answers.select("name", "n_requests", "response_id", outcome.alias("outcome")))
         dead_letters.overwrite(outcomes.where(F.col("outcome") != "landed"), allow_empty=True)
         try:
@@ -110,18 +127,45 @@ def load_details_with_retries(
     return outcomes
 
 
-def _latest_answers(names: DataFrame, catalog: Catalog) -> DataFrame:
-    answers = latest(catalog.detail_responses(names), ["name"], "response_id", "status", "body")
-    return names.join(answers, "name", "left")
+def _is_hot(listing: Table) -> Column:
+    return is_filled("name") & (F.col("n_listed") > rows_per_slice(listing.spark))
+
+
+def _latest_answers(names: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each name's latest response, if it has one, and the ``problem`` that keeps it from landing."""
+    answers = latest(responses, ["name"], "response_id", "status", "body")
+    # JSON compresses so well that Spark would take a large side for one that it may broadcast.
+    return names.join(answers.hint("merge"), "name", "left").withColumn("problem", lookup_problem())
+
+
+def _with_data(answers: DataFrame) -> DataFrame:
+    """Replace ``body`` with ``data``, the document in the raw table's form, or null after a problem."""
+    return answers.withColumn("data", canonical_json(F.when(F.isnull("problem"), F.col("body")))).drop("body")
+
+
+def _found(answers: DataFrame) -> DataFrame:
+    return _with_data(answers.where(F.isnull("problem"))).select("data", "n_listed")
 
 
 @contextmanager
-def _judged(answers: DataFrame) -> Iterator[DataFrame]:
-    """Stage one answer per name, with a ``problem`` or else the ``data`` in place of its body."""
-    problem = F.when(F.col("response_id").isNull(), "never_asked").otherwise(detail_problem())
-    data = canonical_json(F.when(F.col("problem").isNull(), F.col("body")))
-    with staged(answers.withColumn("problem", problem).withColumn("data", data).drop("body")) as judged:
-        failed = judged.where(F.col("problem").isNotNull()).select("name", "problem", "status")
-        for failure in failed.orderBy("name").limit(MAX_LOGGED_NAMES).collect():
-            log.warning("lookup of %r failed: %s (status %s)", *failure)
-        yield judged
+def _logging_failures(answers: DataFrame) -> Iterator[DataFrame]:
+    """Tally the failed lookups while the answers are written, and log one line per kind of problem.
+
+    A large load has too many failures for a line each; the ``lookup_rejects`` report lists them all.
+    """
+    observation, measures = Observation(), []
+    for problem in LOOKUP_PROBLEMS:
+        name = F.when(F.col("problem") == problem, F.col("name"))
+        measures.append(F.struct(F.min(name).alias("first_name"), F.count(name).alias("n_names")).alias(problem))
+
+    def report() -> None:
+        for problem, (first_name, n_names) in observation.get.items():
+            if n_names:
+                log.warning("lookup of %r failed: %s (as did %d more)", first_name, problem, n_names - 1)
+
+    try:
+        yield answers.observe(observation, *measures)
+    except EmptyLoadError:
+        report()
+        raise
+    report()

@@ -37,7 +37,7 @@ def normalize(typed: DataFrame, lake: Lake) -> dict[str, Table]:
     with staged(typed.where(F.col("id").isNotNull()).distinct()) as creatures:
         flat = {PARENT_TABLE: creatures.select(*_flat_columns(creatures.schema))}
         flat |= {array: _child_rows(creatures, array) for array in _arrays(creatures.schema)}
-        return {name: lake.store(name, rows) for name, rows in flat.items()}
+        return lake.store_all(flat)
 
 
 def _child_rows(creatures: DataFrame, array: str) -> DataFrame:

@@ -1,25 +1,22 @@
-"""Tables that keep what full overwrites lose: each name's last good document, and all its states."""
+"""Tables that keep what full overwrites lose: last good documents, earlier states and snapshots."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.json_text import decode
-from bestiary.functions.responses import is_good
+from bestiary.functions.responses import is_good, is_not_found
 from bestiary.functions.text import is_filled
-from bestiary.operators.answers import latest, with_bodies
+from bestiary.operators.answers import latest, latest_decisive, with_bodies
 from bestiary.operators.documents import decode_documents
-from bestiary.operators.running import greatest_before, running_sum
-from bestiary.schemas import DOCUMENT
-from bestiary.sources.scratch import checkpoint
+from bestiary.operators.versions import document_versions
 from bestiary.sources.tables import Table
 
-_PER_NAME_IN_TIME = {"by": ["name"], "order": ["requested_at", "response_id"]}
-
 
 def write_current_documents(responses: DataFrame, destination: Table) -> int:
     """Compact the detail log to each name's latest good response and ``n_good``, their number."""
-    good = _good(responses).select("name", "requested_at", "response_id").distinct()
-    chosen = checkpoint(latest(good, ["name"], "response_id", "requested_at", n_good=F.count("*")))
+    good = responses.where(is_filled("name") & is_good()).select("name", "requested_at", "response_id").distinct()
+    chosen = latest(good, ["name"], "response_id", "requested_at", n_good=F.count("*"))
     current = with_bodies(chosen, responses).select("name", "response_id", "requested_at", "body", "n_good")
     return destination.overwrite(current, allow_empty=True)
 
@@ -27,37 +24,20 @@ def write_current_documents(responses: DataFrame, destination: Table) -> int:
 def write_document_history(responses: DataFrame, destination: Table) -> int:
     """Store every state of each name's document with its validity period.
 
-    A version starts wherever the decoded document differs from the one before, also when it returns
-    to an earlier state. Rows hold ``requested_name``, ``version_no``, ``valid_from``, ``valid_to``
-    (null while current), ``n_responses`` and the 19 fields. Only digests of the documents are
-    sorted; each version's document is fetched at the end.
+    Rows hold ``requested_name``, ``version_no``, ``valid_from``, ``valid_to`` (null while current),
+    ``n_responses`` and the 19 fields.
     """
-    state = F.unhex(F.sha2(F.to_json(decode(F.col("body"), DOCUMENT)), 256)).alias("state")
-    states = _good(responses).select("name", "requested_at", "response_id", state).distinct()
-    versions = with_bodies(checkpoint(_versions(states)), responses)
+    versions = with_bodies(document_versions(responses), responses)
     period = [F.col("name").alias("requested_name"), "version_no", "valid_from", "valid_to", "n_responses"]
     return destination.overwrite(decode_documents(versions, text="body", keep=period), allow_empty=True)
 
 
-def _good(responses: DataFrame) -> DataFrame:
-    return responses.where(is_filled("name") & is_good())
-
-
-def _versions(states: DataFrame) -> DataFrame:
-    """One row per unbroken run of equal states, with the ``response_id`` that began it."""
-    timed = states.withColumn("timed_state", F.struct("requested_at", "response_id", "state"))
-    compared = greatest_before(timed, "timed_state", "previous", **_PER_NAME_IN_TIME)
-    changes = compared.selectExpr(
-        "name", "requested_at", "response_id", "int(state IS DISTINCT FROM previous.state) AS begins"
-    )
-    numbered = running_sum(changes, "begins", "version_no", **_PER_NAME_IN_TIME)
-
-    # A response that begins a version also closes the one before, so it is counted under both.
-    roles = F.expr("if(begins = 1 AND version_no > 1, array(0, 1), array(0))")
-    cast = numbered.withColumn("closes", F.explode(roles))
-    return cast.groupBy("name", F.expr("int(version_no - closes) AS version_no")).agg(
-        F.expr("min(requested_at) AS valid_from"),
-        F.expr("min(requested_at) FILTER (WHERE closes = 1) AS valid_to"),
-        F.expr("count_if(closes = 0) AS n_responses"),
-        F.expr("min(response_id) FILTER (WHERE begins = 1 AND closes = 0) AS response_id"),
-    )
+def write_snapshot(responses: DataFrame, before: datetime | Column, destination: Table) -> int:
+    """Rebuild the typed table as the requests before an instant left it, such as to undo a bad run.
+
+    A name has the document of its latest good response, unless a 404 came after that. Rows hold
+    ``requested_name``, ``response_id``, ``requested_at`` and the 19 fields.
+    """
+    alive = latest_decisive(responses.where(F.col("requested_at") < before)).where(~is_not_found())
+    source = [F.col("name").alias("requested_name"), "response_id", "requested_at"]
+    return destination.overwrite(decode_documents(alive, text="body", keep=source), allow_empty=True)

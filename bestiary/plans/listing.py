@@ -2,24 +2,28 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from bestiary.functions.responses import page_problem
 from bestiary.functions.text import is_filled
 from bestiary.functions.urls import LAST_OFFSET, PAGE_SIZE
 from bestiary.operators.answers import latest
 from bestiary.operators.pages import entries, open_pages
-from bestiary.schemas import INT, LISTING, LONG, STRING, TIMESTAMP, struct
+from bestiary.schemas import BOOLEAN, INT, LISTING, LONG, STRING, TIMESTAMP, struct
 from bestiary.sources.catalog import Catalog
-from bestiary.sources.scratch import staged
+from bestiary.sources.scratch import measured_checkpoint, staged
 from bestiary.sources.tables import EmptyLoadError, Table
 
 log = logging.getLogger(__name__)
 
 MAX_LOGGED_PAGES = 100
 
+_OFFER = struct(run_no=INT, rows_offered=LONG, written=BOOLEAN)
 _MERGED_LISTING = struct(
     name=STRING,
     url=STRING,
@@ -63,36 +67,41 @@ def load_listing(
     ``page_report`` gets a row for every page.
     """
     answers = answered_pages(catalog, page_size, last_offset).withColumn("problem", page_problem())
-    with staged(answers.select("page_offset", "status", "error", "problem", "n_entries", "results")) as pages:
-        outcomes = pages.drop("results")
-        report = _report(outcomes)
-        if page_report:
-            page_report.overwrite(outcomes, allow_empty=True)
-        if not report.n_rows:
-            raise EmptyLoadError(f"{report.n_pages} pages gave no entries; {destination.path} is kept")
-        destination.overwrite(pages.select(F.inline("results")))
+    pages, totals = measured_checkpoint(
+        answers.select("page_offset", "status", "error", "problem", "n_entries", "results"),
+        n_pages=F.count("*"),
+        n_failed_pages=F.count("problem"),
+        n_rows=F.zeroifnull(F.sum("n_entries")),
+    )
+    report, outcomes = ListingReport(**totals), pages.drop("results")
+    _log_pages(outcomes)
+    log.info("listing: %d pages, %d failed, %d rows", report.n_pages, report.n_failed_pages, report.n_rows)
+    if page_report:
+        page_report.overwrite(outcomes, allow_empty=True)
+    if not report.n_rows:
+        raise EmptyLoadError(f"{report.n_pages} pages gave no entries; {destination.path} is kept")
+    destination.overwrite(pages.select(F.inline("results")))
     return report
 
 
-def _report(outcomes: DataFrame) -> ListingReport:
-    failed_first = outcomes.orderBy(F.col("problem").isNull(), "page_offset")
+def _log_pages(outcomes: DataFrame) -> None:
+    failed_first = outcomes.orderBy(F.isnull("problem"), "page_offset")
     for page in failed_first.limit(MAX_LOGGED_PAGES).collect():
         if page.problem:
             log.warning("page %d failed: %s (%s)", page.page_offset, page.problem, page.error or page.status)
         else:
             log.info("page %d gave %d rows", page.page_offset, page.n_entries)
-    totals = outcomes.agg(F.count("*"), F.count("problem"), F.zeroifnull(F.sum("n_entries"))).first()
-    log.info("listing: %d pages, %d failed, %d rows", *totals)
-    return ListingReport(*totals)
 
 
 def replay_listing_runs(responses: DataFrame, table: Table) -> DataFrame:
     """Offer each recorded run's load to the table in turn, and tell what the table made of it.
 
-    The table's own guards decide: it refuses the load of a run that failed entirely.
+    The table's own guards decide: it refuses the load of a run that failed entirely. Gives each
+    ``run_no`` with ``rows_offered``, ``written``, and the ``rows_after`` and ``names_after`` that
+    the table then held.
     """
     pages = open_pages(latest(responses, ["run_no", "page_offset"], "status", "body"))
-    outcomes = []
+    offers, contents = [], []
     with staged(pages.select("run_no", "results"), partition_by=["run_no"]) as loads:
         for (run_no,) in sorted(loads.select("run_no").distinct().collect()):
             try:
@@ -100,10 +109,15 @@ def replay_listing_runs(responses: DataFrame, table: Table) -> DataFrame:
             except EmptyLoadError as refusal:
                 log.warning("run %d: %s", run_no, refusal)
                 n_rows = 0
-            after = table.read(LISTING).agg(F.count("*"), F.count_distinct("name")).first()
-            outcomes.append((run_no, n_rows, n_rows > 0, *after))
-    columns = "run_no int, rows_offered long, written boolean, rows_after long, names_after long"
-    return responses.sparkSession.createDataFrame(outcomes, columns)
+            offers.append({"run_no": run_no, "rows_offered": n_rows, "written": n_rows > 0})
+            contents.append(table.read(LISTING).withColumn("run_no", F.lit(run_no)))
+
+    # Each read is a snapshot, so one job can count what the table held after every run.
+    nothing = table.read(LISTING).withColumn("run_no", F.lit(0)).limit(0)
+    held = reduce(DataFrame.union, contents, nothing).groupBy("run_no")
+    after = held.agg(F.count("*").alias("rows_after"), F.count_distinct("name").alias("names_after"))
+    outcomes = table.spark.createDataFrame(pa.Table.from_pylist(offers, to_arrow_schema(_OFFER)))
+    return outcomes.join(after, "run_no", "left").fillna(0)
 
 
 def merge_listing(responses: DataFrame, table: Table) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from bestiary import schemas
 from bestiary.operators.documents import lengths, species_name
 from bestiary.operators.joins import lookup
-from bestiary.operators.pages import explode_entries, page_results
+from bestiary.operators.pages import explode_entries, from_envelopes
 from bestiary.plans import archive, details, exports, history, listing, refresh, typed
 from bestiary.sources.catalog import RecordedCatalog
 from bestiary.sources.lake import LISTING, RAW, TYPED, Lake
@@ -53,7 +53,7 @@ def listing_to_pages(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Publish the listing as JSON pages of 60, and read the entries back from them."""
     mirror = Lake.scratch(spark).table("pages")
     exports.export_pages(Lake(spark, lake_dir).listing(), mirror)
-    return explode_entries(mirror.read(), page_results(), "page_offset")
+    return from_envelopes(mirror.read())
 
 
 def details_job(spark: SparkSession, lake_dir: str) -> DataFrame:

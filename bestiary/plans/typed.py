@@ -5,14 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.json_text import decoded_with_verdict
-from bestiary.functions.responses import is_good
+from bestiary.functions.responses import is_not_found
 from bestiary.functions.text import is_filled
 from bestiary.operators.answers import failures_since_last_good, latest
-from bestiary.operators.documents import decode_documents
-from bestiary.operators.joins import lookup
-from bestiary.schemas import DOCUMENT, RAW
-from bestiary.sources.scratch import checkpoint
+from bestiary.operators.documents import decode_documents, good_documents, judge_documents
+from bestiary.operators.joins import lookup, prefilter
+from bestiary.schemas import RAW
+from bestiary.sources.scratch import checkpoint, counted_checkpoint, staged
 from bestiary.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -34,7 +33,7 @@ def load_typed_strictly(raw: Table, destination: Table, quarantine: Table) -> tu
     The others go to ``quarantine`` with their text and a ``reason``: empty, malformed or misfit.
     The text is read once per output, which costs less than storing and rereading the nested rows.
     """
-    judged = raw.read(RAW).select("data", decoded_with_verdict(F.col("data"), DOCUMENT))
+    judged = judge_documents(raw.read(RAW))
     reason = (
         F.when(~is_filled("data"), "empty")
         .when(F.col("document").isNull(), "malformed")
@@ -54,17 +53,16 @@ def upsert_typed(responses: DataFrame, table: Table) -> DataFrame:
     inserted) and ``response_id`` of each document merged.
     """
     stored = table.read()
-    keep = ["requested_at", "response_id", "body"]
-    identified = decode_documents(responses.where(is_good()), "id", text="body", keep=keep)
-    newest = latest(identified.where(F.col("id").isNotNull()), ["id"], "response_id", "body")
-    newest = newest.withColumn("id", F.col("id").cast(stored.schema["id"].dataType))
-    known = stored.select("id").distinct().withColumn("action", F.lit("updated"))
-    sources = checkpoint(newest.join(known, "id", "left").fillna({"action": "inserted"}))
-
-    fresh = decode_documents(sources, text="body").withColumn("sort_order", F.col("order"))
-    kept = lookup(stored, sources.select("id"), ["id"], "anti")
-    table.overwrite(kept.unionByName(fresh.select(stored.columns)), allow_empty=True)
-    return sources.select("id", "action", "response_id")
+    documents = good_documents(responses, "id", keep=["requested_at", "response_id", "body"]).dropna(subset="id")
+    identified = documents.withColumn("id", F.col("id").cast(stored.schema["id"].dataType))
+    with staged(latest(identified, ["id"], "response_id", "body")) as newest:
+        known = stored.select("id").distinct().withColumn("action", F.lit("updated"))
+        merged = checkpoint(newest.drop("body").join(known, "id", "left").fillna({"action": "inserted"}))
+        kept = lookup(stored, merged.select("id"), ["id"], "anti")
+        fresh = decode_documents(newest, text="body").withColumn("sort_order", F.col("order"))
+        n_rows = table.overwrite(kept.unionByName(fresh.select(stored.columns)), allow_empty=True)
+    log.info("typed: %d rows after the upsert", n_rows)
+    return merged.select("id", "action", "response_id")
 
 
 def delete_retired(responses: DataFrame, table: Table, tombstones: Table) -> int:
@@ -73,17 +71,20 @@ def delete_retired(responses: DataFrame, table: Table, tombstones: Table) -> int
     Faults and broken bodies say nothing about a name, so an outage deletes nothing. One tombstone
     per row is added before the rows go; a run that stops in between can simply be repeated.
     """
-    standing = failures_since_last_good(responses).select("name", "last_good_at", "gone_since")
-    retired = checkpoint(standing.dropna(subset="gone_since"))
+    # Only a name with a 404 can be retired, so the bodies of all others need not be judged.
+    suspects = responses.where(is_not_found()).select("name").distinct()
+    standing = failures_since_last_good(prefilter(responses, suspects))
+    retired = standing.select("name", "last_good_at", "gone_since").dropna(subset="gone_since")
     stored = table.read()
     marked = lookup(stored, retired, ["name"], "left")
-    deleted = marked.dropna(subset="gone_since").select("id", "name", "last_good_at", "gone_since")
+
+    gone = marked.dropna(subset="gone_since").select("id", "name", "last_good_at", "gone_since")
+    deleted, n_deleted = counted_checkpoint(gone)
     if tombstones.exists():
         retirement = ["name", "gone_since"]
-        deleted = lookup(checkpoint(deleted), tombstones.read().select(retirement).distinct(), retirement, "anti")
-    tombstones.append(deleted)
-
-    remaining = marked.where(F.col("gone_since").isNull()).select(stored.columns)
-    n_deleted = stored.count() - table.overwrite(remaining, allow_empty=True)
+        deleted = lookup(deleted, tombstones.read().select(retirement).distinct(), retirement, "anti")
+    tombstones.append(deleted.select(gone.columns))
+    if n_deleted:
+        table.overwrite(marked.where(F.isnull("gone_since")).select(stored.columns), allow_empty=True)
     log.info("typed: %d retired rows deleted", n_deleted)
     return n_deleted

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.responses import detail_problem, is_good, page_problem
+from bestiary.functions.responses import is_good, lookup_problem, page_problem
 from bestiary.functions.text import captured, is_filled
 from bestiary.functions.urls import COLLECTION_URL, PAGE_SIZE, detail_url, page_url
 from bestiary.operators.answers import latest
 from bestiary.operators.chains import follow_links
 from bestiary.operators.joins import lookup
-from bestiary.operators.pages import catalog_size, entries, listed_names, open_pages
+from bestiary.operators.pages import entries, listed_names, open_pages
 from bestiary.operators.running import running_sum
-from bestiary.sources.scratch import checkpoint
+from bestiary.sources.scratch import checkpoint, measured_checkpoint
 
 _PAGE = ["run_no", "page_offset"]
 _NEXT_OFFSET = r"offset=([0-9]{1,18})\z"
@@ -25,10 +25,9 @@ def page_requests(
     A page needs fetching unless its latest response is good and has entries.
     """
     last_good_at = F.max(F.when(F.col("good"), F.col("requested_at")))
-    pages = checkpoint(
-        latest(open_pages(responses), ["page_offset"], "n_entries", last_good_at=last_good_at, count=F.max("count"))
-    )
-    offsets = responses.sparkSession.range(0, catalog_size(pages), page_size).toDF("page_offset")
+    answers = latest(open_pages(responses), ["page_offset"], "n_entries", last_good_at=last_good_at, n=F.max("count"))
+    pages, catalog = measured_checkpoint(answers, size=F.zeroifnull(F.max("n")))
+    offsets = responses.sparkSession.range(0, catalog["size"], page_size).toDF("page_offset")
     return offsets.join(pages, "page_offset", "left").select(
         "page_offset",
         page_url(collection_url, page_size, F.col("page_offset")).alias("request_url"),
@@ -88,7 +87,7 @@ def rejected_pages(responses: DataFrame) -> DataFrame:
 
 def rejected_lookups(listing: DataFrame, responses: DataFrame) -> DataFrame:
     """Each listing row for which a details load lands no document, with the reason."""
-    judged = responses.where(is_filled("name")).withColumn("problem", detail_problem())
+    judged = responses.where(is_filled("name")).withColumn("problem", lookup_problem())
     answers = latest(judged, ["name"], "response_id", "status", "problem")
     reason = (
         F.when(~is_filled("name"), "bad_name")

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.responses import is_good, request_order
+from bestiary.functions.responses import is_good, is_success, request_order
 from bestiary.functions.text import is_filled
 from bestiary.functions.time import whole_hours
 from bestiary.functions.urls import PAGE_SIZE
 from bestiary.operators.answers import failures_since_last_good
-from bestiary.operators.documents import decode_documents, lengths, species_name
+from bestiary.operators.documents import decode_documents, good_documents, lengths, species_name
 from bestiary.operators.joins import match
 from bestiary.operators.pages import entries, listed_names, sightings
 from bestiary.operators.running import greatest_before
 from bestiary.sources.catalog import Catalog
 
+_TRIED_FIRST = 10
+
 
 def first_page(catalog: Catalog, page_size: int = PAGE_SIZE) -> DataFrame:
     """The entries of the latest answer for offset 0; none if that answer is not good."""
@@ -22,16 +24,24 @@ def first_page(catalog: Catalog, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def current_document(responses: DataFrame, name: str) -> DataFrame:
-    """The main fields of the name's latest good response, or no row if it has none."""
-    answer = _newest(responses.where((F.col("name") == name) & is_good()))
+    """The main fields of the name's latest good response, or no row if it has none.
+
+    A polled name has bodies in every file of the log. So its newest answers are found on narrow
+    columns and tried first, and all of its bodies are read only if none of those is good.
+    """
+    answers = responses.where((F.col("name") == name) & is_success())
+    newest_ids = [row.response_id for row in _newest(answers, _TRIED_FIRST).select("response_id").collect()]
+    answer = _newest(answers.where(F.col("response_id").isin(newest_ids) & is_good()))
+    if not answer.select("response_id").collect():
+        answer = _newest(answers.where(is_good()))
     scalars = ["id", "name", "base_experience", "height", "weight"]
     keep = ["response_id", "requested_at"]
     decoded = decode_documents(answer, *scalars, "species.name", "moves.move.name", text="body", keep=keep)
     return decoded.select(*keep, *scalars, species_name(), *lengths("moves"))
 
 
-def _newest(responses: DataFrame) -> DataFrame:
-    return responses.orderBy(request_order().desc()).limit(1)
+def _newest(responses: DataFrame, n: int = 1) -> DataFrame:
+    return responses.orderBy(request_order().desc()).limit(n)
 
 
 def enrich_listing(listing: DataFrame, creatures: DataFrame) -> DataFrame:
@@ -46,8 +56,8 @@ def documents_as_listed(page_responses: DataFrame, detail_responses: DataFrame)
     This as-of join is one ordered pass over both sides together, in which each sighting takes the
     latest fetch before it. A name's sightings are never paired with all of its fetches.
     """
-    good = detail_responses.where(is_filled("name") & is_good())
-    decoded = decode_documents(good, "id", "weight", text="body", keep=["name", "requested_at", "response_id"])
+    named = detail_responses.where(is_filled("name"))
+    decoded = good_documents(named, "id", "weight", keep=["name", "requested_at", "response_id"])
     fetches = decoded.selectExpr("name", "requested_at", "struct(requested_at, response_id, id, weight) AS fetch")
     listed = sightings(page_responses).withColumnRenamed("response_id", "page_response_id")
     timeline = listed.unionByName(fetches, allowMissingColumns=True).distinct()

@@ -5,10 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.json_text import decoded_with_verdict
 from bestiary.functions.nested import all_links, leaves
-from bestiary.functions.responses import FIRST_ERROR
-from bestiary.operators.documents import decode_documents
+from bestiary.functions.responses import is_success
+from bestiary.operators.documents import decode_documents, judge_documents
 from bestiary.operators.joins import lookup
 from bestiary.operators.json_shapes import misfits, undeclared_keys, value_shapes
 from bestiary.schemas import DOCUMENT
@@ -22,14 +21,13 @@ def misfit_counts(raw: DataFrame) -> DataFrame:
 
     Spark's parser picks out the documents that lose anything; only those are examined further.
     """
-    judged = raw.select("data", decoded_with_verdict(F.col("data"), DOCUMENT))
-    counts = misfits(judged.where("NOT lossless").select("data"), DOCUMENT)
+    counts = misfits(judge_documents(raw).where("NOT lossless").select("data"), DOCUMENT)
     return counts.withColumnsRenamed({"path": "field_path", "kind": "found_kind"})
 
 
 def dropped_keys(responses: DataFrame) -> DataFrame:
     """The keys that good responses carry but the schema lacks, with how often and when they came."""
-    answered = responses.where(F.col("status") < FIRST_ERROR)
+    answered = responses.where(is_success())
     key_path = F.explode(undeclared_keys(F.col("body"), DOCUMENT)).alias("key_path")
     return answered.select("response_id", "requested_at", key_path).groupBy("key_path").agg(
         F.count_distinct("response_id").alias("n_responses"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+BROADCAST_BYTES = "spark.bestiary.broadcastBytes"
 ROWS_PER_SLICE = "spark.bestiary.rowsPerSlice"
 TABLE_FORMAT = "spark.bestiary.tableFormat"
 
@@ -11,6 +12,11 @@ def table_format(spark: SparkSession) -> str:
     return spark.conf.get(TABLE_FORMAT, "parquet")
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """A join side is broadcast only if its measured size is below this. 0 means never."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
+
+
 def rows_per_slice(spark: SparkSession) -> int:
     """How many rows one key may hold before it counts as hot and is cut into slices."""
     return int(spark.conf.get(ROWS_PER_SLICE, "10000"))

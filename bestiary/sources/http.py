@@ -1,7 +1,10 @@
 """Send one GET request per row from the executors, and keep every attempt."""
 
+import gzip
+import itertools
 import random
 import time
+import zlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -12,19 +15,21 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from bestiary.functions.responses import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
-from bestiary.schemas import EXCHANGE
+from bestiary.schemas import EXCHANGE, LONG
 
 # Takes a URL and a timeout in seconds. Gives the status and body, or raises if there is no answer.
 Transport = Callable[[str, float], tuple[int, str]]
 
 MAX_REQUESTS = 3
 
-_HEADERS = {"Accept": "application/json", "User-Agent": "bestiary"}
+_HEADERS = {"Accept": "application/json", "Accept-Encoding": "gzip", "User-Agent": "bestiary"}
+_NO_ANSWER = (OSError, HTTPException, EOFError, zlib.error)
 _URLS_PER_BATCH = 256
 
 
@@ -37,10 +42,11 @@ class RequestPolicy:
     timeout_seconds: float = 10.0
     max_requests: int = MAX_REQUESTS
     backoff_seconds: float = 0.5
+    requests_per_wave: int = 250_000
 
     def __post_init__(self) -> None:
-        if min(self.max_concurrent, self.threads_per_task, self.max_requests) < 1:
-            raise ValueError("concurrency, threads and requests per key must be at least 1")
+        if min(self.max_concurrent, self.threads_per_task, self.max_requests, self.requests_per_wave) < 1:
+            raise ValueError("concurrency, threads, and requests per key and per wave must be at least 1")
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
@@ -50,32 +56,38 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
     except HTTPError as refusal:
         response = refusal
     with response:
-        return response.status, response.read().decode("utf-8-sig", "replace")
+        body = response.read()
+        if response.headers.get("Content-Encoding") == "gzip":
+            body = gzip.decompress(body)
+        return response.status, body.decode("utf-8-sig", "replace")
 
 
 def fetch(requests: DataFrame, policy: RequestPolicy, transport: Transport = http_get) -> DataFrame:
     """Request each row's ``url``, again after a fault, and give the row once per attempt.
 
-    The number of tasks times their threads caps the concurrent requests. Every action on the result
-    sends the requests anew, so store it before using it.
+    Each attempt has a unique ``exchange_no``. The number of tasks times their threads caps the
+    concurrent requests. Every action on the result sends the requests anew, so store it first.
     """
-    schema = StructType([*requests.schema.fields, *EXCHANGE.fields])
+    schema = StructType([*requests.schema.fields, *EXCHANGE.fields, StructField("exchange_no", LONG)])
     arrow_schema = to_arrow_schema(schema)
-    threads = min(policy.threads_per_task, policy.max_concurrent)
+    n_threads = min(policy.threads_per_task, policy.max_concurrent)
+    n_tasks = policy.max_concurrent // n_threads
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         send = partial(_attempts, policy=policy, transport=transport)
-        with ThreadPoolExecutor(threads) as pool:
+        numbers = itertools.count(TaskContext.get().partitionId(), n_tasks)
+        with ThreadPoolExecutor(n_threads) as pool:
             for batch in batches:
                 for start in range(0, len(batch), _URLS_PER_BATCH):
                     answered = pool.map(send, batch.slice(start, _URLS_PER_BATCH).to_pylist())
-                    rows = [row for attempts in answered for row in attempts]
+                    rows = [row | {"exchange_no": next(numbers)} for attempts in answered for row in attempts]
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return requests.repartition(policy.max_concurrent // threads, "url").mapInArrow(send_all, schema)
+    return requests.repartition(n_tasks, "url").mapInArrow(send_all, schema)
 
 
 def _attempts(request: dict, policy: RequestPolicy, transport: Transport) -> list[dict]:
+    """Ask until the answer is no fault, pausing twice as long, with jitter, before each new attempt."""
     attempts = []
     for attempt in range(1, policy.max_requests + 1):
         if attempts:
@@ -93,6 +105,6 @@ def _exchange(url: str, timeout_seconds: float, transport: Transport) -> dict:
     try:
         status, body = transport(url, timeout_seconds)
         outcome = {"status": status, "body": body, "elapsed_ms": int(1000 * (time.monotonic() - started))}
-    except (OSError, HTTPException) as error:
+    except _NO_ANSWER as error:
         outcome = {"error": f"{type(error).__name__}: {error}"}
     return {**outcome, "requested_at": requested_at, "landed_at": datetime.now(timezone.utc)}

@@ -1,7 +1,9 @@
 """A lake: one folder with the two response logs and the tables made from them."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,17 @@ RAW = "raw_details"
 TYPED = "typed_creatures"
 RESOURCES = "named_resources"
 
+SCHEMAS = {
+    PAGE_LOG: schemas.PAGE_RESPONSE,
+    DETAIL_LOG: schemas.DETAIL_RESPONSE,
+    LISTING: schemas.LISTING,
+    RAW: schemas.RAW,
+    TYPED: schemas.CREATURE,
+    RESOURCES: schemas.RESOURCE,
+}
+
+_CONCURRENT_WRITES = 4
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -36,27 +49,40 @@ class Lake:
         suffix = table_format(self.spark)
         return open_table(self.spark, f"{self.folder}/{name}.{suffix}", suffix)
 
+    def read(self, name: str) -> DataFrame:
+        """One of the standard tables, with its declared schema."""
+        return self.table(name).read(SCHEMAS[name])
+
     def store(self, name: str, rows: DataFrame) -> Table:
         """Replace the table of that name with the rows, which may be none."""
         table = self.table(name)
         table.overwrite(rows, allow_empty=True)
         return table
 
+    def store_all(self, tables: dict[str, DataFrame]) -> dict[str, Table]:
+        """Store several independent tables side by side, so that small ones leave no cores idle."""
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            writes = {
+                name: pool.submit(inheritable_thread_target(self.spark)(self.store), name, rows)
+                for name, rows in tables.items()
+            }
+            return {name: write.result() for name, write in writes.items()}
+
     def page_responses(self) -> DataFrame:
         """One row per request for a listing page. Rows with one ``response_id`` are copies."""
-        return self.table(PAGE_LOG).read(schemas.PAGE_RESPONSE)
+        return self.read(PAGE_LOG)
 
     def detail_responses(self) -> DataFrame:
         """One row per request for a name's document. Rows with one ``response_id`` are copies."""
-        return self.table(DETAIL_LOG).read(schemas.DETAIL_RESPONSE)
+        return self.read(DETAIL_LOG)
 
     def listing(self) -> DataFrame:
         """The catalog's names and URLs."""
-        return self.table(LISTING).read(schemas.LISTING)
+        return self.read(LISTING)
 
     def raw(self) -> DataFrame:
         """The documents as JSON text, in the single column ``data``."""
-        return self.table(RAW).read(schemas.RAW)
+        return self.read(RAW)
 
     def creatures(self) -> DataFrame:
         """The typed table as analysts see it, whether it stores ``order`` or ``sort_order``."""
@@ -66,4 +92,4 @@ class Lake:
 
     def resources(self) -> DataFrame:
         """The service's index of link targets, unique by ``url``."""
-        return self.table(RESOURCES).read(schemas.RESOURCE)
+        return self.read(RESOURCES)

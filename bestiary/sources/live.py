@@ -1,17 +1,20 @@
 """The live catalog service as a source for the load jobs."""
 
+import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from bestiary.functions.responses import is_fault
 from bestiary.functions.urls import detail_url, page_url
 from bestiary.operators.pages import catalog_size, open_pages
-from bestiary.schemas import DETAIL_RESPONSE, PAGE_RESPONSE
 from bestiary.sources.http import RequestPolicy, Transport, fetch, http_get
-from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, Lake
-from bestiary.sources.tables import Table
+from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, SCHEMAS, Lake
+from bestiary.sources.scratch import staged
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -19,13 +22,18 @@ class LiveCatalog:
     """Asks the service from the executors and records every answer in the lake's response logs.
 
     Each call is one run of its log. The jobs get the recorded rows, never the requests themselves,
-    so no later step asks the service again, and a lost executor repeats only its unfinished tasks.
+    so no later step asks the service again. A run is sent and recorded in waves of bounded size,
+    so a lost executor repeats only its share of one wave.
+
+    With ``continue_run``, lookups join the detail log's last run and leave out the names that it
+    has a definite answer for. That finishes a run which was stopped, or which met an outage.
     """
 
     lake: Lake
     collection_url: str
     policy: RequestPolicy = RequestPolicy()
     transport: Transport = http_get
+    continue_run: bool = False
 
     def __post_init__(self) -> None:
         if not self.collection_url.endswith("/"):
@@ -33,8 +41,7 @@ class LiveCatalog:
 
     def page_responses(self, page_size: int, last_offset: int | None) -> DataFrame:
         """Without a last offset, the walk goes as far as the greatest size that any page reports."""
-        log = self.lake.table(PAGE_LOG)
-        run_no = _next_number(log, "run_no")
+        run_no = self._greatest(PAGE_LOG, "run_no") + 1
         offsets = range(0, (last_offset or 0) + 1, page_size)
         while True:
             requests = self.lake.spark.range(offsets.start, offsets.stop, page_size).select(
@@ -42,7 +49,8 @@ class LiveCatalog:
                 F.lit(page_size).alias("page_limit"),
                 page_url(self.collection_url, page_size, F.col("id")).alias("url"),
             )
-            responses = self._record(requests, log, PAGE_RESPONSE, run_no)
+            self._record(requests, len(offsets), PAGE_LOG, run_no)
+            responses = self._recorded(PAGE_LOG, run_no)
             if last_offset is not None:
                 return responses
             offsets = range(offsets[-1] + page_size, catalog_size(open_pages(responses)), page_size)
@@ -50,19 +58,44 @@ class LiveCatalog:
                 return responses
 
     def detail_responses(self, names: DataFrame) -> DataFrame:
-        log = self.lake.table(DETAIL_LOG)
+        run_no = self._greatest(DETAIL_LOG, "run_no")
+        if self.continue_run and run_no:
+            settled = self._recorded(DETAIL_LOG, run_no).where(~is_fault()).select("name").distinct()
+            names = names.join(settled, "name", "anti")
+        else:
+            run_no += 1
         requests = names.select("name", detail_url(self.collection_url, F.col("name")).alias("url"))
-        return self._record(requests, log, DETAIL_RESPONSE, _next_number(log, "run_no"))
+        self._record(requests, requests.count(), DETAIL_LOG, run_no)
+        return self._recorded(DETAIL_LOG, run_no)
+
+    def send(self, requests: DataFrame) -> DataFrame:
+        """One wave of requests with their answers, a row per attempt."""
+        return fetch(requests, self.policy, self.transport)
+
+    def _record(self, requests: DataFrame, n_requests: int, log_name: str, run_no: int) -> None:
+        last_id = self._greatest(log_name, "response_id")
+        n_waves = math.ceil(n_requests / self.policy.requests_per_wave)
+        if n_waves <= 1:
+            self._record_wave(requests, log_name, run_no, last_id)
+            return
+        dealt = requests.withColumn("wave", F.pmod(F.xxhash64("url"), n_waves)).repartition("wave")
+        with staged(dealt, partition_by=["wave"]) as waves:
+            for wave in range(n_waves):
+                last_id = self._record_wave(waves.where(F.col("wave") == wave), log_name, run_no, last_id)
+                log.info("%s: wave %d of %d recorded", log_name, wave + 1, n_waves)
 
-    def _record(self, requests: DataFrame, log: Table, schema: StructType, run_no: int) -> DataFrame:
-        """Send the requests, append the answers to the log and read the whole run back."""
-        response_id = _next_number(log, "response_id") + F.monotonically_increasing_id()
-        answers = fetch(requests, self.policy, self.transport)
-        numbered = answers.withColumns({"response_id": response_id, "run_no": F.lit(run_no)})
-        log.append(numbered.select(schema.names))
-        return log.read(schema).where(F.col("run_no") == run_no)
+    def _record_wave(self, requests: DataFrame, log_name: str, run_no: int, last_id: int) -> int:
+        """Append the answers to the log with ids above ``last_id``, and give the new last id."""
+        numbers = {"response_id": F.col("exchange_no") + last_id + 1, "run_no": F.lit(run_no)}
+        responses = self.send(requests).withColumns(numbers).select(SCHEMAS[log_name].names)
+        recorded = Observation()
+        self.lake.table(log_name).append(responses.observe(recorded, F.max("response_id").alias("last_id")))
+        return recorded.get["last_id"] or last_id
 
+    def _recorded(self, log_name: str, run_no: int) -> DataFrame:
+        return self.lake.read(log_name).where(F.col("run_no") == run_no)
 
-def _next_number(log: Table, column: str) -> int:
-    greatest = log.read().agg(F.max(column)).first()[0] if log.exists() else None
-    return (greatest or 0) + 1
+    def _greatest(self, log_name: str, column: str) -> int:
+        if not self.lake.table(log_name).exists():
+            return 0
+        return self.lake.read(log_name).agg(F.max(column)).first()[0] or 0

@@ -4,8 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from bestiary.sources.files import Folder
 
@@ -47,6 +49,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured_checkpoint(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A checkpoint, and aggregates over all of its rows that are taken while it is written."""
+    observation = Observation()
+    stored = checkpoint(frame.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
+    return stored, observation.get
+
+
+def counted_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint and its number of rows."""
+    stored, measures = measured_checkpoint(frame, n_rows=F.count("*"))
+    return stored, measures["n_rows"]
+
+
 @contextmanager
 def staged(frame: DataFrame, partition_by: list[str] | None = None) -> Iterator[DataFrame]:
     """The frame as Parquet for the length of a ``with`` block.

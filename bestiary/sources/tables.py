@@ -3,12 +3,12 @@
 import re
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bestiary.sources.files import Folder
-from bestiary.sources.scratch import NewFolder
+from bestiary.sources.scratch import NewFolder, counted_checkpoint
 
 _PUBLISHED = "_PUBLISHED"
 _LOAD_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>overwrite|append)(-batch(?P<batch>\d+))?-\w{32}")
@@ -42,7 +42,14 @@ class Table(ABC):
 
     @abstractmethod
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows. With a schema, its columns only; those not stored are null."""
+        """The rows as they are now, whatever is written later.
+
+        With a schema, its columns only; those that are not stored are null.
+        """
+
+    @abstractmethod
+    def compact(self) -> None:
+        """Gather the small files that many appends leave into large ones. No row changes."""
 
     @abstractmethod
     def _write(self, frame: DataFrame, mode: str, allow_empty: bool, batch_id: int | None) -> int:
@@ -59,7 +66,7 @@ class Table(ABC):
         """Replace all rows. The frame may be derived from the table itself.
 
         An empty or differently shaped load usually means that something broke upstream, so both
-        are refused unless they are allowed.
+        are refused, before the stored rows are touched, unless they are allowed.
         """
         if not allow_new_schema:
             self._require_same_columns(frame)
@@ -70,36 +77,49 @@ class Table(ABC):
         self._require_same_columns(frame)
         return self._write(frame, "append", True, batch_id)
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of replaced loads, which may be deleted once no running job still reads them."""
+        return []
+
     def side_table(self, name: str) -> "Table":
         """A table that belongs to this one, in a subfolder that readers of this one ignore."""
         return open_table(self.spark, f"{self.path}/_side/{name}", self._format)
 
     def _require_same_columns(self, frame: DataFrame) -> None:
         if self.exists():
-            stored, offered = (
-                [column for column in rows.dtypes if not column[0].startswith("_")] for rows in (self.read(), frame)
-            )
+            stored, offered = _public_columns(self.read()), _public_columns(frame)
             if stored != offered:
                 raise SchemaMismatchError(f"{self.path} holds {stored}, not {offered}")
 
 
+def _public_columns(frame: DataFrame) -> list[tuple[str, str]]:
+    return [(name, data_type) for name, data_type in frame.dtypes if not name.startswith("_")]
+
+
 class FileTable(Table):
     """A table of plain Parquet or ORC files.
 
-    Spark's own overwrite deletes the old files before it writes the new ones. Here each load goes
-    to a numbered subfolder of its own and counts only once a marker file publishes it; the table is
-    the newest overwrite plus the appends after it. Files that another tool wrote straight to the
-    path count as the first load. Superseded loads are left for the storage's retention rules.
+    Spark's own overwrite deletes the old files before it writes the new ones, so a failed write
+    would lose the table. Here each load goes to a numbered subfolder of its own and counts only
+    once a marker file publishes it; the table is the newest overwrite plus the appends after it.
+    Files that another tool wrote straight to the path count as the first load.
     """
 
+    def __init__(self, spark: SparkSession, path: str, table_format: str):
+        super().__init__(spark, path, table_format)
+        # The load written last, by path: reading it again needs no job to infer its schema.
+        self._known_schema: dict[str, StructType] = {}
+
     def exists(self) -> bool:
         return bool(self.current_paths())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        paths = self.current_paths()
-        if not paths:
-            raise FileNotFoundError(f"no finished load at {self.path}")
-        return self.spark.read.load(paths, format=self._format, schema=schema)
+        paths = self._required_paths()
+        return self.spark.read.load(paths, self._format, schema or self._known_schema.get(paths[-1]))
+
+    def compact(self) -> None:
+        rows = self.spark.read.load(self._required_paths(), self._format, mergeSchema=True)
+        self.overwrite(rows.hint("rebalance"), allow_empty=True, allow_new_schema=True)
 
     def current_paths(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files directly."""
@@ -112,16 +132,31 @@ class FileTable(Table):
             paths.append(f"{self.path}/{load.group()}")
         return paths
 
+    def superseded_paths(self) -> list[str]:
+        published = {f"{self.path}/{load.group()}" for load in self._published()}
+        return sorted(published.difference(self.current_paths()))
+
+    def _required_paths(self) -> list[str]:
+        paths = self.current_paths()
+        if not paths:
+            raise FileNotFoundError(f"no finished load at {self.path}")
+        return paths
+
     def _published(self) -> list[re.Match]:
         return list(filter(None, map(_LOAD_NAME.fullmatch, self._folder.names_holding(_PUBLISHED))))
 
     def _write(self, frame: DataFrame, mode: str, allow_empty: bool, batch_id: int | None) -> int:
         loads = self._published()
-        if batch_id is not None and any(load["batch"] == str(batch_id) for load in loads):
+        number = max((int(load["number"]) for load in loads), default=0) + 1
+        last_batch = max((int(load["batch"]) for load in loads if load["batch"]), default=None)
+        if batch_id is None:
+            # Every load names the last batch, so deleting superseded loads does not forget it.
+            batch_id = last_batch
+        elif last_batch is not None and batch_id <= last_batch:
             return 0
-        number = int(loads[-1]["number"]) + 1 if loads else 1
-        batch = "" if batch_id is None else f"-batch{batch_id}"
-        folder = NewFolder(self._folder, f"{number:08d}-{mode}{batch}")
+
+        label = f"{number:08d}-{mode}" if batch_id is None else f"{number:08d}-{mode}-batch{batch_id}"
+        folder = NewFolder(self._folder, label)
         try:
             written = Observation()
             frame.observe(written, F.count("*").alias("n_rows")).write.save(folder.path, self._format)
@@ -132,6 +167,7 @@ class FileTable(Table):
             folder.discard()
             raise
         folder.mark(_PUBLISHED)
+        self._known_schema = {folder.path: frame.schema}
         return n_rows
 
 
@@ -142,12 +178,17 @@ class DeltaTable(Table):
         return any(name.endswith(".json") for name in (self._folder / "_delta_log").names())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        stored = self.spark.read.load(self.path, format="delta")
+        stored = self.spark.read.load(self.path, "delta", versionAsOf=self._last_commit().version)
         return stored if schema is None else stored.to(schema)
 
+    def compact(self) -> None:
+        self.spark.sql(f"OPTIMIZE delta.`{self.path}`")
+
     def _write(self, frame: DataFrame, mode: str, allow_empty: bool, batch_id: int | None) -> int:
-        if not allow_empty and frame.isEmpty():
-            raise EmptyLoadError(f"refusing to replace {self.path} with no rows")
+        if not allow_empty:
+            frame, n_rows = counted_checkpoint(frame)
+            if not n_rows:
+                raise EmptyLoadError(f"refusing to replace {self.path} with no rows")
         options = {"overwriteSchema" if mode == "overwrite" else "mergeSchema": True}
         if batch_id is not None:
             options |= {"txnAppId": self.path, "txnVersion": batch_id}
@@ -156,7 +197,7 @@ class DeltaTable(Table):
         after = self._last_commit()
         return 0 if after == before else int(after.operationMetrics["numOutputRows"])
 
-    def _last_commit(self):
+    def _last_commit(self) -> Row:
         history = self.spark.sql(f"DESCRIBE HISTORY delta.`{self.path}` LIMIT 1")
         return history.select("version", "operationMetrics").first()
 

@@ -1,39 +1,57 @@
-"""Run a stream over tables that are already stored, to fill its tables before it goes live."""
-
-from collections.abc import Callable
+"""Run a stream over the tables that a lake already holds, in batches that it can resume between."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from bestiary.settings import table_format
+from bestiary.sources.lake import Lake
 from bestiary.sources.scratch import scratch_folder
-from bestiary.streaming.batches import arriving_files
+from bestiary.streaming.base import Stream, arriving_files
 
 
-def backfill(make_writer: Callable[..., DataStreamWriter], *tables: DataFrame, n_deliveries: int = 3) -> None:
-    """Deliver all rows of the tables as files, and let the stream catch up after each delivery.
+def backfill(stream: Stream, lake: Lake, n_batches: int = 3) -> DataFrame:
+    """Send all rows of the stream's sources through it, in at least so many batches, and read its result.
 
-    ``make_writer`` takes one stream per table. It is started anew from its saved progress for each
-    delivery, as a scheduled job would be. Rows are dealt out in turn, so that deliveries are equal
-    in size without a sort; no stream here depends on the order of arrival.
+    A batch is made of whole files. Sources with enough files are streamed where they lie; others
+    are first cut into that many deliveries.
     """
-    spark = tables[0].sparkSession
-    work = scratch_folder(spark, "backfill")
-    routes = [(work / f"waiting-{index}", work / f"inbox-{index}") for index in range(len(tables))]
-    try:
-        for table, (waiting, inbox) in zip(tables, routes):
-            dealt = table.withColumn("delivery", F.monotonically_increasing_id() % n_deliveries)
-            dealt.write.parquet(waiting.path, partitionBy="delivery")
-            inbox.make()
-        streams = [arriving_files(spark, inbox.path, table.schema) for table, (_, inbox) in zip(tables, routes)]
-        writer = make_writer(*streams).trigger(availableNow=True)
+    arrivals = [_in_place(lake, name, n_batches) for name in stream.sources]
+    if all(frame is not None for frame in arrivals):
+        stream.run(*arrivals)
+    else:
+        _in_deliveries(stream, lake, n_batches)
+    return stream.read()
+
+
+def _in_place(lake: Lake, source: str, n_batches: int) -> DataFrame | None:
+    """The table's own files as a stream, if they are enough Parquet files in one folder."""
+    if table_format(lake.spark) != "parquet":
+        return None
+    n_files, folders = len(lake.read(source).inputFiles()), lake.table(source).current_paths()
+    if n_files < max(n_batches, 2) or len(folders) > 1:
+        return None
+    return arriving_files(lake.spark, folders[0], source, maxFilesPerTrigger=n_files // n_batches)
 
+
+def _in_deliveries(stream: Stream, lake: Lake, n_deliveries: int) -> None:
+    """Start the stream anew from its saved progress for each delivery, as a scheduled job would.
+
+    Rows are dealt out in turn, so that deliveries are equal in size without a shuffle. No stream
+    here depends on the order of arrival.
+    """
+    work = scratch_folder(lake.spark, "backfill")
+    waiting, inbox = work / "waiting", work / "inbox"
+    try:
+        for source in stream.sources:
+            dealt = lake.read(source).withColumn("delivery", F.monotonically_increasing_id() % n_deliveries)
+            dealt.write.parquet((waiting / source).path, partitionBy="delivery")
+            (inbox / source).make()
         for number in range(n_deliveries):
-            for table, (waiting, inbox) in zip(tables, routes):
-                delivery = waiting / f"delivery={number}"
+            for source in stream.sources:
+                delivery = waiting / source / f"delivery={number}"
                 if not delivery.exists():
-                    table.limit(0).write.parquet(delivery.path)
-                delivery.move_to(inbox / f"delivery-{number}")
-            writer.start().awaitTermination()
+                    lake.read(source).limit(0).write.parquet(delivery.path)
+                delivery.move_to(inbox / source / f"delivery-{number}")
+            stream.watch(inbox.path)
     finally:
         work.discard()

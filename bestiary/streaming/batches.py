@@ -1,58 +1,47 @@
-"""What all streams share: a file source, exactly-once batches, and tables that fold updates."""
+"""What the streams are built from: ways to see each row once, and to apply each batch once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from bestiary.sources.tables import Table
 
-BatchStep = Callable[[DataFrame, int], None]
 
-MAX_BYTES_PER_BATCH = 256 * 1024**3
+def each_batch(stream: DataFrame, table: Table, step: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that runs the step on each micro-batch and its id.
 
-
-def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files that appear anywhere below the folder, as a stream."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
-def each_batch(stream: DataFrame, table: Table, step: BatchStep) -> DataStreamWriter:
-    """A writer that runs the step on each micro-batch; choose its trigger and start it.
-
-    Progress is saved inside the table that the stream fills, so the batch numbers in the two cannot
-    drift apart. One table takes one stream.
+    Progress is saved inside the table that the step fills, so the batch numbers in the two cannot
+    drift apart. One table takes one writer.
     """
     return stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{table.path}/_progress")
 
 
-def each_new_response(stream: DataFrame, table: Table, step: BatchStep) -> DataStreamWriter:
-    """Like :func:`each_batch`, but the step sees each ``response_id`` once, however late its copies.
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come. Needs the update mode.
 
-    The ids seen are kept in a side table. Ids rise with arrival, so file statistics confine the
-    check to the part of that table which overlaps the batch.
+    Unlike ``dropDuplicates`` on a stream, an aggregation merges copies before the shuffle, so a
+    flood of them does not reach one task. The state store keeps the rows; they should be narrow.
     """
-    seen = FoldedTable(table.side_table("seen"), lambda ids: ids.sort("response_id"))
+    stamped = events.withColumn("_batch_time", F.current_timestamp())
+    only_in_this_batch = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(*events.columns).agg(only_in_this_batch.alias("_is_new")).where("_is_new").drop("_is_new")
 
-    def first_arrivals(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            new = batch.dropDuplicates(["response_id"])
-            ids = batch.select("response_id").distinct()
-            if seen.table.exists():
-                low, high = batch.agg(F.min("response_id"), F.max("response_id")).first()
-                earlier = seen.table.read(ids.schema).where(F.col("response_id").between(low, high))
-                new = new.join(earlier, "response_id", "anti")
-            step(new, batch_id)
-            seen.add(ids, batch_id)
 
-    return each_batch(stream, table, first_arrivals)
+def not_yet_in(table: Table, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
+    """One of the rows for each key that the table lacks.
+
+    Only the table's key columns are read. A condition that every stored copy would meet, such as a
+    range of ids or times, lets the scan skip the older files as well.
+    """
+    distinct = rows.dropDuplicates(list(keys))
+    if not table.exists():
+        return distinct
+    stored = table.read() if among is None else table.read().where(among)
+    return distinct.join(stored.select(*keys).distinct(), list(keys), "anti")
 
 
 @contextmanager
@@ -77,14 +66,23 @@ class FoldedTable:
     fold: Callable[[DataFrame], DataFrame]
     rewrite_every: int = 32
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply one batch's rows, once."""
-        if (batch_id + 1) % self.rewrite_every or not self.table.exists():
-            self.table.append(self.fold(rows), batch_id=batch_id)
-        else:
-            everything = rows.unionByName(self.table.read(rows.schema))
-            self.table.overwrite(self.fold(everything), allow_empty=True, batch_id=batch_id)
-
     def read(self) -> DataFrame:
         """The table as of its last batch."""
         return self.fold(self.table.read())
+
+    def add(self, folded: DataFrame, batch_id: int) -> int:
+        """Apply one batch's folded rows, once, and count the rows written."""
+        if (batch_id + 1) % self.rewrite_every or not self.table.exists():
+            return self.table.append(folded, batch_id=batch_id)
+        everything = folded.unionByName(self.table.read(folded.schema))
+        return self.table.overwrite(self.fold(everything), allow_empty=True, batch_id=batch_id)
+
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        """A writer that folds each distinct row of a stream into the table."""
+
+        def apply(new_events: DataFrame, batch_id: int) -> None:
+            if not self.add(self.fold(new_events), batch_id):
+                # A batch that the table already holds must still run, so that its state is saved.
+                new_events.write.format("noop").mode("append").save()
+
+        return each_batch(first_arrivals(events), self.table, apply).outputMode("update")

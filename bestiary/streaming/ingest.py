@@ -1,86 +1,123 @@
-"""Streams that land documents, listing entries and current creatures."""
+"""Streams that land documents, listing entries, current creatures and distinct payloads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bestiary.functions.responses import is_good, is_not_found
+from bestiary.functions.responses import is_good, is_not_found, is_success
 from bestiary.functions.text import is_filled
-from bestiary.operators.answers import latest
-from bestiary.operators.documents import decode_documents
-from bestiary.operators.pages import explode_entries, page_results
+from bestiary.operators.answers import latest_decisive
+from bestiary.operators.documents import decode_documents, good_documents
+from bestiary.operators.pages import entries
+from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW
 from bestiary.sources.tables import Table
-from bestiary.streaming.batches import FoldedTable, each_batch, each_new_response
+from bestiary.streaming.base import Stream
+from bestiary.streaming.batches import FoldedTable, each_batch, not_yet_in
 
 _PAYLOAD_KEY = ["name", "body_sha256"]
 
 
-def typed_writer(raw: DataFrame, table: Table) -> DataStreamWriter:
-    """Decode a stream of raw documents and append all 19 columns to the typed table."""
-    return each_batch(decode_documents(raw), table, lambda rows, batch_id: table.append(rows, batch_id=batch_id))
+class TypedRows(Stream):
+    """Each arriving raw document as a row of the typed table, with all 19 columns."""
 
+    sources = (RAW,)
 
-def entries_writer(responses: DataFrame, table: Table) -> DataStreamWriter:
-    """Append the entries of each good page in a stream of responses, dropping redelivered pages."""
-    page = ["response_id", "run_no", "page_offset"]
+    def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
+        return [each_batch(decode_documents(raw), self.table, self._append)]
 
-    def append_entries(pages: DataFrame, batch_id: int) -> None:
-        table.append(explode_entries(pages, F.col("results"), *page), batch_id=batch_id)
+    def _append(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.append(rows, batch_id=batch_id)
 
-    pages = responses.where(is_good()).select(*page, page_results().alias("results"))
-    return each_new_response(pages, table, append_entries)
 
+class ListingEntries(Stream):
+    """The entries of each arriving good page, with its ``response_id``. Redelivered pages are dropped."""
 
-class CurrentCreatures:
+    sources = (PAGE_LOG,)
+
+    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
+        pages = responses.where(is_success()).select("response_id", "run_no", "page_offset", "status", "body")
+        return [each_batch(pages, self.table, self._append)]
+
+    def _append(self, pages: DataFrame, batch_id: int) -> None:
+        # Ids rise with arrival, so the batch's range leaves out most of the stored files.
+        lowest, highest = pages.agg(F.min("response_id"), F.max("response_id")).first()
+        new = not_yet_in(self.table, pages, ["response_id"], among=F.col("response_id").between(lowest, highest))
+        self.table.append(entries(new, "response_id", "run_no", "page_offset"), batch_id=batch_id)
+
+
+class CurrentCreatures(Stream):
     """The typed document of each requested name: a good response upserts it and a 404 deletes it.
 
     The latest request wins, not the latest arrival. Deleted names stay stored as markers, so that
     an older response that lands late cannot revive them. Copies need no care; they change nothing.
     """
 
+    sources = (DETAIL_LOG,)
+
     def __init__(self, table: Table):
-        self._rows = FoldedTable(table, _latest_per_name)
+        super().__init__(table)
+        self._changes = FoldedTable(table, _latest_per_name)
 
-    def writer(self, responses: DataFrame) -> DataStreamWriter:
-        """Apply a stream of detail responses."""
-        decisive = responses.where(is_filled("name") & (is_not_found() | is_good()))
-        with_text = decisive.withColumn("data", F.when(~is_not_found(), F.col("body")))
-        keep = [F.col("name").alias("requested_name"), "response_id", "requested_at", is_not_found().alias("is_deleted")]
-        return each_batch(decode_documents(with_text, keep=keep), self._rows.table, self._rows.add)
+    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
+        needed = responses.select("name", "response_id", "requested_at", "status", "body")
+        return [each_batch(needed, self.table, self._apply)]
 
     def read(self) -> DataFrame:
         """``requested_name``, ``response_id``, ``requested_at`` and the 19 fields of each live name."""
-        return self._rows.read().where("NOT is_deleted").drop("is_deleted")
+        return self._changes.read().where("NOT is_deleted").drop("is_deleted")
+
+    def _apply(self, responses: DataFrame, batch_id: int) -> None:
+        """Choose before decoding, so that a name that is polled all day is decoded once per batch."""
+        chosen = latest_decisive(responses).withColumns(
+            {"is_deleted": is_not_found(), "data": F.when(~is_not_found(), F.col("body"))}
+        )
+        keep = [F.col("name").alias("requested_name"), "response_id", "requested_at", "is_deleted"]
+        self._changes.add(decode_documents(chosen, keep=keep), batch_id)
 
 
 def _latest_per_name(changes: DataFrame) -> DataFrame:
-    return latest(changes, ["requested_name"], *changes.drop("requested_name").columns)
+    """A name has one change per batch. Unlike an aggregate, a window lets readers prune the columns."""
+    newest_first = Window.partitionBy("requested_name").orderBy(F.desc("requested_at"), F.desc("response_id"))
+    return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-class DistinctPayloads:
-    """Each distinct body of each name, stored once, with when and how often it was seen."""
+class DistinctPayloads(Stream):
+    """Each distinct body of each name, stored once, with when and how often it was seen.
+
+    One query fills the table with ``name``, ``body_sha256`` and ``body``. Another counts the
+    sightings in a side table, and never moves a body.
+    """
+
+    sources = (DETAIL_LOG,)
 
     def __init__(self, table: Table):
-        self.bodies = table
+        super().__init__(table)
         self._sightings = FoldedTable(table.side_table("sightings"), _sum_sightings)
 
-    def writer(self, responses: DataFrame) -> DataStreamWriter:
-        """Apply a stream of detail responses."""
-        good = responses.where(is_filled("name") & is_good())
-        hashed = good.select("response_id", "requested_at", "name", F.sha2("body", 256).alias("body_sha256"), "body")
-        return each_new_response(hashed, self.bodies, self._store)
+    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
+        answers = responses.where(is_filled("name") & is_success())
+        sightings = answers.where(is_good()).select(
+            "response_id",
+            "name",
+            _body_sha256(),
+            F.col("requested_at").alias("first_seen_at"),
+            F.col("requested_at").alias("last_seen_at"),
+            F.lit(1).cast("long").alias("n_responses"),
+        )
+        bodies = answers.select("name", _body_sha256(), "status", "body")
+        return [each_batch(bodies, self.table, self._store_new_bodies), self._sightings.writer(sightings)]
 
     def read(self) -> DataFrame:
         """Per ``name`` and ``body_sha256``: ``first_seen_at``, ``last_seen_at`` and ``n_responses``."""
         return self._sightings.read()
 
-    def _store(self, responses: DataFrame, batch_id: int) -> None:
-        payloads = responses.select(*_PAYLOAD_KEY, "body").distinct()
-        if self.bodies.exists():
-            payloads = payloads.join(self.bodies.read(payloads.schema), _PAYLOAD_KEY, "anti")
-        self.bodies.append(payloads, batch_id=batch_id)
-        seen = ["requested_at AS first_seen_at", "requested_at AS last_seen_at", "1L AS n_responses"]
-        self._sightings.add(responses.selectExpr(*_PAYLOAD_KEY, *seen), batch_id)
+    def _store_new_bodies(self, answers: DataFrame, batch_id: int) -> None:
+        new = good_documents(not_yet_in(self.table, answers, _PAYLOAD_KEY), "id", keep=[*_PAYLOAD_KEY, "body"])
+        self.table.append(new.drop("id"), batch_id=batch_id)
+
+
+def _body_sha256() -> Column:
+    return F.sha2("body", 256).alias("body_sha256")
 
 
 def _sum_sightings(sightings: DataFrame) -> DataFrame:

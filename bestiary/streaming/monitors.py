@@ -1,6 +1,6 @@
 """Streams that watch the requests: hourly health, bursts of failures, and the lag between jobs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,30 +9,36 @@ from bestiary.functions.text import is_filled
 from bestiary.functions.time import HOUR, MINUTE, period_no, utc_hour
 from bestiary.operators.joins import match
 from bestiary.operators.pages import sightings
+from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG
 from bestiary.sources.tables import Table
-from bestiary.streaming.batches import FoldedTable, cached, each_batch, each_new_response
+from bestiary.streaming.base import Stream
+from bestiary.streaming.batches import FoldedTable, cached, each_batch, not_yet_in
 
 _HOURLY_COUNTS = ["n_responses", "n_good", "n_not_found", "n_faults"]
 
 
-class RequestHealth:
+class RequestHealth(Stream):
     """Volume, failures and latency per UTC hour of the request. A late row updates its own hour."""
 
+    sources = (DETAIL_LOG,)
+
     def __init__(self, table: Table):
+        super().__init__(table)
         self._hours = FoldedTable(table, _sum_hours)
 
-    def writer(self, responses: DataFrame) -> DataStreamWriter:
-        """Apply a stream of detail responses."""
-        counted = zip(_HOURLY_COUNTS, [F.lit(True), is_good(), is_not_found(), is_fault()])
+    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
         figures = responses.select(
             "response_id",
             utc_hour("requested_at").alias("window_start"),
-            *[applies.cast("long").alias(name) for name, applies in counted],
-            F.isnotnull("elapsed_ms").cast("long").alias("n_timed"),
-            F.col("elapsed_ms").cast("long").alias("total_elapsed_ms"),
+            F.lit(1).alias("n_responses"),
+            is_good().cast("int").alias("n_good"),
+            is_not_found().cast("int").alias("n_not_found"),
+            is_fault().cast("int").alias("n_faults"),
+            F.isnotnull("elapsed_ms").cast("int").alias("n_timed"),
+            F.col("elapsed_ms").alias("total_elapsed_ms"),
             F.col("elapsed_ms").alias("max_elapsed_ms"),
         )
-        return each_new_response(figures, self._hours.table, self._hours.add)
+        return [self._hours.writer(figures)]
 
     def read(self) -> DataFrame:
         """One row per hour with responses, the still open one included."""
@@ -45,22 +51,24 @@ def _sum_hours(figures: DataFrame) -> DataFrame:
     return figures.groupBy("window_start").agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms"))
 
 
-class FailureBursts:
+class FailureBursts(Stream):
     """Each name's failed lookups, grouped wherever they follow each other within ``gap_seconds``.
 
     Bursts are stored as intervals and never closed, so a late failure can extend one or join two.
     """
 
+    sources = (DETAIL_LOG,)
+
     def __init__(self, table: Table, gap_seconds: int = 10 * MINUTE):
+        super().__init__(table)
         self._gap_seconds = gap_seconds
         self._bursts = FoldedTable(table, self._merge)
 
-    def writer(self, responses: DataFrame) -> DataStreamWriter:
-        """Apply a stream of detail responses."""
-        failures = responses.where(F.col("name").isNotNull() & ~is_good()).selectExpr(
+    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
+        failures = responses.where(F.isnotnull("name") & ~is_good()).selectExpr(
             "response_id", "name", "requested_at AS burst_start", "requested_at AS burst_end", "1L AS n_failures"
         )
-        return each_new_response(failures, self._bursts.table, self._bursts.add)
+        return [self._bursts.writer(failures)]
 
     def read(self) -> DataFrame:
         """``name``, ``burst_start``, ``burst_end`` and ``n_failures`` of every burst so far."""
@@ -85,50 +93,53 @@ class FailureBursts:
         return numbered.groupBy("name", "burst_no").agg(*span).drop("burst_no")
 
 
-class ListingFetches:
+class ListingFetches(Stream):
     """Each listed name with the documents fetched for it in the ``window_seconds`` after its page.
 
-    Either side may arrive first and arbitrarily late. Both are kept as narrow events in a side
-    table, and a batch is matched with just the stored events that lie near it in time.
+    Either side may arrive first and arbitrarily late. Spark's own stream-stream join would keep all
+    fetches of a polled name under one state key. So both sides are kept as narrow events in a side
+    table, and a batch is matched with the stored events that lie near it in time.
+
+    Rows hold ``page_response_id``, ``detail_response_id``, ``name``, ``listed_at`` and ``fetched_at``.
     """
 
+    sources = (PAGE_LOG, DETAIL_LOG)
+
     def __init__(self, table: Table, window_seconds: int = 48 * HOUR):
-        self._matches = table
-        self._events = FoldedTable(table.side_table("events"), lambda events: events.sort("requested_at"))
+        super().__init__(table)
+        self._events = table.side_table("events")
         self._window_seconds = window_seconds
 
-    def writer(self, page_responses: DataFrame, detail_responses: DataFrame) -> DataStreamWriter:
-        """Apply the streams of both logs."""
+    def writers(self, page_responses: DataFrame, detail_responses: DataFrame) -> list[DataStreamWriter]:
         listed = sightings(page_responses)
         fetched = detail_responses.where(is_filled("name") & is_good()).select(listed.columns)
         events = listed.withColumn("is_fetch", F.lit(False)).union(fetched.withColumn("is_fetch", F.lit(True)))
-        return each_batch(events, self._matches, self._apply)
-
-    def read(self) -> DataFrame:
-        """``page_response_id``, ``detail_response_id``, ``name``, ``listed_at`` and ``fetched_at``."""
-        return self._matches.read()
+        return [each_batch(events, self.table, self._apply)]
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            known = batch.withColumn("is_new", F.lit(True))
-            if self._events.table.exists():
-                known = known.union(self._stored_near(batch).withColumn("is_new", F.lit(False)))
-            with cached(known.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))) as events:
-                self._matches.append(self._new_matches(events), batch_id=batch_id)
-                self._events.add(events.where("is_new").drop("is_new"), batch_id)
-
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
+            is_near = self._within_reach_of(batch)
+            new = not_yet_in(self._events, batch, batch.columns, among=is_near)
+            self._events.append(new.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id=batch_id)
+        events = self._events.read().where(is_near).withColumn("is_new", F.col("batch_id") == batch_id)
+        self.table.append(self._new_matches(events), batch_id=batch_id)
+
+    def _within_reach_of(self, batch: DataFrame) -> Column:
         second = F.unix_seconds("requested_at")
         reach = self._window_seconds + 1
         bounds = batch.agg(F.min(second) - reach, F.max(second) + reach).first()
         first, last = (F.timestamp_seconds(F.lit(bound).cast("long")) for bound in bounds)
-        return self._events.table.read(batch.schema).where(F.col("requested_at").between(first, last))
+        return F.col("requested_at").between(first, last)
 
     def _new_matches(self, events: DataFrame) -> DataFrame:
         """Match within periods one window long; a sighting reaches into its own and the next."""
         timed = events.withColumn("period", period_no("requested_at", self._window_seconds))
         fetches = timed.where("is_fetch").selectExpr(
-            "name", "period", "is_new AS fetch_is_new", "response_id AS detail_response_id", "requested_at AS fetched_at"
+            "name",
+            "period",
+            "is_new AS fetch_is_new",
+            "response_id AS detail_response_id",
+            "requested_at AS fetched_at",
         )
         listed = timed.where("NOT is_fetch").selectExpr(
             "name",

@@ -1,69 +1,57 @@
 """Each stream as a query of ``(spark, lake_dir)``.
 
-A query sends the lake's whole table through its stream in several deliveries, with a stop and a
-restart between them. The stream fills a new table in the shared checkpoint folder, which the query
-then reads.
+A query sends the lake's whole tables through its stream in several batches. The stream fills a new
+table in the shared checkpoint folder, which the query then reads.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.operators.documents import lengths, species_name
-from bestiary.schemas import DOCUMENT
-from bestiary.sources.lake import TYPED, Lake
+from bestiary.sources.lake import Lake
 from bestiary.streaming.backfill import backfill
-from bestiary.streaming.ingest import CurrentCreatures, DistinctPayloads, entries_writer, typed_writer
+from bestiary.streaming.base import Stream
+from bestiary.streaming.ingest import CurrentCreatures, DistinctPayloads, ListingEntries, TypedRows
 from bestiary.streaming.monitors import FailureBursts, ListingFetches, RequestHealth
 
 
 def stream_typed_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Fill the typed table as raw document files arrive."""
-    table = Lake.scratch(spark).table(TYPED)
-    backfill(partial(typed_writer, table=table), Lake(spark, lake_dir).raw())
+    """Fill the typed table as raw document files arrive, exactly once across restarts."""
     scalars = ["id", "name", "base_experience", "height", "weight", "is_default"]
-    return table.read(DOCUMENT).select(*scalars, species_name(), *lengths("moves"))
+    return _filled(TypedRows, spark, lake_dir).select(*scalars, species_name(), *lengths("moves"))
 
 
 def stream_listing_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Turn arriving page responses into listing entries, each page once."""
-    table = Lake.scratch(spark).table("listing_entries")
-    backfill(partial(entries_writer, table=table), Lake(spark, lake_dir).page_responses())
-    return table.read().select("response_id", "entry_no", "run_no", "page_offset", "name", "url")
+    """Turn arriving page responses into listing entries, each page once however often it is delivered."""
+    listed = _filled(ListingEntries, spark, lake_dir)
+    return listed.select("response_id", "entry_no", "run_no", "page_offset", "name", "url")
 
 
 def stream_current_creatures(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Maintain each name's current document from arriving responses, with deletes and late rows."""
-    current = CurrentCreatures(Lake.scratch(spark).table("current_creatures"))
-    backfill(current.writer, Lake(spark, lake_dir).detail_responses())
-    fields = ["id", "base_experience", "weight"]
-    return current.read().selectExpr("requested_name AS name", "response_id", "requested_at", *fields)
+    return _filled(CurrentCreatures, spark, lake_dir).selectExpr(
+        "requested_name AS name", "response_id", "requested_at", "id", "base_experience", "weight"
+    )
 
 
 def stream_distinct_payloads(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Store each distinct payload of a name once, with when and how often it was seen."""
-    payloads = DistinctPayloads(Lake.scratch(spark).table("payloads"))
-    backfill(payloads.writer, Lake(spark, lake_dir).detail_responses())
-    return payloads.read()
+    return _filled(DistinctPayloads, spark, lake_dir)
 
 
 def stream_request_health(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Follow the detail requests' volume, failures and latency per hour."""
-    health = RequestHealth(Lake.scratch(spark).table("request_health"))
-    backfill(health.writer, Lake(spark, lake_dir).detail_responses())
-    return health.read()
+    """Follow the detail requests' volume, failures and latency per hour, late responses included."""
+    return _filled(RequestHealth, spark, lake_dir)
 
 
 def stream_failure_bursts(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Group each name's failed lookups into bursts as responses arrive."""
-    bursts = FailureBursts(Lake.scratch(spark).table("failure_bursts"))
-    backfill(bursts.writer, Lake(spark, lake_dir).detail_responses())
-    return bursts.read()
+    """Group each name's failed lookups into bursts as responses arrive, so that a burst raises one alert."""
+    return _filled(FailureBursts, spark, lake_dir)
 
 
 def stream_listing_detail_join(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Match arriving listing entries with the documents fetched in the 48 hours after them."""
-    lake = Lake(spark, lake_dir)
-    fetches = ListingFetches(Lake.scratch(spark).table("listing_fetches"))
-    backfill(fetches.writer, lake.page_responses(), lake.detail_responses())
-    return fetches.read()
+    return _filled(ListingFetches, spark, lake_dir)
+
+
+def _filled(kind: type[Stream], spark: SparkSession, lake_dir: str) -> DataFrame:
+    return backfill(kind(Lake.scratch(spark).table("result")), Lake(spark, lake_dir))

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from bestiary.settings import ROWS_PER_SLICE
+from bestiary.settings import BROADCAST_BYTES, ROWS_PER_SLICE
 from bestiary.sources.lake import Lake
 from tests.awkward_lake import awkward_tables
 from tests.support import write_lake
@@ -30,9 +30,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark):
-    """A session in which five rows make a key hot, so that small inputs take the large-data paths."""
+    """A session that takes the large-data paths: five rows make a key hot, and no side is small."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE, "4")
+    session.conf.set(BROADCAST_BYTES, "0")
     return session
 
 

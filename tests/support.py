@@ -12,18 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bestiary import schemas
+from bestiary.sources.lake import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
-SCHEMAS = {
-    "page_responses": schemas.PAGE_RESPONSE,
-    "detail_responses": schemas.DETAIL_RESPONSE,
-    "catalog_listing": schemas.LISTING,
-    "raw_details": schemas.RAW,
-    "typed_creatures": schemas.CREATURE,
-    "named_resources": schemas.RESOURCE,
-}
-
 
 def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)

@@ -53,9 +53,8 @@ def test_derived_tables_and_query_results_land_in_the_lake(lake, capsys):
 
 @pytest.mark.parametrize("table", ["typed_creatures", "listing_entries", "listing_fetches", "current_creatures"])
 def test_a_stream_catches_up_with_its_inbox(out, tmp_path, table):
-    arrivals = {"raw": (RAW, [{"data": "{}"}] * 3), "pages": (PAGE_LOG, PAGES), "details": (DETAIL_LOG, DETAILS)}
-    for folder, arrival in arrivals.items():
-        write_rows(tmp_path / "inbox" / folder / "first.parquet", *arrival)
+    for source, rows in {RAW: [{"data": "{}"}] * 3, PAGE_LOG: PAGES, DETAIL_LOG: DETAILS}.items():
+        write_rows(tmp_path / "inbox" / source / "first.parquet", source, rows)
     run(out, f"stream {table} --inbox {tmp_path / 'inbox'}")
     assert out.table(table).read().count() == 3
 

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bestiary.functions.json_text import canonical_json, decode, decoded_with_verdict, is_json_object
+from bestiary.functions.canonical import canonical_json
+from bestiary.functions.json_text import decode, decode_well_formed, decode_with_verdict, fields_of, is_json_object
 from bestiary.functions.text import is_filled, percent_encode
 from bestiary.functions.time import utc_day, utc_hour
 from bestiary.schemas import DOCUMENT, pick
@@ -61,15 +62,15 @@ def evaluate(spark, texts, *columns):
 
 def test_decoding_nulls_only_what_does_not_fit(spark):
     texts = spark.createDataFrame([(text,) for text, _, _ in DECODE_CASES], "text string")
-    judged = texts.select("text", decoded_with_verdict(F.col("text"), SCHEMA))
-    rows = judged.select("text", F.to_json("document"), "lossless", F.to_json(decode(F.col("text"), SCHEMA))).collect()
+    judged = texts.select("text", fields_of(decode_with_verdict("text", SCHEMA)))
+    rows = judged.select("text", F.to_json("document"), "lossless", F.to_json(decode("text", SCHEMA))).collect()
     assert [(text, json.loads(document or "null"), lossless) for text, document, lossless, _ in rows] == DECODE_CASES
     assert all(row[1] == row[3] for row in rows)
 
 
 def test_decoding_one_field_agrees_with_decoding_all(spark):
     texts = [text for text, _, _ in DECODE_CASES]
-    for narrow, full in evaluate(spark, texts, decode(F.col("text"), pick(DOCUMENT, "id"))["id"], decode(F.col("text"), DOCUMENT)["id"]):
+    for narrow, full in evaluate(spark, texts, decode("text", pick(DOCUMENT, "id"))["id"], decode("text", DOCUMENT)["id"]):
         assert narrow == full
 
 
@@ -79,8 +80,17 @@ def test_only_one_whole_strict_object_is_well_formed(spark):
     others = [None, "", "null", "[]", '"{}"', '{"a":1', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":"\t"}', '\f{"a":1}']
     trailing = ['{"a":1} x', '{"a":1}]', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1},', '{"a":1}{}']
     texts = objects + empty + others + trailing
-    verdicts = evaluate(spark, texts, is_json_object(F.col("text")), is_json_object(F.col("text"), non_empty=True))
+    verdicts = evaluate(spark, texts, is_json_object("text"), is_json_object("text", non_empty=True))
     assert verdicts == [(text in objects + empty, text in objects) for text in texts]
+    decoded = evaluate(spark, texts, decode_well_formed("text", SCHEMA).isNotNull())
+    assert decoded == [text in objects for text in texts]
+
+
+def test_checking_and_decoding_in_one_pass_agrees_with_two(spark):
+    texts = [text for text, _, _ in DECODE_CASES]
+    texts += [text + ending for text in texts if text for ending in ["]", "]}", ",{}", ',"id":2', "}", " "]]
+    in_two_passes = F.when(is_json_object("text", non_empty=True), decode("text", SCHEMA))
+    assert evaluate(spark, texts, decode_well_formed("text", SCHEMA)) == evaluate(spark, texts, in_two_passes)
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -89,7 +99,7 @@ def test_well_formedness_agrees_with_a_strict_parser_on_damaged_text(spark, docu
     text = json.dumps(document)
     cuts = range(0, len(text), 1 + len(text) // 40)
     texts = [text, *[text[:cut] for cut in cuts], *[text[:cut] + text[cut + 1 :] for cut in cuts]]
-    assert evaluate(spark, texts, is_json_object(F.col("text"))) == [brute_force.json_object(t) is not None for t in texts]
+    assert evaluate(spark, texts, is_json_object("text")) == [brute_force.json_object(t) is not None for t in texts]
 
 
 def test_canonical_json_changes_only_spacing_and_escapes(spark):
@@ -103,6 +113,15 @@ def test_canonical_json_changes_only_spacing_and_escapes(spark):
     assert evaluate(spark, list(cases), canonical_json(F.col("text"))) == list(cases.values())
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(JSON_VALUES, min_size=1, max_size=8))
+def test_canonical_json_is_the_same_however_a_value_was_written(spark, values):
+    styles = [{}, {"indent": "\t"}, {"separators": (",", ":"), "ensure_ascii": False}] * 5
+    texts = [json.dumps(value, **style) for value in values for style in styles]
+    expected = [json.dumps(value, ensure_ascii=False) for value in values for _ in styles]
+    assert evaluate(spark, texts, canonical_json(F.col("text"))) == expected
+
+
 def test_percent_encoding_follows_rfc_3986(spark):
     texts = ["".join(map(chr, range(128))), "%7E+ *~", "é影🜁"]
     assert evaluate(spark, texts, percent_encode(F.col("text"))) == [quote(text, safe="") for text in texts]

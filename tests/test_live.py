@@ -1,19 +1,23 @@
 """The live source, with made-up transports in place of a network."""
 
+import gzip
 import json
 import time
+from dataclasses import replace
 from email.message import Message
 from io import BytesIO
 from urllib.error import HTTPError, URLError
 from urllib.parse import unquote
+from urllib.response import addinfourl
 
 import pytest
 
 from bestiary.plans.refresh import refresh
 from bestiary.sources import http
 from bestiary.sources.http import RequestPolicy, fetch, http_get
+from bestiary.sources.lake import DETAIL_LOG
 from bestiary.sources.live import LiveCatalog
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, detail, rows_of
 
 COLLECTION = "https://catalog.example/creature/"
 QUICK = RequestPolicy(max_concurrent=4, threads_per_task=2, backoff_seconds=0)
@@ -72,6 +76,30 @@ def test_each_walk_is_a_new_run_with_ids_of_its_own(out):
     assert out.page_responses().select("response_id").distinct().count() == 5
 
 
+def test_a_long_run_is_recorded_in_waves(spark, out):
+    catalog = LiveCatalog(out, COLLECTION, replace(QUICK, requests_per_wave=10), service([]))
+    names = spark.range(30).selectExpr("string(id) AS name")
+    responses = catalog.detail_responses(names)
+    assert_same_rows(responses.select("name"), names)
+    assert responses.select("response_id").distinct().count() == 30
+    assert len(out.table(DETAIL_LOG).current_paths()) == 3
+
+
+def test_a_continued_run_asks_only_for_the_names_that_are_not_settled(spark, lake_of, out):
+    earlier = [detail(1, "old"), detail(2, "done", run_no=2), detail(3, "gone", 404, run_no=2)]
+    out.store(DETAIL_LOG, lake_of(detail_responses=[*earlier, detail(4, "down", 503, run_no=2)]).detail_responses())
+    names = spark.createDataFrame([("old",), ("done",), ("gone",), ("down",)], "name string")
+    responses = LiveCatalog(out, COLLECTION, QUICK, service([]), continue_run=True).detail_responses(names)
+    assert responses.count() == 5
+    assert_same_rows(responses.where("response_id > 4").select("name", "run_no"), [("old", 2), ("down", 2)])
+
+
+def test_the_default_transport_unpacks_compressed_bodies(monkeypatch):
+    packed = addinfourl(BytesIO(gzip.compress(b"{}")), {"Content-Encoding": "gzip"}, COLLECTION, 200)
+    monkeypatch.setattr(http, "urlopen", lambda request, timeout: packed)
+    assert http_get(COLLECTION, 1) == (200, "{}")
+
+
 def test_the_default_transport_reads_bodies_and_error_answers(monkeypatch):
     assert http_get("data:,%EF%BB%BF%C3%A9", 1)[1] == "é"
     with pytest.raises(URLError):

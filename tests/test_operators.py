@@ -19,7 +19,7 @@ from bestiary.operators.neighbours import nearest_neighbours
 from bestiary.operators.running import greatest_before, running_sum
 from bestiary.operators.similar_sets import similar_sets
 from bestiary.operators.skyline import skyline
-from bestiary.settings import ROWS_PER_SLICE
+from bestiary.settings import BROADCAST_BYTES, ROWS_PER_SLICE
 from tests.support import assert_same_rows, tuples_of
 
 SKEWED_ROWS = [("hot", 0)] * 20 + [("hot", n) for n in range(10)] + [(None, 1)] * 9 + [("a", 1), ("b", 2), ("b", None)]
@@ -30,6 +30,7 @@ def shuffling_spark(spark):
     """A session that plans as it would for large tables: no broadcasts and no merged partitions."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE, "50")
+    session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session

@@ -1,31 +1,30 @@
 """The streams under late, repeated and interrupted deliveries."""
 
 import json
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bestiary.schemas import DOCUMENT
-from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW
+from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW, Lake
 from bestiary.sources.tables import Table
-from bestiary.streaming.batches import FoldedTable, arriving_files
-from bestiary.streaming.ingest import CurrentCreatures, DistinctPayloads, entries_writer, typed_writer
+from bestiary.streaming.backfill import backfill
+from bestiary.streaming.batches import FoldedTable
+from bestiary.streaming.ingest import CurrentCreatures, DistinctPayloads, ListingEntries, TypedRows
 from bestiary.streaming.monitors import FailureBursts, ListingFetches, RequestHealth
 from tests import brute_force
-from tests.support import SCHEMAS, assert_same_rows, at, detail, page, write_rows
+from tests.support import assert_same_rows, at, detail, page, write_rows
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
+def deliver(tmp_path):
     """Lets one file per table arrive, then starts the stream from its saved progress and waits."""
 
-    def run(make_writer, **arrivals):
+    def run(stream, **arrivals):
         for table, rows in arrivals.items():
             write_rows(tmp_path / table / f"{len(list(tmp_path.glob(f'{table}/*')))}.parquet", table, rows)
-        streams = [arriving_files(spark, str(tmp_path / table), SCHEMAS[table]) for table in arrivals]
-        make_writer(*streams).trigger(availableNow=True).start().awaitTermination()
+        stream.watch(str(tmp_path))
 
     return run
 
@@ -34,76 +33,99 @@ def deliver(spark, tmp_path):
 def deliver_and_crash(deliver, monkeypatch):
     """Like ``deliver``, but the stream dies after some writes and before it saves its progress."""
 
-    def run(make_writer, after_writes, **arrivals):
+    def run(stream, after_writes, **arrivals):
         append, writes = Table.append, []
 
         def append_then_crash(table, *args, **options):
-            writes.append(append(table, *args, **options))
-            if len(writes) == after_writes:
+            n_rows = append(table, *args, **options) if after_writes else 0
+            writes.append(n_rows)
+            if len(writes) >= after_writes:
                 raise OSError("made-up crash")
+            return n_rows
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
             patch.setattr(Table, "append", append_then_crash)
-            deliver(make_writer, **arrivals)
+            deliver(stream, **arrivals)
+        assert not stream.table.spark.streams.active
 
     return run
 
 
 def test_typed_rows_are_appended_once_across_a_crash(deliver, deliver_and_crash, out):
     table, texts = out.table("typed"), ['{"id":1,"cries":{"latest":"x"}}', None, '{"id":2}', '{"id":2}']
-    writer, rows = partial(typed_writer, table=table), [{"data": text} for text in texts]
-    deliver(writer, **{RAW: rows[:2]})
-    deliver_and_crash(writer, 1, **{RAW: rows[2:3]})
-    deliver(writer, **{RAW: rows[3:]})
+    stream, rows = TypedRows(table), [{"data": text} for text in texts]
+    deliver(stream, **{RAW: rows[:2]})
+    deliver_and_crash(stream, 1, **{RAW: rows[2:3]})
+    deliver(stream, **{RAW: rows[3:]})
     assert table.read().schema == DOCUMENT
     assert_same_rows(table.read(), [brute_force.decode(text) for text in texts])
 
 
-@pytest.mark.parametrize("after_writes", [1, 2])
+@pytest.mark.parametrize("after_writes", [0, 1])
 def test_a_redelivered_page_is_dropped_wherever_the_stream_crashed(deliver, deliver_and_crash, out, after_writes):
     table, first, second = out.table("entries"), page(1, 0, ["a", "a"]), page(2, 0, ["a"])
-    writer = partial(entries_writer, table=table)
-    deliver_and_crash(writer, after_writes, **{PAGE_LOG: [first, first]})
-    deliver(writer, **{PAGE_LOG: [second, first]})
+    stream = ListingEntries(table)
+    deliver_and_crash(stream, after_writes, **{PAGE_LOG: [first, first]})
+    deliver(stream, **{PAGE_LOG: [second, first]})
     assert_same_rows(table.read().select("response_id", "entry_no"), [(1, 1), (1, 2), (2, 1)])
 
 
 def test_a_late_response_neither_overwrites_nor_revives(deliver, out):
     current = CurrentCreatures(out.table("current"))
-    deliver(current.writer, **{DETAIL_LOG: [detail(5, "kept"), detail(6, "gone", 404), detail(7, "back", 404)]})
+    deliver(current, **{DETAIL_LOG: [detail(5, "kept"), detail(6, "gone", 404), detail(7, "back", 404)]})
     assert_same_rows(current.read().select("requested_name", "id"), [("kept", 5)])
     late = [detail(1, "kept"), detail(2, "gone"), detail(3, "kept", 404)]
-    deliver(current.writer, **{DETAIL_LOG: [*late, detail(8, "back"), detail(9, "kept", 503)]})
+    deliver(current, **{DETAIL_LOG: [*late, detail(8, "back"), detail(9, "kept", 503)]})
     assert_same_rows(current.read().select("requested_name", "id"), [("kept", 5), ("back", 8)])
     assert current.read().columns[3:] == DOCUMENT.names
 
 
-@pytest.mark.parametrize("after_writes", [1, 2, 3])
+@pytest.mark.parametrize("after_writes", [0, 1, 2])
 def test_each_payload_is_stored_once_wherever_the_stream_crashed(deliver, deliver_and_crash, out, after_writes):
     payloads, compact, spaced = DistinctPayloads(out.table("payloads")), '{"id":1}', json.dumps({"id": 1})
     rows = [detail(number, "a", body=body) for number, body in enumerate([compact, compact, compact, spaced])]
-    deliver_and_crash(payloads.writer, after_writes, **{DETAIL_LOG: rows[1:3]})
-    deliver(payloads.writer, **{DETAIL_LOG: rows})
-    assert_same_rows(payloads.bodies.read().select("body"), [(compact,), (spaced,)])
+    deliver_and_crash(payloads, after_writes, **{DETAIL_LOG: rows[1:3]})
+    deliver(payloads, **{DETAIL_LOG: rows})
+    assert_same_rows(payloads.table.read().select("body"), [(compact,), (spaced,)])
     assert_same_rows(payloads.read().drop("body_sha256"), [("a", at(0), at(2), 3), ("a", at(3), at(3), 1)])
 
 
 def test_a_late_response_updates_its_own_hour(deliver, out):
     health = RequestHealth(out.table("health"))
     on_time = [detail(1, "a"), detail(2, None, None, minute=6000, elapsed_ms=None)]
-    deliver(health.writer, **{DETAIL_LOG: on_time})
+    deliver(health, **{DETAIL_LOG: on_time})
     last_hour = (at(6000), 1, 0, 0, 1, None, None)
     assert_same_rows(health.read(), [(at(0), 1, 1, 0, 0, 10.0, 10), last_hour])
-    deliver(health.writer, **{DETAIL_LOG: [detail(3, "a", 404, elapsed_ms=30), on_time[0]]})
+    deliver(health, **{DETAIL_LOG: [detail(3, "a", 404, elapsed_ms=30), on_time[0]]})
     assert_same_rows(health.read(), [(at(0), 2, 1, 1, 0, 20.0, 30), last_hour])
 
 
+@pytest.mark.parametrize("after_writes", [0, 1])
+def test_a_response_is_counted_once_wherever_the_stream_crashed(deliver, deliver_and_crash, out, after_writes):
+    health, rows = RequestHealth(out.table("health")), [detail(number, "a") for number in range(3)]
+    deliver(health, **{DETAIL_LOG: rows[:1]})
+    deliver_and_crash(health, after_writes, **{DETAIL_LOG: rows[:2] * 2})
+    deliver(health, **{DETAIL_LOG: rows})
+    assert_same_rows(health.read().select("n_responses"), [(3,)])
+
+
+def test_a_backfill_streams_a_table_of_several_files_where_it_lies(spark, tmp_path, out):
+    for number in range(3):
+        rows = [detail(number, "a"), detail(9, "a", 404)]
+        write_rows(tmp_path / "lake" / f"{DETAIL_LOG}.parquet" / f"{number}.parquet", DETAIL_LOG, rows)
+    health = RequestHealth(out.table("health"))
+    settings = spark.conf.getAll
+    assert_same_rows(backfill(health, Lake(spark, str(tmp_path / "lake"))), [(at(0), 4, 3, 1, 0, 10.0, 10)])
+    assert len(health.table.current_paths()) == 3
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_failure_joins_two_bursts(deliver, out):
     bursts = FailureBursts(out.table("bursts"))
     failures = [detail(number, "a", 500, minute=minute) for number, minute in enumerate([0, 20, 30.001, 10])]
-    deliver(bursts.writer, **{DETAIL_LOG: [*failures[:3], detail(9, "a")]})
+    deliver(bursts, **{DETAIL_LOG: [*failures[:3], detail(9, "a")]})
     assert bursts.read().count() == 3
-    deliver(bursts.writer, **{DETAIL_LOG: failures[2:]})
+    deliver(bursts, **{DETAIL_LOG: failures[2:]})
     assert_same_rows(bursts.read(), [("a", at(0), at(20), 3), ("a", at(30.001), at(30.001), 1)])
 
 
@@ -114,8 +136,8 @@ def test_sightings_and_fetches_match_whichever_arrives_first(deliver, deliver_an
     minutes = [9.9, 10, 48 * 60 + 9.9, 48 * 60 + 10]
     of_a = [detail(number, "a", minute=minute) for number, minute in enumerate(minutes)]
     of_b = [detail(7, "b", minute=2000)]
-    deliver_and_crash(lag.writer, after_writes, **{PAGE_LOG: pages[:1], DETAIL_LOG: of_b})
-    deliver(lag.writer, **{PAGE_LOG: pages, DETAIL_LOG: of_a + of_b})
+    deliver_and_crash(lag, after_writes, **{PAGE_LOG: pages[:1], DETAIL_LOG: of_b})
+    deliver(lag, **{PAGE_LOG: pages, DETAIL_LOG: of_a + of_b})
     assert_same_rows(lag.read().select("page_response_id", "detail_response_id"), [(1, 1), (1, 2), (2, 7)])
 
 
