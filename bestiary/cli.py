@@ -8,6 +8,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +91,18 @@ _DERIVED: dict[str, Callable[[Lake, str], object]] = {
 }
 
 
+def _snapshot(lake: Lake, options: Options) -> None:
+    """Rebuild the typed rows as they stood at an earlier time, from the detail log."""
+    responses = lake.detail_responses()
+    before = options.before or history.start_of_last_run(responses)
+    history.write_snapshot(responses, before, lake.table(options.table))
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
 def _stream(lake: Lake, options: Options) -> None:
     """Keep a table current from the files that arrive in an inbox."""
     _STREAMS[options.table](lake.table(options.table)).watch(options.inbox, options.every)
@@ -169,6 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--mode", choices=["replace", "strict", "upsert", "delete-retired"], default="replace")
     option = command("derive", _derive)
     option("table", choices=_DERIVED)
+    option = command("snapshot", _snapshot)
+    option("table", help="the table to write")
+    option("--before", type=_instant, help="an ISO time, by default in UTC (default: the start of the last run)")
     option = command("stream", _stream)
     option("table", choices=_STREAMS)
     option("--inbox", required=True, help="Parquet files arrive below INBOX/<source table>")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = " \t\r\n"
+WHITE_SPACE = " \t\r\n"
 
 # Where form encoding, which Spark implements, differs from RFC 3986 path encoding.
 _FORM_TO_PATH = {"+": "%20", "*": "%2A", "%7E": "~"}
@@ -11,7 +11,7 @@ _FORM_TO_PATH = {"+": "%20", "*": "%2A", "%7E": "~"}
 
 def is_filled(text: Column | str) -> Column:
     """True if the text is neither null nor blank. Never null."""
-    return F.isnotnull(text) & (F.ltrim(text, F.lit(_WHITE_SPACE)) != "")
+    return F.isnotnull(text) & (F.ltrim(text, F.lit(WHITE_SPACE)) != "")
 
 
 def percent_encode(text: Column | str) -> Column:

@@ -26,3 +26,8 @@ def utc_hour(instant: Column | str) -> Column:
 def whole_hours(start: Column | str, end: Column | str) -> Column:
     """The hours from start to end, rounded down; negative if end comes first."""
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / (HOUR * 1_000_000))
+
+
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """The time from start to end in days, with their fraction."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / (DAY * 1_000_000)

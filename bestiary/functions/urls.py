@@ -1,4 +1,4 @@
-"""The service's request URLs."""
+"""The service's URLs."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ COLLECTION_URL = "https://catalog.example/api/v2/creature/"
 PAGE_SIZE = 60
 LAST_OFFSET = 200
 
+# A link to another resource, such as /move/12/: its kind and its number.
+RESOURCE_URL = r"\A/([^/]+)/([0-9]{1,18})/\z"
+
 
 def page_url(collection_url: str, page_size: int, offset: Column) -> Column:
     """The URL of the listing page that starts at the offset."""

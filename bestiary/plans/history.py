@@ -41,3 +41,9 @@ def write_snapshot(responses: DataFrame, before: datetime | Column, destination:
     alive = latest_decisive(responses.where(F.col("requested_at") < before)).where(~is_not_found())
     source = [F.col("name").alias("requested_name"), "response_id", "requested_at"]
     return destination.overwrite(decode_documents(alive, text="body", keep=source), allow_empty=True)
+
+
+def start_of_last_run(responses: DataFrame) -> Column:
+    """The time of the first request of the log's last run, null if it has no run."""
+    runs = responses.groupBy("run_no").agg(F.min("requested_at").alias("start"))
+    return runs.agg(F.max_by("start", "run_no")).scalar()

@@ -153,6 +153,14 @@ def document_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     return table.read().select(F.col("requested_name").alias("name"), *period, "id", "base_experience", "weight")
 
 
+def typed_snapshot(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Rebuild the typed table as it stood before the last detail run began, as when undoing that run."""
+    responses, table = Lake(spark, lake_dir).detail_responses(), Lake.scratch(spark).table("snapshot")
+    history.write_snapshot(responses, history.start_of_last_run(responses), table)
+    fields = ["id", "base_experience", "weight", *lengths("moves")]
+    return table.read().select(F.col("requested_name").alias("name"), "response_id", "requested_at", *fields)
+
+
 def normalize_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Split the typed table into nine flat tables; shows the rows and creatures of each."""
     tables = exports.normalize(Lake(spark, lake_dir).creatures(), Lake.scratch(spark))

@@ -1,6 +1,6 @@
 """How the catalog changed: between listing runs, between loads, and over its whole history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.text import is_filled
@@ -8,6 +8,7 @@ from bestiary.operators.components import connected_components
 from bestiary.operators.documents import decode_documents
 from bestiary.operators.joins import lookup
 from bestiary.operators.pages import entries
+from bestiary.schemas import DOCUMENT
 from bestiary.sources.scratch import checkpoint
 
 
@@ -39,6 +40,41 @@ def changes_between_runs(responses: DataFrame) -> DataFrame:
     )
 
 
+def missed_entries(responses: DataFrame) -> DataFrame:
+    """The URLs that a listing run lacks although an earlier and a later run both gave them.
+
+    These look like removals but are losses. ``page_offset`` is where the earlier run had the entry.
+    The ``cause`` is page_lost if that page gave this run nothing, else skipped: the page was short,
+    or the catalog shifted under the walk. Runs that gave no entry at all are left out.
+    """
+    listed = checkpoint(entries(responses, "run_no", "page_offset").dropna(subset="url").drop("name", "entry_no"))
+    runs = listed.agg(F.collect_set("run_no")).scalar()
+    places = listed.groupBy("url", "run_no").agg(F.min("page_offset").alias("page_offset"))
+
+    # A URL has at most one row per run here, however often it was listed.
+    next_sighting = F.lead("run_no").over(Window.partitionBy("url").orderBy("run_no"))
+    spans = places.withColumn("next_run_no", next_sighting).where("next_run_no - 1 > run_no")
+    between = F.expr("explode(filter(runs, run -> run > run_no AND run < next_run_no))")
+    missed = spans.withColumn("runs", runs).select(between.alias("run_no"), "url", "page_offset")
+
+    answered = listed.select("run_no", "page_offset").distinct().withColumn("cause", F.lit("skipped"))
+    explained = lookup(checkpoint(missed), answered, ["run_no", "page_offset"], "left")
+    return explained.select("run_no", "url", "page_offset", "cause").fillna({"cause": "page_lost"})
+
+
+def revised_fields(history: DataFrame) -> DataFrame:
+    """For each version after a name's first in the history table, the top-level fields that changed."""
+    document = F.struct(*DOCUMENT.names)
+    new = history.where("version_no > 1").select("requested_name", "version_no", "valid_from", document.alias("new"))
+    old = history.where(F.isnotnull("valid_to")).select(
+        "requested_name", (F.col("version_no") + 1).alias("version_no"), document.alias("old")
+    )
+    changed = ", ".join(f"if(old.`{name}` <=> new.`{name}`, null, '{name}')" for name in sorted(DOCUMENT.names))
+    return new.join(old.hint("merge"), ["requested_name", "version_no"]).selectExpr(
+        "requested_name AS name", "version_no", "valid_from AS seen_at", f"concat_ws(',', {changed}) AS changed_fields"
+    )
+
+
 def reload_preview(creatures: DataFrame, raw: DataFrame) -> DataFrame:
     """The ids that reloading the typed table would add, remove, or change in weight or moves."""
 

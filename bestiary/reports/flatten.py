@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.nested import all_links, leaves, link_paths, stat_total, stat_values
 from bestiary.functions.text import captured, is_filled
+from bestiary.functions.urls import RESOURCE_URL
 from bestiary.operators.documents import decode_documents
 from bestiary.schemas import DOCUMENT, STATS, pick
 
 _MEDIA = ("sprites", "cries")
-_RESOURCE_URL = r"\A/([^/]+)/([0-9]{1,18})/\z"
 
 
 def abilities(raw: DataFrame) -> DataFrame:
@@ -64,6 +64,6 @@ def linked_resources(raw: DataFrame) -> DataFrame:
         F.count("*").alias("n_uses"),
         F.count_distinct("id").alias("n_creatures"),
     )
-    kind = captured("url", _RESOURCE_URL, 1).alias("kind")
-    number = captured("url", _RESOURCE_URL, 2).cast("long").alias("resource_no")
+    kind = captured("url", RESOURCE_URL, 1).alias("kind")
+    number = captured("url", RESOURCE_URL, 2).cast("long").alias("resource_no")
     return resources.select("url", kind, number, "name", "n_uses", "n_creatures")

@@ -2,11 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.nested import all_links, leaves
+from bestiary.functions.nested import all_links, leaves, stat_values
 from bestiary.functions.responses import is_success
+from bestiary.functions.text import is_filled
+from bestiary.functions.urls import RESOURCE_URL
 from bestiary.operators.documents import decode_documents, judge_documents
 from bestiary.operators.joins import lookup
 from bestiary.operators.json_shapes import misfits, undeclared_keys, value_shapes
@@ -78,6 +80,38 @@ def key_conflicts(creatures: DataFrame) -> DataFrame:
     )
 
 
+def broken_rules(creatures: DataFrame) -> DataFrame:
+    """Per ``id`` and ``rule``: the rows that break a rule which the types alone cannot enforce.
+
+    One scan checks all rules. Rows without an id count as one creature.
+    """
+    broken = F.array(*[F.when(is_broken, rule) for rule, is_broken in _rules(creatures).items()])
+    violations = creatures.select("id", F.explode(F.array_compact(broken)).alias("rule"))
+    return violations.groupBy("id", "rule").agg(F.count("*").alias("n_rows"))
+
+
+def _rules(creatures: DataFrame) -> dict[str, Column]:
+    """Each rule's name, and what is true of a row that breaks it."""
+
+    def has_repeats(path: str) -> Column:
+        return F.size(F.array_distinct(F.array_compact(path))) < F.size(F.array_compact(path))
+
+    def is_unsorted(path: str) -> Column:
+        return F.sort_array(F.array_compact(path)) != F.array_compact(path)
+
+    return {
+        "no_id": F.isnull("id"),
+        "no_name": ~is_filled("name"),
+        "size_not_positive": F.least("height", "weight") <= 0,
+        "stat_missing": F.exists(F.array(*stat_values()), F.isnull),
+        "stat_repeated": has_repeats("stats.stat.name"),
+        "move_repeated": has_repeats("moves.move.name"),
+        "no_primary_type": ~F.array_contains("types.slot", 1).eqNullSafe(True),
+        "slots_out_of_order": is_unsorted("types.slot") | is_unsorted("abilities.slot"),
+        "odd_link_url": F.exists(all_links(creatures.schema), lambda link: ~link["url"].rlike(RESOURCE_URL)),
+    }
+
+
 def broken_links(creatures: DataFrame, resources: DataFrame) -> DataFrame:
     """The links without a URL, with one that the index lacks, or with another name than it has."""
     uses = creatures.select("id", F.explode(all_links(creatures.drop(*_UNINDEXED).schema)).alias("link"))

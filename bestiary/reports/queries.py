@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.urls import PAGE_SIZE
 from bestiary.operators.pages import listing_slice
-from bestiary.reports import changes, crawl, flatten, lookups, quality, traffic
+from bestiary.plans.history import write_document_history
+from bestiary.reports import changes, crawl, flatten, lookups, quality, traffic, upkeep
 from bestiary.sources.catalog import RecordedCatalog
 from bestiary.sources.lake import Lake
 
@@ -108,6 +109,24 @@ def approx_hot_names(spark: SparkSession, lake_dir: str) -> DataFrame:
     return traffic.hot_names(Lake(spark, lake_dir).detail_responses())
 
 
+def retry_yield(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What first, second and third attempts gained, for choosing how often to retry."""
+    lake = Lake(spark, lake_dir)
+    return traffic.attempt_outcomes(lake.page_responses(), lake.detail_responses())
+
+
+def landing_delays(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How complete the logs are a minute, an hour or days after a request, for scheduling loads."""
+    lake = Lake(spark, lake_dir)
+    return traffic.landing_curve(lake.page_responses(), lake.detail_responses())
+
+
+def request_concurrency(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each hour's peak of requests in flight, to check the cap that was agreed with the service."""
+    lake = Lake(spark, lake_dir)
+    return traffic.requests_in_flight(lake.page_responses(), lake.detail_responses())
+
+
 def decode_abilities(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The raw documents' abilities, one row each."""
     return flatten.abilities(Lake(spark, lake_dir).raw())
@@ -158,6 +177,11 @@ def typed_key_conflicts(spark: SparkSession, lake_dir: str) -> DataFrame:
     return quality.key_conflicts(Lake(spark, lake_dir).creatures())
 
 
+def typed_rule_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The typed rows that fit their types but make no sense, such as a missing stat or a negative weight."""
+    return quality.broken_rules(Lake(spark, lake_dir).creatures())
+
+
 def dangling_references(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The typed table's links that do not agree with the service's resource index."""
     lake = Lake(spark, lake_dir)
@@ -175,6 +199,18 @@ def listing_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
     return changes.changes_between_runs(Lake(spark, lake_dir).page_responses())
 
 
+def listing_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The entries that a listing run lost although they stayed in the catalog, and why."""
+    return changes.missed_entries(Lake(spark, lake_dir).page_responses())
+
+
+def document_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """A change feed: which fields each new version of a document altered."""
+    history = Lake.scratch(spark).table("document_history")
+    write_document_history(Lake(spark, lake_dir).detail_responses(), history)
+    return changes.revised_fields(history.read())
+
+
 def reload_diff(spark: SparkSession, lake_dir: str) -> DataFrame:
     """What reloading the typed table from the raw documents would change."""
     lake = Lake(spark, lake_dir)
@@ -185,3 +221,15 @@ def identity_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
     """All names that one entry has had, through any chain of renames and renumberings."""
     lake = Lake(spark, lake_dir)
     return changes.identities(lake.listing(), lake.page_responses())
+
+
+def recrawl_priorities(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The chance that each listed name's document is out of date, to spend a limited request budget well."""
+    lake = Lake(spark, lake_dir)
+    return upkeep.staleness(lake.listing(), lake.detail_responses())
+
+
+def name_repairs(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The listed names that fail only for their padding, case or Unicode form, with the spelling that works."""
+    lake = Lake(spark, lake_dir)
+    return upkeep.misspelled_names(lake.listing(), lake.detail_responses())

@@ -1,13 +1,15 @@
 """The service's availability, speed and load, as its response logs show them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.responses import is_fault, is_good
-from bestiary.functions.time import utc_day, utc_hour
+from bestiary.functions.time import MINUTE, utc_day, utc_hour
+from bestiary.operators.running import running_sum
 
 _MIN_FAULTS = 2
 _WEEK_DAYS = 7
+_WAIT_MINUTES = (1, 10, 60, 6 * 60, 24 * 60, 3 * 24 * 60, 7 * 24 * 60)
 _PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # 2^14 registers give a standard error below 1%; an accuracy of 2000 errs by 0.05% of the ranks.
@@ -20,8 +22,7 @@ def outages(page_responses: DataFrame, detail_responses: DataFrame) -> DataFrame
 
     The logs are reduced to one row per hour first, so the calendar bounds the final merge.
     """
-    columns = ["response_id", utc_hour("requested_at").alias("hour"), is_fault().alias("fault")]
-    pooled = page_responses.select(columns).distinct().union(detail_responses.select(columns).distinct())
+    pooled = _pooled(page_responses, detail_responses, hour=utc_hour("requested_at"), fault=is_fault())
     hours = pooled.groupBy("hour").agg(F.count("*").alias("n_responses"), F.count_if("fault").alias("n_faults"))
     down = hours.where(f"n_faults >= {_MIN_FAULTS} AND 2 * n_faults >= n_responses")
     merged = down.groupBy(F.session_window("hour", "1 hour").alias("outage")).agg(
@@ -74,3 +75,57 @@ def hot_names(responses: DataFrame, min_percent: float = 1) -> DataFrame:
     counts = requests.groupBy("name").agg(F.count("*").alias("est_requests"))
     total = counts.agg(F.sum("est_requests")).scalar()
     return counts.where(F.col("est_requests") * 100 >= total * min_percent)
+
+
+def attempt_outcomes(page_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    """Per job and attempt number: the requests sent, and how many were good or met a fault.
+
+    The last attempt's ``good_share`` tells whether a further one would pay, and its ``n_faults``
+    how many keys would get it.
+    """
+    facts = {"attempt": F.col("attempt"), "good": is_good(), "fault": is_fault()}
+    attempts = _pooled(page_responses, detail_responses, **facts).groupBy("job", "attempt")
+    return attempts.agg(
+        F.count("*").alias("n_requests"),
+        F.count_if("good").alias("n_good"),
+        F.count_if("fault").alias("n_faults"),
+        (F.count_if("good") / F.count("*")).alias("good_share"),
+    )
+
+
+def landing_curve(page_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    """Per job and waiting time: the responses that took longer than that to reach the log.
+
+    This tells how long after a run a load from the log must wait to be complete.
+    """
+    delay = F.unix_micros("landed_at") - F.unix_micros("requested_at")
+    n_later = [F.count_if(F.col("delay") > minutes * MINUTE * 1_000_000) for minutes in _WAIT_MINUTES]
+    jobs = _pooled(page_responses, detail_responses, delay=delay).groupBy("job")
+    counts = jobs.agg(F.count("*").alias("n_responses"), F.array(*n_later).alias("n_later"))
+    per_wait = F.explode(F.map_from_arrays(F.lit(list(_WAIT_MINUTES)), "n_later")).alias("wait_minutes", "n_missing")
+    return counts.select("job", "n_responses", per_wait).selectExpr(
+        "job", "wait_minutes", "n_missing", "1 - n_missing / n_responses AS share_landed"
+    )
+
+
+def requests_in_flight(page_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    """Per UTC hour: the requests sent, and the most that were in flight as one of them was sent.
+
+    This checks a cap on concurrent requests. Each request adds one at its start and takes one away
+    at its end, so no two requests are ever compared. Those without a duration are left out.
+    """
+    facts = {"start": F.unix_micros("requested_at"), "length": F.col("elapsed_ms").cast("long") * 1000}
+    requests = _pooled(page_responses, detail_responses, **facts).where("length > 0")
+    steps = requests.selectExpr("stack(2, start, 1, start + length, -1) AS (instant, step)")
+    instants = steps.groupBy("instant").agg(F.sum("step").alias("change"), F.expr("count_if(step = 1) AS n_sent"))
+    sending = running_sum(instants, "change", "in_flight", order=["instant"]).where("n_sent > 0")
+    return sending.groupBy(utc_hour(F.timestamp_micros("instant")).alias("hour_start")).agg(
+        F.sum("n_sent").alias("n_requests"), F.max("in_flight").alias("peak_in_flight")
+    )
+
+
+def _pooled(page_responses: DataFrame, detail_responses: DataFrame, **facts: Column) -> DataFrame:
+    """Each response of either log once: its ``job``, listing or details, and the facts asked for."""
+    columns = ["response_id", *[fact.alias(name) for name, fact in facts.items()]]
+    pages = page_responses.select(columns).distinct().withColumn("job", F.lit("listing"))
+    return pages.union(detail_responses.select(columns).distinct().withColumn("job", F.lit("details")))

@@ -13,6 +13,10 @@ from bestiary.sources.scratch import NewFolder, counted_checkpoint
 _PUBLISHED = "_PUBLISHED"
 _LOAD_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>overwrite|append)(-batch(?P<batch>\d+))?-\w{32}")
 
+# Spark splits a scan by bytes. With a dictionary, the copies of one document would take almost none,
+# and a single task would be given all of them to parse.
+_WRITE_OPTIONS = {"parquet.enable.dictionary#data": "false", "parquet.enable.dictionary#body": "false"}
+
 
 class EmptyLoadError(RuntimeError):
     """A load without rows was about to replace a table."""
@@ -159,7 +163,8 @@ class FileTable(Table):
         folder = NewFolder(self._folder, label)
         try:
             written = Observation()
-            frame.observe(written, F.count("*").alias("n_rows")).write.save(folder.path, self._format)
+            counted = frame.observe(written, F.count("*").alias("n_rows"))
+            counted.write.save(folder.path, self._format, **_WRITE_OPTIONS)
             n_rows = written.get["n_rows"]
             if not n_rows and not allow_empty:
                 raise EmptyLoadError(f"refusing to replace {self.path} with no rows")

@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from itertools import groupby
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, StructType
 
@@ -62,3 +63,11 @@ def stats_by_id(typed: list[dict]) -> dict[int, list[int]]:
             if row["id"] is not None and element and element["stat"] and element["base_stat"] is not None:
                 values[row["id"]][element["stat"]["name"]].append(element["base_stat"])
     return {key: [max(own[stat]) for stat in STATS] for key, own in values.items() if set(STATS) <= set(own)}
+
+
+def versions_by_name(log: list[dict]) -> dict[str, list[tuple[dict, list[dict]]]]:
+    """Each usable name's versions in order: the decoded document, and the good responses that gave it."""
+    return {
+        name: [(state, list(run)) for state, run in groupby(filter(is_good, rows), lambda row: decode(row["body"]))]
+        for name, rows in responses_by_name(log).items()
+    }

@@ -1,13 +1,15 @@
 """The reports that have no SQL restatement, against brute force."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 
 from bestiary.functions.nested import leaves
 from bestiary.reports import queries
-from bestiary.schemas import CREATURE
+from bestiary.schemas import CREATURE, STATS
 from tests import brute_force
-from tests.support import assert_same_rows, stored_rows, tuples_of
+from tests.support import assert_same_rows, detail, link, stored_rows, tuples_of
 
 
 def values_at(path, rows):
@@ -55,3 +57,77 @@ def test_quantile_estimates_are_within_one_percent_of_their_rank(any_lake):
             assert estimate in values
             assert sum(value <= estimate for value in values) >= (fraction - 0.01) * n_values
             assert sum(value < estimate for value in values) <= (fraction + 0.01) * n_values
+
+
+def rules_broken_by(row):
+    def filled(path):
+        return [value for value in values_at(path, [row]) if value is not None]
+
+    rated = zip(values_at("stats[].stat.name", [row]), values_at("stats[].base_stat", [row]))
+    stats, moves = filled("stats[].stat.name"), filled("moves[].move.name")
+    slots = [filled("types[].slot"), filled("abilities[].slot")]
+    urls = [url for leaf in leaves(CREATURE) if leaf.path.endswith(".url") for url in filled(leaf.path)]
+    verdicts = {
+        "no_id": row["id"] is None,
+        "no_name": not brute_force.is_usable(row["name"]),
+        "size_not_positive": any(size <= 0 for size in filled("height") + filled("weight")),
+        "stat_missing": set(STATS) - {name for name, value in rated if value is not None},
+        "stat_repeated": len(set(stats)) < len(stats),
+        "move_repeated": len(set(moves)) < len(moves),
+        "no_primary_type": 1 not in slots[0],
+        "slots_out_of_order": slots != list(map(sorted, slots)),
+        "odd_link_url": not all(re.fullmatch("/[^/]+/[0-9]{1,18}/", url) for url in urls),
+    }
+    return [rule for rule, is_broken in verdicts.items() if is_broken]
+
+
+def test_every_broken_rule_is_counted(any_lake):
+    rows = stored_rows(any_lake.folder, "typed_creatures")
+    counts = Counter((row["id"], rule) for row in rows for rule in rules_broken_by(row))
+    expected = [(*violation, n_rows) for violation, n_rows in counts.items()]
+    assert_same_rows(queries.typed_rule_violations(any_lake.spark, any_lake.folder), expected)
+
+
+def test_the_change_feed_names_the_fields_that_differ_from_the_version_before(any_lake):
+    expected = [
+        (name, number, rows[0]["requested_at"], ",".join(sorted(key for key in new if new[key] != old[key])))
+        for name, versions in brute_force.versions_by_name(stored_rows(any_lake.folder, "detail_responses")).items()
+        for number, ((old, _), (new, rows)) in enumerate(pairwise(versions), start=2)
+    ]
+    assert_same_rows(queries.document_changes(any_lake.spark, any_lake.folder), expected)
+
+
+def test_staleness_follows_from_each_names_changes_and_the_catalogs_mean(any_lake):
+    log, day = stored_rows(any_lake.folder, "detail_responses"), timedelta(days=1)
+    versions = {name: own for name, own in brute_force.versions_by_name(log).items() if own}
+    fetches = {name: [row["requested_at"] for _, rows in own for row in rows] for name, own in versions.items()}
+    watched = {name: (times[-1] - times[0]) / day for name, times in fetches.items()}
+    mean_days = (sum(watched.values()) + 1) / (sum(len(own) - 1 for own in versions.values()) + 1)
+    now = max((row["requested_at"] for row in log), default=None)
+
+    def expected(name):
+        if name not in versions:
+            return name, 0, 0, None, None, 1.0
+        n_versions, days, last = len(versions[name]), watched[name] + mean_days, fetches[name][-1]
+        unchanged = (1 + (now - last) / day / days) ** -n_versions
+        return name, len(fetches[name]), n_versions - 1, last, n_versions / days, 1 - unchanged
+
+    listed = {row["name"] for row in stored_rows(any_lake.folder, "catalog_listing")}
+    result = queries.recrawl_priorities(any_lake.spark, any_lake.folder)
+    assert_same_rows(result, [expected(name) for name in listed if brute_force.is_usable(name)])
+
+
+def test_restless_and_long_unfetched_documents_come_first(lake_of):
+    weights = {"restless": [1, 2, 3, 4], "neglected": [1], "steady": [1, 1, 1, 1], "fresh": [1] * 6}
+    fetches = [(name, day, weight) for name, own in weights.items() for day, weight in enumerate(own)]
+    lake = lake_of(
+        catalog_listing=[link(name) for name in [*weights, "unfetched"]],
+        detail_responses=[
+            detail(number, name, body={"weight": weight}, minute=day * 24 * 60)
+            for number, (name, day, weight) in enumerate(fetches)
+        ],
+    )
+    # The catalog's mean is (11 + 1) / (3 + 1) = 3 days per change, and the log ends on day 5.
+    chances = {"unfetched": 1.0, "restless": 1 - (6 / 8) ** 4, "neglected": 5 / 8, "steady": 2 / 8, "fresh": 0.0}
+    result = queries.recrawl_priorities(lake.spark, lake.folder)
+    assert_same_rows(result.select("name", "stale_chance"), list(chances.items()))
