@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bestiary.analytics.creatures import move_sets
 from bestiary.analytics.moves import joint_learners, learners
 from bestiary.operators.joins import match
-from bestiary.sources.scratch import checkpoint, counted_checkpoint
+from bestiary.sources.scratch import checkpoint, counted_checkpoint, measured_checkpoint
 
 # A matrix of 2048 by 2048 votes takes 32 MB.
 MAX_BROADCAST_MOVES = 2048
@@ -31,16 +31,27 @@ def suggest_moves(typed: DataFrame, k: int = 5, max_broadcast_moves: int = MAX_B
     """Each creature's k most likely missing moves: ``id``, ``place``, ``move_name`` and ``score``.
 
     The score, from 0 to 1, is the mean vote; ties go to the smaller name, and a move without any
-    vote is not suggested. The votes are broadcast if there are few enough moves, else joined.
+    vote is not suggested. A creature without moves is offered the most common ones, scored by the
+    share of creatures that have them. The votes are broadcast if there are few enough moves, else joined.
     """
-    sets = checkpoint(move_sets(typed).where(F.size("moves") > 0))
+    has_moves = F.size("moves") > 0
+    creatures, totals = measured_checkpoint(move_sets(typed), n_sets=F.count_if(has_moves))
+    sets = creatures.where(has_moves)
     counts, n_moves = counted_checkpoint(learners(sets))
     both_ways = "inline(array((move_a AS move, move_b AS move_name), (move_b AS move, move_a AS move_name)))"
     votes = joint_learners(sets).selectExpr("n_both", both_ways).join(counts, "move")
     votes = votes.selectExpr("move", "move_name", f"ceil(n_both * {_FULL_VOTE} / (n + {_SHRINKAGE})) AS vote")
 
     elect = _elect_by_matrix if n_moves <= max_broadcast_moves else _elect_by_join
-    return elect(sets, votes, k).selectExpr("id", "place", "move_name", f"votes / n_voters / {_FULL_VOTE} AS score")
+    elected = elect(sets, votes, k).selectExpr("id", "place", "move_name", f"votes / n_voters / {_FULL_VOTE} AS score")
+    return elected.unionByName(_most_common(creatures.where(~has_moves), counts, totals["n_sets"], k))
+
+
+def _most_common(creatures: DataFrame, counts: DataFrame, n_sets: int, k: int) -> DataFrame:
+    top = counts.orderBy(F.desc("n"), "move").limit(k).agg(F.expr("sort_array(collect_list(struct(-n, move, n)))"))
+    return creatures.select("id", F.posexplode(top.scalar())).selectExpr(
+        "id", "pos + 1 AS place", "col.move AS move_name", f"col.n / {n_sets} AS score"
+    )
 
 
 def _elect_by_join(sets: DataFrame, votes: DataFrame, k: int) -> DataFrame:

@@ -46,14 +46,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         return rows.join(F.broadcast(table), list(keys), how)
     hot = hot_keys(rows, keys)
     if not hot:
-        return rows.join(table, list(keys), how)
+        return rows.join(table.hint("merge"), list(keys), how)
 
     step = rows_per_slice(rows.sparkSession)
     slices = [{"_key": key, "_n_slices": min(math.ceil(n / step), MAX_SLICES)} for key, n in hot.items()]
     own_slice = F.spark_partition_id() % F.col("_n_slices")
     sliced = _with_counts(rows, keys, slices).select(*rows.columns, own_slice.alias("_slice"))
     spread = _with_counts(table, keys, slices).select(*table.columns, _each_of("_n_slices").alias("_slice"))
-    return sliced.join(spread, [*keys, "_slice"], how).drop("_slice")
+    return sliced.join(spread.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -74,7 +74,8 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     _require_same_types(left, right, keys)
     grids = _plan_grids(left, right, keys)
     if not grids:
-        return left.join(right, list(keys))
+        # Repeated rows compress so well that Spark's estimate would let it broadcast a large side.
+        return left.join(right.hint("merge"), list(keys))
     cell = [*keys, "_row", "_column"]
 
     def to_cells(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -99,14 +100,15 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[dict[str, int]]:
-    """A grid for each key with more matches than fit one slice. Square cells copy the fewest rows."""
+    """A grid for each key with more rows or matches than fit one slice. Square cells copy the fewest rows."""
     step = rows_per_slice(left.sparkSession)
-    key = F.xxhash64(*keys).alias("key")
-    left_keys = left.dropna(subset=list(keys)).select(key, F.lit(True).alias("is_left"))
-    counts = (
-        left_keys.union(right.select(key, F.lit(False)))
-        .groupBy("key")
-        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+    left_keys, right_keys = (
+        side.dropna(subset=list(keys)).select(F.xxhash64(*keys).alias("key"), F.lit(is_left).alias("is_left"))
+        for side, is_left in [(left, True), (right, False)]
+    )
+    by_key = left_keys.union(right_keys).groupBy("key")
+    counts = by_key.agg(
+        F.expr("greatest(count_if(is_left), 1) AS n_left"), F.expr("greatest(count_if(NOT is_left), 1) AS n_right")
     )
     n_matches = F.col("n_left").cast("double") * F.col("n_right")
 

@@ -13,11 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.operators.running import running_sum
+from bestiary.operators.running import row_numbers
 from bestiary.sources.scratch import counted_checkpoint
 
 # Bytes per coordinate of a curve key: room for rotated and shifted 32-bit values.
 _KEY_BYTES = 5
+# Doubles hold every whole number up to this one.
+_EXACT_DOUBLES = 2**53
+_FINDS = "id long, finds array<struct<sq_distance:double, neighbour_id:long>>"
 
 
 def nearest_neighbours(
@@ -34,16 +37,15 @@ def nearest_neighbours(
     n_blocks = max(n_points // block_size, 1)
 
     curves = F.lit(list(range(n_curves if n_blocks > 1 else 1)))
-    copies = points.select("*", F.explode(curves).alias("curve"), F.lit(1).alias("one"))
+    copies = points.select("*", F.explode(curves).alias("curve"))
     keyed = copies.withColumn("key", F.arrow_udf(_curve_keys, "binary")("curve", "point"))
-    placed = running_sum(keyed, "one", "rank", order=["curve", "key", "id"])
-    block = F.expr(f"least((rank - 1 - curve * {n_points}L) div {block_size}, {n_blocks - 1})")
+    placed = row_numbers(keyed, "rank", order=["curve", "key", "id"])
+    block = F.expr(f"least((rank - curve * {n_points}L) div {block_size}, {n_blocks - 1})")
     blocks = placed.select("curve", block.alias("block"), "id", "point").groupBy("curve", "block")
-    finds = blocks.applyInArrow(
-        lambda rows: _search_block(rows, k), "id long, sq_distance double, neighbour_id long"
-    )
+    finds = blocks.applyInArrow(lambda rows: _search_block(rows, k), _FINDS)
 
-    best = F.slice(F.sort_array(F.collect_set(F.struct("sq_distance", "neighbour_id"))), 1, k)
+    # A point has one row of finds per curve.
+    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("finds")))), 1, k)
     ranked = finds.groupBy("id").agg(best.alias("best")).select("id", F.posexplode("best"))
     return ranked.select("id", (F.col("pos") + 1).alias("place"), "col.neighbour_id", "col.sq_distance")
 
@@ -67,16 +69,26 @@ def _curve_keys(curves: pa.Array, points: pa.Array) -> pa.Array:
 
 
 def _search_block(block: pa.Table, k: int) -> pa.Table:
+    """Each point's k nearest others in the block; ties go to the smaller id."""
     block = block.sort_by("id")
-    ids, points = block["id"].to_numpy(), _matrix(block["point"].combine_chunks())
-    k = min(k, len(ids) - 1)
-    distances = sum(np.subtract.outer(values, values) ** 2 for values in points.T)
+    ids = block["id"].to_numpy()
+    distances = _sq_distances(_matrix(block["point"].combine_chunks()))
     np.fill_diagonal(distances, np.inf)
-    nearest = np.argpartition(distances, k, axis=1)[:, :k]
-    return pa.table(
-        {
-            "id": np.repeat(ids, k),
-            "sq_distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
-            "neighbour_id": ids[nearest].ravel(),
-        }
-    )
+
+    own, k = np.arange(len(ids)), min(k, len(ids) - 1)
+    nearest, found = np.empty((len(ids), k), np.int64), np.empty((len(ids), k))
+    for place in range(k):
+        nearest[:, place] = distances.argmin(axis=1)
+        found[:, place] = distances[own, nearest[:, place]]
+        distances[own, nearest[:, place]] = np.inf
+    finds = pa.StructArray.from_arrays([found.ravel(), ids[nearest].ravel()], ["sq_distance", "neighbour_id"])
+    return pa.table({"id": ids, "finds": pa.ListArray.from_arrays(np.arange(len(ids) + 1) * k, finds)})
+
+
+def _sq_distances(points: np.ndarray) -> np.ndarray:
+    """By one matrix product, unless the values are so large that its rounding would show."""
+    norms = (points**2).sum(axis=1)
+    if 4 * norms.max() > _EXACT_DOUBLES:
+        return sum(np.subtract.outer(values, values) ** 2 for values in points.T)
+    ones = np.ones(len(points))
+    return np.column_stack([-2 * points, norms, ones]) @ np.column_stack([points, ones, norms]).T

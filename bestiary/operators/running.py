@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import hot_keys
+from bestiary.settings import task_count
 from bestiary.sources.scratch import checkpoint
 
 Aggregate = Callable[[str], Column]
@@ -33,6 +34,16 @@ def greatest_before(frame: DataFrame, value: str, name: str, *, order: Order, by
     return parts.select(*frame.columns, F.greatest("_in_slice", "_carried").alias(name))
 
 
+def row_numbers(frame: DataFrame, name: str, *, order: Order) -> DataFrame:
+    """Add each row's place in the whole frame, counted from 0, with a single shuffle."""
+    # A checkpoint is read back in its stored order, so a rerun of a task gives the same serials.
+    sliced = _sliced(frame, order).withColumn("_serial", F.monotonically_increasing_id())
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("n_rows"), F.min("_serial").alias("first_serial"))
+    rows_before = F.zeroifnull(F.sum("n_rows").over(_rows_before([], ["_slice"])))
+    one_per_slice = F.broadcast(slices.select("_slice", (rows_before - F.col("first_serial")).alias("_shift")))
+    return sliced.join(one_per_slice, "_slice").select(*frame.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
 def _earlier(frame: DataFrame, aggregate: Aggregate, value: str, order: Order, by: Sequence[str]) -> DataFrame:
     """Aggregate each row's predecessors in two parts: ``_in_slice`` and ``_carried``."""
     if not by:
@@ -51,16 +62,24 @@ def _earlier(frame: DataFrame, aggregate: Aggregate, value: str, order: Order, b
 def _earlier_in_slices(
     frame: DataFrame, aggregate: Aggregate, value: str, order: Order, by: Sequence[str]
 ) -> DataFrame:
-    # Range boundaries differ from run to run, so the slices are fixed before they are read twice.
-    ranged = frame.repartitionByRange(*by, *order)
-    sliced = checkpoint(ranged.withColumn("_slice", F.struct(F.spark_partition_id().alias("_no"), *by)))
-    within = sliced.withColumn("_in_slice", aggregate(value).over(_rows_before(["_slice"], order)))
-
-    totals = sliced.groupBy("_slice").agg(aggregate(value).alias(value))
-    earlier_slices = _rows_before([f"_slice.{column}" for column in by], ["_slice._no"])
-    # Only a partition's first group can have begun earlier, so this is at most one row per partition.
-    carried = totals.select("_slice", aggregate(value).over(earlier_slices).alias("_carried")).dropna()
-    return within.join(F.broadcast(carried), "_slice", "left").drop("_slice")
+    sliced = _sliced(frame, [*by, *order])
+    in_own_tasks = sliced.repartitionById(task_count(frame.sparkSession), "_slice")
+    within = in_own_tasks.withColumn("_in_slice", aggregate(value).over(_rows_before(["_slice", *by], order)))
+
+    totals = sliced.groupBy("_slice", *by).agg(aggregate(value).alias(value))
+    part = F.struct("_slice", *by).alias("_part")
+    # Only a slice's first group can have begun earlier, so this is at most one row per slice.
+    carried = totals.select(part, aggregate(value).over(_rows_before(by, ["_slice"])).alias("_carried")).dropna()
+    return within.select("*", part).join(F.broadcast(carried), "_part", "left").drop("_part", "_slice")
+
+
+def _sliced(frame: DataFrame, order: Order) -> DataFrame:
+    """The sorted rows with ``_slice``, the number of their range.
+
+    Range boundaries differ from run to run, so they are fixed before the rows are read twice.
+    """
+    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
 def _rows_before(by: Sequence[str], order: Order) -> WindowSpec:

@@ -1,13 +1,17 @@
-"""Exact Jaccard similarity join, by prefix filtering with signatures of several items.
+"""Exact Jaccard similarity join. Two filters that lose no pair leave few sets to compare.
 
-Sort every set with its rarest items first. A set of n items can lack a partner's overlap in at most
-``slack = n - ceil(threshold * n)`` of them, so the first k items that it shares with a partner lie
-among its first ``slack + k``. Each choice of k such items is a signature, and only sets with a
-common signature are compared (Wang, Li and Feng, SIGMOD 2012).
+**Signatures** (Wang, Li and Feng, SIGMOD 2012). Sort every set with its rarest items first. A set
+of n items can lack a partner's overlap in at most ``slack = n - ceil(threshold * n)`` of them, so
+the first k items that it shares with a partner lie among its first ``slack + k``. Each choice of k
+such items is a signature, and only sets with a common signature meet.
 
 The classic k = 1 turns quadratic when the vocabulary is fixed and the sets keep coming, as moves
 and creatures do. So k is as large as a set's size allows: 4 for ordinary sets, falling to 1 for
 sets so large that they would have too many signatures. A pair uses the k of its smaller set.
+
+**Bitmaps** (Sandes, Teodoro and Melo, Information Systems 2020). Each item flips one bit of its
+set's bitmap, so two sets differ in at least as many items as their bitmaps do in bits. That rules
+out nearly every chance meeting inside the join, before anything is shuffled for it.
 """
 
 import math
@@ -21,6 +25,7 @@ from bestiary.sources.scratch import checkpoint
 
 _MAX_WIDTH = 4
 _MAX_WIDE_SIGNATURES = 256
+_BITMAP_WORDS = [f"bits{index}" for index in range(4)]
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -33,15 +38,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         raise ValueError("the threshold must be above 0 and at most 1")
     part, whole = threshold.as_integer_ratio()
 
-    signatures = _signatures(checkpoint(_rarest_first(sets)), threshold)
-    collisions = match(
-        signatures.toDF("signature", "set_a", "size_a", "reach_a"),
-        signatures.toDF("signature", "set_b", "size_b", "reach_b"),
-        ["signature"],
-    )
-    could_qualify = f"least(reach_a, reach_b) * {part + whole}L >= (size_a + size_b) * {part}L"
-    candidates = collisions.where(f"set_a < set_b AND {could_qualify}").select("set_a", "set_b").distinct()
-
+    candidates = _candidates(checkpoint(_signatures(_summaries(sets), threshold)), threshold)
     items = sets.select("set_id", "items")
     for side in "ab":
         candidates = lookup(checkpoint(candidates), items.toDF(f"set_{side}", side), [f"set_{side}"])
@@ -54,40 +51,58 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return compared.where(f"n_shared * {whole}L >= n_either * {part}L")
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    uses = sets.select("set_id", F.explode("items").alias("item"))
-    counted = lookup(uses, uses.groupBy("item").count(), ["item"])
-    ranked = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("item").alias("token"))))
-    return counted.groupBy("set_id").agg(ranked["token"].alias("tokens"))
+def _summaries(sets: DataFrame) -> DataFrame:
+    """Per ``set_id``: ``tokens``, the hashes of its items with the rarest first, and its bitmap."""
+    uses = sets.select("set_id", F.explode("items").alias("item")).select("set_id", F.xxhash64("item").alias("token"))
+    counted = lookup(uses, uses.groupBy("token").count(), ["token"])
+    # A token's lowest six bits choose its bit in a word, and the others choose the word.
+    words = [
+        F.expr(f"bit_xor(if(pmod(token >> 6, {len(_BITMAP_WORDS)}) = {index}, 1L << int(token & 63), 0L)) AS {word}")
+        for index, word in enumerate(_BITMAP_WORDS)
+    ]
+    tokens = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
+    return counted.groupBy("set_id").agg(tokens, *words)
 
 
-def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``signature``, ``set_id``, ``size`` and ``reach``, the greatest overlap that it still allows."""
+def _signatures(summaries: DataFrame, threshold: Fraction) -> DataFrame:
+    """``signature``, ``set``, ``size``, the bitmap, and ``reach``, the greatest overlap still possible."""
     part, whole = threshold.as_integer_ratio()
 
     def least_overlap(size: str) -> str:
         return f"int(({size} * {part}L + {whole - 1}) div {whole})"
 
-    cases = " ".join(
+    width_for_n = " ".join(
         f"WHEN {least_overlap('n')} >= greatest({width}, n - {_max_slack(width)}) THEN {width}"
         for width in range(_MAX_WIDTH, 1, -1)
     )
     smaller_partners = f"sequence({least_overlap('size')}, size)"
-    choices = sets.selectExpr("set_id", "tokens", "size(tokens) AS size").selectExpr(
+    choices = summaries.withColumn("size", F.size("tokens")).selectExpr(
         "*",
         f"size - {least_overlap('size')} AS slack",
-        f"explode(array_distinct(transform({smaller_partners}, n -> CASE {cases} ELSE 1 END))) AS width",
+        f"explode(array_distinct(transform({smaller_partners}, n -> CASE {width_for_n} ELSE 1 END))) AS width",
         "0L AS signature",
         "-1 AS position",
     )
+    # Each step adds one more item, from a later position, to every signature that still lacks one.
     for step in range(_MAX_WIDTH):
         onward = f"if({step} < width, sequence(position + 1, slack + {step}), array(position))"
         extended = f"if({step} < width, xxhash64(signature, tokens[position]), signature)"
         choices = choices.withColumn("position", F.explode(F.expr(onward)))
         choices = choices.withColumn("signature", F.expr(extended))
-    return choices.selectExpr("signature", "set_id", "size", "size - (position + 1 - width) AS reach")
+    reach = "size - (position + 1 - width) AS reach"
+    return choices.selectExpr("signature", "set_id AS set", "size", *_BITMAP_WORDS, reach)
 
 
 def _max_slack(width: int) -> int:
     slacks = range(_MAX_WIDE_SIGNATURES)
     return max(slack for slack in slacks if math.comb(slack + width, width) <= _MAX_WIDE_SIGNATURES)
+
+
+def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct pairs with a common signature whose positions and bitmaps allow enough overlap."""
+    part, whole = threshold.as_integer_ratio()
+    a, b = (signatures.toDF("signature", *[f"{name}_{side}" for name in signatures.columns[1:]]) for side in "ab")
+    least_difference = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _BITMAP_WORDS)
+    greatest_overlap = f"least(reach_a, reach_b, (size_a + size_b - ({least_difference})) div 2)"
+    could_qualify = f"set_a < set_b AND {greatest_overlap} * {part + whole}L >= (size_a + size_b) * {part}L"
+    return match(a, b, ["signature"]).where(could_qualify).select("set_a", "set_b").distinct()

@@ -1,7 +1,8 @@
 """A lake: one folder with the two response logs and the tables made from them."""
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,11 @@ _CONCURRENT_WRITES = 4
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables ``<folder>/<name>.<format>``. The standard ones are read with declared schemas."""
+    """The tables ``<folder>/<name>.<format>``, but for those that ``paths`` keeps elsewhere by name."""
 
     spark: SparkSession
     folder: str
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -47,7 +49,7 @@ class Lake:
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it exists yet."""
         suffix = table_format(self.spark)
-        return open_table(self.spark, f"{self.folder}/{name}.{suffix}", suffix)
+        return open_table(self.spark, self.paths.get(name, f"{self.folder}/{name}.{suffix}"), suffix)
 
     def read(self, name: str) -> DataFrame:
         """One of the standard tables, with its declared schema."""

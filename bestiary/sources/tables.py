@@ -13,9 +13,13 @@ from bestiary.sources.scratch import NewFolder, counted_checkpoint
 _PUBLISHED = "_PUBLISHED"
 _LOAD_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>overwrite|append)(-batch(?P<batch>\d+))?-\w{32}")
 
-# Spark splits a scan by bytes. With a dictionary, the copies of one document would take almost none,
-# and a single task would be given all of them to parse.
-_WRITE_OPTIONS = {"parquet.enable.dictionary#data": "false", "parquet.enable.dictionary#body": "false"}
+# Spark splits a scan by bytes and row groups, but JSON costs far more to parse than to read. So its
+# row groups are small, and it gets no dictionary, in which a document's copies would take no bytes.
+_JSON_COLUMNS = {"data", "body"}
+_JSON_WRITE_OPTIONS = {
+    "parquet.block.size": 16 * 1024**2,
+    **{f"parquet.enable.dictionary#{column}": False for column in _JSON_COLUMNS},
+}
 
 
 class EmptyLoadError(RuntimeError):
@@ -160,11 +164,11 @@ class FileTable(Table):
             return 0
 
         label = f"{number:08d}-{mode}" if batch_id is None else f"{number:08d}-{mode}-batch{batch_id}"
+        options = _JSON_WRITE_OPTIONS if _JSON_COLUMNS.intersection(frame.columns) else {}
         folder = NewFolder(self._folder, label)
         try:
             written = Observation()
-            counted = frame.observe(written, F.count("*").alias("n_rows"))
-            counted.write.save(folder.path, self._format, **_WRITE_OPTIONS)
+            frame.observe(written, F.count("*").alias("n_rows")).write.save(folder.path, self._format, **options)
             n_rows = written.get["n_rows"]
             if not n_rows and not allow_empty:
                 raise EmptyLoadError(f"refusing to replace {self.path} with no rows")

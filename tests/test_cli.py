@@ -1,8 +1,11 @@
+import re
+
 import pytest
 
 from bestiary.cli import main
 from bestiary.settings import TABLE_FORMAT
 from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW
+from bestiary.sources.tables import open_table
 from tests.support import assert_same_rows, detail, page, write_rows
 
 PAGES = [page(1, 0, ["a", "b"]), page(2, 240, ["c"])]
@@ -68,3 +71,28 @@ def test_the_session_chooses_the_table_format(spark, lake_of, out):
     finally:
         spark.conf.unset(TABLE_FORMAT)
     assert spark.read.option("recursiveFileLookup", True).orc(f"{out.folder}/catalog_listing.orc").count() == 2
+
+
+def test_tables_may_lie_outside_the_lakes_folder(lake, tmp_path):
+    run(lake, f"refresh --path raw_details={tmp_path}/bronze/documents --path typed_creatures={tmp_path}/silver")
+    assert not lake.table(RAW).exists()
+    assert_same_rows(open_table(lake.spark, f"{tmp_path}/silver").read().select("name"), [("a",), ("b",)])
+
+
+def test_a_peek_shows_the_first_page_and_one_document(lake, capsys):
+    run(lake, "peek --name c")
+    shown = capsys.readouterr().out
+    assert "/creature/b/" in shown and "/creature/c/" not in shown
+    assert re.search(r"response_id +\| 5 ", shown)
+
+
+def test_a_snapshot_holds_what_was_fetched_before_a_utc_time(lake):
+    run(lake, "snapshot earlier --before 2025-03-03T00:05:00")
+    assert_same_rows(lake.table("earlier").read().select("requested_name", "id"), [("a", 3), ("b", 4)])
+
+
+def test_compacting_prints_the_folders_that_are_no_longer_needed(lake, capsys):
+    before = lake.table(DETAIL_LOG).current_paths()
+    run(lake, f"compact {DETAIL_LOG}")
+    assert capsys.readouterr().out.split() == before
+    assert lake.detail_responses().count() == len(DETAILS)

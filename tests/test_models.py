@@ -122,3 +122,9 @@ def test_suggestions_find_hidden_moves_better_than_popularity_does(spark, sample
 
 def test_broadcast_and_joined_votes_give_the_same_suggestions(any_lake):
     assert_same_rows(suggest_moves(any_lake.creatures()), suggest_moves(any_lake.creatures(), max_broadcast_moves=0))
+
+
+def test_a_creature_without_moves_is_offered_the_most_common_ones(lake_of):
+    rows = [creature(1, moves="abc"), creature(2, moves="cd"), creature(3), creature(4, moves=[None])]
+    suggested = suggest_moves(lake_of(typed_creatures=rows).creatures(), k=2).where("id > 2")
+    assert_same_rows(suggested, [(key, *offer) for key in (3, 4) for offer in [(1, "c", 1.0), (2, "a", 0.5)]])

@@ -14,9 +14,9 @@ from bestiary.operators import joins
 from bestiary.operators.chains import follow_links
 from bestiary.operators.components import connected_components
 from bestiary.operators.copies import repeat_rows
-from bestiary.operators.joins import lookup, match
+from bestiary.operators.joins import lookup, match, prefilter
 from bestiary.operators.neighbours import nearest_neighbours
-from bestiary.operators.running import greatest_before, running_sum
+from bestiary.operators.running import greatest_before, row_numbers, running_sum
 from bestiary.operators.similar_sets import similar_sets
 from bestiary.operators.skyline import skyline
 from bestiary.settings import BROADCAST_BYTES, ROWS_PER_SLICE
@@ -56,6 +56,17 @@ def test_match_equals_a_plain_join_however_many_keys_are_sliced(either_spark, mo
     assert_same_rows(match(left, right, ["key"]), left.join(right, "key"))
 
 
+@pytest.mark.parametrize(("n_wanted", "is_broadcast"), [(5, True), (50, False)])
+def test_a_side_is_broadcast_only_below_its_measured_size(shuffling_spark, capsys, n_wanted, is_broadcast):
+    shuffling_spark.conf.set(BROADCAST_BYTES, "1000")
+    rows, wanted = shuffling_spark.range(100), shuffling_spark.range(n_wanted)
+    found = lookup(rows, wanted, ["id"])
+    found.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+    assert found.count() == n_wanted
+    assert prefilter(rows, wanted).count() == (n_wanted if is_broadcast else 100)
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
@@ -68,7 +79,7 @@ def test_one_key_that_holds_every_row_is_spread_over_the_tasks(shuffling_spark):
     assert largest_task_share(lookup(rows, one, ["key"])) < 0.3
     assert largest_task_share(match(copies, copies, ["key"])) < 0.3
     assert largest_task_share(repeat_rows(one, "times")) < 0.3
-    assert largest_task_share(running_sum(rows, "id", "total", by=["key"], order=["id"]).where("total >= 0")) < 0.5
+    assert largest_task_share(running_sum(rows, "id", "total", by=["key"], order=["id"]).where("total >= 0")) < 0.3
 
 
 def test_repeat_rows_numbers_each_copy(either_spark):
@@ -96,6 +107,14 @@ def test_running_aggregates_equal_plain_windows(either_spark):
     assert_same_rows(overall, list(enumerate(accumulate(value for _, _, value in rows))))
 
 
+def test_rows_are_numbered_across_slices(shuffling_spark):
+    frame = shuffling_spark.range(0, 500, numPartitions=3).selectExpr("id % 7 AS key", "id")
+    in_order = sorted((number % 7, number) for number in range(500))
+    numbered = row_numbers(frame, "place", order=["key", "id"])
+    assert_same_rows(numbered, [(*row, place) for place, row in enumerate(in_order)])
+    assert largest_task_share(numbered) < 0.3
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(either_spark):
     chain = Random(5).sample(range(100, 160), 60)
     star, ring = [(299, leaf) for leaf in range(200, 230)], [(1, 2), (2, 3), (3, 1), (2, 1)]

@@ -1,6 +1,8 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -68,6 +70,31 @@ def test_a_batch_is_stored_once(spark, table):
     assert ids(table) == [0, 1, 2, 5, 5]
 
 
+def test_a_read_is_a_snapshot(spark, table):
+    before = table.read()
+    table.overwrite(spark.range(7, 8))
+    assert before.count() == 3
+
+
+def test_compacting_keeps_rows_notes_and_the_last_batch_without_the_old_loads(spark, table):
+    batch = spark.range(3, 4).withColumn("_note", F.lit("late"))
+    table.append(batch, batch_id=0)
+    table.compact()
+    assert (len(table.current_paths()), len(table.superseded_paths())) == (1, 2)
+    for path in table.superseded_paths():
+        shutil.rmtree(path)
+    assert table.append(batch, batch_id=0) == 0
+    assert sorted(map(tuple, table.read().collect())) == [(0, None), (1, None), (2, None), (3, "late")]
+
+
+def test_copies_of_a_document_are_stored_at_their_size(spark, tmp_path):
+    copies = spark.range(1000, numPartitions=1).select(F.lit('{"id": 1}').alias("data"), F.lit("a").alias("name"))
+    open_table(spark, str(tmp_path)).overwrite(copies)
+    (stored,) = tmp_path.rglob("part-*.parquet")
+    columns = pq.read_metadata(stored).row_group(0)
+    assert [columns.column(index).has_dictionary_page for index in range(2)] == [False, True]
+
+
 def test_plain_files_are_a_first_load_that_is_never_removed(spark, tmp_path):
     path = str(tmp_path / "plain")
     spark.range(2).write.parquet(path)
