@@ -37,7 +37,10 @@ def learnsets(typed: DataFrame) -> DataFrame:
 
 
 def popularity(typed: DataFrame) -> DataFrame:
-    """Each version group's moves, ranked by the creatures that can learn them."""
+    """Each version group's moves, ranked by the creatures that can learn them.
+
+    Creatures are counted before anything is ranked, so a group's window holds one row per move.
+    """
     # The grouping set without a move counts the whole version group in the same scan.
     groups = [["version_group", "move_name"], ["version_group"]]
     counts = _ways_to_learn(typed).groupingSets(groups, *groups[0]).agg(

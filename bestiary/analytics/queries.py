@@ -7,7 +7,7 @@ from bestiary.sources.lake import Lake
 
 
 def type_stat_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each stat summarised per type, and over all creatures."""
+    """The range, mean and exact median of each stat per type, and over all creatures."""
     return stats.summary_per_type(Lake(spark, lake_dir).creatures())
 
 
@@ -17,7 +17,7 @@ def strongest_per_type(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def stat_total_ranking(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every creature's rank by total stats."""
+    """Every creature's rank by total stats, and the share of the catalog at or below it."""
     return stats.total_ranking(Lake(spark, lake_dir).creatures())
 
 
@@ -78,7 +78,7 @@ def base_experience_model(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def primary_type_classifier(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each creature's primary type as predicted from its moves, abilities and stats."""
+    """Each creature's primary type as predicted from its moves, abilities and stats, to fill and check types."""
     return models.predict_primary_type(Lake(spark, lake_dir).creatures())
 
 

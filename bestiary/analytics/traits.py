@@ -40,8 +40,11 @@ def _generation_no(url: Column) -> Column:
 
 def _type_names(types: Column) -> Column:
     """The non-null names by slot, null slots last, joined with slashes."""
-    keyed = F.transform(types, lambda one: F.struct(one["slot"].isNull(), one["slot"], one["type"]["name"].alias("name")))
-    return F.concat_ws("/", F.sort_array(keyed)["name"])
+
+    def sort_key(element: Column) -> Column:
+        return F.struct(element["slot"].isNull(), element["slot"], element["type"]["name"].alias("name"))
+
+    return F.concat_ws("/", F.sort_array(F.transform(types, sort_key))["name"])
 
 
 def item_sources(typed: DataFrame) -> DataFrame:

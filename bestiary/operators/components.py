@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from bestiary.operators.joins import lookup
 from bestiary.schemas import struct
 from bestiary.settings import rows_per_slice
-from bestiary.sources.scratch import checkpoint
+from bestiary.sources.scratch import checkpoint, counted_checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``a``-``b``, give each linked ``node`` the smallest node of its ``component``."""
-    graph, passes = _simplify(edges), []
-    while graph.count() > rows_per_slice(edges.sparkSession):
+    graph, n_edges = counted_checkpoint(_simplify(edges))
+    passes = []
+    while n_edges > rows_per_slice(edges.sparkSession):
         passes.append(_clusters(graph, seed=len(passes)))
-        graph = _contract(graph, passes[-1])
+        graph, n_edges = counted_checkpoint(_contract(graph, passes[-1]))
 
     # What is left fits one slice, which spares a long tail of tiny passes.
     node_type = edges.schema["a"].dataType
@@ -38,17 +39,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return checkpoint(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _clusters(graph: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``cluster``, the lowest-hashed among itself and its neighbours."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
     offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return checkpoint(offers.groupBy("node").agg(F.min("offer")["node"].alias("cluster")))
 
 
 def _contract(graph: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The edges between different clusters."""
+
     def rename(edges: DataFrame, end: str) -> DataFrame:
         joined = lookup(edges, clusters.withColumnRenamed("node", end), [end])
         return joined.withColumn(end, F.col("cluster")).drop("cluster")

@@ -21,27 +21,27 @@ from bestiary.sources.lake import LISTING, RAW, TYPED, Lake
 
 
 def listing_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Land every page of the catalog's listing as a table of names and URLs."""
+    """Land every page of the catalog's listing as a table of names and URLs, replacing the last load."""
     catalog, out = RecordedCatalog(Lake(spark, lake_dir)), Lake.scratch(spark)
     listing.load_listing(catalog, out.table(LISTING), last_offset=None, page_report=out.table("page_report"))
     return out.listing()
 
 
 def listing_bounded_range(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The entries of the default walk, pages of 60 up to offset 200, with their places."""
+    """The entries of the default walk, pages of 60 up to offset 200: a small load for trying things out."""
     pages = listing.answered_pages(RecordedCatalog(Lake(spark, lake_dir)))
     return explode_entries(pages, F.col("results"), "page_offset")
 
 
 def listing_guarded_overwrite(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Replay every listing run against a copy of the listing, which refuses the empty loads."""
+    """Replay every listing run against a copy of the listing, which a run that failed entirely cannot empty."""
     lake = Lake(spark, lake_dir)
     copy = Lake.scratch(spark).store(LISTING, lake.listing())
     return listing.replay_listing_runs(lake.page_responses(), copy)
 
 
 def listing_merge(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Upsert all good pages into a copy of the listing by URL."""
+    """Upsert all good pages into a copy of the listing by URL, so that a failed page makes no entry vanish."""
     lake = Lake(spark, lake_dir)
     copy = Lake.scratch(spark).store(LISTING, lake.listing())
     listing.merge_listing(lake.page_responses(), copy)
@@ -50,28 +50,28 @@ def listing_merge(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def listing_to_pages(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Publish the listing as JSON pages of 60, and read the entries back from them."""
+    """Publish the listing as JSON pages of 60, a static mirror of the service; shows the entries read back."""
     mirror = Lake.scratch(spark).table("pages")
     exports.export_pages(Lake(spark, lake_dir).listing(), mirror)
     return from_envelopes(mirror.read())
 
 
 def details_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Land one raw JSON document per listing row."""
+    """Land one raw JSON document per listing row, replacing the last load and skipping failed lookups."""
     lake, out = Lake(spark, lake_dir), Lake.scratch(spark)
     details.load_details(lake.table(LISTING), RecordedCatalog(lake), out.table(RAW))
     return out.raw()
 
 
 def details_job_incremental(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Top up a copy of the raw table with the listed names that it lacks."""
+    """Top up a copy of the raw table with just the listed names that it lacks, which spares a full load."""
     lake = Lake(spark, lake_dir)
     copy = Lake.scratch(spark).store(RAW, lake.raw())
     return details.top_up_details(lake.table(LISTING), RecordedCatalog(lake), copy)
 
 
 def details_job_retry(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Land documents with up to three requests per name, and account for every name."""
+    """Land documents with up to three requests per name, and keep every other name as a dead letter."""
     lake, out = Lake(spark, lake_dir), Lake.scratch(spark)
     return details.load_details_with_retries(
         lake.table(LISTING), RecordedCatalog(lake), out.table(RAW), out.table("dead_letters")
@@ -79,7 +79,7 @@ def details_job_retry(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def typed_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Decode the raw documents into the typed table; shows its scalars and array lengths."""
+    """Decode the raw documents into the 19 nested columns of the typed table; shows scalars and array lengths."""
     table = Lake.scratch(spark).table(TYPED)
     typed.load_typed(Lake(spark, lake_dir).table(RAW), table)
     return table.read(schemas.DOCUMENT).select(
@@ -99,7 +99,7 @@ def typed_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def typed_job_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Load the typed table strictly; shows the documents that were set aside, and why."""
+    """Load the typed table without silent loss; shows the documents that were set aside, and why."""
     out = Lake.scratch(spark)
     quarantine = out.table("quarantine")
     typed.load_typed_strictly(Lake(spark, lake_dir).table(RAW), out.table(TYPED), quarantine)
@@ -107,7 +107,7 @@ def typed_job_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def typed_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Merge each creature's newest document into a copy of the typed table."""
+    """Merge each creature's newest document into a copy of the typed table, in place of a reload."""
     lake, out = Lake(spark, lake_dir), Lake.scratch(spark)
     merged = typed.upsert_typed(lake.detail_responses(), out.store(TYPED, lake.creatures()))
     rows = out.creatures().select("id", "name", "base_experience", "weight", "sort_order", *lengths("moves"))
@@ -115,7 +115,7 @@ def typed_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def typed_delete_retired(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Delete retired creatures from a copy of the typed table; shows the tombstones."""
+    """Delete the creatures that the service no longer knows from a copy of the typed table; shows tombstones."""
     lake, out = Lake(spark, lake_dir), Lake.scratch(spark)
     tombstones = out.table("tombstones")
     typed.delete_retired(lake.detail_responses(), out.store(TYPED, lake.creatures()), tombstones)
@@ -123,7 +123,7 @@ def typed_delete_retired(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def typed_to_json(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Export the typed rows as JSON documents; shows each with the id read back from it."""
+    """Export the typed rows as JSON documents, for replay or other systems; shows each with its id."""
     out = Lake.scratch(spark)
     exports.export_documents(Lake(spark, lake_dir).creatures(), out.table(RAW))
     return out.raw().select(F.from_json("data", "id bigint")["id"].alias("id"), "data")
@@ -139,14 +139,14 @@ def catalog_refresh_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def latest_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Compact the detail log into the last good document per name."""
+    """Compact the detail log into the last good document per name, so that a later failure loses nothing."""
     table = Lake.scratch(spark).table("current_documents")
     history.write_current_documents(Lake(spark, lake_dir).detail_responses(), table)
     return table.read()
 
 
 def document_history(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every state of each name's document, with the period in which it held."""
+    """Keep every state of each name's document with the period in which it held, which overwrites lose."""
     table = Lake.scratch(spark).table("document_history")
     history.write_document_history(Lake(spark, lake_dir).detail_responses(), table)
     period = ["version_no", "valid_from", "valid_to", "n_responses"]
@@ -162,7 +162,7 @@ def typed_snapshot(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def normalize_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Split the typed table into nine flat tables; shows the rows and creatures of each."""
+    """Split the typed table into nine flat tables for SQL users; shows the rows and creatures of each."""
     tables = exports.normalize(Lake(spark, lake_dir).creatures(), Lake.scratch(spark))
     names = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"), F.lit(None).alias("id"))
     ids = [table.read(schemas.struct(id=schemas.LONG)).select(F.lit(name), "id") for name, table in tables.items()]
@@ -171,7 +171,7 @@ def normalize_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def response_log_archive(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Archive the detail responses by day without their copies; shows each day's figures."""
+    """Archive each detail response once, under the day of its request; shows each day's figures."""
     responses = Lake(spark, lake_dir).detail_responses()
     store = archive.ResponseArchive(Lake.scratch(spark))
     store.add(responses)

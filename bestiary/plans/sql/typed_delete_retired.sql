@@ -1,5 +1,6 @@
 WITH last_good AS (
-    SELECT name, min(recency) AS good_recency, max(requested_at) AS last_good_at FROM detail_log WHERE good GROUP BY name
+    SELECT name, min(recency) AS good_recency, max(requested_at) AS last_good_at
+    FROM detail_log WHERE good GROUP BY name
 ), retired AS (
     SELECT name, last_good_at, min(requested_at) AS gone_since
     FROM detail_log LEFT JOIN last_good USING (name)

@@ -21,12 +21,12 @@ def point_lookup(spark: SparkSession, lake_dir: str, name: str = "zorvanth") ->
 
 
 def page_slice(spark: SparkSession, lake_dir: str, offset: int = 30, limit: int = PAGE_SIZE) -> DataFrame:
-    """One page of the stored listing, by offset and limit."""
+    """Serve one page of the stored listing in name order, by offset and limit."""
     return listing_slice(Lake(spark, lake_dir).listing(), offset, limit)
 
 
 def lookup_join(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The listing, enriched from the typed table by name."""
+    """Enrich the listing from the typed table by name, without calling the service."""
     lake = Lake(spark, lake_dir)
     return lookups.enrich_listing(lake.listing(), lake.creatures())
 
@@ -44,22 +44,22 @@ def listing_freshness(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def page_request_plan(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The page requests that cover the catalog, marking those to send again."""
+    """The page requests that cover the whole catalog, marking those that must be sent again."""
     return crawl.page_requests(Lake(spark, lake_dir).page_responses())
 
 
 def detail_request_urls(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The distinct detail requests that the stored listing calls for."""
+    """The distinct detail requests that the stored listing calls for, with safely encoded URLs."""
     return crawl.detail_requests(Lake(spark, lake_dir).listing())
 
 
 def page_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The rows that each page gave in each listing run, with the running total."""
+    """The rows that each page gave in each listing run, with the running total, to spot short pages."""
     return crawl.rows_per_page(Lake(spark, lake_dir).page_responses())
 
 
 def run_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """How much each extraction run asked for, collected and lost."""
+    """How much each extraction run asked for, collected and silently lost."""
     lake = Lake(spark, lake_dir)
     return crawl.totals_per_run(lake.page_responses(), lake.detail_responses())
 
@@ -89,7 +89,7 @@ def page_link_chains(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def outage_windows(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The periods in which the service was down."""
+    """The periods in which the service was down, which tell what loads to repeat."""
     lake = Lake(spark, lake_dir)
     return traffic.outages(lake.page_responses(), lake.detail_responses())
 
@@ -100,7 +100,7 @@ def approx_crawl_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def approx_response_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Daily percentiles of latency and payload size."""
+    """Daily percentiles of latency and payload size, for setting timeouts and sizing loads."""
     return traffic.response_quantiles(Lake(spark, lake_dir).detail_responses())
 
 
@@ -128,7 +128,7 @@ def request_concurrency(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def decode_abilities(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The raw documents' abilities, one row each."""
+    """The raw documents' abilities as a flat table, one row per creature and ability."""
     return flatten.abilities(Lake(spark, lake_dir).raw())
 
 
@@ -138,7 +138,7 @@ def decode_move_details(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def decode_stats_wide(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The raw documents' stats, one column each."""
+    """The raw documents' stats as one column each, with their totals."""
     return flatten.stats_wide(Lake(spark, lake_dir).raw())
 
 
@@ -153,7 +153,7 @@ def resource_frontier(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def decode_misfit_report(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The values that decoding turns into nulls, counted per field."""
+    """What lenient decoding costs: the values that it silently turns into nulls, counted per field."""
     return quality.misfit_counts(Lake(spark, lake_dir).raw())
 
 
@@ -163,12 +163,12 @@ def schema_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def payload_schema_discovery(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The structure of the raw documents, discovered from all of them."""
+    """The structure of the raw documents, discovered from all of them, for declaring or extending a schema."""
     return quality.discovered_schema(Lake(spark, lake_dir).raw())
 
 
 def field_completeness(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """How well each of the typed table's 70 leaves is filled."""
+    """How well each of the typed table's 70 leaves is filled, which tells what analyses can rely on."""
     return quality.completeness(Lake(spark, lake_dir).creatures())
 
 
@@ -212,7 +212,7 @@ def document_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def reload_diff(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """What reloading the typed table from the raw documents would change."""
+    """A dry run: what reloading the typed table from the raw documents would change, down to the moves."""
     lake = Lake(spark, lake_dir)
     return changes.reload_preview(lake.creatures(), lake.raw())
 

@@ -1,5 +1,6 @@
 WITH last_good AS (
-    SELECT name, min(recency) AS good_recency, max(requested_at) AS last_good_at FROM detail_log WHERE good GROUP BY name
+    SELECT name, min(recency) AS good_recency, max(requested_at) AS last_good_at
+    FROM detail_log WHERE good GROUP BY name
 ), asked AS (
     SELECT name, count(*) AS n_responses FROM detail_log GROUP BY name
 )

@@ -1,12 +1,6 @@
-WITH members AS (
-    SELECT response_id, requested_at,
-        regexp_replace(fullkey[3:], '\[\d+\]', '[]', 'g').replace('"', '') AS key_path,
-        regexp_replace(path[3:], '\[\d+\]', '[]', 'g').replace('"', '') AS parent_path
-    FROM (SELECT * FROM detail_log WHERE good), json_tree(body)
-)
-SELECT key_path, count(DISTINCT response_id) AS n_responses,
+SELECT value_path AS key_path, count(DISTINCT response_id) AS n_responses,
     min(requested_at) AS first_seen_at, max(requested_at) AS last_seen_at
-FROM members
-WHERE parent_path IN (SELECT value_path FROM declared_paths WHERE declared = 'OBJECT')
-    AND key_path NOT IN (SELECT value_path FROM declared_paths)
-GROUP BY key_path
+FROM text_values JOIN detail_log USING (response_id)
+WHERE object_path IN (SELECT value_path FROM declared_paths WHERE declared = 'OBJECT')
+    AND value_path NOT IN (SELECT value_path FROM declared_paths)
+GROUP BY value_path

@@ -1,5 +1,6 @@
 """Path-addressed tables whose writes are all or nothing."""
 
+import logging
 import re
 from abc import ABC, abstractmethod
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from bestiary.sources.files import Folder
 from bestiary.sources.scratch import NewFolder, counted_checkpoint
 
+log = logging.getLogger(__name__)
+
 _PUBLISHED = "_PUBLISHED"
 _LOAD_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>overwrite|append)(-batch(?P<batch>\d+))?-\w{32}")
 
@@ -78,12 +81,16 @@ class Table(ABC):
         """
         if not allow_new_schema:
             self._require_same_columns(frame)
-        return self._write(frame, "overwrite", allow_empty, batch_id)
+        n_rows = self._write(frame, "overwrite", allow_empty, batch_id)
+        log.info("%s: replaced with %d rows", self.path, n_rows)
+        return n_rows
 
     def append(self, frame: DataFrame, *, batch_id: int | None = None) -> int:
         """Add rows of the table's shape, and leave the stored files as they are."""
         self._require_same_columns(frame)
-        return self._write(frame, "append", True, batch_id)
+        n_rows = self._write(frame, "append", True, batch_id)
+        log.info("%s: %d rows appended", self.path, n_rows)
+        return n_rows
 
     def superseded_paths(self) -> list[str]:
         """The folders of replaced loads, which may be deleted once no running job still reads them."""

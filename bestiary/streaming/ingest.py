@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from bestiary.functions.responses import is_good, is_not_found, is_success
 from bestiary.functions.text import is_filled
 from bestiary.operators.answers import latest_decisive
-from bestiary.operators.documents import decode_documents, good_documents
+from bestiary.operators.documents import decode_documents
 from bestiary.operators.pages import entries
 from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW
 from bestiary.sources.tables import Table
@@ -112,8 +112,8 @@ class DistinctPayloads(Stream):
         return self._sightings.read()
 
     def _store_new_bodies(self, answers: DataFrame, batch_id: int) -> None:
-        new = good_documents(not_yet_in(self.table, answers, _PAYLOAD_KEY), "id", keep=[*_PAYLOAD_KEY, "body"])
-        self.table.append(new.drop("id"), batch_id=batch_id)
+        new = not_yet_in(self.table, answers, _PAYLOAD_KEY).where(is_good())
+        self.table.append(new.select(*_PAYLOAD_KEY, "body"), batch_id=batch_id)
 
 
 def _body_sha256() -> Column:

@@ -17,7 +17,8 @@ from tests.support import START, response
 HOT_NAME = "zorvanth"
 ODD_NAMES = [None, "", "  ", "\t\n", "N1", " n1", "n1 ", "é", "e\u0301", "🜁", "ｚ", "a/b c+~*%7E?", 'q"\\u001F\x1f: ,']
 NAMES = ODD_NAMES + [f"n{number}" for number in range(25)]
-BROKEN_TEXTS = [None, "", " \n", "{}", "{ }", "[]", '[{"id":1}]', "null", "5", "<html>", '{"id":1,"name":"n1"', '{"a":{"b":x}}']
+EMPTY_TEXTS = [None, "", " \n", "{}", "{ }"]
+BROKEN_TEXTS = [*EMPTY_TEXTS, "[]", '[{"id":1}]', "null", "5", "<html>", '{"id":1,"name":"n1"', '{"a":{"b":x}}']
 WRONG_VALUES = ["7", "", 7.0, 2**31, 3, True, [], [1], {}, {"name": "n2"}]
 EXTREMES = [0, -1, 2**31 - 1, -(2**31)]
 STATUSES = [200] * 12 + [304, 399, 400, 404, 404, 429, 500, 503, None, None]
@@ -66,7 +67,8 @@ def _response(random: Random, number: int, body: str | None, **columns) -> dict:
     status = random.choice([200, 503, None] if hours in (2, 3, 200) else STATUSES)
     landed_at = requested_at + timedelta(hours=random.choice([0, 0, 1, 30]))
     elapsed_ms = random.choice([None, random.randrange(900), random.randrange(900), 2**31 - 1])
-    return response(number, body, status, requested_at=requested_at, landed_at=landed_at, elapsed_ms=elapsed_ms, **columns)
+    timing = {"requested_at": requested_at, "landed_at": landed_at, "elapsed_ms": elapsed_ms}
+    return response(number, body, status, **timing, **columns)
 
 
 def _page(random: Random, number: int) -> dict:
@@ -122,7 +124,8 @@ def _sample(random: Random, data_type: DataType, key: str):
     if data_type == LINK:
         number = random.randint(1, 4)
         name = "by-level" if key == "move_learn_method" and number > 1 else f"{key}-{number}"
-        return {"name": name, "url": random.choice([f"/{key}/{number}/"] * 20 + [f"/{key}/{number}", f"/{key}/1/\n", "//1/"])}
+        url = random.choice([f"/{key}/{number}/"] * 20 + [f"/{key}/{number}", f"/{key}/1/\n", "//1/"])
+        return {"name": name, "url": url}
     if isinstance(data_type, StructType):
         return {field.name: _sample(random, field.dataType, field.name) for field in data_type}
     if isinstance(data_type, ArrayType):

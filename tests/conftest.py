@@ -12,17 +12,19 @@ from tests.support import write_lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC, so that any reliance on it shows."""
+    """A session that reruns a failed task, in a time zone so far from UTC that any reliance on it shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -57,7 +59,10 @@ def empty_dir(tmp_path_factory):
     return write_lake(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=[("spark", "sample_dir"), ("slicing_spark", "awkward_dir"), ("spark", "empty_dir")], ids=lambda p: p[1])
+@pytest.fixture(
+    params=[("spark", "sample_dir"), ("slicing_spark", "awkward_dir"), ("spark", "empty_dir")],
+    ids=["sample", "awkward", "empty"],
+)
 def any_lake(request):
     """The shared sample, a small hostile lake with every hot-key path switched on, and no rows."""
     return Lake(*map(request.getfixturevalue, request.param))

@@ -98,12 +98,12 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame |
     assert tuples_of(actual) == close
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal in column names, types and rows."""
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
-    result = actual.toArrow()
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert columns(result) == columns(expected)
     assert_same_rows(result, expected)

@@ -1,4 +1,5 @@
 import re
+from pathlib import Path
 
 import pytest
 
@@ -41,7 +42,8 @@ def test_every_load_mode_works_on_the_tables_that_the_others_left(lake):
 
 def test_derived_tables_and_query_results_land_in_the_lake(lake, capsys):
     run(lake, "refresh --all-pages")
-    for table, n_rows in {"current_documents": 3, "document_history": 3, "exported_documents": 3, "exported_pages": 1}.items():
+    sizes = {"current_documents": 3, "document_history": 3, "exported_documents": 3, "exported_pages": 1}
+    for table, n_rows in sizes.items():
         run(lake, f"derive {table}")
         assert lake.table(table).read().count() == n_rows
     run(lake, "derive flat")
@@ -96,3 +98,8 @@ def test_compacting_prints_the_folders_that_are_no_longer_needed(lake, capsys):
     run(lake, f"compact {DETAIL_LOG}")
     assert capsys.readouterr().out.split() == before
     assert lake.detail_responses().count() == len(DETAILS)
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in documented] == []

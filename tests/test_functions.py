@@ -70,8 +70,8 @@ def test_decoding_nulls_only_what_does_not_fit(spark):
 
 def test_decoding_one_field_agrees_with_decoding_all(spark):
     texts = [text for text, _, _ in DECODE_CASES]
-    for narrow, full in evaluate(spark, texts, decode("text", pick(DOCUMENT, "id"))["id"], decode("text", DOCUMENT)["id"]):
-        assert narrow == full
+    narrow, full = decode("text", pick(DOCUMENT, "id")), decode("text", DOCUMENT)
+    assert evaluate(spark, texts, narrow["id"]) == evaluate(spark, texts, full["id"])
 
 
 def test_only_one_whole_strict_object_is_well_formed(spark):
@@ -133,7 +133,8 @@ def test_blank_means_spaces_tabs_and_line_ends_only(spark):
 
 
 def test_days_and_hours_are_utc_also_before_1970(spark):
-    instants = spark.createDataFrame([(-1,), (86_399_999_999,)], "micros long").select(F.timestamp_micros("micros").alias("at"))
+    micros = spark.createDataFrame([(-1,), (86_399_999_999,)], "micros long")
+    instants = micros.select(F.timestamp_micros("micros").alias("at"))
     assert tuples_of(instants.select(utc_day("at"), utc_hour("at"))) == [
         (date(1969, 12, 31), datetime(1969, 12, 31, 23, tzinfo=timezone.utc)),
         (date(1970, 1, 1), datetime(1970, 1, 1, 23, tzinfo=timezone.utc)),

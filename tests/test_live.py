@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext
 
 from bestiary.plans.refresh import refresh
 from bestiary.sources import http
@@ -55,7 +56,8 @@ def test_requests_overlap_but_never_beyond_the_cap(spark):
 
     requests = spark.range(40).selectExpr("string(id) AS url")
     rows = rows_of(fetch(requests, RequestPolicy(max_concurrent=5, threads_per_task=2), answer))
-    in_flight = [sum(other["requested_at"] <= row["requested_at"] < other["landed_at"] for other in rows) for row in rows]
+    spans = [(row["requested_at"], row["landed_at"]) for row in rows]
+    in_flight = [sum(start <= sent < end for start, end in spans) for sent, _ in spans]
     assert len(rows) == 40 and 2 <= max(in_flight) <= 5
 
 
@@ -85,6 +87,20 @@ def test_a_long_run_is_recorded_in_waves(spark, out):
     assert len(out.table(DETAIL_LOG).current_paths()) == 3
 
 
+def test_a_task_that_dies_midway_loses_and_doubles_no_response(spark, out):
+    def answer(url, timeout_seconds):
+        attempt = TaskContext.get().attemptNumber()
+        if url.endswith("/1199") and not attempt:
+            raise MemoryError("made-up loss of the task")
+        return 200, str(attempt)
+
+    names = spark.range(1200, numPartitions=1).selectExpr("string(id) AS name")
+    responses = LiveCatalog(out, COLLECTION, QUICK, answer).detail_responses(names)
+    assert_same_rows(responses.select("name"), names)
+    assert responses.select("response_id").distinct().count() == 1200
+    assert_same_rows(responses.select("body").distinct(), [("0",), ("1",)])
+
+
 def test_a_continued_run_asks_only_for_the_names_that_are_not_settled(spark, lake_of, out):
     earlier = [detail(1, "old"), detail(2, "done", run_no=2), detail(3, "gone", 404, run_no=2)]
     out.store(DETAIL_LOG, lake_of(detail_responses=[*earlier, detail(4, "down", 503, run_no=2)]).detail_responses())

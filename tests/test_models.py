@@ -54,14 +54,14 @@ def test_the_classifier_is_accurate_on_creatures_whose_labels_it_never_saw(spark
     assert n_right - max(Counter(row.actual_type for row in held_out).values()) > 0.4 * len(held_out)
 
     hidden = Lake(spark, sample_dir).creatures().withColumn("types", F.expr("if(id % 5 != 0, types, null)"))
-    assert_same_rows(
-        predict_primary_type(hidden).select("id", "predicted_type"), [(row.id, row.predicted_type) for row in predictions]
-    )
+    expected = [(row.id, row.predicted_type) for row in predictions]
+    assert_same_rows(predict_primary_type(hidden).select("id", "predicted_type"), expected)
 
 
 @pytest.mark.parametrize(("labelled_id", "predicted"), [(-1, "only"), (-5, None)])
 def test_the_classifier_copes_with_one_label_or_none(lake_of, labelled_id, predicted):
-    rows = [creature(labelled_id, types=[None, {"slot": 1, "type": link("only")}]), creature(2, moves=[None]), {"id": 3}, {}]
+    labelled = creature(labelled_id, types=[None, {"slot": 1, "type": link("only")}])
+    rows = [labelled, creature(2, moves=[None]), {"id": 3}, {}]
     predictions = predict_primary_type(lake_of(typed_creatures=rows).creatures())
     assert_same_rows(predictions.select("id", "predicted_type"), [(key, predicted) for key in (labelled_id, 2, 3)])
 

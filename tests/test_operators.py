@@ -44,7 +44,8 @@ def largest_task_share(frame):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(either_spark, how):
     rows = either_spark.createDataFrame(SKEWED_ROWS, "key string, value int")
-    table = either_spark.createDataFrame([("hot", "x"), (None, "y"), ("a", None), ("c", "z")], "key string, note string")
+    notes = [("hot", "x"), (None, "y"), ("a", None), ("c", "z")]
+    table = either_spark.createDataFrame(notes, "key string, note string")
     assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
@@ -82,6 +83,15 @@ def test_one_key_that_holds_every_row_is_spread_over_the_tasks(shuffling_spark):
     assert largest_task_share(running_sum(rows, "id", "total", by=["key"], order=["id"]).where("total >= 0")) < 0.3
 
 
+def test_a_rerun_puts_each_match_in_the_same_task_whatever_order_its_rows_come_in(shuffling_spark):
+    def placed(values):
+        rows = shuffling_spark.range(200, numPartitions=1).selectExpr("id div 200 AS key", f"{values} AS value")
+        matches = match(rows.toDF("key", "a"), rows.where("value < 20").toDF("key", "b"), ["key"])
+        return matches.withColumn("task", F.spark_partition_id())
+
+    assert_same_rows(placed("id"), placed("199 - id"))
+
+
 def test_repeat_rows_numbers_each_copy(either_spark):
     counts = [("none", 0), ("null", None), ("one", 1), ("four", 4), ("five", 5), (None, 13)]
     repeated = repeat_rows(either_spark.createDataFrame(counts, "name string, times long"), "times")

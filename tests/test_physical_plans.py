@@ -50,7 +50,11 @@ def test_the_top_ten_are_cut_before_the_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     ("query", "pushed"),
-    [(reports.point_lookup, "EqualTo(name,zorvanth)"), (jobs.listing_bounded_range, "LessThanOrEqual(page_offset,200)")],
+    [
+        (reports.point_lookup, "EqualTo(name,zorvanth)"),
+        (reports.point_lookup, "In(response_id"),
+        (jobs.listing_bounded_range, "LessThanOrEqual(page_offset,200)"),
+    ],
 )
 def test_bounds_reach_the_scan(plan_of, query, pushed):
     assert pushed in plan_of(query)

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the same columns and rows as its DuckDB restatement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.resources import files
 
@@ -17,12 +18,31 @@ RESTATED = [
 ]
 
 
+def result_of(lake, package, name):
+    return getattr(import_module(f"bestiary.{package}.queries"), name)(lake.spark, lake.folder).toArrow()
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Like ``result_of``, but starts all selected batch queries of a lake at once; each alone is mostly waiting."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys((case["package"], case["name"]) for case in cases if case["package"] != "streaming")
+    pool, started = ThreadPoolExecutor(4), {}
+
+    def run(lake, *query):
+        if lake.folder not in started:
+            started[lake.folder] = {other: pool.submit(result_of, lake, *other) for other in selected}
+        return started[lake.folder][query].result() if query in selected else result_of(lake, *query)
+
+    yield run
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("package", "name"), RESTATED)
-def test_query_matches_its_sql(any_lake, package, name):
-    query = getattr(import_module(f"bestiary.{package}.queries"), name)
+def test_query_matches_its_sql(run_ahead, any_lake, package, name):
     expected = run_sql(any_lake.folder, restated(package, name))
     if name in REFUSE_EMPTY_LOADS and not expected.num_rows:
         with pytest.raises(EmptyLoadError):
-            query(any_lake.spark, any_lake.folder)
+            run_ahead(any_lake, package, name)
     else:
-        assert_same_table(query(any_lake.spark, any_lake.folder), expected)
+        assert_same_table(run_ahead(any_lake, package, name), expected)

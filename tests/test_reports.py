@@ -131,3 +131,9 @@ def test_restless_and_long_unfetched_documents_come_first(lake_of):
     chances = {"unfetched": 1.0, "restless": 1 - (6 / 8) ** 4, "neglected": 5 / 8, "steady": 2 / 8, "fresh": 0.0}
     result = queries.recrawl_priorities(lake.spark, lake.folder)
     assert_same_rows(result.select("name", "stale_chance"), list(chances.items()))
+
+
+def test_a_lookup_reaches_back_past_any_number_of_broken_answers(lake_of):
+    broken = [detail(number, "a", body="{}") for number in range(3, 40)]
+    lake = lake_of(detail_responses=[detail(1, "a"), detail(2, "a"), *broken])
+    assert_same_rows(queries.point_lookup(lake.spark, lake.folder, name="a").select("response_id"), [(2,)])

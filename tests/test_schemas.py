@@ -20,5 +20,6 @@ def test_the_analysis_schema_is_that_of_the_stored_typed_table(spark, sample_dir
 def test_pick_keeps_only_what_the_paths_reach():
     picked = pick(DOCUMENT, "id", "types.slot", "types.type.name", "cries", "cries.latest")
     assert picked.simpleString() == (
-        "struct<id:int,types:array<struct<slot:int,type:struct<name:string>>>,cries:struct<latest:string,legacy:string>>"
+        "struct<id:int,types:array<struct<slot:int,type:struct<name:string>>>,"
+        "cries:struct<latest:string,legacy:string>>"
     )
