@@ -65,7 +65,8 @@ def _curve_keys(curves: pa.Array, points: pa.Array) -> pa.Array:
         moved[curve_of == curve] = moved[curve_of == curve] @ rotation + shift
     digits = moved.astype(">u8").view(np.uint8).reshape(n_rows, n_dimensions, 8)[:, :, -_KEY_BYTES:]
     bits = np.unpackbits(digits, axis=2).transpose(0, 2, 1).reshape(n_rows, -1)
-    return pa.array(map(bytes, np.packbits(bits, axis=1)), pa.binary())
+    keys = pa.py_buffer(np.packbits(bits, axis=1))
+    return pa.Array.from_buffers(pa.binary(n_dimensions * _KEY_BYTES), n_rows, [None, keys]).cast(pa.binary())
 
 
 def _search_block(block: pa.Table, k: int) -> pa.Table:

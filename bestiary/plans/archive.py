@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from bestiary.functions.time import utc_day
 from bestiary.schemas import DETAIL_RESPONSE
-from bestiary.sources.files import Folder
+from bestiary.sources.files import Folder, file_writer
 from bestiary.sources.lake import Lake
 
 _DAY = "request_day"
@@ -48,7 +48,7 @@ class ResponseArchive:
 
     def _write(self, dated: DataFrame, mode: str) -> None:
         # Dropping copies has spread the rows evenly, so even a very large day needs no second shuffle.
-        dated.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=_DAY)
+        file_writer(dated).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=_DAY)
 
 
 def daily_summary(archived: DataFrame, offered: DataFrame) -> DataFrame:

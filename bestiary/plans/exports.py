@@ -11,7 +11,7 @@ from bestiary.operators.documents import document_json
 from bestiary.operators.pages import to_envelopes
 from bestiary.sources.lake import Lake
 from bestiary.sources.scratch import staged
-from bestiary.sources.tables import Table
+from bestiary.sources.tables import Table, overwrite_all
 
 PARENT_TABLE = "creature"
 
@@ -37,7 +37,9 @@ def normalize(typed: DataFrame, lake: Lake) -> dict[str, Table]:
     with staged(typed.where(F.col("id").isNotNull()).distinct()) as creatures:
         flat = {PARENT_TABLE: creatures.select(*_flat_columns(creatures.schema))}
         flat |= {array: _child_rows(creatures, array) for array in _arrays(creatures.schema)}
-        return lake.store_all(flat)
+        tables = {name: lake.table(name) for name in flat}
+        overwrite_all({tables[name]: rows for name, rows in flat.items()})
+    return tables
 
 
 def _child_rows(creatures: DataFrame, array: str) -> DataFrame:

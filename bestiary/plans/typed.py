@@ -12,7 +12,7 @@ from bestiary.operators.documents import decode_documents, good_documents, judge
 from bestiary.operators.joins import lookup, prefilter
 from bestiary.schemas import RAW
 from bestiary.sources.scratch import checkpoint, counted_checkpoint, staged
-from bestiary.sources.tables import Table
+from bestiary.sources.tables import Table, overwrite_all
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +40,8 @@ def load_typed_strictly(raw: Table, destination: Table, quarantine: Table) -> tu
         .otherwise("misfit")
     )
     rejected = judged.where("NOT lossless").select("data", reason.alias("reason"), "document.id", "document.name")
-    n_rejected = quarantine.overwrite(rejected, allow_empty=True)
-    n_clean = destination.overwrite(judged.where("lossless").select("document.*"), allow_empty=True)
+    clean = judged.where("lossless").select("document.*")
+    n_clean, n_rejected = overwrite_all({destination: clean, quarantine: rejected})
     log.info("typed: %d clean rows, %d in quarantine", n_clean, n_rejected)
     return n_clean, n_rejected
 

@@ -1,9 +1,22 @@
 """The few file operations that the library needs, on any Hadoop-compatible storage."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
+# Spark splits a scan by bytes and row groups, but JSON costs far more to parse than to read. So its
+# row groups are small, and it gets no dictionary, in which a document's copies would take no bytes.
+_JSON_COLUMNS = {"data", "body"}
+_JSON_OPTIONS = {
+    "parquet.block.size": 16 * 1024**2,
+    **{f"parquet.enable.dictionary#{column}": False for column in _JSON_COLUMNS},
+}
+
+
+def file_writer(frame: DataFrame) -> DataFrameWriter:
+    """The frame's writer, set up so that later scans of its JSON text split into even tasks."""
+    return frame.write.options(**_JSON_OPTIONS) if _JSON_COLUMNS.intersection(frame.columns) else frame.write
+
 
 class Folder:
     """A path on the session's storage, such as ``s3a://lake/listing``."""

@@ -2,6 +2,7 @@
 
 import gzip
 import itertools
+import logging
 import random
 import time
 import zlib
@@ -20,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from bestiary.functions.responses import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
+from bestiary.functions.responses import FIRST_ERROR, FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
 from bestiary.schemas import EXCHANGE, LONG
 
+log = logging.getLogger(__name__)
+
 # Takes a URL and a timeout in seconds. Gives the status and body, or raises if there is no answer.
 Transport = Callable[[str, float], tuple[int, str]]
 
@@ -97,6 +100,8 @@ def _attempts(request: dict, policy: RequestPolicy, transport: Transport) -> lis
         status = exchange.get("status")
         if status is not None and status != TOO_MANY_REQUESTS and status < FIRST_SERVER_ERROR:
             break
+    if status is None or status >= FIRST_ERROR:
+        log.warning("GET %s failed at attempt %d: %s", request["url"], len(attempts), exchange.get("error", status))
     return attempts
 
 

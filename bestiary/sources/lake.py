@@ -1,10 +1,8 @@
 """A lake: one folder with the two response logs and the tables made from them."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,8 +28,6 @@ SCHEMAS = {
     RESOURCES: schemas.RESOURCE,
 }
 
-_CONCURRENT_WRITES = 4
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -61,15 +57,6 @@ class Lake:
         table.overwrite(rows, allow_empty=True)
         return table
 
-    def store_all(self, tables: dict[str, DataFrame]) -> dict[str, Table]:
-        """Store several independent tables side by side, so that small ones leave no cores idle."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.store), name, rows)
-                for name, rows in tables.items()
-            }
-            return {name: write.result() for name, write in writes.items()}
-
     def page_responses(self) -> DataFrame:
         """One row per request for a listing page. Rows with one ``response_id`` are copies."""
         return self.read(PAGE_LOG)

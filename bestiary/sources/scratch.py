@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.sources.files import Folder
+from bestiary.sources.files import Folder, file_writer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -70,7 +70,7 @@ def staged(frame: DataFrame, partition_by: list[str] | None = None) -> Iterator[
     """
     folder = scratch_folder(frame.sparkSession, "staged")
     try:
-        frame.write.parquet(folder.path, partitionBy=partition_by)
+        file_writer(frame).parquet(folder.path, partitionBy=partition_by)
         yield frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
     finally:
         folder.discard()

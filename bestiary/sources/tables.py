@@ -3,27 +3,22 @@
 import logging
 import re
 from abc import ABC, abstractmethod
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bestiary.sources.files import Folder
+from bestiary.sources.files import Folder, file_writer
 from bestiary.sources.scratch import NewFolder, counted_checkpoint
 
 log = logging.getLogger(__name__)
 
+_CONCURRENT_WRITES = 4
 _PUBLISHED = "_PUBLISHED"
 _LOAD_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>overwrite|append)(-batch(?P<batch>\d+))?-\w{32}")
 
-# Spark splits a scan by bytes and row groups, but JSON costs far more to parse than to read. So its
-# row groups are small, and it gets no dictionary, in which a document's copies would take no bytes.
-_JSON_COLUMNS = {"data", "body"}
-_JSON_WRITE_OPTIONS = {
-    "parquet.block.size": 16 * 1024**2,
-    **{f"parquet.enable.dictionary#{column}": False for column in _JSON_COLUMNS},
-}
-
 
 class EmptyLoadError(RuntimeError):
     """A load without rows was about to replace a table."""
@@ -171,11 +166,10 @@ class FileTable(Table):
             return 0
 
         label = f"{number:08d}-{mode}" if batch_id is None else f"{number:08d}-{mode}-batch{batch_id}"
-        options = _JSON_WRITE_OPTIONS if _JSON_COLUMNS.intersection(frame.columns) else {}
         folder = NewFolder(self._folder, label)
         try:
             written = Observation()
-            frame.observe(written, F.count("*").alias("n_rows")).write.save(folder.path, self._format, **options)
+            file_writer(frame.observe(written, F.count("*").alias("n_rows"))).save(folder.path, self._format)
             n_rows = written.get["n_rows"]
             if not n_rows and not allow_empty:
                 raise EmptyLoadError(f"refusing to replace {self.path} with no rows")
@@ -222,3 +216,16 @@ def open_table(spark: SparkSession, path: str, table_format: str = "parquet") ->
     """The table at the path, in the format ``parquet``, ``orc`` or ``delta``."""
     kind = DeltaTable if table_format == "delta" else FileTable
     return kind(spark, path, table_format)
+
+
+def overwrite_all(loads: dict[Table, DataFrame]) -> list[int]:
+    """Replace several tables side by side, so that a small load leaves no cores idle.
+
+    Loads may be empty. Each table is replaced on its own; the first error is raised once all are done.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(table.spark)(table.overwrite), rows, allow_empty=True)
+            for table, rows in loads.items()
+        ]
+    return [write.result() for write in writes]
