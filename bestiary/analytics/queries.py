@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.analytics import models, moves, stats, suggestions, traits
+from bestiary.schemas import HOLDING_PATHS, LEARNING_PATHS
 from bestiary.sources.lake import Lake
 
 
@@ -44,17 +45,17 @@ def types_by_generation(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def held_item_sources(spark: SparkSession, lake_dir: str) -> DataFrame:
     """How many creatures hold each item in each version, and which is the best source."""
-    return traits.item_sources(Lake(spark, lake_dir).creatures())
+    return traits.item_sources(Lake(spark, lake_dir).creatures(*HOLDING_PATHS))
 
 
 def level_up_learnsets(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The moves that each creature learns by level, per version group and in learning order."""
-    return moves.learnsets(Lake(spark, lake_dir).creatures())
+    return moves.learnsets(Lake(spark, lake_dir).creatures(*LEARNING_PATHS))
 
 
 def move_popularity(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each version group's moves, ranked by how many creatures can learn them."""
-    return moves.popularity(Lake(spark, lake_dir).creatures())
+    return moves.popularity(Lake(spark, lake_dir).creatures(*LEARNING_PATHS))
 
 
 def move_cooccurrence(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bestiary.functions.canonical import canonical_json
@@ -48,10 +48,11 @@ def load_details(listing: Table, catalog: Catalog, destination: Table) -> Detail
     raises ``EmptyLoadError`` and the destination stays as it was. The documents are shuffled once
     and written once.
     """
+    is_hot = is_filled("name") & (F.col("n_listed") > rows_per_slice(listing.spark))
     names, listed = measured_checkpoint(
         listing.read(_NAME).groupBy("name").agg(F.count("*").alias("n_listed")),
         n_rows=F.zeroifnull(F.sum("n_listed")),
-        n_hot_names=F.count_if(_is_hot(listing)),
+        n_hot_names=F.count_if(is_hot),
     )
     usable = names.where(is_filled("name"))
     responses = catalog.detail_responses(usable)
@@ -60,7 +61,7 @@ def load_details(listing: Table, catalog: Catalog, destination: Table) -> Detail
         documents = first_copies(_found(answers), "n_listed")
         if listed["n_hot_names"]:
             # The few names with very many rows are answered once more, to spread their copies.
-            hot = names.where(_is_hot(listing))
+            hot = names.where(is_hot)
             hot_answers = _latest_answers(hot, prefilter(responses, hot.select("name")))
             documents = documents.unionByName(further_copies(_found(hot_answers), "n_listed"))
         report = DetailsReport(n_names=listed["n_rows"], n_rows=destination.overwrite(documents.select("data")))
@@ -127,10 +128,6 @@ def load_details_with_retries(
     return outcomes
 
 
-def _is_hot(listing: Table) -> Column:
-    return is_filled("name") & (F.col("n_listed") > rows_per_slice(listing.spark))
-
-
 def _latest_answers(names: DataFrame, responses: DataFrame) -> DataFrame:
     """Each name's latest response, if it has one, and the ``problem`` that keeps it from landing."""
     answers = latest(responses, ["name"], "response_id", "status", "body")

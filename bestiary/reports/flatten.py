@@ -7,7 +7,7 @@ from bestiary.functions.nested import all_links, leaves, link_paths, stat_total,
 from bestiary.functions.text import captured, is_filled
 from bestiary.functions.urls import RESOURCE_URL
 from bestiary.operators.documents import decode_documents
-from bestiary.schemas import DOCUMENT, STATS, pick
+from bestiary.schemas import DOCUMENT, LEARNING_PATHS, STATS, pick
 
 _MEDIA = ("sprites", "cries")
 
@@ -28,7 +28,7 @@ def abilities(raw: DataFrame) -> DataFrame:
 
 def move_details(raw: DataFrame) -> DataFrame:
     """One row per way in which a move is learned; a move without any gives one row with nulls."""
-    moves = decode_documents(raw, "id", "moves").select("id", F.inline(F.array_compact("moves")))
+    moves = decode_documents(raw, *LEARNING_PATHS).select("id", F.inline(F.array_compact("moves")))
     ways = moves.select("id", "move", F.inline_outer(F.array_compact("version_group_details")))
     return ways.selectExpr(
         "id",
@@ -43,7 +43,7 @@ def move_details(raw: DataFrame) -> DataFrame:
 def stats_wide(raw: DataFrame) -> DataFrame:
     """One row per document with a column per stat, their total and the total effort. No shuffle."""
     effort = F.expr("aggregate(stats.effort, bigint(null), (total, e) -> coalesce(total + e, total, e))")
-    documents = decode_documents(raw, "id", "name", "stats")
+    documents = decode_documents(raw, "id", "name", "stats.stat.name", "stats.effort", "stats.base_stat")
     wide = documents.select("id", "name", *stat_values(), effort.alias("effort_total"))
     return wide.select("id", "name", *STATS, stat_total().alias("stat_total"), "effort_total")
 

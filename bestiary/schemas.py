@@ -65,6 +65,22 @@ DOCUMENT = struct(
     cries=struct(latest=STRING, legacy=STRING),
 )
 
+# The fields that tell how a creature learns its moves, and which items it holds.
+LEARNING_PATHS = (
+    "id",
+    "moves.move.name",
+    "moves.version_group_details.move_learn_method.name",
+    "moves.version_group_details.version_group.name",
+    "moves.version_group_details.level_learned_at",
+    "moves.version_group_details.order",
+)
+HOLDING_PATHS = (
+    "id",
+    "held_items.item.name",
+    "held_items.version_details.version.name",
+    "held_items.version_details.rarity",
+)
+
 # A document as analysts see it: the id is widened, and the SQL keyword `order` is avoided.
 _FOR_ANALYSIS = {"id": StructField("id", LONG), "order": StructField("sort_order", INT)}
 CREATURE = StructType([_FOR_ANALYSIS.get(field.name, field) for field in DOCUMENT])
@@ -90,7 +106,7 @@ DETAIL_RESPONSE = struct(response_id=LONG, run_no=INT, name=STRING, **_EXCHANGE)
 def pick(schema: StructType, *paths: str) -> StructType:
     """The part of a schema that dotted paths such as ``moves.move.name`` reach, in their order.
 
-    Decoding with it lets the JSON parser skip everything else.
+    Reading with it lets the JSON parser or the Parquet scan skip everything else.
     """
     below: dict[str, list[str]] = {}
     for path in paths:

@@ -1,9 +1,13 @@
 """The library's settings, which are read from the Spark session."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.bestiary.broadcastBytes"
 ROWS_PER_SLICE = "spark.bestiary.rowsPerSlice"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TABLE_FORMAT = "spark.bestiary.tableFormat"
 
 
@@ -27,4 +31,20 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution sizes tasks by input bytes, so it would merge such a step into one task.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change the session's settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

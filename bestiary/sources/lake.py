@@ -73,10 +73,16 @@ class Lake:
         """The documents as JSON text, in the single column ``data``."""
         return self.read(RAW)
 
-    def creatures(self) -> DataFrame:
-        """The typed table as analysts see it, whether it stores ``order`` or ``sort_order``."""
-        either = StructType([*schemas.CREATURE.fields, schemas.DOCUMENT["order"]])
-        stored = self.table(TYPED).read(either)
+    def creatures(self, *paths: str) -> DataFrame:
+        """The typed table as analysts see it, whether it stores ``order`` or ``sort_order``.
+
+        Spark prunes nested fields by itself, but not inside an array that is exploded. Dotted paths
+        such as ``moves.move.name`` restrict the scan to those fields.
+        """
+        wanted = schemas.pick(schemas.CREATURE, *paths) if paths else schemas.CREATURE
+        if "sort_order" not in wanted.names:
+            return self.table(TYPED).read(wanted)
+        stored = self.table(TYPED).read(StructType([*wanted.fields, schemas.DOCUMENT["order"]]))
         return stored.withColumn("sort_order", F.coalesce("sort_order", "order")).drop("order")
 
     def resources(self) -> DataFrame:

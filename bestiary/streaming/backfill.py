@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.settings import table_format
+from bestiary.settings import SHUFFLE_PARTITIONS, overridden, table_format, task_count
 from bestiary.sources.lake import Lake
 from bestiary.sources.scratch import scratch_folder
 from bestiary.streaming.base import Stream, arriving_files
 
+_ROWS_PER_PARTITION = 100_000
+
 
 def backfill(stream: Stream, lake: Lake, n_batches: int = 3) -> DataFrame:
     """Send all rows of the stream's sources through it, in at least so many batches, and read its result.
@@ -16,13 +18,23 @@ def backfill(stream: Stream, lake: Lake, n_batches: int = 3) -> DataFrame:
     are first cut into that many deliveries.
     """
     arrivals = [_in_place(lake, name, n_batches) for name in stream.sources]
-    if all(frame is not None for frame in arrivals):
-        stream.run(*arrivals)
-    else:
-        _in_deliveries(stream, lake, n_batches)
+    with overridden(lake.spark, {SHUFFLE_PARTITIONS: _partition_count(stream, lake)}):
+        if all(frame is not None for frame in arrivals):
+            stream.run(*arrivals)
+        else:
+            _in_deliveries(stream, lake, n_batches)
     return stream.read()
 
 
+def _partition_count(stream: Stream, lake: Lake) -> int:
+    """No more partitions than the cores or the rows call for: each has a state store, and none is merged."""
+    configured, n_cores = task_count(lake.spark), lake.spark.sparkContext.defaultParallelism
+    if configured <= n_cores:
+        return configured
+    n_rows = sum(lake.read(source).count() for source in stream.sources)
+    return min(configured, max(n_cores, n_rows // _ROWS_PER_PARTITION))
+
+
 def _in_place(lake: Lake, source: str, n_batches: int) -> DataFrame | None:
     """The table's own files as a stream, if they are enough Parquet files in one folder."""
     if table_format(lake.spark) != "parquet":

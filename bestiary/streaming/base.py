@@ -1,12 +1,12 @@
 """How a stream is fed, started and stopped."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from bestiary.settings import overridden
 from bestiary.sources.lake import SCHEMAS
 from bestiary.sources.tables import Table
 
@@ -50,9 +50,12 @@ class Stream(ABC):
         If one query fails, the others are stopped and its error is raised.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        spark = self.table.spark
+        defaults = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
         with ExitStack() as cleanup:
             running = []
-            with _unless_set(self.table.spark, _STATE_ON_DISK):
+            # A query copies the session's settings as it starts.
+            with overridden(spark, defaults):
                 for writer in self.writers(*arrivals):
                     running.append(writer.trigger(**trigger).start())
                     cleanup.callback(running[-1].stop)
@@ -63,16 +66,3 @@ class Stream(ABC):
 def arriving_files(spark: SparkSession, folder: str, source: str, **options: bool | int) -> DataFrame:
     """The folder's Parquet files as a stream, with the declared schema of that lake table."""
     return spark.readStream.schema(SCHEMAS[source]).options(**options).parquet(folder)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user left open. A query copies its settings as it starts."""
-    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in left_open:
-            spark.conf.unset(key)

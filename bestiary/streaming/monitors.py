@@ -24,7 +24,8 @@ class RequestHealth(Stream):
 
     def __init__(self, table: Table):
         super().__init__(table)
-        self._hours = FoldedTable(table, _sum_hours)
+        # One row per hour is so little that every batch can store the table fully folded.
+        self._hours = FoldedTable(table, _sum_hours, rewrite_every=1)
 
     def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
         figures = responses.select(

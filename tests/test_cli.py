@@ -10,6 +10,7 @@ from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW
 from bestiary.sources.tables import open_table
 from tests.support import assert_same_rows, detail, page, write_rows
 
+QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 PAGES = [page(1, 0, ["a", "b"]), page(2, 240, ["c"])]
 DETAILS = [detail(3, "a"), detail(4, "b"), detail(5, "c")]
 
@@ -101,6 +102,7 @@ def test_compacting_prints_the_folders_that_are_no_longer_needed(lake, capsys):
     assert lake.detail_responses().count() == len(DETAILS)
 
 
+@pytest.mark.skipif(not QUERY_GUIDE.exists(), reason="the docs are not part of the installed package")
 def test_every_query_is_documented():
-    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    documented = QUERY_GUIDE.read_text("utf-8")
     assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in documented] == []

@@ -68,6 +68,9 @@ def test_bounds_reach_the_scan(plan_of, query, pushed):
         (reports.reload_diff, "version_group_details"),
         (analytics.type_stat_summary, "url"),
         (analytics.move_popularity, "sprites"),
+        (analytics.move_popularity, "url"),
+        (analytics.level_up_learnsets, "url"),
+        (analytics.held_item_sources, "url"),
     ],
 )
 def test_scans_skip_the_fields_that_are_not_needed(plan_of, query, unread):

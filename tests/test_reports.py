@@ -1,15 +1,16 @@
-"""The reports that have no SQL restatement, against brute force."""
+"""Reports against brute force, and on small cases that are worked out by hand."""
 
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
+from unicodedata import normalize
 
 from bestiary.functions.nested import leaves
 from bestiary.reports import queries
 from bestiary.schemas import CREATURE, STATS
 from tests import brute_force
-from tests.support import assert_same_rows, detail, link, stored_rows, tuples_of
+from tests.support import assert_same_rows, at, detail, link, page, stored_rows, tuples_of
 
 
 def values_at(path, rows):
@@ -137,3 +138,41 @@ def test_a_lookup_reaches_back_past_any_number_of_broken_answers(lake_of):
     broken = [detail(number, "a", body="{}") for number in range(3, 40)]
     lake = lake_of(detail_responses=[detail(1, "a"), detail(2, "a"), *broken])
     assert_same_rows(queries.point_lookup(lake.spark, lake.folder, name="a").select("response_id"), [(2,)])
+
+
+def test_the_first_page_is_the_latest_answer_for_a_full_page(lake_of):
+    results = [link("a"), None, link("a")]
+    pages = [page(1, 0, ["old"]), page(2, 0, body={"results": results}), page(3, 0, ["x"], page_limit=1)]
+    lake = lake_of(page_responses=[*pages, *pages, page(4, 60, ["next"])])
+    expected = [(1, "a", "/creature/a/"), (2, None, None), (3, "a", "/creature/a/")]
+    assert_same_rows(queries.first_page_peek(lake.spark, lake.folder), expected)
+
+
+def test_padded_recased_and_decomposed_names_are_repaired(lake_of):
+    decomposed = normalize("NFD", "bébé")
+    lake = lake_of(
+        catalog_listing=[link(name) for name in ["bébé", " bébé\t", "BÉBÉ", "BÉBÉ", decomposed, "bebe", " ", None]],
+        detail_responses=[detail(1, "Bébé"), detail(2, "bébé"), detail(3, "BÉBÉ", 404), detail(4, "")],
+    )
+    expected = [(" bébé\t", 1, "bébé"), ("BÉBÉ", 2, "bébé"), (decomposed, 1, "bébé")]
+    assert_same_rows(queries.name_repairs(lake.spark, lake.folder), expected)
+
+
+def test_a_gap_is_told_from_a_removal_and_a_lost_page_from_a_skipped_entry(lake_of):
+    runs = {1: [["a", "skipped", "removed"], ["lost"]], 2: [["a"], []], 3: [[], []], 5: [["a", "skipped"], ["lost"]]}
+    pages = [
+        page(10 * run_no + number, 60 * number, names, run_no=run_no)
+        for run_no, own in runs.items()
+        for number, names in enumerate(own)
+    ]
+    lake = lake_of(page_responses=pages)
+    expected = [(2, "/creature/skipped/", 0, "skipped"), (2, "/creature/lost/", 60, "page_lost")]
+    assert_same_rows(queries.listing_gaps(lake.spark, lake.folder), expected)
+
+
+def test_a_request_is_in_flight_from_its_start_until_just_before_its_end(lake_of):
+    # Each request's start and length, in minutes.
+    spans = [(0, 10), (10, 10), (55, 10), (61, 1), (61, 1), (62, 1)]
+    rows = [detail(n, "a", minute=start, elapsed_ms=60_000 * length) for n, (start, length) in enumerate(spans)]
+    lake = lake_of(detail_responses=[*rows, *rows, detail(9, "a", None, elapsed_ms=None)])
+    assert_same_rows(queries.request_concurrency(lake.spark, lake.folder), [(at(0), 3, 1), (at(60), 3, 3)])

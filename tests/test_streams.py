@@ -1,12 +1,14 @@
 """The streams under late, repeated and interrupted deliveries."""
 
 import json
+from functools import partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bestiary.schemas import DOCUMENT
+from bestiary.settings import SHUFFLE_PARTITIONS, overridden
 from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW, Lake
 from bestiary.sources.tables import Table
 from bestiary.streaming.backfill import backfill
@@ -34,17 +36,18 @@ def deliver_and_crash(deliver, monkeypatch):
     """Like ``deliver``, but the stream dies after some writes and before it saves its progress."""
 
     def run(stream, after_writes, **arrivals):
-        append, writes = Table.append, []
+        writes = []
 
-        def append_then_crash(table, *args, **options):
-            n_rows = append(table, *args, **options) if after_writes else 0
+        def write_then_crash(table, write, *args, **options):
+            n_rows = write(table, *args, **options) if after_writes else 0
             writes.append(n_rows)
             if len(writes) >= after_writes:
                 raise OSError("made-up crash")
             return n_rows
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(Table, "append", append_then_crash)
+            for write in (Table.append, Table.overwrite):
+                patch.setattr(Table, write.__name__, partialmethod(write_then_crash, write))
             deliver(stream, **arrivals)
         assert not stream.table.spark.streams.active
 
@@ -114,10 +117,12 @@ def test_a_backfill_streams_a_table_of_several_files_where_it_lies(spark, tmp_pa
         rows = [detail(number, "a"), detail(9, "a", 404)]
         write_rows(tmp_path / "lake" / f"{DETAIL_LOG}.parquet" / f"{number}.parquet", DETAIL_LOG, rows)
     health = RequestHealth(out.table("health"))
-    settings = spark.conf.getAll
-    assert_same_rows(backfill(health, Lake(spark, str(tmp_path / "lake"))), [(at(0), 4, 3, 1, 0, 10.0, 10)])
-    assert len(health.table.current_paths()) == 3
-    assert spark.conf.getAll == settings
+    with overridden(spark, {SHUFFLE_PARTITIONS: 20_000}):
+        settings = spark.conf.getAll
+        result = backfill(health, Lake(spark, str(tmp_path / "lake")))
+        assert spark.conf.getAll == settings
+    assert_same_rows(result, [(at(0), 4, 3, 1, 0, 10.0, 10)])
+    assert len(health.table.superseded_paths() + health.table.current_paths()) == 3
 
 
 def test_a_late_failure_joins_two_bursts(deliver, out):
