@@ -20,7 +20,9 @@ _DAMAGED = "_damaged_text"
 _ITEMS = "_wrapped_items"
 _END = "_end_of_text"
 
-_REPORT_DAMAGE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED}
+# By default, Spark's parser gives up on a string of more than 20 million characters.
+_ANY_LENGTH = str(2**31 - 1)
+_REPORT_DAMAGE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED, "maxStringLen": _ANY_LENGTH}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPENS_OBJECT = r"\A\s*\{"
 _OPENS_FIRST_KEY = r'\A\s*\{\s*"'
@@ -41,14 +43,17 @@ def decode(text: str, schema: StructType) -> Column:
     return _let(_parse(F.col(text), schema), lambda parsed: _settle(text, parsed, schema))
 
 
-def decode_with_verdict(text: str, schema: StructType) -> Column:
-    """A struct of the decoded ``document`` and ``lossless``, which is true if nothing was nulled."""
+def decode_lossless(text: str, schema: StructType) -> Column:
+    """Like :func:`decode`, but null if the text holds any misfit."""
+    return _let(_parse(F.col(text), schema), lambda parsed: F.when(_is_clean(parsed), parsed.dropFields(_DAMAGED)))
 
-    def judge(parsed: Column) -> Column:
-        lossless = parsed.isNotNull() & parsed[_DAMAGED].isNull()
-        return F.struct(_settle(text, parsed, schema).alias("document"), lossless.alias("lossless"))
 
-    return _let(_parse(F.col(text), schema), judge)
+def is_lossless(text: str, schema: StructType) -> Column:
+    """True if the text is a JSON object without misfits. Never null.
+
+    A string field takes any value, so those are not even read, which halves the cost.
+    """
+    return _let(_parse(F.col(text), _without_strings(schema)), _is_clean)
 
 
 def decode_well_formed(text: str, schema: StructType) -> Column:
@@ -76,6 +81,11 @@ def fields_of(decoded: Column) -> Column:
     return F.inline(F.array(decoded))
 
 
+def fields_if_any(decoded: Column) -> Column:
+    """Like :func:`fields_of`, but a null struct gives no row."""
+    return F.inline(F.array_compact(F.array(decoded)))
+
+
 def _before_marker(text: str) -> Column:
     """A JSON array of the text and a marker.
 
@@ -98,11 +108,24 @@ def _plus(schema: StructType, name: str, data_type: DataType) -> StructType:
     return StructType([*schema.fields, StructField(name, data_type)])
 
 
+def _without_strings(data_type: DataType) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_without_strings(data_type.elementType))
+    if isinstance(data_type, StructType):
+        checked = [field for field in data_type if field.dataType != STRING]
+        return struct(**{field.name: _without_strings(field.dataType) for field in checked})
+    return data_type
+
+
 def _parse(text: Column, schema: StructType, **options: str) -> Column:
     """Spark's own decoding, plus a field that is set if any part of the text did not fit."""
     return F.from_json(text, _plus(schema, _DAMAGED, STRING), _REPORT_DAMAGE | options)
 
 
+def _is_clean(parsed: Column) -> Column:
+    return parsed.isNotNull() & parsed[_DAMAGED].isNull()
+
+
 def _settle(text: str, parsed: Column, schema: StructType) -> Column:
     """Accept a clean parse as it is, and put a damaged one right.
 
@@ -125,6 +148,6 @@ def _by_element_sql(text: str, schema: StructType) -> str:
         else:
             shallow[field.name] = field.dataType
         values.append(f"'{field.name}', {value}")
-    parent = f"from_json({text}, '{struct(**shallow).json()}')"
+    parent = f"from_json({text}, '{struct(**shallow).json()}', map('maxStringLen', '{_ANY_LENGTH}'))"
     decoded = f"transform(array({parent}), _parent -> named_struct({', '.join(values)}))[0]"
     return f"if({text} RLIKE r'{_OPENS_OBJECT}', {decoded}, null)"

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bestiary.functions.canonical import canonical_json
-from bestiary.functions.json_text import decode, decode_with_verdict, fields_of
+from bestiary.functions.json_text import decode, decode_lossless, fields_if_any, fields_of, is_lossless
 from bestiary.functions.responses import good_body
 from bestiary.schemas import DOCUMENT, pick
+from bestiary.sources.tables import Table
 
 
 def decode_documents(frame: DataFrame, *paths: str, text: str = "data", keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -22,12 +23,19 @@ def decode_documents(frame: DataFrame, *paths: str, text: str = "data", keep: Se
 
 def good_documents(responses: DataFrame, *paths: str, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Like :func:`decode_documents` for the bodies of detail responses, leaving out those that are not good."""
-    return responses.select(*keep, F.inline(F.array_compact(F.array(good_body(_schema(paths))))))
+    return responses.select(*keep, fields_if_any(good_body(_schema(paths))))
 
 
-def judge_documents(raw: DataFrame) -> DataFrame:
-    """Each raw row's ``data``, its decoded ``document``, and ``lossless``, true if nothing was nulled."""
-    return raw.select("data", fields_of(decode_with_verdict("data", DOCUMENT)))
+def split_by_loss(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of the documents that decode without loss, and the raw rows of all others."""
+    return raw.select(fields_if_any(decode_lossless("data", DOCUMENT))), raw.where(~is_lossless("data", DOCUMENT))
+
+
+def in_layout_of(table: Table, documents: DataFrame) -> DataFrame:
+    """Decoded documents as the typed table stores them: as they are, unless it has the analysts' layout."""
+    if table.exists() and "sort_order" in table.read().columns:
+        return documents.withColumnRenamed("order", "sort_order").withColumn("id", F.col("id").cast("long"))
+    return documents
 
 
 def document_json(typed: DataFrame) -> Column:

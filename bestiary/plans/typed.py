@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.functions.json_text import decode
 from bestiary.functions.responses import is_not_found
 from bestiary.functions.text import is_filled
 from bestiary.operators.answers import failures_since_last_good, latest
-from bestiary.operators.documents import decode_documents, good_documents, judge_documents
+from bestiary.operators.documents import decode_documents, good_documents, in_layout_of, split_by_loss
 from bestiary.operators.joins import lookup, prefilter
-from bestiary.schemas import RAW
+from bestiary.schemas import DOCUMENT, RAW, pick
 from bestiary.sources.scratch import checkpoint, counted_checkpoint, staged
 from bestiary.sources.tables import Table, overwrite_all
 
@@ -22,7 +23,8 @@ def load_typed(raw: Table, destination: Table) -> int:
 
     Decoding is lenient, so nothing is dropped, and an empty raw table gives an empty typed table.
     """
-    n_rows = destination.overwrite(decode_documents(raw.read(RAW)), allow_empty=True)
+    documents = in_layout_of(destination, decode_documents(raw.read(RAW)))
+    n_rows = destination.overwrite(documents, allow_empty=True)
     log.info("typed: %d rows", n_rows)
     return n_rows
 
@@ -33,15 +35,11 @@ def load_typed_strictly(raw: Table, destination: Table, quarantine: Table) -> tu
     The others go to ``quarantine`` with their text and a ``reason``: empty, malformed or misfit.
     The text is read once per output, which costs less than storing and rereading the nested rows.
     """
-    judged = judge_documents(raw.read(RAW))
-    reason = (
-        F.when(~is_filled("data"), "empty")
-        .when(F.col("document").isNull(), "malformed")
-        .otherwise("misfit")
-    )
-    rejected = judged.where("NOT lossless").select("data", reason.alias("reason"), "document.id", "document.name")
-    clean = judged.where("lossless").select("document.*")
-    n_clean, n_rejected = overwrite_all({destination: clean, quarantine: rejected})
+    clean, lossy = split_by_loss(raw.read(RAW))
+    reason = F.when(~is_filled("data"), "empty").when(F.isnull("document"), "malformed").otherwise("misfit")
+    identified = lossy.withColumn("document", decode("data", pick(DOCUMENT, "id", "name")))
+    rejected = identified.select("data", reason.alias("reason"), "document.id", "document.name")
+    n_clean, n_rejected = overwrite_all({destination: in_layout_of(destination, clean), quarantine: rejected})
     log.info("typed: %d clean rows, %d in quarantine", n_clean, n_rejected)
     return n_clean, n_rejected
 
@@ -59,8 +57,8 @@ def upsert_typed(responses: DataFrame, table: Table) -> DataFrame:
         known = stored.select("id").distinct().withColumn("action", F.lit("updated"))
         merged = checkpoint(newest.drop("body").join(known, "id", "left").fillna({"action": "inserted"}))
         kept = lookup(stored, merged.select("id"), ["id"], "anti")
-        fresh = decode_documents(newest, text="body").withColumn("sort_order", F.col("order"))
-        n_rows = table.overwrite(kept.unionByName(fresh.select(stored.columns)), allow_empty=True)
+        fresh = in_layout_of(table, decode_documents(newest, text="body"))
+        n_rows = table.overwrite(kept.unionByName(fresh), allow_empty=True)
     log.info("typed: %d rows after the upsert", n_rows)
     return merged.select("id", "action", "response_id")
 

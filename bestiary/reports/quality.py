@@ -9,7 +9,7 @@ from bestiary.functions.nested import all_links, leaves, stat_values
 from bestiary.functions.responses import is_success
 from bestiary.functions.text import is_filled
 from bestiary.functions.urls import RESOURCE_URL
-from bestiary.operators.documents import decode_documents, judge_documents
+from bestiary.operators.documents import decode_documents, split_by_loss
 from bestiary.operators.joins import lookup
 from bestiary.operators.json_shapes import misfits, undeclared_keys, value_shapes
 from bestiary.schemas import DOCUMENT
@@ -23,7 +23,8 @@ def misfit_counts(raw: DataFrame) -> DataFrame:
 
     Spark's parser picks out the documents that lose anything; only those are examined further.
     """
-    counts = misfits(judge_documents(raw).where("NOT lossless").select("data"), DOCUMENT)
+    _, lossy = split_by_loss(raw)
+    counts = misfits(lossy.select("data"), DOCUMENT)
     return counts.withColumnsRenamed({"path": "field_path", "kind": "found_kind"})
 
 

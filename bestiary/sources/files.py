@@ -34,6 +34,10 @@ class Folder:
         """Whether anything is stored at the path."""
         return self._storage.exists(self._handle)
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file rather than a folder."""
+        return self._storage.isFile(self._handle)
+
     def names(self) -> list[str]:
         """The sorted names directly below the path; a single file lists itself."""
         children = self._storage.listStatus(self._handle) if self.exists() else []

@@ -156,6 +156,8 @@ class FileTable(Table):
         return list(filter(None, map(_LOAD_NAME.fullmatch, self._folder.names_holding(_PUBLISHED))))
 
     def _write(self, frame: DataFrame, mode: str, allow_empty: bool, batch_id: int | None) -> int:
+        if self._folder.is_file():
+            raise NotADirectoryError(f"{self.path} can only be read; to write to it, put it in a folder of that name")
         loads = self._published()
         number = max((int(load["number"]) for load in loads), default=0) + 1
         last_batch = max((int(load["batch"]) for load in loads if load["batch"]), default=None)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from bestiary.functions.responses import is_good, is_not_found, is_success
 from bestiary.functions.text import is_filled
 from bestiary.operators.answers import latest_decisive
-from bestiary.operators.documents import decode_documents
+from bestiary.operators.documents import decode_documents, in_layout_of
 from bestiary.operators.pages import entries
 from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW
 from bestiary.sources.tables import Table
@@ -23,7 +23,7 @@ class TypedRows(Stream):
     sources = (RAW,)
 
     def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
-        return [each_batch(decode_documents(raw), self.table, self._append)]
+        return [each_batch(in_layout_of(self.table, decode_documents(raw)), self.table, self._append)]
 
     def _append(self, rows: DataFrame, batch_id: int) -> None:
         self.table.append(rows, batch_id=batch_id)

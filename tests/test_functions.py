@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bestiary.functions.canonical import canonical_json
-from bestiary.functions.json_text import decode, decode_well_formed, decode_with_verdict, fields_of, is_json_object
+from bestiary.functions.json_text import decode, decode_lossless, decode_well_formed, is_json_object, is_lossless
 from bestiary.functions.text import is_filled, percent_encode
 from bestiary.functions.time import utc_day, utc_hour
 from bestiary.schemas import DOCUMENT, pick
@@ -61,11 +61,19 @@ def evaluate(spark, texts, *columns):
 
 
 def test_decoding_nulls_only_what_does_not_fit(spark):
-    texts = spark.createDataFrame([(text,) for text, _, _ in DECODE_CASES], "text string")
-    judged = texts.select("text", fields_of(decode_with_verdict("text", SCHEMA)))
-    rows = judged.select("text", F.to_json("document"), "lossless", F.to_json(decode("text", SCHEMA))).collect()
-    assert [(text, json.loads(document or "null"), lossless) for text, document, lossless, _ in rows] == DECODE_CASES
-    assert all(row[1] == row[3] for row in rows)
+    texts = [text for text, _, _ in DECODE_CASES]
+    rows = evaluate(spark, texts, "text", F.to_json(decode("text", SCHEMA)), is_lossless("text", SCHEMA))
+    assert [(text, json.loads(document or "null"), lossless) for text, document, lossless in rows] == DECODE_CASES
+    clean = evaluate(spark, texts, F.to_json(decode_lossless("text", SCHEMA)))
+    assert clean == [document if lossless else None for _, document, lossless in rows]
+
+
+def test_the_quick_check_for_loss_agrees_with_decoding_on_the_strings_that_it_skips(spark):
+    values = ['"\\x"', '"\t"', '"open', "NaN", "1e999", "9" * 2000, "[1,]", '{"a":x}', "tru", "[" * 2000 + "]" * 2000]
+    texts = [f'{{"species":{{"name":{value}}},"id":1}}' for value in values]
+    huge = F.concat(F.lit('{"name":"'), F.repeat(F.lit("x"), 25_000_000 + F.col("id").cast("int")), F.lit('"}'))
+    frame = spark.range(1).select(F.explode(F.array(*map(F.lit, texts), huge)).alias("text"))
+    assert frame.where(is_lossless("text", SCHEMA) != decode_lossless("text", SCHEMA).isNotNull()).count() == 0
 
 
 def test_decoding_one_field_agrees_with_decoding_all(spark):

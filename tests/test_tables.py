@@ -111,6 +111,13 @@ def test_a_side_table_stays_out_of_its_table(spark, table):
     assert (ids(table), ids(table.side_table("notes"))) == ([0, 1, 2], [7])
 
 
+def test_a_single_file_is_a_table_that_can_only_be_read(lake_of):
+    table = lake_of(raw_details=[{"data": "{}"}]).table("raw_details")
+    with pytest.raises(NotADirectoryError):
+        table.append(table.read())
+    assert table.read().count() == 1
+
+
 def test_reading_a_missing_table_raises(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_table(spark, str(tmp_path / "missing")).read()
