@@ -22,13 +22,13 @@ def build_parser(description: str) -> ArgumentParser:
     peek = add_command("peek", commands.peek, _source())
     peek.add_argument("--name", help="also show this name's document")
 
-    refresh = add_command("refresh", commands.refresh_all, _source(), _walk())
+    refresh = add_command("refresh", commands.refresh_all, _source(), _walk(), _guard())
     refresh.add_argument("--resume", metavar="ID", help="journal the stages under this id; skip those it has finished")
 
-    listing = add_command("listing", commands.load_listing, _source(), _walk())
+    listing = add_command("listing", commands.load_listing, _source(), _walk(), _guard())
     listing.add_argument("--mode", choices=["replace", "merge"], default="replace")
 
-    details = add_command("details", commands.load_details, _source())
+    details = add_command("details", commands.load_details, _source(), _guard())
     details.add_argument("--mode", choices=["replace", "top-up", "retry"], default="replace")
 
     typed = add_command("typed", commands.load_typed)
@@ -86,6 +86,14 @@ def _walk() -> ArgumentParser:
     return options
 
 
+def _guard() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument(
+        "--max-loss", type=float, default=1, metavar="SHARE", help="refuse a plain load that loses more, such as 0.05"
+    )
+    return options
+
+
 def _table_path(text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
     if not table or not path:

@@ -52,10 +52,11 @@ def peek(lake: Lake, options: Namespace) -> None:
 
 def refresh_all(lake: Lake, options: Namespace) -> None:
     """Load the listing, the raw documents and the typed table in order."""
+    catalog = _catalog(lake, options)
     if options.resume:
-        refresh.resumable_refresh(_catalog(lake, options), lake, options.resume, **_walk(options))
+        refresh.resumable_refresh(catalog, lake, options.resume, max_loss=options.max_loss, **_walk(options))
     else:
-        refresh.refresh(_catalog(lake, options), lake, **_walk(options))
+        refresh.refresh(catalog, lake, max_loss=options.max_loss, **_walk(options))
 
 
 def load_listing(lake: Lake, options: Namespace) -> None:
@@ -64,7 +65,8 @@ def load_listing(lake: Lake, options: Namespace) -> None:
     if options.mode == "merge":
         listing.merge_listing(catalog.page_responses(**_walk(options)), table)
     else:
-        listing.load_listing(catalog, table, page_report=lake.table("page_report"), **_walk(options))
+        page_report = lake.table("page_report")
+        listing.load_listing(catalog, table, max_loss=options.max_loss, page_report=page_report, **_walk(options))
 
 
 def load_details(lake: Lake, options: Namespace) -> None:
@@ -75,7 +77,7 @@ def load_details(lake: Lake, options: Namespace) -> None:
     elif options.mode == "retry":
         details.load_details_with_retries(names, catalog, raw, lake.table("dead_letters"), options.max_requests)
     else:
-        details.load_details(names, catalog, raw)
+        details.load_details(names, catalog, raw, max_loss=options.max_loss)
 
 
 def load_typed(lake: Lake, options: Namespace) -> None:

@@ -41,11 +41,12 @@ class DetailsReport:
     n_rows: int
 
 
-def load_details(listing: Table, catalog: Catalog, destination: Table) -> DetailsReport:
+def load_details(listing: Table, catalog: Catalog, destination: Table, *, max_loss: float = 1) -> DetailsReport:
     """Replace the raw table with the document of each listing row.
 
     A name whose latest answer is not good is logged and skipped. If no document is left, this
-    raises ``EmptyLoadError`` and the destination stays as it was. The documents are shuffled once
+    raises ``EmptyLoadError``, and ``ShortLoadError`` if a greater share of the listing's rows than
+    ``max_loss`` got none; the destination then stays as it was. The documents are shuffled once
     and written once.
     """
     is_hot = is_filled("name") & (F.col("n_listed") > rows_per_slice(listing.spark))
@@ -64,9 +65,10 @@ def load_details(listing: Table, catalog: Catalog, destination: Table) -> Detail
             hot = names.where(is_hot)
             hot_answers = _latest_answers(hot, prefilter(responses, hot.select("name")))
             documents = documents.unionByName(further_copies(_found(hot_answers), "n_listed"))
-        report = DetailsReport(n_names=listed["n_rows"], n_rows=destination.overwrite(documents.select("data")))
-    log.info("details: %d names read, %d documents collected", report.n_names, report.n_rows)
-    return report
+        n_names = listed["n_rows"]
+        n_rows = destination.overwrite(documents.select("data"), min_rows=n_names - int(max_loss * n_names))
+    log.info("details: %d names read, %d documents collected", n_names, n_rows)
+    return DetailsReport(n_names, n_rows)
 
 
 def top_up_details(listing: Table, catalog: Catalog, raw: Table) -> DataFrame:

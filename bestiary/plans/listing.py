@@ -17,7 +17,7 @@ from bestiary.operators.pages import entries, open_pages
 from bestiary.schemas import BOOLEAN, INT, LISTING, LONG, STRING, TIMESTAMP, struct
 from bestiary.sources.catalog import Catalog
 from bestiary.sources.scratch import measured_checkpoint, staged
-from bestiary.sources.tables import EmptyLoadError, Table
+from bestiary.sources.tables import EmptyLoadError, ShortLoadError, Table
 
 log = logging.getLogger(__name__)
 
@@ -58,12 +58,14 @@ def load_listing(
     *,
     page_size: int = PAGE_SIZE,
     last_offset: int | None = LAST_OFFSET,
+    max_loss: float = 1,
     page_report: Table | None = None,
 ) -> ListingReport:
     """Replace the listing with the entries of the pages up to ``last_offset``, or of all for None.
 
     Failed pages are logged and skipped. If no entry is left, this raises ``EmptyLoadError`` before
-    the destination is touched. The log has a line for each of the first pages, failed ones first;
+    the destination is touched, and ``ShortLoadError`` if a greater share of the pages than
+    ``max_loss`` failed. The log has a line for each of the first pages, failed ones first;
     ``page_report`` gets a row for every page.
     """
     answers = answered_pages(catalog, page_size, last_offset).withColumn("problem", page_problem())
@@ -80,6 +82,8 @@ def load_listing(
         page_report.overwrite(outcomes, allow_empty=True)
     if not report.n_rows:
         raise EmptyLoadError(f"{report.n_pages} pages gave no entries; {destination.path} is kept")
+    if report.n_failed_pages / report.n_pages > max_loss:
+        raise ShortLoadError(f"{report.n_failed_pages} of {report.n_pages} pages failed; {destination.path} is kept")
     destination.overwrite(pages.select(F.inline("results")))
     return report
 

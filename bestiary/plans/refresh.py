@@ -23,13 +23,19 @@ _JOURNAL_ROW = struct(refresh_id=STRING, start_no=INT, stage=STRING, n_rows=LONG
 
 
 def refresh(
-    catalog: Catalog, lake: Lake, *, page_size: int = PAGE_SIZE, last_offset: int | None = LAST_OFFSET
+    catalog: Catalog,
+    lake: Lake,
+    *,
+    page_size: int = PAGE_SIZE,
+    last_offset: int | None = LAST_OFFSET,
+    max_loss: float = 1,
 ) -> dict[str, int]:
     """Run the three loads in order and give each stage's row count.
 
-    An empty extraction raises, which stops the chain and keeps that table and the later ones.
+    An extraction that is empty, or that loses a greater share than ``max_loss``, raises. That stops
+    the chain and keeps its table and the later ones.
     """
-    return {stage: run() for stage, run in _stages(catalog, lake, page_size, last_offset).items()}
+    return {stage: run() for stage, run in _stages(catalog, lake, page_size, last_offset, max_loss).items()}
 
 
 def resumable_refresh(
@@ -39,6 +45,7 @@ def resumable_refresh(
     *,
     page_size: int = PAGE_SIZE,
     last_offset: int | None = LAST_OFFSET,
+    max_loss: float = 1,
 ) -> DataFrame:
     """Refresh the lake, skipping the stages that an earlier start with this id finished.
 
@@ -59,7 +66,7 @@ def resumable_refresh(
     earlier = history().collect() if journal.exists() else []
     start_no = max((row.start_no for row in earlier), default=0) + 1
     record(None, None)
-    for stage, run in _stages(catalog, lake, page_size, last_offset).items():
+    for stage, run in _stages(catalog, lake, page_size, last_offset, max_loss).items():
         if any(row.stage == stage for row in earlier):
             log.info("%s: finished by an earlier start of refresh %s", stage, refresh_id)
         else:
@@ -69,12 +76,12 @@ def resumable_refresh(
 
 
 def _stages(
-    catalog: Catalog, lake: Lake, page_size: int, last_offset: int | None
+    catalog: Catalog, lake: Lake, page_size: int, last_offset: int | None, max_loss: float
 ) -> dict[str, Callable[[], int]]:
     listing, raw, typed = lake.table(LISTING), lake.table(RAW), lake.table(TYPED)
     walk = {"page_size": page_size, "last_offset": last_offset}
     return {
-        "listing": lambda: load_listing(catalog, listing, **walk).n_rows,
-        "details": lambda: load_details(listing, catalog, raw).n_rows,
+        "listing": lambda: load_listing(catalog, listing, max_loss=max_loss, **walk).n_rows,
+        "details": lambda: load_details(listing, catalog, raw, max_loss=max_loss).n_rows,
         "typed": lambda: load_typed(raw, typed),
     }

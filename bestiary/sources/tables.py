@@ -20,7 +20,11 @@ _PUBLISHED = "_PUBLISHED"
 _LOAD_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>overwrite|append)(-batch(?P<batch>\d+))?-\w{32}")
 
 
-class EmptyLoadError(RuntimeError):
+class ShortLoadError(RuntimeError):
+    """A load with too few rows was about to replace a table."""
+
+
+class EmptyLoadError(ShortLoadError):
     """A load without rows was about to replace a table."""
 
 
@@ -58,8 +62,8 @@ class Table(ABC):
         """Gather the small files that many appends leave into large ones. No row changes."""
 
     @abstractmethod
-    def _write(self, frame: DataFrame, mode: str, allow_empty: bool, batch_id: int | None) -> int:
-        """Store the rows atomically and count them."""
+    def _write(self, frame: DataFrame, mode: str, min_rows: int, batch_id: int | None) -> int:
+        """Store the rows atomically, if they are enough, and count them."""
 
     def overwrite(
         self,
@@ -67,34 +71,40 @@ class Table(ABC):
         *,
         allow_empty: bool = False,
         allow_new_schema: bool = False,
+        min_rows: int = 0,
         batch_id: int | None = None,
     ) -> int:
         """Replace all rows. The frame may be derived from the table itself.
 
         An empty or differently shaped load usually means that something broke upstream, so both
-        are refused, before the stored rows are touched, unless they are allowed.
+        are refused unless they are allowed, as is a load below ``min_rows``. The stored rows stay.
         """
         if not allow_new_schema:
             self._require_same_columns(frame)
-        n_rows = self._write(frame, "overwrite", allow_empty, batch_id)
+        n_rows = self._write(frame, "overwrite", min_rows if allow_empty else max(min_rows, 1), batch_id)
         log.info("%s: replaced with %d rows", self.path, n_rows)
         return n_rows
 
     def append(self, frame: DataFrame, *, batch_id: int | None = None) -> int:
         """Add rows of the table's shape, and leave the stored files as they are."""
         self._require_same_columns(frame)
-        n_rows = self._write(frame, "append", True, batch_id)
+        n_rows = self._write(frame, "append", 0, batch_id)
         log.info("%s: %d rows appended", self.path, n_rows)
         return n_rows
 
     def superseded_paths(self) -> list[str]:
-        """The folders of replaced loads, which may be deleted once no running job still reads them."""
+        """The folders of replaced or abandoned loads, which may be deleted once no running job reads them."""
         return []
 
     def side_table(self, name: str) -> "Table":
         """A table that belongs to this one, in a subfolder that readers of this one ignore."""
         return open_table(self.spark, f"{self.path}/_side/{name}", self._format)
 
+    def _require_rows(self, n_rows: int, min_rows: int) -> None:
+        if n_rows < min_rows:
+            refusal = ShortLoadError if n_rows else EmptyLoadError
+            raise refusal(f"refusing to replace {self.path} with {n_rows} rows; it takes at least {min_rows}")
+
     def _require_same_columns(self, frame: DataFrame) -> None:
         if self.exists():
             stored, offered = _public_columns(self.read()), _public_columns(frame)
@@ -143,8 +153,11 @@ class FileTable(Table):
         return paths
 
     def superseded_paths(self) -> list[str]:
-        published = {f"{self.path}/{load.group()}" for load in self._published()}
-        return sorted(published.difference(self.current_paths()))
+        # A load that is numbered beyond the last published one may still be being written.
+        last_number = max((load["number"] for load in self._published()), default="")
+        loads = filter(None, map(_LOAD_NAME.fullmatch, self._folder.names()))
+        settled = {f"{self.path}/{load.group()}" for load in loads if load["number"] <= last_number}
+        return sorted(settled.difference(self.current_paths()))
 
     def _required_paths(self) -> list[str]:
         paths = self.current_paths()
@@ -155,7 +168,7 @@ class FileTable(Table):
     def _published(self) -> list[re.Match]:
         return list(filter(None, map(_LOAD_NAME.fullmatch, self._folder.names_holding(_PUBLISHED))))
 
-    def _write(self, frame: DataFrame, mode: str, allow_empty: bool, batch_id: int | None) -> int:
+    def _write(self, frame: DataFrame, mode: str, min_rows: int, batch_id: int | None) -> int:
         if self._folder.is_file():
             raise NotADirectoryError(f"{self.path} can only be read; to write to it, put it in a folder of that name")
         loads = self._published()
@@ -173,8 +186,7 @@ class FileTable(Table):
             written = Observation()
             file_writer(frame.observe(written, F.count("*").alias("n_rows"))).save(folder.path, self._format)
             n_rows = written.get["n_rows"]
-            if not n_rows and not allow_empty:
-                raise EmptyLoadError(f"refusing to replace {self.path} with no rows")
+            self._require_rows(n_rows, min_rows)
         except Exception:
             folder.discard()
             raise
@@ -196,11 +208,10 @@ class DeltaTable(Table):
     def compact(self) -> None:
         self.spark.sql(f"OPTIMIZE delta.`{self.path}`")
 
-    def _write(self, frame: DataFrame, mode: str, allow_empty: bool, batch_id: int | None) -> int:
-        if not allow_empty:
+    def _write(self, frame: DataFrame, mode: str, min_rows: int, batch_id: int | None) -> int:
+        if min_rows:
             frame, n_rows = counted_checkpoint(frame)
-            if not n_rows:
-                raise EmptyLoadError(f"refusing to replace {self.path} with no rows")
+            self._require_rows(n_rows, min_rows)
         options = {"overwriteSchema" if mode == "overwrite" else "mergeSchema": True}
         if batch_id is not None:
             options |= {"txnAppId": self.path, "txnVersion": batch_id}

@@ -7,7 +7,7 @@ from bestiary.cli import main
 from bestiary.cli.commands import QUERIES
 from bestiary.settings import TABLE_FORMAT
 from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW
-from bestiary.sources.tables import open_table
+from bestiary.sources.tables import ShortLoadError, open_table
 from tests.support import assert_same_rows, detail, page, write_rows
 
 QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
@@ -106,3 +106,15 @@ def test_compacting_prints_the_folders_that_are_no_longer_needed(lake, capsys):
 def test_every_query_is_documented():
     documented = QUERY_GUIDE.read_text("utf-8")
     assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in documented] == []
+
+
+def test_a_load_that_loses_too_much_keeps_the_tables(lake, lake_of):
+    run(lake, "refresh --all-pages")
+    lost_page = lake_of(page_responses=[PAGES[0], page(2, 240, status=503)], detail_responses=DETAILS)
+    lost_name = lake_of(page_responses=PAGES, detail_responses=DETAILS[:2])
+    for logs in (lost_page, lost_name):
+        with pytest.raises(ShortLoadError):
+            run(lake, f"refresh --all-pages --logs {logs.folder} --max-loss 0.3")
+        assert (lake.listing().count(), lake.raw().count()) == (3, 3)
+    run(lake, f"details --logs {lost_name.folder} --max-loss 0.34")
+    assert lake.raw().count() == 2

@@ -59,10 +59,11 @@ def test_a_failed_write_raises_and_leaves_nothing_behind(spark, table):
 
 
 def test_a_load_that_was_never_published_is_not_read(spark, table):
-    spark.range(100, 103).write.parquet(f"{table.path}/00000002-overwrite-{'f' * 32}")
-    assert ids(table) == [0, 1, 2]
+    abandoned = f"{table.path}/00000002-overwrite-{'f' * 32}"
+    spark.range(100, 103).write.parquet(abandoned)
+    assert (ids(table), table.superseded_paths()) == ([0, 1, 2], [])
     table.append(spark.range(3, 4))
-    assert ids(table) == [0, 1, 2, 3]
+    assert (ids(table), table.superseded_paths()) == ([0, 1, 2, 3], [abandoned])
 
 
 def test_a_batch_is_stored_once(spark, table):
