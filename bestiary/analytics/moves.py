@@ -53,6 +53,7 @@ def popularity(typed: DataFrame) -> DataFrame:
 
 
 def _ways_to_learn(typed: DataFrame) -> DataFrame:
+    """One row per creature, move and way of learning it that names its version group."""
     details = typed.select("id", F.inline("moves")).select("id", "move", F.inline("version_group_details"))
     ways = details.selectExpr(
         "id",

@@ -48,6 +48,7 @@ def suggest_moves(typed: DataFrame, k: int = 5, max_broadcast_moves: int = MAX_B
 
 
 def _most_common(creatures: DataFrame, counts: DataFrame, n_sets: int, k: int) -> DataFrame:
+    """The same k moves for each of the creatures."""
     top = counts.orderBy(F.desc("n"), "move").limit(k).agg(F.expr("sort_array(collect_list(struct(-n, move, n)))"))
     return creatures.select("id", F.posexplode(top.scalar())).selectExpr(
         "id", "pos + 1 AS place", "col.move AS move_name", f"col.n / {n_sets} AS score"
@@ -55,6 +56,7 @@ def _most_common(creatures: DataFrame, counts: DataFrame, n_sets: int, k: int) -
 
 
 def _elect_by_join(sets: DataFrame, votes: DataFrame, k: int) -> DataFrame:
+    """Sum each creature's votes by a shuffle, which works for any number of moves."""
     held = sets.select("id", F.size("moves").alias("n_voters"), F.explode("moves").alias("move"))
     cast = match(held, checkpoint(votes), ["move"])
     totals = cast.groupBy("id", "n_voters", "move_name").agg(F.sum("vote").alias("votes"))
@@ -64,6 +66,7 @@ def _elect_by_join(sets: DataFrame, votes: DataFrame, k: int) -> DataFrame:
 
 
 def _elect_by_matrix(sets: DataFrame, votes: DataFrame, k: int) -> DataFrame:
+    """Sum each creature's votes where it lies, against a broadcast matrix whose size was checked."""
     cells = votes.toArrow()
     moves = pc.unique(cells["move"]).sort()
     matrix = np.zeros((len(moves), len(moves)))
@@ -80,6 +83,7 @@ def _elect_by_matrix(sets: DataFrame, votes: DataFrame, k: int) -> DataFrame:
 
 
 def _elect(sets: pa.RecordBatch, moves: pa.Array, matrix: np.ndarray, k: int) -> pa.RecordBatch:
+    """One product of the creatures' 0/1 rows with the vote matrix, then the k best moves of each row."""
     n_voters = pc.list_value_length(sets["moves"])
     holder = np.repeat(np.arange(len(sets)), n_voters)
     move = pc.index_in(sets["moves"].flatten(), moves).fill_null(-1).to_numpy()

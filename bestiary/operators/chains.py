@@ -81,6 +81,7 @@ def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
 
 
 def _walk_block(block: pa.Table) -> pa.Table:
+    """Follow the links that stay inside one block. A node whose link leaves it points to itself."""
     target = pc.index_in(block["link"], block["node"]).fill_null(-1).to_numpy()
     stays_inside = target >= 0
     reached = np.where(stays_inside, target, np.arange(len(block)))

@@ -58,6 +58,7 @@ def undeclared_keys(text: Column, schema: StructType) -> Column:
 
 
 def _tally(texts: DataFrame, visit: Callable[[dict], Iterable[tuple[str, str]]]) -> DataFrame:
+    """Count the paths and kinds that ``visit`` finds in each document, per batch and then overall."""
     arrow_schema = to_arrow_schema(_TALLY)
 
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +79,7 @@ def _tally(texts: DataFrame, visit: Callable[[dict], Iterable[tuple[str, str]]])
 
 
 def _load(text: str | None) -> dict:
+    """The text's object, or an empty one if it is not a well-formed object."""
     try:
         # int() refuses NaN and Infinity, which Python would accept although JSON does not.
         document = json.loads(text or "", parse_constant=int)
@@ -87,6 +89,7 @@ def _load(text: str | None) -> dict:
 
 
 def _utf8(path: str) -> bytes:
+    """A key may hold half a surrogate pair, which has no UTF-8 form and is shown as an escape."""
     return path.encode("utf-8", "backslashreplace")
 
 

@@ -38,6 +38,7 @@ def skyline(frame: DataFrame, dimensions: Sequence[str], max_leaders: int = 32_7
 
 
 def _drop_beaten(leaders: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the points that no leader beats. The first column of both is the total."""
     for batch in batches:
         to_beat = np.column_stack(batch.columns).astype(np.int64)
         # A greater total rules out that a point beats itself.

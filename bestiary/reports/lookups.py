@@ -41,6 +41,7 @@ def current_document(responses: DataFrame, name: str) -> DataFrame:
 
 
 def _newest(responses: DataFrame, n: int = 1) -> DataFrame:
+    """The n latest responses. Spark takes each task's first n before it merges them."""
     return responses.orderBy(request_order().desc()).limit(n)
 
 
