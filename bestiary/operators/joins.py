@@ -11,12 +11,13 @@ ordinary shuffle and holds less than a thousandth of the work. The result is alw
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.settings import broadcast_bytes, rows_per_slice, task_count
+from bestiary.settings import broadcast_bytes, filter_words, rows_per_slice, task_count
 from bestiary.sources.scratch import measured_checkpoint
 
 MAX_HOT_KEYS = 1000
@@ -25,6 +26,8 @@ MAX_SLICES = 4096
 # What a row takes in a broadcast hash table beyond its values.
 _BYTES_PER_ROW = 64
 
+_BITS_PER_KEY = 3
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The row counts of the heaviest keys that exceed one slice, by the keys' ``xxhash64``."""
@@ -44,25 +47,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table, is_small = _measured(table)
     if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = hot_keys(rows, keys)
-    if not hot:
-        return rows.join(table.hint("merge"), list(keys), how)
+    sliced, spread, on = _sliced(rows, table, keys)
+    return sliced.join(spread.hint("merge"), on, how).drop("_slice")
 
-    step = rows_per_slice(rows.sparkSession)
-    slices = [{"_key": key, "_n_slices": min(math.ceil(n / step), MAX_SLICES)} for key, n in hot.items()]
-    own_slice = F.spark_partition_id() % F.col("_n_slices")
-    sliced = _with_counts(rows, keys, slices).select(*rows.columns, own_slice.alias("_slice"))
-    spread = _with_counts(table, keys, slices).select(*table.columns, _each_of("_n_slices").alias("_slice"))
-    return sliced.join(spread.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+
+def fetch(rows: DataFrame, source: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join narrow rows to a wide source in which rows with one key are copies. ``how`` is inner or left.
+
+    The source is read once, and little more than the wanted rows of it are shuffled. A hot key is
+    sliced as in ``lookup``.
+    """
+    sliced, spread, on = _sliced(rows, prefilter(source, rows.select(key)), [key])
+    return sliced.join(spread.dropDuplicates(on).hint("merge"), on, how).drop("_slice")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows whose key is not among the ``wanted`` ones, if that takes no shuffle.
+    """Drop most rows whose key is not among the ``wanted`` ones, without shuffling them.
 
-    This only saves later work. With too many wanted keys to broadcast, all rows stay.
+    This only saves later work, and an exact join must follow. The keys are broadcast as a Bloom
+    filter of a fixed greatest size, which lets more rows through the fuller it gets.
     """
-    wanted, is_small = _measured(wanted)
-    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if is_small else rows
+    _require_same_types(rows, wanted, wanted.columns)
+    hashed = F.xxhash64(*wanted.columns)
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(filter_words(rows.sparkSession)))
+    places = [F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_KEY)]
+    each_bit = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    bits = reduce(lambda some, more: some.bitwiseOR(more), each_bit)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
 
 
 def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,6 +104,19 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     return matches.drop("_row", "_column")
 
 
+def _sliced(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns to join them on, which include ``_slice`` if the rows have a hot key."""
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return rows, table, list(keys)
+    step = rows_per_slice(rows.sparkSession)
+    slices = [{"_key": key, "_n_slices": min(math.ceil(n / step), MAX_SLICES)} for key, n in hot.items()]
+    own_slice = F.spark_partition_id() % F.col("_n_slices")
+    sliced = _with_counts(rows, keys, slices).select(*rows.columns, own_slice.alias("_slice"))
+    spread = _with_counts(table, keys, slices).select(*table.columns, _each_of("_n_slices").alias("_slice"))
+    return sliced, spread, [*keys, "_slice"]
+
+
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table as a checkpoint, and whether it is small enough to broadcast."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.bestiary.broadcastBytes"
+FILTER_WORDS = "spark.bestiary.filterWords"
 ROWS_PER_SLICE = "spark.bestiary.rowsPerSlice"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TABLE_FORMAT = "spark.bestiary.tableFormat"
@@ -21,6 +22,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
 
 
+def filter_words(spark: SparkSession) -> int:
+    """The most 64-bit words that a broadcast Bloom filter has. It filters well up to about eight keys a word."""
+    return int(spark.conf.get(FILTER_WORDS, str(8 * 1024**2)))
+
+
 def rows_per_slice(spark: SparkSession) -> int:
     """How many rows one key may hold before it counts as hot and is cut into slices."""
     return int(spark.conf.get(ROWS_PER_SLICE, "10000"))

@@ -3,12 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bestiary.settings import overridden
 from bestiary.sources.files import Folder, file_writer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -62,6 +63,11 @@ def counted_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["n_rows"]
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, Spark frees a query's shuffle files as soon as the query ends."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def staged(frame: DataFrame, partition_by: list[str] | None = None) -> Iterator[DataFrame]:
     """The frame as Parquet for the length of a ``with`` block.
