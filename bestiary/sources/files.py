@@ -30,6 +30,15 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._handle.getName()
+
+    def sibling(self, name: str) -> "Folder":
+        """Another path in the same parent folder."""
+        return Folder(self.spark, self.path.removesuffix(self.name) + name)
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         return self._storage.exists(self._handle)
@@ -43,20 +52,16 @@ class Folder:
         children = self._storage.listStatus(self._handle) if self.exists() else []
         return sorted(child.getPath().getName() for child in children)
 
-    def names_holding(self, marker: str) -> list[str]:
-        """The sorted names of the subfolders that hold the marker file."""
-        markers = self._storage.globStatus((self / f"*/{marker}")._handle) or []
-        return sorted(found.getPath().getParent().getName() for found in markers)
+    def n_bytes(self) -> int:
+        """The size of all files below the path."""
+        return self._storage.getContentSummary(self._handle).getLength()
 
     def make(self) -> None:
         """Create the folder and its parents."""
         self._storage.mkdirs(self._handle)
 
-    def mark(self, marker: str) -> None:
-        """Create an empty marker file in the folder."""
-        self._storage.create((self / marker)._handle, False).close()
-
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder."""
+        """Rename the file or folder. The target must not exist; its parents are made."""
+        self._storage.mkdirs(target._handle.getParent())
         if not self._storage.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -1,12 +1,15 @@
-"""Path-addressed tables whose writes are all or nothing."""
+"""Path-addressed tables that any reader of their format can read, and that a bad load cannot destroy."""
 
 import logging
-import re
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,8 +19,6 @@ from bestiary.sources.scratch import NewFolder, counted_checkpoint
 log = logging.getLogger(__name__)
 
 _CONCURRENT_WRITES = 4
-_PUBLISHED = "_PUBLISHED"
-_LOAD_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>overwrite|append)(-batch(?P<batch>\d+))?-\w{32}")
 
 
 class ShortLoadError(RuntimeError):
@@ -33,18 +34,19 @@ class SchemaMismatchError(RuntimeError):
 
 
 class Table(ABC):
-    """A stored table with one writer at a time. A failed write raises and changes nothing.
+    """A stored table with one writer at a time. A failed write raises and leaves the stored rows.
 
-    Writes return their number of rows. A stream passes its ``batch_id``, which makes the write a
-    no-op if that batch is already stored, as it may be after a restart. Columns whose names start
-    with an underscore are a job's own bookkeeping and may come and go; all others must match.
+    Writes return their number of rows. Columns whose names start with an underscore are a job's own
+    bookkeeping and may come and go; all others must match. Whatever else belongs to the table
+    ``NAME``, such as a stream's progress, lies in its ``work_folder``, the sibling ``_NAME``.
     """
 
     def __init__(self, spark: SparkSession, path: str, table_format: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._format = table_format
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
+        self.format = table_format
+        self.work_folder = self.folder.sibling(f"_{self.folder.name}")
 
     @abstractmethod
     def exists(self) -> bool:
@@ -52,27 +54,26 @@ class Table(ABC):
 
     @abstractmethod
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The rows as they are now, whatever is written later.
-
-        With a schema, its columns only; those that are not stored are null.
-        """
+        """The stored rows. With a schema, its columns only; those that are not stored are null."""
 
     @abstractmethod
     def compact(self) -> None:
         """Gather the small files that many appends leave into large ones. No row changes."""
 
     @abstractmethod
-    def _write(self, frame: DataFrame, mode: str, min_rows: int, batch_id: int | None) -> int:
-        """Store the rows atomically, if they are enough, and count them."""
+    def _overwrite(self, frame: DataFrame, min_rows: int) -> int:
+        """Replace the rows, if the new ones are enough."""
+
+    @abstractmethod
+    def _append(self, frame: DataFrame, batch_id: int | None) -> int:
+        """Add the rows, unless their batch is already stored."""
+
+    @abstractmethod
+    def _replace_partitions(self, frame: DataFrame, column: str, values: Collection[int]) -> None:
+        """Replace the rows of some partitions."""
 
     def overwrite(
-        self,
-        frame: DataFrame,
-        *,
-        allow_empty: bool = False,
-        allow_new_schema: bool = False,
-        min_rows: int = 0,
-        batch_id: int | None = None,
+        self, frame: DataFrame, *, allow_empty: bool = False, allow_new_schema: bool = False, min_rows: int = 0
     ) -> int:
         """Replace all rows. The frame may be derived from the table itself.
 
@@ -81,24 +82,25 @@ class Table(ABC):
         """
         if not allow_new_schema:
             self._require_same_columns(frame)
-        n_rows = self._write(frame, "overwrite", min_rows if allow_empty else max(min_rows, 1), batch_id)
+        n_rows = self._overwrite(frame, min_rows if allow_empty else max(min_rows, 1))
         log.info("%s: replaced with %d rows", self.path, n_rows)
         return n_rows
 
     def append(self, frame: DataFrame, *, batch_id: int | None = None) -> int:
-        """Add rows of the table's shape, and leave the stored files as they are."""
+        """Add rows of the table's shape. A stream's ``batch_id`` is stored once, however often it is replayed."""
         self._require_same_columns(frame)
-        n_rows = self._write(frame, "append", 0, batch_id)
+        n_rows = self._append(frame, batch_id)
         log.info("%s: %d rows appended", self.path, n_rows)
         return n_rows
 
-    def superseded_paths(self) -> list[str]:
-        """The folders of replaced or abandoned loads, which may be deleted once no running job reads them."""
-        return []
+    def replace_partitions(self, frame: DataFrame, column: str, values: Collection[int]) -> None:
+        """In a table partitioned by the column, make the frame all that the partitions of these values hold."""
+        self._require_same_columns(frame)
+        self._replace_partitions(frame, column, values)
 
     def side_table(self, name: str) -> "Table":
-        """A table that belongs to this one, in a subfolder that readers of this one ignore."""
-        return open_table(self.spark, f"{self.path}/_side/{name}", self._format)
+        """A table that belongs to this one."""
+        return open_table(self.spark, (self.work_folder / name).path, self.format)
 
     def _require_rows(self, n_rows: int, min_rows: int) -> None:
         if n_rows < min_rows:
@@ -117,112 +119,112 @@ def _public_columns(frame: DataFrame) -> list[tuple[str, str]]:
 
 
 class FileTable(Table):
-    """A table of plain Parquet or ORC files.
+    """A folder of plain Parquet or ORC files.
 
     Spark's own overwrite deletes the old files before it writes the new ones, so a failed write
-    would lose the table. Here each load goes to a numbered subfolder of its own and counts only
-    once a marker file publishes it; the table is the newest overwrite plus the appends after it.
-    Files that another tool wrote straight to the path count as the first load.
+    would lose the table. Here a load is written beside the table, checked, and renamed into place.
+    The load that it replaces moves to ``replaced`` in the work folder, and is never deleted from here.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table_format: str):
-        super().__init__(spark, path, table_format)
-        # The load written last, by path: reading it again needs no job to infer its schema.
-        self._known_schema: dict[str, StructType] = {}
-
     def exists(self) -> bool:
-        return bool(self.current_paths())
+        self._finish_swap()
+        return any(not name.startswith(("_", ".")) for name in self.folder.names())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        paths = self._required_paths()
-        return self.spark.read.load(paths, self._format, schema or self._known_schema.get(paths[-1]))
+        if not self.exists():
+            raise FileNotFoundError(f"no finished load at {self.path}")
+        return self.spark.read.load(self.path, self.format, schema)
 
     def compact(self) -> None:
-        rows = self.spark.read.load(self._required_paths(), self._format, mergeSchema=True)
-        self.overwrite(rows.hint("rebalance"), allow_empty=True, allow_new_schema=True)
-
-    def current_paths(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files directly."""
-        names = [name for name in self._folder.names() if not name.startswith(("_", "."))]
-        n_loads = sum(bool(_LOAD_NAME.fullmatch(name)) for name in names)
-        paths = [self.path] if n_loads < len(names) else []
-        for load in self._published() if n_loads else []:
-            if load["mode"] == "overwrite":
-                paths.clear()
-            paths.append(f"{self.path}/{load.group()}")
-        return paths
-
-    def superseded_paths(self) -> list[str]:
-        # A load that is numbered beyond the last published one may still be being written.
-        last_number = max((load["number"] for load in self._published()), default="")
-        loads = filter(None, map(_LOAD_NAME.fullmatch, self._folder.names()))
-        settled = {f"{self.path}/{load.group()}" for load in loads if load["number"] <= last_number}
-        return sorted(settled.difference(self.current_paths()))
-
-    def _required_paths(self) -> list[str]:
-        paths = self.current_paths()
-        if not paths:
-            raise FileNotFoundError(f"no finished load at {self.path}")
-        return paths
+        if any("=" in name for name in self.folder.names()):
+            raise ValueError(f"{self.path} is partitioned, and its partitions are written whole")
+        self._overwrite(self.spark.read.load(self.path, self.format, mergeSchema=True).hint("rebalance"), min_rows=0)
 
-    def _published(self) -> list[re.Match]:
-        return list(filter(None, map(_LOAD_NAME.fullmatch, self._folder.names_holding(_PUBLISHED))))
+    def _overwrite(self, frame: DataFrame, min_rows: int) -> int:
+        with self._staged(frame) as (load, n_rows):
+            self._require_rows(n_rows, min_rows)
+            self._set_aside(self.work_folder / "next")
+            load.move_to(self.work_folder / "next")
+        self._set_aside(self.folder)
+        self._finish_swap()
+        return n_rows
 
-    def _write(self, frame: DataFrame, mode: str, min_rows: int, batch_id: int | None) -> int:
-        if self._folder.is_file():
-            raise NotADirectoryError(f"{self.path} can only be read; to write to it, put it in a folder of that name")
-        loads = self._published()
-        number = max((int(load["number"]) for load in loads), default=0) + 1
-        last_batch = max((int(load["batch"]) for load in loads if load["batch"]), default=None)
+    def _append(self, frame: DataFrame, batch_id: int | None) -> int:
         if batch_id is None:
-            # Every load names the last batch, so deleting superseded loads does not forget it.
-            batch_id = last_batch
-        elif last_batch is not None and batch_id <= last_batch:
-            return 0
+            with self._staged(frame) as (load, n_rows):
+                self._take_files_of(load)
+            return n_rows
+
+        # A batch's folder stays, so a replay finds it and only moves the files that are still there.
+        batch, n_rows = self.work_folder / f"batches/{batch_id}", 0
+        if not batch.exists():
+            with self._staged(frame) as (load, n_rows):
+                load.move_to(batch)
+        self._take_files_of(batch)
+        return n_rows
 
-        label = f"{number:08d}-{mode}" if batch_id is None else f"{number:08d}-{mode}-batch{batch_id}"
-        folder = NewFolder(self._folder, label)
+    def _replace_partitions(self, frame: DataFrame, column: str, values: Collection[int]) -> None:
+        written = Observation()
+        writer = file_writer(frame.observe(written, F.collect_set(column).alias("filled")))
+        writer.save(self.path, self.format, "overwrite", column, partitionOverwriteMode="dynamic")
+        for emptied in set(values).difference(written.get["filled"]):
+            frame.drop(column).limit(0).write.save(f"{self.path}/{column}={emptied}", self.format, "overwrite")
+
+    @contextmanager
+    def _staged(self, frame: DataFrame) -> Iterator[tuple[Folder, int]]:
+        """The rows in a new folder, and their number. What the ``with`` block leaves of the folder is removed."""
+        if self.folder.is_file():
+            raise NotADirectoryError(f"{self.path} can only be read; to write to it, put it in a folder of that name")
+        load, written = NewFolder(self.work_folder, "staged"), Observation()
         try:
-            written = Observation()
-            file_writer(frame.observe(written, F.count("*").alias("n_rows"))).save(folder.path, self._format)
-            n_rows = written.get["n_rows"]
-            self._require_rows(n_rows, min_rows)
-        except Exception:
-            folder.discard()
-            raise
-        folder.mark(_PUBLISHED)
-        self._known_schema = {folder.path: frame.schema}
-        return n_rows
+            file_writer(frame.observe(written, F.count("*").alias("n_rows"))).save(load.path, self.format)
+            yield load, written.get["n_rows"]
+        finally:
+            load.discard()
+
+    def _take_files_of(self, load: Folder) -> None:
+        for name in load.names():
+            if name.startswith("part-"):
+                (load / name).move_to(self.folder / name)
+
+    def _set_aside(self, load: Folder) -> None:
+        if load.exists():
+            load.move_to(self.work_folder / f"replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+
+    def _finish_swap(self) -> None:
+        """Rename the checked load into place, also for a run that stopped after setting the old one aside."""
+        if not self.folder.exists() and (self.work_folder / "next").exists():
+            (self.work_folder / "next").move_to(self.folder)
 
 
 class DeltaTable(Table):
     """A Delta Lake table, whose own log makes writes atomic. The session must have Delta set up."""
 
     def exists(self) -> bool:
-        return any(name.endswith(".json") for name in (self._folder / "_delta_log").names())
+        return any(name.endswith(".json") for name in (self.folder / "_delta_log").names())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        stored = self.spark.read.load(self.path, "delta", versionAsOf=self._last_commit().version)
+        stored = self.spark.read.load(self.path, "delta")
         return stored if schema is None else stored.to(schema)
 
     def compact(self) -> None:
         self.spark.sql(f"OPTIMIZE delta.`{self.path}`")
 
-    def _write(self, frame: DataFrame, mode: str, min_rows: int, batch_id: int | None) -> int:
-        if min_rows:
-            frame, n_rows = counted_checkpoint(frame)
-            self._require_rows(n_rows, min_rows)
-        options = {"overwriteSchema" if mode == "overwrite" else "mergeSchema": True}
-        if batch_id is not None:
-            options |= {"txnAppId": self.path, "txnVersion": batch_id}
-        before = self._last_commit() if self.exists() else None
-        frame.write.save(self.path, "delta", mode, **options)
-        after = self._last_commit()
-        return 0 if after == before else int(after.operationMetrics["numOutputRows"])
-
-    def _last_commit(self) -> Row:
-        history = self.spark.sql(f"DESCRIBE HISTORY delta.`{self.path}` LIMIT 1")
-        return history.select("version", "operationMetrics").first()
+    def _overwrite(self, frame: DataFrame, min_rows: int) -> int:
+        frame, n_rows = counted_checkpoint(frame)
+        self._require_rows(n_rows, min_rows)
+        frame.write.save(self.path, "delta", "overwrite", overwriteSchema=True)
+        return n_rows
+
+    def _append(self, frame: DataFrame, batch_id: int | None) -> int:
+        frame, n_rows = counted_checkpoint(frame)
+        once = {} if batch_id is None else {"txnAppId": self.path, "txnVersion": batch_id}
+        frame.write.save(self.path, "delta", "append", mergeSchema=True, **once)
+        return n_rows
+
+    def _replace_partitions(self, frame: DataFrame, column: str, values: Collection[int]) -> None:
+        listed = ", ".join(map(str, sorted(values)))
+        frame.write.save(self.path, "delta", "overwrite", partitionBy=column, replaceWhere=f"{column} IN ({listed})")
 
 
 def open_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:

@@ -1,13 +1,16 @@
-import shutil
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from bestiary.schemas import LONG, STRING, struct
+from bestiary.sources.files import Folder
 from bestiary.sources.scratch import CHECKPOINT_DIR, scratch_folder, shared_folder, staged
 from bestiary.sources.tables import EmptyLoadError, SchemaMismatchError, open_table
 
@@ -21,7 +24,29 @@ def table(request, spark, tmp_path):
 
 
 def ids(table):
-    return sorted(row.id for row in table.read().collect())
+    """The stored ids, on which the library and two standard readers must agree."""
+    found = sorted(row.id for row in table.read().collect())
+    assert sorted(row.id for row in table.spark.read.load(table.path, table.format).collect()) == found
+    assert sorted(ds.dataset(table.path, format=table.format).to_table()["id"].to_pylist()) == found
+    return found
+
+
+@pytest.fixture
+def stop_at_rename(monkeypatch):
+    """Makes one of the next renames fail, as if the job had been killed there."""
+
+    def arrange(number):
+        move, counter = Folder.move_to, count(1)
+
+        def move_or_stop(folder, target):
+            if next(counter) == number:
+                raise OSError("made-up stop")
+            move(folder, target)
+
+        monkeypatch.setattr(Folder, "move_to", move_or_stop)
+        return pytest.raises(OSError, match="made-up stop")
+
+    return arrange
 
 
 def test_an_overwrite_replaces_all_rows_even_if_it_reads_them(table):
@@ -50,20 +75,29 @@ def test_a_load_of_another_shape_is_refused_unless_allowed(spark, table, columns
 
 
 def test_a_failed_write_raises_and_leaves_nothing_behind(spark, table):
-    before = sorted(Path(table.path).iterdir())
+    before = sorted(Path(table.path).parent.rglob("*"))
     failing = spark.range(8, numPartitions=1).where(F.assert_true(F.col("id") < 7).isNull())
     with pytest.raises(PySparkException):
         table.overwrite(failing)
     assert ids(table) == [0, 1, 2]
-    assert sorted(Path(table.path).iterdir()) == before
+    assert sorted(Path(table.path).parent.rglob("*")) == before
+
+
+@pytest.mark.parametrize(("rename", "left"), [(1, [0, 1, 2]), (2, [0, 1, 2]), (3, [7])])
+def test_a_stop_during_the_swap_leaves_one_whole_load(spark, table, stop_at_rename, rename, left):
+    with stop_at_rename(rename):
+        table.overwrite(spark.range(7, 8))
+    assert ids(table) == left
+    table.overwrite(spark.range(8, 9))
+    assert ids(table) == [8]
 
 
-def test_a_load_that_was_never_published_is_not_read(spark, table):
-    abandoned = f"{table.path}/00000002-overwrite-{'f' * 32}"
-    spark.range(100, 103).write.parquet(abandoned)
-    assert (ids(table), table.superseded_paths()) == ([0, 1, 2], [])
-    table.append(spark.range(3, 4))
-    assert (ids(table), table.superseded_paths()) == ([0, 1, 2, 3], [abandoned])
+@pytest.mark.parametrize("rename", [1, 2, 3])
+def test_a_batch_that_was_stopped_midway_is_completed_by_its_replay(spark, table, stop_at_rename, rename):
+    with stop_at_rename(rename):
+        table.append(spark.range(3, 5, numPartitions=2), batch_id=0)
+    table.append(spark.range(3, 5), batch_id=0)
+    assert ids(table) == [0, 1, 2, 3, 4]
 
 
 def test_a_batch_is_stored_once(spark, table):
@@ -71,32 +105,24 @@ def test_a_batch_is_stored_once(spark, table):
     assert ids(table) == [0, 1, 2, 5, 5]
 
 
-def test_a_read_is_a_snapshot(spark, table):
-    before = table.read()
-    table.overwrite(spark.range(7, 8))
-    assert before.count() == 3
-
-
-def test_compacting_keeps_rows_notes_and_the_last_batch_without_the_old_loads(spark, table):
+def test_compacting_keeps_rows_notes_and_the_stored_batches(spark, table):
     batch = spark.range(3, 4).withColumn("_note", F.lit("late"))
     table.append(batch, batch_id=0)
     table.compact()
-    assert (len(table.current_paths()), len(table.superseded_paths())) == (1, 2)
-    for path in table.superseded_paths():
-        shutil.rmtree(path)
+    assert len(table.read().inputFiles()) == 1
     assert table.append(batch, batch_id=0) == 0
     assert sorted(map(tuple, table.read().collect())) == [(0, None), (1, None), (2, None), (3, "late")]
 
 
 def test_copies_of_a_document_are_stored_at_their_size(spark, tmp_path):
     copies = spark.range(1000, numPartitions=1).select(F.lit('{"id": 1}').alias("data"), F.lit("a").alias("name"))
-    open_table(spark, str(tmp_path)).overwrite(copies)
+    open_table(spark, str(tmp_path / "copies")).overwrite(copies)
     (stored,) = tmp_path.rglob("part-*.parquet")
     columns = pq.read_metadata(stored).row_group(0)
     assert [columns.column(index).has_dictionary_page for index in range(2)] == [False, True]
 
 
-def test_plain_files_are_a_first_load_that_is_never_removed(spark, tmp_path):
+def test_files_of_another_writer_are_a_load_that_is_set_aside_when_replaced(spark, tmp_path):
     path = str(tmp_path / "plain")
     spark.range(2).write.parquet(path)
     table = open_table(spark, path)
@@ -104,7 +130,33 @@ def test_plain_files_are_a_first_load_that_is_never_removed(spark, tmp_path):
     assert sorted(map(tuple, table.read(struct(id=LONG, _note=STRING)).collect())) == [(0, None), (1, None), (2, "new")]
     table.overwrite(spark.range(9, 10), allow_new_schema=True)
     assert ids(table) == [9]
-    assert spark.read.parquet(path).count() == 2
+    (replaced,) = tmp_path.glob("_plain/replaced/*")
+    assert spark.read.parquet(str(replaced)).count() == 3
+
+
+def test_partitions_are_replaced_or_emptied_and_the_others_stay(spark, tmp_path):
+    table = open_table(spark, str(tmp_path / "parted"))
+    table.replace_partitions(spark.range(6).selectExpr("id", "int(id % 3) AS part"), "part", {0, 1, 2})
+    table.replace_partitions(table.read().where("id = 3"), "part", {0, 1})
+    assert ids(table) == [2, 3, 5]
+
+
+def test_a_delta_table_leaves_its_transactions_to_delta(spark, tmp_path, monkeypatch):
+    calls, rows = [], spark.range(2)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, *given, **options: calls.append((*given, options)))
+    monkeypatch.setattr(DataFrameReader, "load", lambda _, *given: calls.append(given) or rows)
+    table = open_table(spark, str(tmp_path / "delta"), "delta")
+    with pytest.raises(EmptyLoadError):
+        table.overwrite(rows.where("id < 0"))
+    assert (table.overwrite(rows), table.append(rows, batch_id=7)) == (2, 2)
+    table.replace_partitions(rows, "id", {1, 0})
+    assert table.read(struct(id=LONG, _note=STRING)).columns == ["id", "_note"]
+    assert calls == [
+        (table.path, "delta", "overwrite", {"overwriteSchema": True}),
+        (table.path, "delta", "append", {"mergeSchema": True, "txnAppId": table.path, "txnVersion": 7}),
+        (table.path, "delta", "overwrite", {"partitionBy": "id", "replaceWhere": "id IN (0, 1)"}),
+        (table.path, "delta"),
+    ]
 
 
 def test_a_side_table_stays_out_of_its_table(spark, table):
