@@ -1,54 +1,36 @@
 """Write JSON in the raw table's form, so that equal documents are equal texts.
 
-Items are separated by ``", "`` and keys are followed by ``": "``. Keys, nulls and numbers stay as
-written, and only quotes, backslashes and control characters are escaped. Spark has no such writer,
-and regular expressions that do the same are many times slower than this pass over the bytes.
+Items are separated by ``", "`` and keys are followed by ``": "``. A repeated key keeps its first
+place and its last value. Integers stay, other numbers become the shortest digits of their nearest
+double, and only quotes, backslashes and control characters are escaped. Spark has no such writer,
+so Python's C parser and encoder run over Arrow batches.
 """
 
 import json
 import re
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bestiary.schemas import STRING
 
-_QUOTE, _SPACE, _COMMA, _COLON = b'" ,:'
-_RUN_OF_ESCAPES = re.compile(rb"\\(?:u....|.)(?:\\(?:u....|.))*")
-
-# Texts are rewritten several at a time, joined by a byte that well-formed JSON cannot hold.
-_TEXTS_PER_STEP = 32
-_BETWEEN_TEXTS = b"\0"
+_STRING_OR_INFINITY = re.compile(r'("(?:[^"\\]|\\.)*+")|Infinity')
 
 
 def canonical_json(text: Column) -> Column:
     """The text in the raw table's form. It must be well-formed JSON or null."""
-    return F.arrow_udf(_rewrite, STRING)(text)
-
-
-def _rewrite(texts: pa.Array) -> pa.Array:
-    encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-    rewritten = []
-    for start in range(0, len(encoded), _TEXTS_PER_STEP):
-        joined = _BETWEEN_TEXTS.join(encoded[start : start + _TEXTS_PER_STEP])
-        rewritten += _RUN_OF_ESCAPES.sub(_escape_anew, _space_anew(joined)).split(_BETWEEN_TEXTS)
-    return pa.array([text or None for text in rewritten], pa.string())
+    return F.arrow_udf(_rewrite_all, STRING)(text)
 
 
-def _space_anew(text: bytes) -> bytes:
-    """Drop the white space outside strings, and put one space after each separator there."""
-    # Once escaped quotes are spelled another way, every quote opens or closes a string.
-    respelled = text.replace(rb"\\", rb"\u005c").replace(rb"\"", rb"\u0022")
-    codes = np.frombuffer(respelled, np.uint8)
-    in_string = np.logical_xor.accumulate(codes == _QUOTE)
-    is_kept = in_string | (codes > _SPACE) | (codes == ord(_BETWEEN_TEXTS))
-    is_separator = ~in_string & ((codes == _COMMA) | (codes == _COLON))
-    return np.insert(codes[is_kept], np.flatnonzero(is_separator[is_kept]) + 1, _SPACE).tobytes()
+def _rewrite_all(texts: pa.Array) -> pa.Array:
+    return pa.array([text and _rewrite(text) for text in texts.to_pylist()], pa.string())
 
 
-def _escape_anew(escapes: re.Match) -> bytes:
-    characters = json.loads(b'"%s"' % escapes.group())
+def _rewrite(text: str) -> bytes:
+    written = json.dumps(json.loads(text), ensure_ascii=False, check_circular=False)
+    if "Infinity" in written:
+        # JSON has no word for a number beyond the greatest double.
+        written = _STRING_OR_INFINITY.sub(lambda found: found[1] or "1e+999", written)
     # Half a surrogate pair has no UTF-8 form, so it stays an escape.
-    return json.dumps(characters, ensure_ascii=False)[1:-1].encode("utf-8", "backslashreplace")
+    return written.encode("utf-8", "backslashreplace")

@@ -1,28 +1,26 @@
 """Check and decode JSON text with Spark's own parser.
 
-Decoding is lenient. Keys match case-sensitively, undeclared keys are dropped, and text that is no
-JSON object gives null. A *misfit*, a value of the wrong type, becomes null while its siblings and
-the array around it stay.
+Decoding is lenient. Keys match case-sensitively, undeclared keys are dropped, of a repeated key the
+last wins, and text that is no JSON object gives null. A *misfit*, a value of the wrong type, becomes
+null while its siblings and the array around it stay.
 
 Parsing is the main cost of nearly every job, so each function here parses a sound text once. Only
 damaged texts get a second look. All of them take the *name* of the column that holds the text.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from bestiary.schemas import BOOLEAN, STRING, struct
+from bestiary.functions import damaged_json
+from bestiary.functions.nested import let
+from bestiary.schemas import STRING, struct
 
 _DAMAGED = "_damaged_text"
 _ITEMS = "_wrapped_items"
 _END = "_end_of_text"
 
-# By default, Spark's parser gives up on a string of more than 20 million characters.
-_ANY_LENGTH = str(2**31 - 1)
-_REPORT_DAMAGE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED, "maxStringLen": _ANY_LENGTH}
+_REPORT_DAMAGE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED, "maxStringLen": damaged_json.ANY_LENGTH}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPENS_OBJECT = r"\A\s*\{"
 _OPENS_FIRST_KEY = r'\A\s*\{\s*"'
@@ -33,19 +31,38 @@ def is_json_object(text: str, *, non_empty: bool = False) -> Column:
 
     No field of the text is declared, so the parser checks it without building any value.
     """
-    items = F.from_json(_before_marker(text), f"array<struct<{_END}:boolean>>", _STRICT)
+    items = F.from_json(_before_marker(text), f"array<struct<{_END}:string>>", _STRICT)
     opens = F.col(text).rlike(_OPENS_FIRST_KEY if non_empty else _OPENS_OBJECT)
-    return F.isnotnull(text) & opens & _ends_at_marker(items)
+    return F.isnotnull(text) & opens & _ends_at_marker(text, items)
 
 
 def decode(text: str, schema: StructType) -> Column:
     """The text as a struct of the schema, null if it is no JSON object."""
-    return _let(_parse(F.col(text), schema), lambda parsed: _settle(text, parsed, schema))
+
+    def settle(parsed: Column) -> Column:
+        clean = F.when(parsed[_DAMAGED].isNull(), parsed.dropFields(_DAMAGED))
+        return clean.when(_reads_as_object(text), damaged_json.decode(text, schema))
+
+    return let(_parse(F.col(text), schema), settle)
+
+
+def decode_plainly(text: str, schema: StructType) -> Column:
+    """Like :func:`decode`, but with the two rules of a plain ``from_json`` for misfits.
+
+    An array with an element of the wrong type is null as a whole, and of a repeated key the last
+    value that fits wins.
+    """
+
+    def settle(parsed: Column) -> Column:
+        return F.when(parsed[_DAMAGED].isNull() | _reads_as_object(text), parsed.dropFields(_DAMAGED))
+
+    return let(_parse(F.col(text), schema), settle)
 
 
 def decode_lossless(text: str, schema: StructType) -> Column:
     """Like :func:`decode`, but null if the text holds any misfit."""
-    return _let(_parse(F.col(text), schema), lambda parsed: F.when(_is_clean(parsed), parsed.dropFields(_DAMAGED)))
+    parsed = _parse(F.col(text), schema)
+    return let(parsed, lambda value: F.when(_lost_nothing(text, value, schema), value.dropFields(_DAMAGED)))
 
 
 def is_lossless(text: str, schema: StructType) -> Column:
@@ -53,7 +70,13 @@ def is_lossless(text: str, schema: StructType) -> Column:
 
     A string field takes any value, so those are not even read, which halves the cost.
     """
-    return _let(_parse(F.col(text), _without_strings(schema)), _is_clean)
+    return let(_parse(F.col(text), _without_strings(schema)), lambda parsed: _lost_nothing(text, parsed, schema))
+
+
+def misfits(text: str, schema: StructType) -> Column:
+    """``KIND PATH`` for each misfit of a strictly well-formed object. It is null for a sound text or any other."""
+    is_damaged = _parse(F.col(text), _without_strings(schema))[_DAMAGED].isNotNull()
+    return F.when(is_damaged & is_json_object(text), damaged_json.misfits(text, schema))
 
 
 def decode_well_formed(text: str, schema: StructType) -> Column:
@@ -62,14 +85,13 @@ def decode_well_formed(text: str, schema: StructType) -> Column:
     This gives what :func:`is_json_object` and :func:`decode` give together, in one pass.
     """
     wrapped = F.concat(F.lit(f'{{"{_ITEMS}":'), _before_marker(text), F.lit("}"))
-    wrapper = struct(**{_ITEMS: ArrayType(_plus(schema, _END, BOOLEAN))})
+    wrapper = struct(**{_ITEMS: ArrayType(_plus(schema, _END))})
 
     def unwrap(parsed: Column) -> Column:
-        clean = F.when(_ends_at_marker(parsed[_ITEMS]), parsed[_ITEMS][0].dropFields(_END))
-        careful = F.expr(_by_element_sql(f"`{text}`", schema))
-        return F.when(parsed[_DAMAGED].isNull(), clean).when(is_json_object(text), careful)
+        clean = F.when(_ends_at_marker(text, parsed[_ITEMS]), parsed[_ITEMS][0].dropFields(_END))
+        return F.when(parsed[_DAMAGED].isNull(), clean).when(is_json_object(text), damaged_json.decode(text, schema))
 
-    return F.when(F.col(text).rlike(_OPENS_FIRST_KEY), _let(_parse(wrapped, wrapper, **_STRICT), unwrap))
+    return F.when(F.col(text).rlike(_OPENS_FIRST_KEY), let(_parse(wrapped, wrapper, **_STRICT), unwrap))
 
 
 def fields_of(decoded: Column) -> Column:
@@ -87,25 +109,20 @@ def fields_if_any(decoded: Column) -> Column:
 
 
 def _before_marker(text: str) -> Column:
-    """A JSON array of the text and a marker.
+    """A JSON array of the text and a marker that holds the text's hash, which no text can imitate.
 
     Spark's parser ignores what follows an object's closing brace. In an array, such trailing text
     either breaks the syntax or displaces the marker.
     """
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
-
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), F.xxhash64(text).cast("string"), F.lit('"}]'))
 
-def _ends_at_marker(items: Column) -> Column:
-    return items[_END].eqNullSafe(F.expr("array(null, true)"))
 
+def _ends_at_marker(text: str, items: Column) -> Column:
+    return F.get(items, 1)[_END].eqNullSafe(F.xxhash64(text).cast("string"))
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
 
-
-def _plus(schema: StructType, name: str, data_type: DataType) -> StructType:
-    return StructType([*schema.fields, StructField(name, data_type)])
+def _plus(schema: StructType, name: str) -> StructType:
+    return StructType([*schema.fields, StructField(name, STRING)])
 
 
 def _without_strings(data_type: DataType) -> DataType:
@@ -119,35 +136,15 @@ def _without_strings(data_type: DataType) -> DataType:
 
 def _parse(text: Column, schema: StructType, **options: str) -> Column:
     """Spark's own decoding, plus a field that is set if any part of the text did not fit."""
-    return F.from_json(text, _plus(schema, _DAMAGED, STRING), _REPORT_DAMAGE | options)
-
+    return F.from_json(text, _plus(schema, _DAMAGED), _REPORT_DAMAGE | options)
 
-def _is_clean(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[_DAMAGED].isNull()
 
+def _reads_as_object(text: str) -> Column:
+    """Spark salvages fields from some malformed texts, so a damaged one is checked for its syntax alone."""
+    return _parse(F.col(text), struct())[_DAMAGED].isNull()
 
-def _settle(text: str, parsed: Column, schema: StructType) -> Column:
-    """Accept a clean parse as it is, and put a damaged one right.
 
-    Spark salvages fields from some malformed texts, and drops a whole array for one element of the
-    wrong type. The rules above allow neither.
-    """
-    is_object = _parse(F.col(text), struct())[_DAMAGED].isNull()
-    careful = F.expr(_by_element_sql(f"`{text}`", schema))
-    return F.when(parsed[_DAMAGED].isNull(), parsed.dropFields(_DAMAGED)).when(is_object, careful)
-
-
-def _by_element_sql(text: str, schema: StructType) -> str:
-    """SQL that reads each array as a list of texts first, and then decodes every element alone."""
-    shallow, values = {}, []
-    for field in schema:
-        value = f"_parent.`{field.name}`"
-        if isinstance(field.dataType, ArrayType):
-            shallow[field.name] = ArrayType(STRING)
-            value = f"transform({value}, _element -> {_by_element_sql('_element', field.dataType.elementType)})"
-        else:
-            shallow[field.name] = field.dataType
-        values.append(f"'{field.name}', {value}")
-    parent = f"from_json({text}, '{struct(**shallow).json()}', map('maxStringLen', '{_ANY_LENGTH}'))"
-    decoded = f"transform(array({parent}), _parent -> named_struct({', '.join(values)}))[0]"
-    return f"if({text} RLIKE r'{_OPENS_OBJECT}', {decoded}, null)"
+def _lost_nothing(text: str, parsed: Column, schema: StructType) -> Column:
+    """A damaged text loses nothing if each of its misfits is under a key that comes again with a fitting value."""
+    is_overruled = _reads_as_object(text) & (F.size(damaged_json.misfits(text, schema)) == 0)
+    return parsed.isNotNull() & (parsed[_DAMAGED].isNull() | is_overruled)

@@ -1,6 +1,6 @@
 """Reach every field of a nested schema without spelling out its path."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -29,6 +29,11 @@ class NestedField:
         return f"coalesce({self.sql}, array())" if self.repeated else f"array({self.sql})"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def nested_fields(schema: StructType) -> Iterator[NestedField]:
     """All fields and array elements of the schema, parents before their children."""
     for field in schema:

@@ -4,7 +4,7 @@ import json
 from collections import defaultdict
 from itertools import groupby
 
-from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegerType, StructType
 
 from bestiary.schemas import DOCUMENT, STATS
 
@@ -29,11 +29,39 @@ def fit(value, data_type: DataType):
         return [fit(item, data_type.elementType) for item in value] if isinstance(value, list) else None
     if isinstance(data_type, IntegerType):
         return value if type(value) is int and -(2**31) <= value < 2**31 else None
+    if isinstance(data_type, DoubleType):
+        return float(value) if type(value) in (int, float) else None
     if isinstance(data_type, BooleanType):
         return value if isinstance(value, bool) else None
     return value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
+class _Object(dict):
+    """A JSON object that remembers every value of a repeated key."""
+
+    def __init__(self, pairs):
+        super().__init__(pairs)
+        self.pairs = pairs
+
+
+def fit_plainly(text: str, schema: StructType):
+    """Like ``fit``, but one bad element costs its array, and the last fitting value of a key wins."""
+
+    def fitted(value, data_type):
+        if isinstance(data_type, StructType) and isinstance(value, dict):
+            fields = dict.fromkeys(data_type.names)
+            for key, item in value.pairs:
+                if key in fields and (item is None or fitted(item, data_type[key].dataType) is not None):
+                    fields[key] = fitted(item, data_type[key].dataType)
+            return fields
+        if isinstance(data_type, ArrayType) and isinstance(value, list):
+            is_sound = all(item is None or isinstance(item, dict) for item in value)
+            return [fitted(item, data_type.elementType) for item in value] if is_sound else None
+        return fit(value, data_type)
+
+    return fitted(json.loads(text, object_pairs_hook=_Object), schema)
+
+
 def decode(text: str | None) -> dict:
     return fit(json_object(text) or {}, DOCUMENT)
 

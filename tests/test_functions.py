@@ -2,14 +2,23 @@
 
 import json
 from datetime import date, datetime, timezone
+from random import Random
 from urllib.parse import quote
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from bestiary.functions.canonical import canonical_json
-from bestiary.functions.json_text import decode, decode_lossless, decode_well_formed, is_json_object, is_lossless
+from bestiary.functions.json_text import (
+    decode,
+    decode_lossless,
+    decode_plainly,
+    decode_well_formed,
+    is_json_object,
+    is_lossless,
+)
 from bestiary.functions.text import is_filled, percent_encode
 from bestiary.functions.time import utc_day, utc_hour
 from bestiary.schemas import DOCUMENT, pick
@@ -28,6 +37,14 @@ DECODE_CASES = [
     ('{"id":1,"other":3,"_damaged_text":"x"}', {"id": 1}, True),
     ('{"ID":3,"Name":"b","id":null}', {}, True),
     ('{"id":1,"id":2}', {"id": 2}, True),
+    ('{"id":"x","id":2}', {"id": 2}, True),
+    ('{"forms":[5],"forms":[{"name":"q"}]}', {"forms": [{"name": "q"}]}, True),
+    *[(f'{{"id":1,"id":{value}}}', {}, False) for value in ['"x"', '"1"', "1.0"]],
+    ('{"species":{"name":"a"},"species":"{}","forms":[],"forms":"[]"}', {}, False),
+    ('{"id":4,"_end_of_text":true}', {"id": 4}, True),
+    (r'{"forms":["{\"name\":\"x\"}"]}', {"forms": [None]}, False),
+    ("{'held_items':[{'version_details':['{}']}]}", {"held_items": [{"version_details": [None]}]}, False),
+    (r"""{"name":["it's","a\":"],"forms":"'","id":3}""", {"name": r"""["it's","a\":"]""", "id": 3}, False),
     ("{'id':1,'name':'a'}", {"id": 1, "name": "a"}, True),
     ('{"id":1} and more', {"id": 1}, True),
     ("\n{'id':'x','name':'a'} and more", {"name": "a"}, False),
@@ -68,6 +85,29 @@ def test_decoding_nulls_only_what_does_not_fit(spark):
     assert clean == [document if lossless else None for _, document, lossless in rows]
 
 
+def random_json(random, data_type):
+    """Text that mostly fits the type, with misfits and repeated keys at any depth."""
+    if random.random() < 0.15:
+        return random.choice(["null", "7", "1.5", "true", '""', '"7"', '"{}"', '"[]"', "{}", "[[{}],7]", '{"a":[]}'])
+    if isinstance(data_type, StructType):
+        fields = random.choices(data_type.fields, k=random.randint(0, 2 * len(data_type)))
+        return "{" + ",".join(f'"{field.name}":{random_json(random, field.dataType)}' for field in fields) + "}"
+    if isinstance(data_type, ArrayType):
+        return "[" + ",".join(random_json(random, data_type.elementType) for _ in range(random.randint(0, 3))) + "]"
+    return {"int": str(random.randint(-9, 9)), "boolean": "false", "string": '"text"'}[data_type.simpleString()]
+
+
+def test_both_decoders_agree_with_brute_force_on_random_damage(spark):
+    random, with_nulls = Random(1), {"ignoreNullFields": "false"}
+    texts = [random_json(random, SCHEMA) for _ in range(1500)]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    decoded = [F.to_json(decoder("text", SCHEMA), with_nulls) for decoder in (decode, decode_plainly, decode_lossless)]
+    for text, careful, plain, lossless in frame.select("text", *decoded).collect():
+        assert json.loads(careful or "null") == brute_force.fit(json.loads(text), SCHEMA), text
+        assert json.loads(plain or "null") == brute_force.fit_plainly(text, SCHEMA), text
+        assert lossless in (None, careful), text
+
+
 def test_the_quick_check_for_loss_agrees_with_decoding_on_the_strings_that_it_skips(spark):
     values = ['"\\x"', '"\t"', '"open', "NaN", "1e999", "9" * 2000, "[1,]", '{"a":x}', "tru", "[" * 2000 + "]" * 2000]
     texts = [f'{{"species":{{"name":{value}}},"id":1}}' for value in values]
@@ -83,10 +123,11 @@ def test_decoding_one_field_agrees_with_decoding_all(spark):
 
 
 def test_only_one_whole_strict_object_is_well_formed(spark):
-    objects = ['{"a":1}', ' \n{ "a" : [{}] }\r\n', '{"a":1,"a":2}', '{"":null}']
+    objects = ['{"a":1}', ' \n{ "a" : [{}] }\r\n', '{"a":1,"a":2}', '{"":null}', '{"id":4,"_end_of_text":true}']
     empty = ["{}", "{ }"]
     others = [None, "", "null", "[]", '"{}"', '{"a":1', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":"\t"}', '\f{"a":1}']
     trailing = ['{"a":1} x', '{"a":1}]', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1},', '{"a":1}{}']
+    trailing.append('{"a":1},{"_end_of_text":true}] x')
     texts = objects + empty + others + trailing
     verdicts = evaluate(spark, texts, is_json_object("text"), is_json_object("text", non_empty=True))
     assert verdicts == [(text in objects + empty, text in objects) for text in texts]
@@ -110,12 +151,14 @@ def test_well_formedness_agrees_with_a_strict_parser_on_damaged_text(spark, docu
     assert evaluate(spark, texts, is_json_object("text")) == [brute_force.json_object(t) is not None for t in texts]
 
 
-def test_canonical_json_changes_only_spacing_and_escapes(spark):
+def test_canonical_json_settles_spacing_escapes_numbers_and_repeated_keys(spark):
     cases = {
         '{\n "b":3.0,"a":[null , {}],"c":-0.0}': '{"b": 3.0, "a": [null, {}], "c": -0.0}',
         r'{"k":"a,b:c \u00e9\/\ud83d\udf01\u000A\u001F\"\\u001F"}': r'{"k": "a,b:c é/🜁\n\u001f\"\\u001F"}',
         r'{"half":"\ud800","big":123456789012345678901}': r'{"half": "\ud800", "big": 123456789012345678901}',
-        '{"a":1e400,"b":0.12345678901234567890123}': '{"a": 1e400, "b": 0.12345678901234567890123}',
+        '{"a":1e400,"b":0.12345678901234567890123}': '{"a": 1e+999, "b": 0.12345678901234568}',
+        '[-0,12.50,1e5,0.00001,15e15,"Infinity"]': '[0, 12.5, 100000.0, 1e-05, 1.5e+16, "Infinity"]',
+        '{"a":1,"b":2,"a":3}': '{"a": 3, "b": 2}',
         None: None,
     }
     assert evaluate(spark, list(cases), canonical_json(F.col("text"))) == list(cases.values())
