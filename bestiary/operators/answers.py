@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.responses import is_fault, is_good, is_not_found, request_order
 from bestiary.functions.text import is_filled
-from bestiary.operators.joins import lookup
+from bestiary.operators.documents import good_documents
+from bestiary.operators.joins import lookup, prefilter
 from bestiary.sources.scratch import checkpoint
 
 
@@ -25,18 +26,26 @@ def latest(responses: DataFrame, keys: Sequence[str], *columns: str, **totals: C
 
 
 def latest_decisive(responses: DataFrame) -> DataFrame:
-    """Each usable name's latest response that is good or a 404. All others say nothing about it."""
+    """Each usable name's latest response that is good or a 404, without its body. All others say nothing."""
     decisive = responses.where(is_filled("name") & (is_not_found() | is_good()))
-    return latest(decisive, ["name"], "response_id", "requested_at", "status", "body")
+    return latest(decisive, ["name"], "response_id", "requested_at", "status")
+
+
+def latest_by_id(responses: DataFrame) -> DataFrame:
+    """Each ``id`` that a good response's document bears, and the ``response_id`` of the latest such."""
+    documents = good_documents(responses, "id", keep=["requested_at", "response_id"]).dropna(subset="id")
+    return latest(documents, ["id"], "response_id")
 
 
 def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add ``body`` to rows that are unique by ``response_id``.
+    """Add ``body`` to stored rows that are unique by ``response_id``.
 
-    Choosing on narrow columns and fetching the bodies last moves each body at most once.
+    The bodies that were not chosen are dropped at the scan, so the shuffle follows the chosen ones
+    and not the log.
     """
-    bodies = responses.select("response_id", "body")
-    return lookup(bodies, chosen, ["response_id"]).dropDuplicates(["response_id"])
+    bodies = prefilter(responses.select("response_id", "body"), chosen.select("response_id"))
+    # JSON compresses so well that Spark would take a large side for one that it may broadcast.
+    return chosen.join(bodies.dropDuplicates(["response_id"]).hint("merge"), "response_id")
 
 
 def after_retries(responses: DataFrame, max_requests: int) -> DataFrame:

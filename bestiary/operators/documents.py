@@ -1,15 +1,16 @@
 """Between JSON documents and typed rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bestiary.functions.canonical import canonical_json
-from bestiary.functions.json_text import decode, decode_lossless, fields_if_any, fields_of, is_lossless
+from bestiary.functions.json_text import decode, fields_if_any, fields_of
 from bestiary.functions.responses import good_body
-from bestiary.schemas import DOCUMENT, pick
+from bestiary.schemas import DOCUMENT, INT, pick, struct
 from bestiary.sources.tables import Table
 
 
@@ -26,16 +27,30 @@ def good_documents(responses: DataFrame, *paths: str, keep: Sequence[Column | st
     return responses.select(*keep, fields_if_any(good_body(_schema(paths))))
 
 
-def split_by_loss(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed rows of the documents that decode without loss, and the raw rows of all others."""
-    return raw.select(fields_if_any(decode_lossless("data", DOCUMENT))), raw.where(~is_lossless("data", DOCUMENT))
+@dataclass(frozen=True)
+class TypedLayout:
+    """How a typed table stores documents: the ``schema`` to decode them by, and whether it is the analysts' way."""
 
+    schema: StructType
+    for_analysts: bool
 
-def in_layout_of(table: Table, documents: DataFrame) -> DataFrame:
-    """Decoded documents as the typed table stores them: as they are, unless it has the analysts' layout."""
-    if table.exists() and "sort_order" in table.read().columns:
-        return documents.withColumnRenamed("order", "sort_order").withColumn("id", F.col("id").cast("long"))
-    return documents
+    @classmethod
+    def of(cls, table: Table) -> "TypedLayout":
+        """A table keeps its layout, with any fields that an upgrade added. A new one gets the declared fields."""
+        stored = {field.name: field.dataType for field in table.read().schema} if table.exists() else {}
+        fields = {"order" if name == "sort_order" else name: kind for name, kind in stored.items() if name[0] != "_"}
+        is_typed_table = fields.keys() >= set(DOCUMENT.names)
+        return cls(struct(**fields | {"id": INT}) if is_typed_table else DOCUMENT, "sort_order" in stored)
+
+    def stored(self, decoded: DataFrame) -> DataFrame:
+        """Documents that were decoded by ``schema``, under the table's own column names and types."""
+        if not self.for_analysts:
+            return decoded
+        return decoded.withColumnRenamed("order", "sort_order").withColumn("id", F.col("id").cast("long"))
+
+    def decode(self, frame: DataFrame, text: str = "data", keep: Sequence[Column | str] = ()) -> DataFrame:
+        """The columns to ``keep``, then each text as a row of the table."""
+        return self.stored(frame.select(*keep, fields_of(decode(text, self.schema))))
 
 
 def document_json(typed: DataFrame) -> Column:

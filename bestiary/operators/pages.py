@@ -7,6 +7,7 @@ from bestiary.functions.json_text import fields_of
 from bestiary.functions.responses import good_body
 from bestiary.functions.text import is_filled
 from bestiary.functions.urls import page_url
+from bestiary.operators.answers import latest
 from bestiary.operators.copies import repeat_rows
 from bestiary.operators.running import running_sum
 from bestiary.schemas import ENVELOPE, pick
@@ -20,9 +21,15 @@ def open_pages(responses: DataFrame) -> DataFrame:
     return opened.select(*responses.columns, F.isnotnull("envelope").alias("good"), "envelope.*", n_entries)
 
 
-def catalog_size(opened: DataFrame) -> int:
-    """The greatest size of the catalog that any of the opened pages reports, or 0."""
-    return opened.agg(F.max("count")).first()[0] or 0
+def latest_pages(responses: DataFrame) -> DataFrame:
+    """The opened latest answer for each offset."""
+    return open_pages(latest(responses, ["page_offset"], "status", "error", "body"))
+
+
+def with_unrecorded_pages(pages: DataFrame, page_size: int, last_offset: int | None) -> DataFrame:
+    """The pages, and a row of nulls for each offset up to the last that they lack. No last offset means none."""
+    offsets = pages.sparkSession.range(0, 0 if last_offset is None else last_offset + 1, page_size)
+    return offsets.toDF("page_offset").join(pages, "page_offset", "left")
 
 
 def page_results() -> Column:

@@ -1,12 +1,11 @@
 """The states that each name's document went through, as the detail log shows them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.json_text import decode_well_formed
-from bestiary.functions.responses import is_success
+from bestiary.functions.json_text import fields_of
+from bestiary.functions.responses import good_body
 from bestiary.functions.text import is_filled
-from bestiary.operators.joins import lookup
 from bestiary.operators.running import greatest_before, running_sum
 from bestiary.schemas import DOCUMENT
 
@@ -40,17 +39,8 @@ def document_versions(responses: DataFrame) -> DataFrame:
 
 
 def _states(responses: DataFrame) -> DataFrame:
-    """Each good response once, with ``state``, the digest of its decoded document.
-
-    Most fetches find a document unchanged, so only the distinct bodies are decoded.
-    """
-    answered = responses.where(is_filled("name") & is_success())
-    payload = _digest(F.col("body")).alias("payload")
-    state = _digest(F.to_json(decode_well_formed("body", DOCUMENT))).alias("state")
-    states = answered.select("body").distinct().select(payload, state)
-    fetches = answered.select("name", "requested_at", "response_id", payload).distinct()
-    return lookup(fetches, states, ["payload"]).dropna(subset="state").drop("payload")
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+    """Each good response once, with ``state``, the digest of its decoded document. No body leaves the scan."""
+    state = F.unhex(F.sha2(F.to_json(good_body(DOCUMENT)), 256)).alias("state")
+    named = responses.where(is_filled("name"))
+    fetches = named.select("name", "requested_at", "response_id", fields_of(F.struct(state)))
+    return fetches.dropna(subset="state").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bestiary.functions.canonical import canonical_json
-from bestiary.functions.responses import LOOKUP_PROBLEMS, is_fault, lookup_problem
+from bestiary.functions.responses import LOOKUP_PROBLEMS, is_fault, is_success, lookup_problem
 from bestiary.functions.text import is_filled
 from bestiary.operators.answers import after_retries, latest, with_bodies
 from bestiary.operators.copies import first_copies, further_copies
@@ -46,8 +46,8 @@ def load_details(listing: Table, catalog: Catalog, destination: Table, *, max_lo
 
     A name whose latest answer is not good is logged and skipped. If no document is left, this
     raises ``EmptyLoadError``, and ``ShortLoadError`` if a greater share of the listing's rows than
-    ``max_loss`` got none; the destination then stays as it was. The documents are shuffled once
-    and written once.
+    ``max_loss`` got none; the destination then stays as it was. Answers are chosen without their
+    bodies; the chosen documents are shuffled once and written once.
     """
     is_hot = is_filled("name") & (F.col("n_listed") > rows_per_slice(listing.spark))
     names, listed = measured_checkpoint(
@@ -102,15 +102,14 @@ def load_details_with_retries(
 ) -> DataFrame:
     """Replace the raw table with one document per name, asking again after faults.
 
-    Every other name goes to ``dead_letters``. If nothing lands, the destination is kept. Gives each
-    listed name's ``n_requests``, last ``response_id`` and ``outcome``: landed, gave_up (only
-    faults), rejected (a definite answer without a document) or unanswered.
+    Every other name goes to ``dead_letters``. If nothing lands, they are written, the destination
+    is kept, and this raises ``EmptyLoadError``. Gives each listed name's ``n_requests``, last
+    ``response_id`` and ``outcome``: landed, gave_up (only faults), rejected (a definite answer
+    without a document) or unanswered.
     """
     names = listed_names(listing.read(_NAME)).select("name")
     responses = catalog.detail_responses(names)
-    final = checkpoint(names.join(after_retries(responses, max_requests), "name", "left").fillna({"n_requests": 0}))
-    answered = with_bodies(final.where(F.isnotnull("response_id")), responses)
-    all_names = answered.unionByName(final.where(F.isnull("response_id")), allowMissingColumns=True)
+    final = names.join(after_retries(responses, max_requests), "name", "left").fillna({"n_requests": 0})
 
     landed = F.isnull("problem")
     outcome = (
@@ -119,22 +118,24 @@ def load_details_with_retries(
         .when(is_fault(), "gave_up")
         .otherwise("rejected")
     )
-    judged = all_names.withColumn("problem", lookup_problem())
-    with _logging_failures(judged) as logged, staged(_with_data(logged)) as answers:
+    with _logging_failures(_judged(final, responses)) as logged, staged(_with_data(logged)) as answers:
         outcomes = checkpoint(answers.select("name", "n_requests", "response_id", outcome.alias("outcome")))
         dead_letters.overwrite(outcomes.where(F.col("outcome") != "landed"), allow_empty=True)
-        try:
-            destination.overwrite(answers.where(landed).select("data"))
-        except EmptyLoadError as refusal:
-            log.error("%s; every name is in %s", refusal, dead_letters.path)
+        destination.overwrite(answers.where(landed).select("data"))
     return outcomes
 
 
 def _latest_answers(names: DataFrame, responses: DataFrame) -> DataFrame:
     """Each name's latest response, if it has one, and the ``problem`` that keeps it from landing."""
-    answers = latest(responses, ["name"], "response_id", "status", "body")
-    # JSON compresses so well that Spark would take a large side for one that it may broadcast.
-    return names.join(answers.hint("merge"), "name", "left").withColumn("problem", lookup_problem())
+    return _judged(names.join(latest(responses, ["name"], "response_id", "status"), "name", "left"), responses)
+
+
+def _judged(answers: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each answer's ``problem``, and its ``body`` if the status allows a document."""
+    answers = checkpoint(answers)
+    found = with_bodies(answers.where(is_success()), responses)
+    everything = found.unionByName(answers.where(~is_success()), allowMissingColumns=True)
+    return everything.withColumn("problem", lookup_problem())
 
 
 def _with_data(answers: DataFrame) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from bestiary.functions.responses import is_good, is_not_found
 from bestiary.functions.text import is_filled
 from bestiary.operators.answers import latest, latest_decisive, with_bodies
-from bestiary.operators.documents import decode_documents
+from bestiary.operators.documents import TypedLayout, decode_documents
 from bestiary.operators.versions import document_versions
+from bestiary.sources.scratch import checkpoint
 from bestiary.sources.tables import Table
 
 
 def write_current_documents(responses: DataFrame, destination: Table) -> int:
     """Compact the detail log to each name's latest good response and ``n_good``, their number."""
     good = responses.where(is_filled("name") & is_good()).select("name", "requested_at", "response_id").distinct()
-    chosen = latest(good, ["name"], "response_id", "requested_at", n_good=F.count("*"))
+    chosen = checkpoint(latest(good, ["name"], "response_id", "requested_at", n_good=F.count("*")))
     current = with_bodies(chosen, responses).select("name", "response_id", "requested_at", "body", "n_good")
     return destination.overwrite(current, allow_empty=True)
 
@@ -27,7 +28,7 @@ def write_document_history(responses: DataFrame, destination: Table) -> int:
     Rows hold ``requested_name``, ``version_no``, ``valid_from``, ``valid_to`` (null while current),
     ``n_responses`` and the 19 fields.
     """
-    versions = with_bodies(document_versions(responses), responses)
+    versions = with_bodies(checkpoint(document_versions(responses)), responses)
     period = [F.col("name").alias("requested_name"), "version_no", "valid_from", "valid_to", "n_responses"]
     return destination.overwrite(decode_documents(versions, text="body", keep=period), allow_empty=True)
 
@@ -35,12 +36,15 @@ def write_document_history(responses: DataFrame, destination: Table) -> int:
 def write_snapshot(responses: DataFrame, before: datetime | Column, destination: Table) -> int:
     """Rebuild the typed table as the requests before an instant left it, such as to undo a bad run.
 
-    A name has the document of its latest good response, unless a 404 came after that. Rows hold
-    ``requested_name``, ``response_id``, ``requested_at`` and the 19 fields.
+    A name has the document of its latest good response, unless a 404 came after that. The destination
+    may be the typed table itself, in either layout. Beside the 19 fields, rows note their source in
+    ``_requested_name``, ``_response_id`` and ``_requested_at``.
     """
-    alive = latest_decisive(responses.where(F.col("requested_at") < before)).where(~is_not_found())
-    source = [F.col("name").alias("requested_name"), "response_id", "requested_at"]
-    return destination.overwrite(decode_documents(alive, text="body", keep=source), allow_empty=True)
+    alive = checkpoint(latest_decisive(responses.where(F.col("requested_at") < before)).where(~is_not_found()))
+    notes = {"name": "_requested_name", "response_id": "_response_id", "requested_at": "_requested_at"}
+    bodies = with_bodies(alive, responses).withColumnsRenamed(notes)
+    documents = TypedLayout.of(destination).decode(bodies, "body", keep=list(notes.values()))
+    return destination.overwrite(documents, allow_empty=True)
 
 
 def start_of_last_run(responses: DataFrame) -> Column:

@@ -1,29 +1,33 @@
 """Jobs that keep the typed table: the documents as 19 nested columns."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bestiary.functions.json_text import decode
+from bestiary.functions.json_text import decode, decode_lossless, fields_if_any, fields_of, is_lossless
 from bestiary.functions.responses import is_not_found
 from bestiary.functions.text import is_filled
-from bestiary.operators.answers import failures_since_last_good, latest
-from bestiary.operators.documents import decode_documents, good_documents, in_layout_of, split_by_loss
+from bestiary.operators.answers import failures_since_last_good, latest_by_id, with_bodies
+from bestiary.operators.documents import TypedLayout
 from bestiary.operators.joins import lookup, prefilter
 from bestiary.schemas import DOCUMENT, RAW, pick
-from bestiary.sources.scratch import checkpoint, counted_checkpoint, staged
+from bestiary.sources.scratch import checkpoint, counted_checkpoint
 from bestiary.sources.tables import Table, overwrite_all
 
 log = logging.getLogger(__name__)
 
 
-def load_typed(raw: Table, destination: Table) -> int:
+def load_typed(raw: Table, destination: Table, decoder: Callable[[str, StructType], Column] = decode) -> int:
     """Replace the typed table with one row per raw row, in a single stage without a shuffle.
 
     Decoding is lenient, so nothing is dropped, and an empty raw table gives an empty typed table.
+    With ``decode_plainly`` as the decoder, misfits cost what they do in a plain ``from_json``.
     """
-    documents = in_layout_of(destination, decode_documents(raw.read(RAW)))
+    layout = TypedLayout.of(destination)
+    documents = layout.stored(raw.read(RAW).select(fields_of(decoder("data", layout.schema))))
     n_rows = destination.overwrite(documents, allow_empty=True)
     log.info("typed: %d rows", n_rows)
     return n_rows
@@ -35,11 +39,13 @@ def load_typed_strictly(raw: Table, destination: Table, quarantine: Table) -> tu
     The others go to ``quarantine`` with their text and a ``reason``: empty, malformed or misfit.
     The text is read once per output, which costs less than storing and rereading the nested rows.
     """
-    clean, lossy = split_by_loss(raw.read(RAW))
+    layout, texts = TypedLayout.of(destination), raw.read(RAW)
+    clean = layout.stored(texts.select(fields_if_any(decode_lossless("data", layout.schema))))
+    lossy = texts.where(~is_lossless("data", layout.schema))
     reason = F.when(~is_filled("data"), "empty").when(F.isnull("document"), "malformed").otherwise("misfit")
     identified = lossy.withColumn("document", decode("data", pick(DOCUMENT, "id", "name")))
     rejected = identified.select("data", reason.alias("reason"), "document.id", "document.name")
-    n_clean, n_rejected = overwrite_all({destination: in_layout_of(destination, clean), quarantine: rejected})
+    n_clean, n_rejected = overwrite_all({destination: clean, quarantine: rejected})
     log.info("typed: %d clean rows, %d in quarantine", n_clean, n_rejected)
     return n_clean, n_rejected
 
@@ -51,14 +57,12 @@ def upsert_typed(responses: DataFrame, table: Table) -> DataFrame:
     inserted) and ``response_id`` of each document merged.
     """
     stored = table.read()
-    documents = good_documents(responses, "id", keep=["requested_at", "response_id", "body"]).dropna(subset="id")
-    identified = documents.withColumn("id", F.col("id").cast(stored.schema["id"].dataType))
-    with staged(latest(identified, ["id"], "response_id", "body")) as newest:
-        known = stored.select("id").distinct().withColumn("action", F.lit("updated"))
-        merged = checkpoint(newest.drop("body").join(known, "id", "left").fillna({"action": "inserted"}))
-        kept = lookup(stored, merged.select("id"), ["id"], "anti")
-        fresh = in_layout_of(table, decode_documents(newest, text="body"))
-        n_rows = table.overwrite(kept.unionByName(fresh), allow_empty=True)
+    known = stored.select("id").distinct().withColumn("action", F.lit("updated"))
+    newest = latest_by_id(responses).withColumn("id", F.col("id").cast(stored.schema["id"].dataType))
+    merged = checkpoint(newest.join(known, "id", "left").fillna({"action": "inserted"}))
+    kept = lookup(stored, merged.select("id"), ["id"], "anti").select(stored.columns)
+    fresh = TypedLayout.of(table).decode(with_bodies(merged, responses), "body")
+    n_rows = table.overwrite(kept.unionByName(fresh, allowMissingColumns=True), allow_empty=True)
     log.info("typed: %d rows after the upsert", n_rows)
     return merged.select("id", "action", "response_id")
 
