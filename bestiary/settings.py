@@ -9,6 +9,7 @@ BROADCAST_BYTES = "spark.bestiary.broadcastBytes"
 FILTER_WORDS = "spark.bestiary.filterWords"
 ROWS_PER_SLICE = "spark.bestiary.rowsPerSlice"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STREAM_PARTS = "spark.bestiary.streamParts"
 TABLE_FORMAT = "spark.bestiary.tableFormat"
 
 
@@ -32,6 +33,11 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE, "10000"))
 
 
+def stream_parts(spark: SparkSession) -> int:
+    """The partitions of a new table that a stream updates in place. A batch rewrites those that it touches."""
+    return int(spark.conf.get(STREAM_PARTS, "8"))
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a step whose input is small but whose work is not.
 

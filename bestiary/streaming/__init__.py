@@ -1,7 +1,7 @@
-"""Structured Streaming jobs that keep tables current as files arrive.
+"""Structured Streaming jobs that keep plain tables current as files arrive.
 
 Responses land hours or days late and are redelivered at any distance, and none may be dropped or
-counted twice. No watermark can promise that, so these streams use none. Those that count responses
-remember each one, as a narrow row, in Spark's state store on disk. Those that land text check it
-against the keys of their own table. Each batch's writes take effect exactly once.
+counted twice. No watermark can promise that, and state that never expires would grow for ever. So
+these streams hold no state in Spark: each batch is checked against the keys that their own tables
+hold. Each batch's writes take effect exactly once.
 """

@@ -3,67 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.settings import SHUFFLE_PARTITIONS, overridden, table_format, task_count
-from bestiary.sources.lake import Lake
-from bestiary.sources.scratch import scratch_folder
-from bestiary.streaming.base import Stream, arriving_files
+from bestiary.sources.files import Folder, file_writer
+from bestiary.sources.lake import SCHEMAS, Lake
+from bestiary.sources.scratch import NewFolder
+from bestiary.streaming.base import MAX_BYTES_PER_BATCH, Stream, arriving_files
 
-_ROWS_PER_PARTITION = 100_000
 
+def backfill(stream: Stream, lake: Lake, n_batches: int = 3, batch_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+    """Send the rows of the stream's sources that it has not had yet through it, and read its result.
 
-def backfill(stream: Stream, lake: Lake, n_batches: int = 3) -> DataFrame:
-    """Send all rows of the stream's sources through it, in at least so many batches, and read its result.
-
-    A batch is made of whole files. Sources with enough files are streamed where they lie; others
-    are first cut into that many deliveries.
+    A table's files are streamed where they lie, so a second call takes just those appended since.
+    A batch has whole files of at most ``batch_bytes``, and fewer if that makes ``n_batches`` batches.
     """
-    arrivals = [_in_place(lake, name, n_batches) for name in stream.sources]
-    with overridden(lake.spark, {SHUFFLE_PARTITIONS: _partition_count(stream, lake)}):
-        if all(frame is not None for frame in arrivals):
-            stream.run(*arrivals)
-        else:
-            _in_deliveries(stream, lake, n_batches)
+    stream.run(*[_arrivals(stream, lake, source, n_batches, batch_bytes) for source in stream.sources])
     return stream.read()
 
 
-def _partition_count(stream: Stream, lake: Lake) -> int:
-    """No more partitions than the cores or the rows call for: each has a state store, and none is merged."""
-    configured, n_cores = task_count(lake.spark), lake.spark.sparkContext.defaultParallelism
-    if configured <= n_cores:
-        return configured
-    n_rows = sum(lake.read(source).count() for source in stream.sources)
-    return min(configured, max(n_cores, n_rows // _ROWS_PER_PARTITION))
-
-
-def _in_place(lake: Lake, source: str, n_batches: int) -> DataFrame | None:
-    """The table's own files as a stream, if they are enough Parquet files in one folder."""
-    if table_format(lake.spark) != "parquet":
-        return None
-    n_files, folders = len(lake.read(source).inputFiles()), lake.table(source).current_paths()
-    if n_files < max(n_batches, 2) or len(folders) > 1:
-        return None
-    return arriving_files(lake.spark, folders[0], source, maxFilesPerTrigger=n_files // n_batches)
+def _arrivals(stream: Stream, lake: Lake, source: str, n_batches: int, batch_bytes: int) -> DataFrame:
+    table = lake.table(source)
+    folder = _cut_once(stream, lake, source, n_batches) if table.folder.is_file() else table.folder
+    batch_bytes = min(batch_bytes, folder.n_bytes() // n_batches + 1)
+    if table.format == "delta":
+        return lake.spark.readStream.load(table.path, "delta", maxBytesPerTrigger=batch_bytes).to(SCHEMAS[source])
+    return arriving_files(lake.spark, folder.path, source, table.format, batch_bytes)
 
 
-def _in_deliveries(stream: Stream, lake: Lake, n_deliveries: int) -> None:
-    """Start the stream anew from its saved progress for each delivery, as a scheduled job would.
+def _cut_once(stream: Stream, lake: Lake, source: str, n_pieces: int) -> Folder:
+    """Spark streams only folders, so a table that is one file is cut into one that stays beside the progress.
 
-    Rows are dealt out in turn, so that deliveries are equal in size without a shuffle. No stream
-    here depends on the order of arrival.
+    Rows are dealt out by their hash, without a shuffle. No stream here depends on the order of arrival.
     """
-    work = scratch_folder(lake.spark, "backfill")
-    waiting, inbox = work / "waiting", work / "inbox"
-    try:
-        for source in stream.sources:
-            dealt = lake.read(source).withColumn("delivery", F.monotonically_increasing_id() % n_deliveries)
-            dealt.write.parquet((waiting / source).path, partitionBy="delivery")
-            (inbox / source).make()
-        for number in range(n_deliveries):
-            for source in stream.sources:
-                delivery = waiting / source / f"delivery={number}"
-                if not delivery.exists():
-                    lake.read(source).limit(0).write.parquet(delivery.path)
-                delivery.move_to(inbox / source / f"delivery-{number}")
-            stream.watch(inbox.path)
-    finally:
-        work.discard()
+    inbox = stream.table.work_folder / f"inbox/{source}"
+    if not inbox.exists():
+        rows, file_format = lake.read(source), lake.table(source).format
+        pieces = NewFolder(stream.table.work_folder, "staged")
+        try:
+            dealt = rows.withColumn("piece", F.pmod(F.xxhash64("*"), F.lit(n_pieces)))
+            file_writer(dealt).save(pieces.path, file_format, partitionBy="piece")
+            if not any(name.startswith("piece=") for name in pieces.names()):
+                # Without any file no batch would run, and the stream would never make its table.
+                rows.write.save((pieces / "piece=0").path, file_format)
+            pieces.move_to(inbox)
+        finally:
+            pieces.discard()
+    return inbox

@@ -1,38 +1,31 @@
 """How a stream is fed, started and stopped."""
 
 from abc import ABC, abstractmethod
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from bestiary.settings import overridden
 from bestiary.sources.lake import SCHEMAS
 from bestiary.sources.tables import Table
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
-# State that never expires would outgrow the executors' memory, where Spark keeps it by default.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class Stream(ABC):
-    """A job that keeps one table current. Its progress is saved inside that table."""
+    """A job that keeps one table current. Its progress is saved in that table's work folder."""
 
-    # The lake tables whose new rows the stream takes, in the order of the arguments of `writers`.
+    # The lake tables whose new rows the stream takes, in the order of the arguments of `prepare`.
     sources: tuple[str, ...]
 
     def __init__(self, table: Table):
         self.table = table
 
     @abstractmethod
-    def writers(self, *arrivals: DataFrame) -> list[DataStreamWriter]:
-        """The queries, not yet started, that apply one streaming frame per source."""
+    def prepare(self, *arrivals: DataFrame) -> DataFrame:
+        """Turn one streaming frame per source into the rows that ``apply`` takes."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch. After a stop, the last batch may come again."""
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
@@ -40,29 +33,22 @@ class Stream(ABC):
 
     def watch(self, inbox: str, every: str | None = None) -> None:
         """Run on the Parquet files that appear anywhere below ``<inbox>/<source>``."""
-        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-        arrivals = [arriving_files(self.table.spark, f"{inbox}/{name}", name, **options) for name in self.sources]
-        self.run(*arrivals, every=every)
+        self.run(*[arriving_files(self.table.spark, f"{inbox}/{name}", name) for name in self.sources], every=every)
 
     def run(self, *arrivals: DataFrame, every: str | None = None) -> None:
-        """Go on from the saved progress until caught up, or for ever at an interval such as ``1 minute``.
-
-        If one query fails, the others are stopped and its error is raised.
-        """
+        """Go on from the saved progress until caught up, or for ever at an interval such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        spark = self.table.spark
-        defaults = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-        with ExitStack() as cleanup:
-            running = []
-            # A query copies the session's settings as it starts.
-            with overridden(spark, defaults):
-                for writer in self.writers(*arrivals):
-                    running.append(writer.trigger(**trigger).start())
-                    cleanup.callback(running[-1].stop)
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-
-
-def arriving_files(spark: SparkSession, folder: str, source: str, **options: bool | int) -> DataFrame:
-    """The folder's Parquet files as a stream, with the declared schema of that lake table."""
-    return spark.readStream.schema(SCHEMAS[source]).options(**options).parquet(folder)
+        writer = self.prepare(*arrivals).writeStream.foreachBatch(self.apply).trigger(**trigger)
+        query = writer.start(checkpointLocation=(self.table.work_folder / "progress").path)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def arriving_files(
+    spark: SparkSession, folder: str, source: str, file_format: str = "parquet", batch_bytes: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """The files below a folder as a stream with the declared schema of that lake table. No batch splits a file."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.load(folder, file_format, SCHEMAS[source])

@@ -2,87 +2,86 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from bestiary.operators.joins import prefilter
+from bestiary.settings import stream_parts
 from bestiary.sources.tables import Table
 
+# The partition column of the tables that streams update in place.
+PART = "part"
 
-def each_batch(stream: DataFrame, table: Table, step: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """A writer that runs the step on each micro-batch and its id.
-
-    Progress is saved inside the table that the step fills, so the batch numbers in the two cannot
-    drift apart. One table takes one writer.
-    """
-    return stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{table.path}/_progress")
-
-
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however late its copies come. Needs the update mode.
-
-    Unlike ``dropDuplicates`` on a stream, an aggregation merges copies before the shuffle, so a
-    flood of them does not reach one task. The state store keeps the rows; they should be narrow.
-    """
-    stamped = events.withColumn("_batch_time", F.current_timestamp())
-    only_in_this_batch = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*events.columns).agg(only_in_this_batch.alias("_is_new")).where("_is_new").drop("_is_new")
+_BATCH = "_batch_id"
 
 
 def not_yet_in(table: Table, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
     """One of the rows for each key that the table lacks.
 
-    Only the table's key columns are read. A condition that every stored copy would meet, such as a
-    range of ids or times, lets the scan skip the older files as well.
+    Only the table's key columns are read, and the batch's own keys filter them before any shuffle. A
+    condition that every stored copy would meet, such as a range of ids, lets the scan skip files too.
     """
     distinct = rows.dropDuplicates(list(keys))
     if not table.exists():
         return distinct
     stored = table.read() if among is None else table.read().where(among)
-    return distinct.join(stored.select(*keys).distinct(), list(keys), "anti")
+    return distinct.join(prefilter(stored.select(*keys), rows.select(*keys)), list(keys), "anti")
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is read several times; its files remain the way to recompute it."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+def within_ids_of(responses: DataFrame) -> Column:
+    """Ids rise with arrival, so a batch's range of them leaves out most of the stored files."""
+    return F.col("response_id").between(*responses.agg(F.min("response_id"), F.max("response_id")).first())
+
 
+def first_arrivals(seen: Table, events: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's narrow rows whose ``response_id`` no earlier batch had, once each. ``seen`` records them."""
+    with cached(events):
+        new = not_yet_in(seen, events, ["response_id"], among=within_ids_of(events))
+        stamped = new.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        seen.append(stamped, batch_id=batch_id)
+    return seen.read(stamped.schema).where(F.col(_BATCH) == batch_id).select(events.columns)
 
-@dataclass(frozen=True)
-class FoldedTable:
-    """A table of rows that ``fold`` combines in any order, such as partial sums or latest rows.
 
-    Rewriting a large table for each small batch would cost far more than the batch. So a batch
-    appends only its own folded rows, reading folds them with the rest, and every ``rewrite_every``
-    batches the table is stored fully folded again.
+def upsert(
+    table: Table, changes: DataFrame, key: Column, merge: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    """Rewrite the partitions that the changes touch with what ``merge`` makes of their rows and the changes.
+
+    The table is partitioned by a hash of the key, which all rows that ``merge`` combines must share.
+    A partition's rows name the batch that wrote them, so a replay skips the partitions it has done.
     """
+    part = F.pmod(F.hash(key), F.lit(_part_count(table)))
+    rows, touched = changes, set(changes.agg(F.collect_set(part)).first()[0])
+    if table.exists():
+        stored = table.read().where(F.col(PART).isin(touched))
+        touched -= set(stored.where(F.col(_BATCH) >= batch_id).agg(F.collect_set(PART)).first()[0])
+        rows = changes.unionByName(stored.drop(PART, _BATCH), allowMissingColumns=True).where(part.isin(touched))
+    elif not touched:
+        # A first batch without changes still makes the table, with one empty partition.
+        touched = {0}
+    if touched:
+        merged = merge(rows).withColumns({_BATCH: F.lit(batch_id).cast("long"), PART: part})
+        table.replace_partitions(merged.hint("rebalance", PART), PART, touched)
 
-    table: Table
-    fold: Callable[[DataFrame], DataFrame]
-    rewrite_every: int = 32
 
-    def read(self) -> DataFrame:
-        """The table as of its last batch."""
-        return self.fold(self.table.read())
+def upserted_rows(table: Table) -> DataFrame:
+    """The rows that ``upsert`` stored, without its two columns."""
+    return table.read().drop(PART, _BATCH)
 
-    def add(self, folded: DataFrame, batch_id: int) -> int:
-        """Apply one batch's folded rows, once, and count the rows written."""
-        if (batch_id + 1) % self.rewrite_every or not self.table.exists():
-            return self.table.append(folded, batch_id=batch_id)
-        everything = folded.unionByName(self.table.read(folded.schema))
-        return self.table.overwrite(self.fold(everything), allow_empty=True, batch_id=batch_id)
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        """A writer that folds each distinct row of a stream into the table."""
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that is read several times; its files remain the way to recompute it."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
-        def apply(new_events: DataFrame, batch_id: int) -> None:
-            if not self.add(self.fold(new_events), batch_id):
-                # A batch that the table already holds must still run, so that its state is saved.
-                new_events.write.format("noop").mode("append").save()
 
-        return each_batch(first_arrivals(events), self.table, apply).outputMode("update")
+def _part_count(table: Table) -> int:
+    """The number of partitions that the table began with. With any other, keys would miss their rows."""
+    noted = table.work_folder / "parts"
+    if not noted.names():
+        (noted / str(stream_parts(table.spark))).make()
+    return int(noted.names()[0])

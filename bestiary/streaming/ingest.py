@@ -1,18 +1,17 @@
 """Streams that land documents, listing entries, current creatures and distinct payloads."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bestiary.functions.responses import is_good, is_not_found, is_success
 from bestiary.functions.text import is_filled
-from bestiary.operators.answers import latest_decisive
-from bestiary.operators.documents import decode_documents, in_layout_of
+from bestiary.operators.answers import latest_decisive, with_bodies
+from bestiary.operators.documents import TypedLayout, decode_documents
+from bestiary.operators.joins import prefilter
 from bestiary.operators.pages import entries
 from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW
-from bestiary.sources.tables import Table
 from bestiary.streaming.base import Stream
-from bestiary.streaming.batches import FoldedTable, each_batch, not_yet_in
+from bestiary.streaming.batches import cached, first_arrivals, not_yet_in, upsert, upserted_rows, within_ids_of
 
 _PAYLOAD_KEY = ["name", "body_sha256"]
 
@@ -22,11 +21,11 @@ class TypedRows(Stream):
 
     sources = (RAW,)
 
-    def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
-        return [each_batch(in_layout_of(self.table, decode_documents(raw)), self.table, self._append)]
+    def prepare(self, raw: DataFrame) -> DataFrame:
+        return TypedLayout.of(self.table).decode(raw)
 
-    def _append(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows, batch_id=batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch, batch_id=batch_id)
 
 
 class ListingEntries(Stream):
@@ -34,90 +33,79 @@ class ListingEntries(Stream):
 
     sources = (PAGE_LOG,)
 
-    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
-        pages = responses.where(is_success()).select("response_id", "run_no", "page_offset", "status", "body")
-        return [each_batch(pages, self.table, self._append)]
+    def prepare(self, responses: DataFrame) -> DataFrame:
+        return responses.where(is_success()).select("response_id", "run_no", "page_offset", "status", "body")
 
-    def _append(self, pages: DataFrame, batch_id: int) -> None:
-        # Ids rise with arrival, so the batch's range leaves out most of the stored files.
-        lowest, highest = pages.agg(F.min("response_id"), F.max("response_id")).first()
-        new = not_yet_in(self.table, pages, ["response_id"], among=F.col("response_id").between(lowest, highest))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        new = not_yet_in(self.table, batch, ["response_id"], among=within_ids_of(batch))
         self.table.append(entries(new, "response_id", "run_no", "page_offset"), batch_id=batch_id)
 
 
 class CurrentCreatures(Stream):
-    """The typed document of each requested name: a good response upserts it and a 404 deletes it.
+    """One typed row per live requested name: a good response upserts it and a 404 deletes it.
 
-    The latest request wins, not the latest arrival. Deleted names stay stored as markers, so that
-    an older response that lands late cannot revive them. Copies need no care; they change nothing.
+    The latest request wins, not the latest arrival. The side table ``deletions`` keeps each 404, so
+    that an older response that lands late cannot revive a name. Copies change nothing.
     """
 
     sources = (DETAIL_LOG,)
 
-    def __init__(self, table: Table):
-        super().__init__(table)
-        self._changes = FoldedTable(table, _latest_per_name)
+    def prepare(self, responses: DataFrame) -> DataFrame:
+        return responses.select("name", "response_id", "requested_at", "status", "body")
 
-    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
-        needed = responses.select("name", "response_id", "requested_at", "status", "body")
-        return [each_batch(needed, self.table, self._apply)]
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Choose before decoding, so that a name that is polled all day is decoded once per batch."""
+        deletions, source = self.table.side_table("deletions"), ["requested_name", "response_id", "requested_at"]
+        with cached(latest_decisive(batch).withColumnRenamed("name", "requested_name")) as chosen:
+            deletions.append(chosen.where(is_not_found()).select(source), batch_id=batch_id)
+            deleted = prefilter(deletions.read(), chosen.select("requested_name")).withColumn("is_gone", F.lit(True))
+            found = decode_documents(with_bodies(chosen.where(~is_not_found()), batch), text="body", keep=source)
+            with cached(found.unionByName(deleted, allowMissingColumns=True)) as changes:
+                upsert(self.table, changes, F.col("requested_name"), _live_rows, batch_id)
 
     def read(self) -> DataFrame:
         """``requested_name``, ``response_id``, ``requested_at`` and the 19 fields of each live name."""
-        return self._changes.read().where("NOT is_deleted").drop("is_deleted")
+        return upserted_rows(self.table)
 
-    def _apply(self, responses: DataFrame, batch_id: int) -> None:
-        """Choose before decoding, so that a name that is polled all day is decoded once per batch."""
-        chosen = latest_decisive(responses).withColumns(
-            {"is_deleted": is_not_found(), "data": F.when(~is_not_found(), F.col("body"))}
-        )
-        keep = [F.col("name").alias("requested_name"), "response_id", "requested_at", "is_deleted"]
-        self._changes.add(decode_documents(chosen, keep=keep), batch_id)
 
-
-def _latest_per_name(changes: DataFrame) -> DataFrame:
-    """A name has one change per batch. Unlike an aggregate, a window lets readers prune the columns."""
+def _live_rows(rows: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("requested_name").orderBy(F.desc("requested_at"), F.desc("response_id"))
-    return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    aged = rows.withColumn("age", F.row_number().over(newest_first))
+    return aged.where("age = 1 AND is_gone IS NULL").drop("age", "is_gone")
 
 
 class DistinctPayloads(Stream):
-    """Each distinct body of each name, stored once, with when and how often it was seen.
+    """Each distinct body of each name, stored once with ``name`` and ``body_sha256``.
 
-    One query fills the table with ``name``, ``body_sha256`` and ``body``. Another counts the
-    sightings in a side table, and never moves a body.
+    The side table ``sightings`` tells when and how often each was seen. A body is judged and hashed
+    once, and is shuffled only if it is new.
     """
 
     sources = (DETAIL_LOG,)
 
-    def __init__(self, table: Table):
-        super().__init__(table)
-        self._sightings = FoldedTable(table.side_table("sightings"), _sum_sightings)
-
-    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
+    def prepare(self, responses: DataFrame) -> DataFrame:
         answers = responses.where(is_filled("name") & is_success())
-        sightings = answers.where(is_good()).select(
+        return answers.select("response_id", "name", "requested_at", "status", "body")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        events = batch.where(is_good()).selectExpr(
             "response_id",
             "name",
-            _body_sha256(),
-            F.col("requested_at").alias("first_seen_at"),
-            F.col("requested_at").alias("last_seen_at"),
-            F.lit(1).cast("long").alias("n_responses"),
+            "sha2(body, 256) AS body_sha256",
+            "requested_at AS first_seen_at",
+            "requested_at AS last_seen_at",
+            "1L AS n_responses",
         )
-        bodies = answers.select("name", _body_sha256(), "status", "body")
-        return [each_batch(bodies, self.table, self._store_new_bodies), self._sightings.writer(sightings)]
+        sightings = first_arrivals(self.table.side_table("seen"), events, batch_id)
+        payloads = sightings.groupBy(*_PAYLOAD_KEY).agg(F.min("response_id").alias("response_id"))
+        with cached(not_yet_in(self.table, payloads, _PAYLOAD_KEY)) as new:
+            self.table.append(with_bodies(new, batch).drop("response_id"), batch_id=batch_id)
+        counted = self.table.side_table("sightings")
+        upsert(counted, sightings.drop("response_id"), F.col("name"), _sum_sightings, batch_id)
 
     def read(self) -> DataFrame:
         """Per ``name`` and ``body_sha256``: ``first_seen_at``, ``last_seen_at`` and ``n_responses``."""
-        return self._sightings.read()
-
-    def _store_new_bodies(self, answers: DataFrame, batch_id: int) -> None:
-        new = not_yet_in(self.table, answers, _PAYLOAD_KEY).where(is_good())
-        self.table.append(new.select(*_PAYLOAD_KEY, "body"), batch_id=batch_id)
-
-
-def _body_sha256() -> Column:
-    return F.sha2("body", 256).alias("body_sha256")
+        return upserted_rows(self.table.side_table("sightings"))
 
 
 def _sum_sightings(sightings: DataFrame) -> DataFrame:

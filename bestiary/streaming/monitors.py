@@ -2,17 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bestiary.functions.responses import is_fault, is_good, is_not_found
 from bestiary.functions.text import is_filled
-from bestiary.functions.time import HOUR, MINUTE, period_no, utc_hour
+from bestiary.functions.time import HOUR, MINUTE, period_no, utc_day, utc_hour
 from bestiary.operators.joins import match
 from bestiary.operators.pages import sightings
 from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG
 from bestiary.sources.tables import Table
 from bestiary.streaming.base import Stream
-from bestiary.streaming.batches import FoldedTable, cached, each_batch, not_yet_in
+from bestiary.streaming.batches import cached, first_arrivals, not_yet_in, upsert, upserted_rows
 
 _HOURLY_COUNTS = ["n_responses", "n_good", "n_not_found", "n_faults"]
 
@@ -22,13 +21,8 @@ class RequestHealth(Stream):
 
     sources = (DETAIL_LOG,)
 
-    def __init__(self, table: Table):
-        super().__init__(table)
-        # One row per hour is so little that every batch can store the table fully folded.
-        self._hours = FoldedTable(table, _sum_hours, rewrite_every=1)
-
-    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
-        figures = responses.select(
+    def prepare(self, responses: DataFrame) -> DataFrame:
+        return responses.select(
             "response_id",
             utc_hour("requested_at").alias("window_start"),
             F.lit(1).alias("n_responses"),
@@ -39,17 +33,20 @@ class RequestHealth(Stream):
             F.col("elapsed_ms").alias("total_elapsed_ms"),
             F.col("elapsed_ms").alias("max_elapsed_ms"),
         )
-        return [self._hours.writer(figures)]
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        figures = first_arrivals(self.table.side_table("seen"), batch, batch_id).drop("response_id")
+        upsert(self.table, figures, utc_day("window_start"), _sum_hours, batch_id)
 
     def read(self) -> DataFrame:
         """One row per hour with responses, the still open one included."""
-        mean = F.try_divide("total_elapsed_ms", "n_timed").alias("mean_elapsed_ms")
-        return self._hours.read().select("window_start", *_HOURLY_COUNTS, mean, "max_elapsed_ms")
+        return self.table.read().select("window_start", *_HOURLY_COUNTS, "mean_elapsed_ms", "max_elapsed_ms")
 
 
 def _sum_hours(figures: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in [*_HOURLY_COUNTS, "n_timed", "total_elapsed_ms"]]
-    return figures.groupBy("window_start").agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms"))
+    hours = figures.groupBy("window_start").agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms"))
+    return hours.withColumn("mean_elapsed_ms", F.try_divide("total_elapsed_ms", "n_timed"))
 
 
 class FailureBursts(Stream):
@@ -63,17 +60,19 @@ class FailureBursts(Stream):
     def __init__(self, table: Table, gap_seconds: int = 10 * MINUTE):
         super().__init__(table)
         self._gap_seconds = gap_seconds
-        self._bursts = FoldedTable(table, self._merge)
 
-    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
-        failures = responses.where(F.isnotnull("name") & ~is_good()).selectExpr(
+    def prepare(self, responses: DataFrame) -> DataFrame:
+        return responses.where(F.isnotnull("name") & ~is_good()).selectExpr(
             "response_id", "name", "requested_at AS burst_start", "requested_at AS burst_end", "1L AS n_failures"
         )
-        return [self._bursts.writer(failures)]
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        failures = first_arrivals(self.table.side_table("seen"), batch, batch_id).drop("response_id")
+        upsert(self.table, failures, F.col("name"), self._merge, batch_id)
 
     def read(self) -> DataFrame:
         """``name``, ``burst_start``, ``burst_end`` and ``n_failures`` of every burst so far."""
-        return self._bursts.read()
+        return upserted_rows(self.table)
 
     def _merge(self, bursts: DataFrame) -> DataFrame:
         """Join the intervals that lie within the gap of each other.
@@ -111,13 +110,12 @@ class ListingFetches(Stream):
         self._events = table.side_table("events")
         self._window_seconds = window_seconds
 
-    def writers(self, page_responses: DataFrame, detail_responses: DataFrame) -> list[DataStreamWriter]:
+    def prepare(self, page_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
         listed = sightings(page_responses)
         fetched = detail_responses.where(is_filled("name") & is_good()).select(listed.columns)
-        events = listed.withColumn("is_fetch", F.lit(False)).union(fetched.withColumn("is_fetch", F.lit(True)))
-        return [each_batch(events, self.table, self._apply)]
+        return listed.withColumn("is_fetch", F.lit(False)).union(fetched.withColumn("is_fetch", F.lit(True)))
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             is_near = self._within_reach_of(batch)
             new = not_yet_in(self._events, batch, batch.columns, among=is_near)

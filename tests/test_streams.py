@@ -2,17 +2,17 @@
 
 import json
 from functools import partialmethod
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from bestiary.schemas import DOCUMENT
-from bestiary.settings import SHUFFLE_PARTITIONS, overridden
-from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW, Lake
+from bestiary.settings import STREAM_PARTS, overridden
+from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, RAW
 from bestiary.sources.tables import Table
 from bestiary.streaming.backfill import backfill
-from bestiary.streaming.batches import FoldedTable
 from bestiary.streaming.ingest import CurrentCreatures, DistinctPayloads, ListingEntries, TypedRows
 from bestiary.streaming.monitors import FailureBursts, ListingFetches, RequestHealth
 from tests import brute_force
@@ -46,7 +46,7 @@ def deliver_and_crash(deliver, monkeypatch):
             return n_rows
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            for write in (Table.append, Table.overwrite):
+            for write in (Table.append, Table.replace_partitions):
                 patch.setattr(Table, write.__name__, partialmethod(write_then_crash, write))
             deliver(stream, **arrivals)
         assert not stream.table.spark.streams.active
@@ -83,7 +83,15 @@ def test_a_late_response_neither_overwrites_nor_revives(deliver, out):
     assert current.read().columns[3:] == DOCUMENT.names
 
 
-@pytest.mark.parametrize("after_writes", [0, 1, 2])
+def test_the_stored_table_holds_one_row_per_live_name_even_if_the_setting_changes(deliver, out):
+    current = CurrentCreatures(out.table("current"))
+    deliver(current, **{DETAIL_LOG: [detail(number, name) for number, name in enumerate("abc")]})
+    with overridden(out.spark, {STREAM_PARTS: 97}):
+        deliver(current, **{DETAIL_LOG: [detail(3, "a"), detail(4, "b", 404)]})
+    assert_same_rows(pq.read_table(current.table.path, columns=["requested_name", "id"]), [("a", 3), ("c", 2)])
+
+
+@pytest.mark.parametrize("after_writes", [0, 1, 2, 3])
 def test_each_payload_is_stored_once_wherever_the_stream_crashed(deliver, deliver_and_crash, out, after_writes):
     payloads, compact, spaced = DistinctPayloads(out.table("payloads")), '{"id":1}', json.dumps({"id": 1})
     rows = [detail(number, "a", body=body) for number, body in enumerate([compact, compact, compact, spaced])]
@@ -103,7 +111,7 @@ def test_a_late_response_updates_its_own_hour(deliver, out):
     assert_same_rows(health.read(), [(at(0), 2, 1, 1, 0, 20.0, 30), last_hour])
 
 
-@pytest.mark.parametrize("after_writes", [0, 1])
+@pytest.mark.parametrize("after_writes", [0, 1, 2])
 def test_a_response_is_counted_once_wherever_the_stream_crashed(deliver, deliver_and_crash, out, after_writes):
     health, rows = RequestHealth(out.table("health")), [detail(number, "a") for number in range(3)]
     deliver(health, **{DETAIL_LOG: rows[:1]})
@@ -112,17 +120,30 @@ def test_a_response_is_counted_once_wherever_the_stream_crashed(deliver, deliver
     assert_same_rows(health.read().select("n_responses"), [(3,)])
 
 
-def test_a_backfill_streams_a_table_of_several_files_where_it_lies(spark, tmp_path, out):
-    for number in range(3):
-        rows = [detail(number, "a"), detail(9, "a", 404)]
-        write_rows(tmp_path / "lake" / f"{DETAIL_LOG}.parquet" / f"{number}.parquet", DETAIL_LOG, rows)
-    health = RequestHealth(out.table("health"))
-    with overridden(spark, {SHUFFLE_PARTITIONS: 20_000}):
-        settings = spark.conf.getAll
-        result = backfill(health, Lake(spark, str(tmp_path / "lake")))
-        assert spark.conf.getAll == settings
-    assert_same_rows(result, [(at(0), 4, 3, 1, 0, 10.0, 10)])
-    assert len(health.table.superseded_paths() + health.table.current_paths()) == 3
+def test_a_backfill_streams_a_growing_table_where_it_lies_and_takes_each_row_once(spark, out):
+    typed = TypedRows(out.table("typed"))
+    documents = spark.range(9, numPartitions=9).selectExpr("to_json(struct(id)) AS data")
+    out.table(RAW).append(documents.limit(1))
+    assert backfill(typed, out).count() == 1
+    out.table(RAW).append(documents)
+    for _ in range(2):
+        assert_same_rows(backfill(typed, out, n_batches=2).select("id"), [(0,), *[(n,) for n in range(9)]])
+    work_folder = Path(typed.table.work_folder.path)
+    assert len(list(work_folder.glob("batches/*"))) > 2 and not list(work_folder.rglob("*.parquet"))
+
+
+def test_a_backfill_of_one_file_that_is_stopped_and_repeated_takes_each_row_once(lake_of, out):
+    class StopsInSecondBatch(TypedRows):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            if batch_id:
+                raise OSError("made-up crash")
+
+    lake = lake_of(raw_details=[{"data": json.dumps({"id": number})} for number in range(30)])
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        backfill(StopsInSecondBatch(out.table("typed")), lake)
+    for _ in range(2):
+        assert_same_rows(backfill(TypedRows(out.table("typed")), lake).select("id"), [(n,) for n in range(30)])
 
 
 def test_a_late_failure_joins_two_bursts(deliver, out):
@@ -131,6 +152,7 @@ def test_a_late_failure_joins_two_bursts(deliver, out):
     deliver(bursts, **{DETAIL_LOG: [*failures[:3], detail(9, "a")]})
     assert bursts.read().count() == 3
     deliver(bursts, **{DETAIL_LOG: failures[2:]})
+    assert_same_rows(pq.read_table(bursts.table.path, columns=["name", "n_failures"]), [("a", 3), ("a", 1)])
     assert_same_rows(bursts.read(), [("a", at(0), at(20), 3), ("a", at(30.001), at(30.001), 1)])
 
 
@@ -144,11 +166,3 @@ def test_sightings_and_fetches_match_whichever_arrives_first(deliver, deliver_an
     deliver_and_crash(lag, after_writes, **{PAGE_LOG: pages[:1], DETAIL_LOG: of_b})
     deliver(lag, **{PAGE_LOG: pages, DETAIL_LOG: of_a + of_b})
     assert_same_rows(lag.read().select("page_response_id", "detail_response_id"), [(1, 1), (1, 2), (2, 7)])
-
-
-def test_rewriting_a_folded_table_changes_no_figure(spark, out):
-    sums = FoldedTable(out.table("sums"), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), rewrite_every=3)
-    for batch_id in [0, 1, 1, 2, 2, 3]:
-        sums.add(spark.range(batch_id + 1).withColumn("n", F.lit(1).cast("long")), batch_id)
-    assert_same_rows(sums.read(), [(0, 4), (1, 3), (2, 2), (3, 1)])
-    assert len(sums.table.current_paths()) == 2
