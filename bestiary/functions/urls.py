@@ -8,10 +8,11 @@ from bestiary.functions.text import percent_encode
 # The collection that reports name unless they are given another.
 COLLECTION_URL = "https://catalog.example/api/v2/creature/"
 
-# The default walk. The last offset is inclusive and bounds offsets, not rows: it gives the four
-# pages at 0, 60, 120 and 180.
 PAGE_SIZE = 60
-LAST_OFFSET = 200
+
+# Where a trial walk ends. The last offset is inclusive and bounds offsets, not rows: it gives the
+# four pages at 0, 60, 120 and 180.
+TRIAL_LAST_OFFSET = 200
 
 # A link to another resource, such as /move/12/: its kind and its number.
 RESOURCE_URL = r"\A/([^/]+)/([0-9]{1,18})/\z"

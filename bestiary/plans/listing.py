@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,9 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from bestiary.functions.responses import page_problem
 from bestiary.functions.text import is_filled
-from bestiary.functions.urls import LAST_OFFSET, PAGE_SIZE
+from bestiary.functions.urls import PAGE_SIZE
 from bestiary.operators.answers import latest
-from bestiary.operators.pages import entries, open_pages
+from bestiary.operators.pages import entries, latest_pages, open_pages, with_unrecorded_pages
 from bestiary.schemas import BOOLEAN, INT, LISTING, LONG, STRING, TIMESTAMP, struct
 from bestiary.sources.catalog import Catalog
 from bestiary.sources.scratch import measured_checkpoint, staged
@@ -23,7 +22,7 @@ log = logging.getLogger(__name__)
 
 MAX_LOGGED_PAGES = 100
 
-_OFFER = struct(run_no=INT, rows_offered=LONG, written=BOOLEAN)
+_OFFER = struct(run_no=INT, rows_offered=LONG, written=BOOLEAN, rows_after=LONG, names_after=LONG)
 _MERGED_LISTING = struct(
     name=STRING,
     url=STRING,
@@ -42,14 +41,11 @@ class ListingReport:
     n_rows: int
 
 
-def answered_pages(
-    catalog: Catalog, page_size: int = PAGE_SIZE, last_offset: int | None = LAST_OFFSET
-) -> DataFrame:
+def answered_pages(catalog: Catalog, page_size: int = PAGE_SIZE, last_offset: int | None = None) -> DataFrame:
     """The opened latest answer for each offset of the walk; a failed page does not end the walk."""
     if page_size < 1:
         raise ValueError("the page size must be at least 1")
-    responses = catalog.page_responses(page_size, last_offset)
-    return open_pages(latest(responses, ["page_offset"], "status", "error", "body"))
+    return latest_pages(catalog.page_responses(page_size, last_offset))
 
 
 def load_listing(
@@ -57,29 +53,29 @@ def load_listing(
     destination: Table,
     *,
     page_size: int = PAGE_SIZE,
-    last_offset: int | None = LAST_OFFSET,
+    last_offset: int | None = None,
     max_loss: float = 1,
     page_report: Table | None = None,
 ) -> ListingReport:
-    """Replace the listing with the entries of the pages up to ``last_offset``, or of all for None.
+    """Replace the listing with the entries of all pages, or of those up to ``last_offset``.
 
-    Failed pages are logged and skipped. If no entry is left, this raises ``EmptyLoadError`` before
-    the destination is touched, and ``ShortLoadError`` if a greater share of the pages than
-    ``max_loss`` failed. The log has a line for each of the first pages, failed ones first;
-    ``page_report`` gets a row for every page.
+    Pages that failed or were never recorded are logged and skipped. If no entry is left, this raises
+    ``EmptyLoadError`` before the destination is touched, and ``ShortLoadError`` if a greater share of
+    the pages than ``max_loss`` was skipped. Every page gets a row in ``page_report``, by default the
+    destination's side table of that name; the log repeats the first of them, failed ones first.
     """
     answers = answered_pages(catalog, page_size, last_offset).withColumn("problem", page_problem())
     pages, totals = measured_checkpoint(
         answers.select("page_offset", "status", "error", "problem", "n_entries", "results"),
-        n_pages=F.count("*"),
-        n_failed_pages=F.count("problem"),
+        last_offset=F.max("page_offset"),
+        n_loaded=F.count("results"),
         n_rows=F.zeroifnull(F.sum("n_entries")),
     )
-    report, outcomes = ListingReport(**totals), pages.drop("results")
-    _log_pages(outcomes)
+    n_pages = 0 if totals["last_offset"] is None else totals["last_offset"] // page_size + 1
+    report = ListingReport(n_pages, n_pages - totals["n_loaded"], totals["n_rows"])
+    outcomes = with_unrecorded_pages(pages.drop("results"), page_size, totals["last_offset"])
+    _report_pages(outcomes, page_report or destination.side_table("page_report"))
     log.info("listing: %d pages, %d failed, %d rows", report.n_pages, report.n_failed_pages, report.n_rows)
-    if page_report:
-        page_report.overwrite(outcomes, allow_empty=True)
     if not report.n_rows:
         raise EmptyLoadError(f"{report.n_pages} pages gave no entries; {destination.path} is kept")
     if report.n_failed_pages / report.n_pages > max_loss:
@@ -88,8 +84,11 @@ def load_listing(
     return report
 
 
-def _log_pages(outcomes: DataFrame) -> None:
-    failed_first = outcomes.orderBy(F.isnull("problem"), "page_offset")
+def _report_pages(outcomes: DataFrame, page_report: Table) -> None:
+    problem = F.when(F.isnull("n_entries"), "unrecorded").otherwise(F.col("problem"))
+    outcomes = outcomes.withColumn("problem", problem).fillna({"n_entries": 0})
+    page_report.overwrite(outcomes, allow_empty=True, allow_new_schema=True)
+    failed_first = page_report.read(outcomes.schema).orderBy(F.isnull("problem"), "page_offset")
     for page in failed_first.limit(MAX_LOGGED_PAGES).collect():
         if page.problem:
             log.warning("page %d failed: %s (%s)", page.page_offset, page.problem, page.error or page.status)
@@ -105,7 +104,7 @@ def replay_listing_runs(responses: DataFrame, table: Table) -> DataFrame:
     the table then held.
     """
     pages = open_pages(latest(responses, ["run_no", "page_offset"], "status", "body"))
-    offers, contents = [], []
+    offers = []
     with staged(pages.select("run_no", "results"), partition_by=["run_no"]) as loads:
         for (run_no,) in sorted(loads.select("run_no").distinct().collect()):
             try:
@@ -113,15 +112,9 @@ def replay_listing_runs(responses: DataFrame, table: Table) -> DataFrame:
             except EmptyLoadError as refusal:
                 log.warning("run %d: %s", run_no, refusal)
                 n_rows = 0
-            offers.append({"run_no": run_no, "rows_offered": n_rows, "written": n_rows > 0})
-            contents.append(table.read(LISTING).withColumn("run_no", F.lit(run_no)))
-
-    # Each read is a snapshot, so one job can count what the table held after every run.
-    nothing = table.read(LISTING).withColumn("run_no", F.lit(0)).limit(0)
-    held = reduce(DataFrame.union, contents, nothing).groupBy("run_no")
-    after = held.agg(F.count("*").alias("rows_after"), F.count_distinct("name").alias("names_after"))
-    outcomes = table.spark.createDataFrame(pa.Table.from_pylist(offers, to_arrow_schema(_OFFER)))
-    return outcomes.join(after, "run_no", "left").fillna(0)
+            held = table.read(LISTING).agg(F.count("*"), F.count_distinct("name")).first()
+            offers.append(dict(zip(_OFFER.names, (run_no, n_rows, n_rows > 0, *held))))
+    return table.spark.createDataFrame(pa.Table.from_pylist(offers, to_arrow_schema(_OFFER)))
 
 
 def merge_listing(responses: DataFrame, table: Table) -> int:

@@ -6,13 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.urls import LAST_OFFSET, PAGE_SIZE
+from bestiary.functions.urls import PAGE_SIZE
+from bestiary.plans.audit import WitnessedCatalog, page_audit
 from bestiary.plans.details import load_details
 from bestiary.plans.listing import load_listing
 from bestiary.plans.typed import load_typed
 from bestiary.schemas import INT, LONG, STRING, struct
 from bestiary.sources.catalog import Catalog
-from bestiary.sources.lake import LISTING, RAW, TYPED, Lake
+from bestiary.sources.lake import LISTING, PAGE_REPORT, RAW, TYPED, Lake
+from bestiary.sources.tables import ShortLoadError, Table
 
 log = logging.getLogger(__name__)
 
@@ -27,15 +29,29 @@ def refresh(
     lake: Lake,
     *,
     page_size: int = PAGE_SIZE,
-    last_offset: int | None = LAST_OFFSET,
+    last_offset: int | None = None,
     max_loss: float = 1,
+    audit: Table | None = None,
 ) -> dict[str, int]:
     """Run the three loads in order and give each stage's row count.
 
     An extraction that is empty, or that loses a greater share than ``max_loss``, raises. That stops
-    the chain and keeps its table and the later ones.
+    the chain and keeps its table and the later ones. Either way, the lake's page report lists what
+    every page gave, and ``audit`` is replaced with how much of that reached the later tables.
     """
-    return {stage: run() for stage, run in _stages(catalog, lake, page_size, last_offset, max_loss).items()}
+    witness = WitnessedCatalog(catalog)
+
+    def write_audit() -> None:
+        if audit:
+            audit.overwrite(page_audit(witness.pages, witness.details, page_size), allow_empty=True)
+
+    try:
+        counts = {stage: run() for stage, run in _stages(witness, lake, page_size, last_offset, max_loss).items()}
+    except ShortLoadError:
+        write_audit()
+        raise
+    write_audit()
+    return counts
 
 
 def resumable_refresh(
@@ -44,12 +60,12 @@ def resumable_refresh(
     refresh_id: str,
     *,
     page_size: int = PAGE_SIZE,
-    last_offset: int | None = LAST_OFFSET,
+    last_offset: int | None = None,
     max_loss: float = 1,
 ) -> DataFrame:
     """Refresh the lake, skipping the stages that an earlier start with this id finished.
 
-    A stage enters the journal only after its table is published. A stop between the two repeats the
+    A stage enters the journal only after its table is in place. A stop between the two repeats the
     stage, which overwrites its table, so rows are neither lost nor doubled. Gives each ``stage``
     with ``finished_in_start`` and ``n_rows``.
     """
@@ -79,7 +95,7 @@ def _stages(
     catalog: Catalog, lake: Lake, page_size: int, last_offset: int | None, max_loss: float
 ) -> dict[str, Callable[[], int]]:
     listing, raw, typed = lake.table(LISTING), lake.table(RAW), lake.table(TYPED)
-    walk = {"page_size": page_size, "last_offset": last_offset}
+    walk = {"page_size": page_size, "last_offset": last_offset, "page_report": lake.table(PAGE_REPORT)}
     return {
         "listing": lambda: load_listing(catalog, listing, max_loss=max_loss, **walk).n_rows,
         "details": lambda: load_details(listing, catalog, raw, max_loss=max_loss).n_rows,

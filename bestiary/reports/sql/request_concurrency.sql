@@ -3,8 +3,8 @@ WITH pooled AS (
     UNION ALL
     SELECT 'details', epoch_us(requested_at) AS sent, elapsed_ms FROM detail_log
 ), steps AS (
-    SELECT unnest([sent, sent + 1000 * elapsed_ms::BIGINT]) AS instant, unnest([1, -1]) AS step
-    FROM pooled WHERE elapsed_ms > 0
+    SELECT unnest([sent, sent + greatest(1000 * elapsed_ms::BIGINT, 1)]) AS instant, unnest([1, -1]) AS step
+    FROM pooled
 )
 SELECT to_timestamp(floor(instant / 3600000000) * 3600) AS hour_start, count(*) AS n_requests,
     max(in_flight)::BIGINT AS peak_in_flight

@@ -112,10 +112,11 @@ def requests_in_flight(page_responses: DataFrame, detail_responses: DataFrame) -
     """Per UTC hour: the requests sent, and the most that were in flight as one of them was sent.
 
     This checks a cap on concurrent requests. Each request adds one at its start and takes one away
-    at its end, so no two requests are ever compared. Those without a duration are left out.
+    at its end, so no two requests are ever compared. One without a duration is in flight for just
+    the instant at which it is sent.
     """
-    facts = {"start": F.unix_micros("requested_at"), "length": F.col("elapsed_ms").cast("long") * 1000}
-    requests = _pooled(page_responses, detail_responses, **facts).where("length > 0")
+    length = F.greatest(F.col("elapsed_ms").cast("long") * 1000, F.lit(1))
+    requests = _pooled(page_responses, detail_responses, start=F.unix_micros("requested_at"), length=length)
     steps = requests.selectExpr("stack(2, start, 1, start + length, -1) AS (instant, step)")
     instants = steps.groupBy("instant").agg(F.sum("step").alias("change"), F.expr("count_if(step = 1) AS n_sent"))
     sending = running_sum(instants, "change", "in_flight", order=["instant"]).where("n_sent > 0")

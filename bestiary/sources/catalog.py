@@ -30,9 +30,12 @@ class RecordedCatalog:
     lake: Lake
 
     def page_responses(self, page_size: int, last_offset: int | None) -> DataFrame:
-        offset = F.col("page_offset")
-        starts_a_page = (offset >= 0) & (offset % page_size == 0)
-        walked = self.lake.page_responses().where(starts_a_page)
+        """Raises ``ValueError`` unless the log's pages are mostly of this size: another skips or repeats entries."""
+        responses, offset = self.lake.page_responses(), F.col("page_offset")
+        recorded_size = responses.agg(F.mode("page_limit", deterministic=True)).first()[0]
+        if recorded_size not in (None, page_size):
+            raise ValueError(f"the log holds pages of {recorded_size} entries, not of {page_size}")
+        walked = responses.where((offset >= 0) & (offset % page_size == 0))
         return walked if last_offset is None else walked.where(offset <= last_offset)
 
     def detail_responses(self, names: DataFrame) -> DataFrame:

@@ -1,19 +1,17 @@
 """Send one GET request per row from the executors, and keep every attempt."""
 
-import gzip
 import itertools
 import logging
 import random
 import time
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 from http.client import HTTPException
-from urllib.error import HTTPError
-from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,15 +21,12 @@ from pyspark.sql.types import StructField, StructType
 
 from bestiary.functions.responses import FIRST_ERROR, FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
 from bestiary.schemas import EXCHANGE, LONG
+from bestiary.sources.transport import Answer, HttpTransport, Transport
 
 log = logging.getLogger(__name__)
 
-# Takes a URL and a timeout in seconds. Gives the status and body, or raises if there is no answer.
-Transport = Callable[[str, float], tuple[int, str]]
-
 MAX_REQUESTS = 3
 
-_HEADERS = {"Accept": "application/json", "Accept-Encoding": "gzip", "User-Agent": "bestiary"}
 _NO_ANSWER = (OSError, HTTPException, EOFError, zlib.error)
 _URLS_PER_BATCH = 256
 
@@ -45,6 +40,7 @@ class RequestPolicy:
     timeout_seconds: float = 10.0
     max_requests: int = MAX_REQUESTS
     backoff_seconds: float = 0.5
+    max_pause_seconds: float = 60.0
     requests_per_wave: int = 250_000
 
     def __post_init__(self) -> None:
@@ -52,24 +48,12 @@ class RequestPolicy:
             raise ValueError("concurrency, threads, and requests per key and per wave must be at least 1")
 
 
-def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
-    """The default transport. An error status is an answer like any other."""
-    try:
-        response = urlopen(Request(url, headers=_HEADERS), timeout=timeout_seconds)
-    except HTTPError as refusal:
-        response = refusal
-    with response:
-        body = response.read()
-        if response.headers.get("Content-Encoding") == "gzip":
-            body = gzip.decompress(body)
-        return response.status, body.decode("utf-8-sig", "replace")
-
-
-def fetch(requests: DataFrame, policy: RequestPolicy, transport: Transport = http_get) -> DataFrame:
+def fetch(requests: DataFrame, policy: RequestPolicy, transport: Transport | None = None) -> DataFrame:
     """Request each row's ``url``, again after a fault, and give the row once per attempt.
 
     Each attempt has a unique ``exchange_no``. The number of tasks times their threads caps the
     concurrent requests. Every action on the result sends the requests anew, so store it first.
+    Unless another transport is given, they go over HTTP.
     """
     schema = StructType([*requests.schema.fields, *EXCHANGE.fields, StructField("exchange_no", LONG)])
     arrow_schema = to_arrow_schema(schema)
@@ -77,9 +61,9 @@ def fetch(requests: DataFrame, policy: RequestPolicy, transport: Transport = htt
     n_tasks = policy.max_concurrent // n_threads
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        send = partial(_attempts, policy=policy, transport=transport)
         numbers = itertools.count(TaskContext.get().partitionId(), n_tasks)
-        with ThreadPoolExecutor(n_threads) as pool:
+        with closing(HttpTransport()) as network, ThreadPoolExecutor(n_threads) as pool:
+            send = partial(_attempts, policy=policy, transport=transport or network)
             for batch in batches:
                 for start in range(0, len(batch), _URLS_PER_BATCH):
                     answered = pool.map(send, batch.slice(start, _URLS_PER_BATCH).to_pylist())
@@ -90,11 +74,12 @@ def fetch(requests: DataFrame, policy: RequestPolicy, transport: Transport = htt
 
 
 def _attempts(request: dict, policy: RequestPolicy, transport: Transport) -> list[dict]:
-    """Ask until the answer is no fault, pausing twice as long, with jitter, before each new attempt."""
+    """Ask until the answer is no fault. Each pause is twice as long, with jitter, or as long as the service asks."""
     attempts = []
     for attempt in range(1, policy.max_requests + 1):
         if attempts:
-            time.sleep(policy.backoff_seconds * 2 ** (attempt - 2) * random.uniform(1, 2))
+            backoff = policy.backoff_seconds * 2 ** (attempt - 2) * random.uniform(1, 2)
+            time.sleep(min(max(backoff, attempts[-1].get("retry_after_seconds", 0)), policy.max_pause_seconds))
         exchange = _exchange(request["url"], policy.timeout_seconds, transport)
         attempts.append({**request, **exchange, "attempt": attempt})
         status = exchange.get("status")
@@ -108,8 +93,8 @@ def _attempts(request: dict, policy: RequestPolicy, transport: Transport) -> lis
 def _exchange(url: str, timeout_seconds: float, transport: Transport) -> dict:
     requested_at, started = datetime.now(timezone.utc), time.monotonic()
     try:
-        status, body = transport(url, timeout_seconds)
-        outcome = {"status": status, "body": body, "elapsed_ms": int(1000 * (time.monotonic() - started))}
+        outcome = Answer(*transport(url, timeout_seconds))._asdict()
     except _NO_ANSWER as error:
         outcome = {"error": f"{type(error).__name__}: {error}"}
-    return {**outcome, "requested_at": requested_at, "landed_at": datetime.now(timezone.utc)}
+    times = {"requested_at": requested_at, "elapsed_ms": int(1000 * (time.monotonic() - started))}
+    return {**outcome, **times, "landed_at": datetime.now(timezone.utc)}

@@ -18,6 +18,7 @@ LISTING = "catalog_listing"
 RAW = "raw_details"
 TYPED = "typed_creatures"
 RESOURCES = "named_resources"
+PAGE_REPORT = "page_report"
 
 SCHEMAS = {
     PAGE_LOG: schemas.PAGE_RESPONSE,

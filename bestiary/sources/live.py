@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.responses import is_fault
 from bestiary.functions.urls import detail_url, page_url
-from bestiary.operators.pages import catalog_size, open_pages
-from bestiary.sources.http import RequestPolicy, Transport, fetch, http_get
+from bestiary.operators.pages import open_pages
+from bestiary.sources.http import RequestPolicy, Transport, fetch
 from bestiary.sources.lake import DETAIL_LOG, PAGE_LOG, SCHEMAS, Lake
 from bestiary.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
 
+class UnknownEndError(RuntimeError):
+    """A walk over the whole catalog could not find out where the catalog ends."""
+
+
 @dataclass(frozen=True)
 class LiveCatalog:
     """Asks the service from the executors and records every answer in the lake's response logs.
@@ -32,15 +36,20 @@ class LiveCatalog:
     lake: Lake
     collection_url: str
     policy: RequestPolicy = RequestPolicy()
-    transport: Transport = http_get
+    transport: Transport | None = None
     continue_run: bool = False
+    max_failed_pages: int = 100
 
     def __post_init__(self) -> None:
         if not self.collection_url.endswith("/"):
             raise ValueError(f"the collection's URL must end in a slash: {self.collection_url}")
 
     def page_responses(self, page_size: int, last_offset: int | None) -> DataFrame:
-        """Without a last offset, the walk goes as far as the greatest size that any page reports."""
+        """Without a last offset, the walk goes as far as the greatest size that any page reports.
+
+        While no page reports a size, it goes on in growing waves until a page is empty. It raises
+        ``UnknownEndError`` if it meets ``max_failed_pages`` in a row instead.
+        """
         run_no = self._greatest(PAGE_LOG, "run_no") + 1
         offsets = range(0, (last_offset or 0) + 1, page_size)
         while True:
@@ -53,7 +62,8 @@ class LiveCatalog:
             responses = self._recorded(PAGE_LOG, run_no)
             if last_offset is not None:
                 return responses
-            offsets = range(offsets[-1] + page_size, catalog_size(open_pages(responses)), page_size)
+            onward = offsets[-1] + page_size
+            offsets = range(onward, self._end_of_next_wave(open_pages(responses), onward, page_size), page_size)
             if not offsets:
                 return responses
 
@@ -72,6 +82,21 @@ class LiveCatalog:
         """One wave of requests with their answers, a row per attempt."""
         return fetch(requests, self.policy, self.transport)
 
+    def _end_of_next_wave(self, pages: DataFrame, onward: int, page_size: int) -> int:
+        """The offset before which the next wave stops. All offsets before ``onward`` have been asked for."""
+        size, reached, last_empty = pages.selectExpr(
+            "coalesce(max(count), -1)",
+            "coalesce(max(page_offset) FILTER (WHERE n_entries > 0) + 1, 0)",
+            "coalesce(max(page_offset) FILTER (WHERE size(results) = 0), -1)",
+        ).first()
+        if size >= reached:
+            return size
+        if last_empty >= reached:
+            return onward
+        if onward - reached >= self.max_failed_pages * page_size:
+            raise UnknownEndError(f"no page before offset {onward} tells where {self.collection_url} ends")
+        return 4 * onward
+
     def _record(self, requests: DataFrame, n_requests: int, log_name: str, run_no: int) -> None:
         last_id = self._greatest(log_name, "response_id")
         n_waves = math.ceil(n_requests / self.policy.requests_per_wave)

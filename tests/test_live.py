@@ -2,22 +2,23 @@
 
 import gzip
 import json
+import logging
 import time
 from dataclasses import replace
-from email.message import Message
-from io import BytesIO
-from urllib.error import HTTPError, URLError
+from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import unquote
-from urllib.response import addinfourl
 
 import pytest
 from pyspark import TaskContext
 
+from bestiary.plans.listing import load_listing
 from bestiary.plans.refresh import refresh
-from bestiary.sources import http
-from bestiary.sources.http import RequestPolicy, fetch, http_get
-from bestiary.sources.lake import DETAIL_LOG
-from bestiary.sources.live import LiveCatalog
+from bestiary.reports.traffic import requests_in_flight
+from bestiary.sources import transport
+from bestiary.sources.http import RequestPolicy, fetch
+from bestiary.sources.lake import DETAIL_LOG, LISTING
+from bestiary.sources.live import LiveCatalog, UnknownEndError
 from tests.support import assert_same_rows, detail, rows_of
 
 COLLECTION = "https://catalog.example/creature/"
@@ -64,7 +65,7 @@ def test_requests_overlap_but_never_beyond_the_cap(spark):
 def test_a_live_refresh_asks_for_each_page_and_name_once(out):
     names = ["a", "a", "b/c d?", "é", "gone", " ", None]
     catalog = LiveCatalog(out, COLLECTION, QUICK, service(names, first_page_count=3))
-    assert refresh(catalog, out, page_size=2, last_offset=None) == {"listing": 7, "details": 4, "typed": 4}
+    assert refresh(catalog, out, page_size=2) == {"listing": 7, "details": 4, "typed": 4}
     assert_same_rows(out.creatures().select("name"), [(name,) for name in names[:4]])
     assert_same_rows(out.page_responses().select("page_offset"), [(0,), (2,), (4,), (6,)])
     assert_same_rows(out.detail_responses().select("name"), [(name,) for name in names[1:5]])
@@ -78,13 +79,14 @@ def test_each_walk_is_a_new_run_with_ids_of_its_own(out):
     assert out.page_responses().select("response_id").distinct().count() == 5
 
 
-def test_a_long_run_is_recorded_in_waves(spark, out):
+def test_a_long_run_is_recorded_in_waves(spark, out, caplog):
+    caplog.set_level(logging.INFO, "bestiary")
     catalog = LiveCatalog(out, COLLECTION, replace(QUICK, requests_per_wave=10), service([]))
     names = spark.range(30).selectExpr("string(id) AS name")
     responses = catalog.detail_responses(names)
     assert_same_rows(responses.select("name"), names)
     assert responses.select("response_id").distinct().count() == 30
-    assert len(out.table(DETAIL_LOG).current_paths()) == 3
+    assert caplog.text.count("of 3 recorded") == 3
 
 
 def test_a_task_that_dies_midway_loses_and_doubles_no_response(spark, out):
@@ -110,22 +112,83 @@ def test_a_continued_run_asks_only_for_the_names_that_are_not_settled(spark, lak
     assert_same_rows(responses.where("response_id > 4").select("name", "run_no"), [("old", 2), ("down", 2)])
 
 
-def test_the_default_transport_unpacks_compressed_bodies(monkeypatch):
-    packed = addinfourl(BytesIO(gzip.compress(b"{}")), {"Content-Encoding": "gzip"}, COLLECTION, 200)
-    monkeypatch.setattr(http, "urlopen", lambda request, timeout: packed)
-    assert http_get(COLLECTION, 1) == (200, "{}")
+@pytest.mark.parametrize("flaw", ["first page fails", "first page lacks a size", "no page has a size", "stale size"])
+def test_the_walk_finds_the_end_whatever_the_first_page_says(out, flaw):
+    sound = service([f"n{number}" for number in range(600)])
+
+    def answer(url, timeout_seconds):
+        envelope, is_first = json.loads(sound(url, timeout_seconds)[1]), url.endswith("offset=0")
+        if is_first and flaw == "first page fails":
+            raise TimeoutError("made-up silence")
+        if is_first or flaw == "no page has a size":
+            envelope["count"] = 0 if flaw == "stale size" else None
+        return 200, json.dumps(envelope)
+
+    report = load_listing(LiveCatalog(out, COLLECTION, QUICK, answer), out.table(LISTING))
+    assert (report.n_rows, report.n_failed_pages) == ((540, 1) if flaw == "first page fails" else (600, 0))
+
+
+def test_a_walk_that_cannot_find_the_end_raises(out):
+    def answer(url, timeout_seconds):
+        return (200, '{"results":[{"name":"a"}]}') if url.endswith("offset=0") else (503, "down")
+
+    with pytest.raises(UnknownEndError):
+        load_listing(LiveCatalog(out, COLLECTION, QUICK, answer, max_failed_pages=10), out.table(LISTING))
+
+
+def test_a_request_that_times_out_counts_as_in_flight(spark, lake_of, out):
+    def answer(url, timeout_seconds):
+        time.sleep(0.3)
+        raise TimeoutError("made-up silence")
+
+    catalog = LiveCatalog(out, COLLECTION, RequestPolicy(max_concurrent=2, max_requests=1), answer)
+    responses = catalog.detail_responses(spark.range(2).selectExpr("string(id) AS name"))
+    hours = requests_in_flight(lake_of().page_responses(), responses)
+    assert tuple(hours.selectExpr("sum(n_requests)", "max(peak_in_flight)").first()) == (2, 2)
+
+
+def test_a_retry_waits_as_long_as_the_service_asks_up_to_a_limit(spark):
+    policy = replace(QUICK, max_requests=2, max_pause_seconds=0.4)
+    attempts = fetch(spark.range(1).selectExpr("'busy' AS url"), policy, lambda url, timeout_seconds: (429, "", 3600))
+    first, second = sorted(row.requested_at for row in attempts.collect())
+    assert 0.4 <= (second - first).total_seconds() < 60
+
+
+@pytest.fixture
+def network(monkeypatch):
+    """Stands in for the sockets: it gives the queued ``answers``, and notes ``hosts`` connected to and ``targets``."""
+    state = SimpleNamespace(answers=[], hosts=[], targets=[])
+
+    def respond():
+        answer = state.answers.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        status, headers, body = answer
+        return SimpleNamespace(status=status, getheader=headers.get, read=lambda: body)
+
+    def connect(host, timeout):
+        state.hosts.append(host)
+        return Mock(request=lambda method, target, headers: state.targets.append(target), getresponse=respond)
+
+    monkeypatch.setitem(transport._CONNECTIONS, "https", connect)
+    return state
 
 
-def test_the_default_transport_reads_bodies_and_error_answers(monkeypatch):
-    assert http_get("data:,%EF%BB%BF%C3%A9", 1)[1] == "é"
-    with pytest.raises(URLError):
-        http_get("unknown://host", 1)
+def test_the_default_transport_keeps_its_connection_and_renews_a_stale_one(network):
+    network.answers += [(200, {}, b"\xef\xbb\xbf1"), (404, {}, b"2"), ConnectionResetError(), (200, {}, b"3")]
+    get = transport.HttpTransport()
+    assert [get(COLLECTION, 1)[:2] for _ in range(3)] == [(200, "1"), (404, "2"), (200, "3")]
+    assert network.hosts == ["catalog.example"] * 2
+    network.answers += [ConnectionResetError(), ConnectionRefusedError()]
+    with pytest.raises(ConnectionRefusedError):
+        get(COLLECTION, 1)
 
-    def refuse(request, timeout):
-        raise HTTPError(request.full_url, 429, "Too Many Requests", Message(), BytesIO(f"wait {timeout}".encode()))
 
-    monkeypatch.setattr(http, "urlopen", refuse)
-    assert http_get(COLLECTION, 3) == (429, "wait 3")
+def test_the_default_transport_follows_redirects_and_reads_headers(network):
+    throttled = (429, {"Content-Encoding": "gzip", "Retry-After": "7"}, gzip.compress(b"{}"))
+    network.answers += [(301, {"Location": "a/?b=1"}, b""), throttled]
+    assert transport.HttpTransport()(f"{COLLECTION}a", 1) == (429, "{}", 7)
+    assert network.targets == ["/creature/a", "/creature/a/?b=1"]
 
 
 def test_senseless_settings_are_refused(out):
