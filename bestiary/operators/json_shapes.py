@@ -1,144 +1,99 @@
 """Look at JSON documents as they are, where a declared schema would hide the difference.
 
-Spark has no function that visits every value of a document, so short visitors run over Arrow
-batches, once per distinct text. Only paths and counts leave a task. Texts that are not strictly
-well-formed JSON objects are skipped.
+A document is parsed once, as a variant, and walked inside its row. Only paths leave the scan, and
+no Python runs. Texts that are not strictly well-formed JSON objects give nothing. The walks take
+the *name* of the column that holds the text, and must be computed within ``last_key_wins``.
 """
 
-import json
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from bestiary.schemas import LONG, STRING, struct
+from bestiary.functions.json_text import is_json_object
+from bestiary.functions.nested import let
+from bestiary.settings import overridden
 
-_TALLY = struct(path=STRING, kind=STRING, n_values=LONG, n_documents=LONG)
-_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    int: "number",
-    float: "number",
-    type(None): "null",
-}
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 
-# A schema in JSON's own terms: a dict per struct, a one-item list per array, else a type name.
-Template = dict | list | str
+# Spark's parser takes a text that is nested deeper than this for malformed.
+_PARSER_DEPTH = 1000
 
 
-def value_shapes(texts: DataFrame) -> DataFrame:
-    """Count every value below the root of a column of texts, by ``path`` and ``kind``."""
-    return _tally(texts, _all_values)
+def last_key_wins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, an object may repeat a key. Otherwise Spark makes no variant of it."""
+    return overridden(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
-def misfits(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Count the values that do not fit their declared type, by ``path`` and the ``kind`` found."""
-    return _tally(texts, partial(_misfits, _template(schema), ""))
+def value_shapes(text: str) -> Column:
+    """``KIND PATH`` for every value below the root, at any depth, found level by level."""
 
+    def descend(walk: Column, _: Column) -> Column:
+        shapes = F.transform(walk["nodes"], lambda node: F.concat_ws(" ", node["kind"], node["path"]))
+        containers = F.filter(walk["nodes"], lambda node: node["kind"].isin("object", "array"))
+        below = F.flatten(F.transform(containers, _children))
+        deeper = F.struct(below.alias("nodes"), F.concat(walk["shapes"], shapes).alias("shapes"))
+        return F.when(F.size(walk["nodes"]) > 0, deeper).otherwise(walk)
 
-def undeclared_keys(text: Column, schema: StructType) -> Column:
-    """The distinct paths of the keys that the schema lacks, looking inside fitting values only."""
-    template = _template(schema)
+    top = _members(F.try_parse_json(text), lambda key: key)
+    start = F.struct(top.alias("nodes"), F.array().cast("array<string>").alias("shapes"))
+    levels = F.sequence(F.lit(0), F.least(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(_PARSER_DEPTH)))
+    return F.when(is_json_object(text), F.aggregate(levels, start, descend)["shapes"])
 
-    def find_all(texts: pa.Array) -> pa.Array:
-        distinct = texts.dictionary_encode()
-        found = [set() for _ in range(len(distinct.dictionary))]
-        for document, paths in zip(map(_load, distinct.dictionary.to_pylist()), found):
-            _find_undeclared(template, "", document, paths)
-        return pa.array([list(map(_utf8, paths)) for paths in found], pa.list_(pa.string())).take(distinct.indices)
 
-    return F.arrow_udf(find_all, ArrayType(STRING))(text)
+def undeclared_keys(text: str, schema: StructType) -> Column:
+    """The distinct paths of the keys that the schema lacks, looking inside fitting values only."""
+    found = F.array_distinct(F.expr(_undeclared(f"try_parse_json(`{text}`)", schema, "")))
+    return let(found, lambda paths: F.when((F.size(paths) > 0) & is_json_object(text), paths))
 
 
-def _tally(texts: DataFrame, visit: Callable[[dict], Iterable[tuple[str, str]]]) -> DataFrame:
-    """Count the paths and kinds that ``visit`` finds in each document, per batch and then overall."""
-    arrow_schema = to_arrow_schema(_TALLY)
+def tally(rows: DataFrame, shapes: Column) -> DataFrame:
+    """Per ``path`` and ``kind`` in the rows' arrays of ``KIND PATH``: ``n_values``, and ``n_documents`` with any."""
+    twice = let(shapes, lambda found: F.array(found, F.array_distinct(found)))
+    found = rows.select(F.posexplode(twice).alias("is_once", "shapes")).selectExpr("is_once", "explode(shapes) shape")
+    counts = found.groupBy("shape").agg(F.expr("sum(1 - is_once) AS n_values"), F.expr("sum(is_once) AS n_documents"))
+    kind_and_path = F.split("shape", " ", 2)
+    return counts.select(kind_and_path[1].alias("path"), kind_and_path[0].alias("kind"), "n_values", "n_documents")
 
-    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, documents = Counter(), Counter()
-            for text, n_copies in Counter(batch.column(0).to_pylist()).items():
-                for shape, n_values in Counter(visit(_load(text))).items():
-                    values[shape] += n_values * n_copies
-                    documents[shape] += n_copies
-            rows = [
-                {"path": _utf8(path), "kind": kind, "n_values": n, "n_documents": documents[path, kind]}
-                for (path, kind), n in values.items()
-            ]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    tallies = texts.mapInArrow(tally_batches, _TALLY).groupBy("path", "kind")
-    return tallies.agg(F.sum("n_values").alias("n_values"), F.sum("n_documents").alias("n_documents"))
+def _members(value: Column, path_of: Callable[[Column], Column]) -> Column:
+    entries = F.map_entries(value.try_cast(_OBJECT))
+    return F.transform(entries, lambda entry: _node(path_of(entry["key"]), entry["value"]))
 
 
-def _load(text: str | None) -> dict:
-    """The text's object, or an empty one if it is not a well-formed object."""
-    try:
-        # int() refuses NaN and Infinity, which Python would accept although JSON does not.
-        document = json.loads(text or "", parse_constant=int)
-    except (ValueError, RecursionError):
-        return {}
-    return document if type(document) is dict else {}
+def _children(node: Column) -> Column:
+    members = _members(node["value"], lambda key: F.concat(node["path"], F.lit("."), key))
+    item_path = F.concat(node["path"], F.lit("[]"))
+    elements = F.transform(node["value"].try_cast(_ARRAY), lambda item: _node(item_path, item))
+    return F.when(node["kind"] == "object", members).otherwise(elements)
 
 
-def _utf8(path: str) -> bytes:
-    """A key may hold half a surrogate pair, which has no UTF-8 form and is shown as an escape."""
-    return path.encode("utf-8", "backslashreplace")
+def _node(path: Column, value: Column) -> Column:
+    # Naming a container's type would walk all of it, so containers are recognised by a cast.
+    scalar_kinds = F.expr("map('STRING', 'string', 'VOID', 'null', 'BOOLEAN', 'boolean')")
+    kind = (
+        F.when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
+        .otherwise(F.coalesce(scalar_kinds[F.schema_of_variant(value)], F.lit("number")))
+    )
+    return F.struct(path.alias("path"), kind.alias("kind"), value.alias("value"))
 
 
-def _template(data_type: DataType) -> Template:
-    if isinstance(data_type, StructType):
-        return {field.name: _template(field.dataType) for field in data_type}
+def _undeclared(value: str, data_type: DataType, path: str) -> str:
+    """SQL for the undeclared paths at and below a variant. It gives none if the variant is of another kind."""
     if isinstance(data_type, ArrayType):
-        return [_template(data_type.elementType)]
-    return data_type.simpleString()
-
-
-def _all_values(document: dict) -> Iterator[tuple[str, str]]:
-    waiting = list(document.items())
-    while waiting:
-        path, value = waiting.pop()
-        yield path, _KINDS[type(value)]
-        if type(value) is dict:
-            waiting += [(f"{path}.{key}", child) for key, child in value.items()]
-        elif type(value) is list:
-            waiting += [(f"{path}[]", element) for element in value]
-
-
-def _fits(template: Template, value) -> bool:
-    if value is None or template == "string":
-        return True
-    if template == "int":
-        return type(value) is int and -(2**31) <= value < 2**31
-    return type(value) is (bool if template == "boolean" else type(template))
-
-
-def _misfits(template: Template, path: str, value) -> Iterator[tuple[str, str]]:
-    if not _fits(template, value):
-        yield path, _KINDS[type(value)]
-    elif value and type(template) is dict:
-        for key, inner in template.items():
-            yield from _misfits(inner, f"{path}.{key}" if path else key, value.get(key))
-    elif value and type(template) is list:
-        for element in value:
-            yield from _misfits(template[0], f"{path}[]", element)
-
-
-def _find_undeclared(template: dict, prefix: str, document: dict, found: set[str]) -> None:
-    for key, value in document.items():
-        inner = template.get(key)
-        if inner is None:
-            found.add(prefix + key)
-        elif type(inner) is dict is type(value):
-            _find_undeclared(inner, f"{prefix}{key}.", value, found)
-        elif type(inner) is list is type(value):
-            for element in value:
-                if type(inner[0]) is dict is type(element):
-                    _find_undeclared(inner[0], f"{prefix}{key}[].", element, found)
+        each = _undeclared("_item", data_type.elementType, f"{path}[]")
+        return f"coalesce(flatten(transform(try_cast({value} AS {_ARRAY}), _item -> {each})), array())"
+    if not isinstance(data_type, StructType):
+        return "array()"
+    prefix, declared = f"{path}." if path else "", ", ".join(f"'{name}'" for name in data_type.names)
+    parts = [f"transform(filter(map_keys(_object), _key -> _key NOT IN ({declared})), _key -> '{prefix}' || _key)"]
+    parts += [
+        _undeclared(f"_object['{field.name}']", field.dataType, prefix + field.name)
+        for field in data_type
+        if isinstance(field.dataType, (ArrayType, StructType))
+    ]
+    found = f"transform(array(try_cast({value} AS {_OBJECT})), _object -> concat({', '.join(parts)}))[0]"
+    return f"coalesce({found}, array())"

@@ -5,14 +5,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.functions.json_text import misfits
 from bestiary.functions.nested import all_links, leaves, stat_values
 from bestiary.functions.responses import is_success
 from bestiary.functions.text import is_filled
 from bestiary.functions.urls import RESOURCE_URL
-from bestiary.operators.documents import decode_documents, split_by_loss
+from bestiary.operators.documents import decode_documents
 from bestiary.operators.joins import lookup
-from bestiary.operators.json_shapes import misfits, undeclared_keys, value_shapes
+from bestiary.operators.json_shapes import last_key_wins, tally, undeclared_keys, value_shapes
 from bestiary.schemas import DOCUMENT
+from bestiary.sources.scratch import checkpoint
 
 # The service's resource index has no entries for these links.
 _UNINDEXED = ("species", "forms")
@@ -23,25 +25,28 @@ def misfit_counts(raw: DataFrame) -> DataFrame:
 
     Spark's parser picks out the documents that lose anything; only those are examined further.
     """
-    _, lossy = split_by_loss(raw)
-    counts = misfits(lossy.select("data"), DOCUMENT)
+    counts = tally(raw, misfits("data", DOCUMENT))
     return counts.withColumnsRenamed({"path": "field_path", "kind": "found_kind"})
 
 
 def dropped_keys(responses: DataFrame) -> DataFrame:
     """The keys that good responses carry but the schema lacks, with how often and when they came."""
-    answered = responses.where(is_success())
-    key_path = F.explode(undeclared_keys(F.col("body"), DOCUMENT)).alias("key_path")
-    return answered.select("response_id", "requested_at", key_path).groupBy("key_path").agg(
-        F.count_distinct("response_id").alias("n_responses"),
-        F.min("requested_at").alias("first_seen_at"),
-        F.max("requested_at").alias("last_seen_at"),
-    )
+    with last_key_wins(responses.sparkSession):
+        key_path = F.explode(undeclared_keys("body", DOCUMENT)).alias("key_path")
+        by_path = responses.where(is_success()).select("response_id", "requested_at", key_path).groupBy("key_path")
+        counts = by_path.agg(
+            F.count_distinct("response_id").alias("n_responses"),
+            F.min("requested_at").alias("first_seen_at"),
+            F.max("requested_at").alias("last_seen_at"),
+        )
+        return checkpoint(counts)
 
 
 def discovered_schema(raw: DataFrame) -> DataFrame:
     """Every path and kind of value in the documents, found without a declared schema."""
-    return value_shapes(raw.select("data")).withColumnsRenamed({"path": "value_path", "kind": "value_kind"})
+    with last_key_wins(raw.sparkSession):
+        counts = checkpoint(tally(raw, value_shapes("data")))
+    return counts.withColumnsRenamed({"path": "value_path", "kind": "value_kind"})
 
 
 def completeness(table: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 
@@ -8,8 +9,11 @@ from bestiary.analytics import queries as analytics
 from bestiary.operators.answers import latest
 from bestiary.operators.documents import decode_documents
 from bestiary.plans import queries as jobs
+from bestiary.reports import quality
 from bestiary.reports import queries as reports
-from bestiary.sources.lake import Lake
+from bestiary.schemas import CREATURE
+from bestiary.settings import BROADCAST_BYTES
+from bestiary.sources.lake import DETAIL_LOG, LISTING, TYPED, Lake
 
 
 @pytest.fixture
@@ -34,6 +38,15 @@ def test_decoding_needs_neither_a_shuffle_nor_python(plan_of, lake):
         assert not re.search("Exchange|Python|InArrow", plan_of(query))
 
 
+@pytest.mark.parametrize(
+    "query", [reports.schema_drift, reports.payload_schema_discovery, reports.decode_misfit_report]
+)
+def test_documents_are_examined_without_python(plan_of, monkeypatch, query):
+    monkeypatch.setattr(quality, "checkpoint", lambda frame: frame)
+    plan = plan_of(query)
+    assert "FileScan" in plan and not re.search("Python|InArrow", plan)
+
+
 def test_filters_on_decoded_fields_do_not_parse_the_text_again(plan_of, lake):
     plan = plan_of(decode_documents(lake.raw(), "id", "name").where("id > 1 AND name IS NOT NULL"))
     assert sum("from_json" in line for line in plan.splitlines()) == 1
@@ -76,3 +89,54 @@ def test_bounds_reach_the_scan(plan_of, query, pushed):
 def test_scans_skip_the_fields_that_are_not_needed(plan_of, query, unread):
     schemas_read = re.findall("ReadSchema: (.*)", plan_of(query))
     assert schemas_read and not any(unread in schema for schema in schemas_read)
+
+
+@pytest.fixture(scope="module")
+def refetched(spark, tmp_path_factory):
+    """A lake without broadcasts whose log holds each of 100 made-up documents once in each of its 30 files."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lake = Lake(session, str(tmp_path_factory.mktemp("refetched")))
+    noise = "array_join(transform(sequence(1, 200), n -> sha2(string(id % 100 * 1000 + n), 256)), '')"
+    responses = session.range(3000, numPartitions=30).selectExpr(
+        "id AS response_id",
+        "int(id div 100) AS run_no",
+        "string(id % 100) AS name",
+        "timestamp_seconds(id) AS requested_at",
+        "200 AS status",
+        f"to_json(named_struct('id', id % 100, 'name', {noise})) AS body",
+    )
+    lake.store(DETAIL_LOG, responses)
+    lake.store(LISTING, responses.select("name").distinct())
+    lake.store(TYPED, session.createDataFrame([], CREATURE))
+    return lake
+
+
+@contextmanager
+def event_log(spark, folder):
+    """Write Spark's event log to the folder for the length of a ``with`` block."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    writer.start()
+    context.addSparkListener(writer)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(writer)
+        writer.stop()
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.details_job, jobs.latest_documents, jobs.details_job_retry, jobs.typed_upsert, jobs.document_history]
+)
+def test_only_the_chosen_bodies_are_shuffled(refetched, tmp_path, job):
+    with event_log(refetched.spark, tmp_path):
+        assert job(refetched.spark, refetched.folder).count() == 100
+    shuffled = sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', (tmp_path / "events").read_text())))
+    chosen_bytes = 100 * 200 * 64
+    assert 0.5 * chosen_bytes < shuffled < 1.5 * chosen_bytes

@@ -7,6 +7,7 @@ from itertools import pairwise
 from unicodedata import normalize
 
 from bestiary.functions.nested import leaves
+from bestiary.plans.queries import typed_job_quarantine
 from bestiary.reports import queries
 from bestiary.schemas import CREATURE, STATS
 from tests import brute_force
@@ -175,4 +176,29 @@ def test_a_request_is_in_flight_from_its_start_until_just_before_its_end(lake_of
     spans = [(0, 10), (10, 10), (55, 10), (61, 1), (61, 1), (62, 1)]
     rows = [detail(n, "a", minute=start, elapsed_ms=60_000 * length) for n, (start, length) in enumerate(spans)]
     lake = lake_of(detail_responses=[*rows, *rows, detail(9, "a", None, elapsed_ms=None)])
-    assert_same_rows(queries.request_concurrency(lake.spark, lake.folder), [(at(0), 3, 1), (at(60), 3, 3)])
+    assert_same_rows(queries.request_concurrency(lake.spark, lake.folder), [(at(0), 4, 2), (at(60), 3, 3)])
+
+
+def test_shapes_are_found_at_any_depth_and_under_the_last_of_a_repeated_key(lake_of):
+    # The odd and broken documents are made up for the test.
+    texts = ['{"a":1,"a":[null,[1.5,"x"],{"b c":true}]}', '{"d":' * 300 + "{}" + "}" * 300, '{"a":1} more', "{'a':1}"]
+    lake = lake_of(raw_details=[{"data": text} for text in texts])
+    shallow = [("a", "array"), ("a[].b c", "boolean"), ("a[][]", "number"), ("a[][]", "string")]
+    shallow += [("a[]", kind) for kind in ("null", "array", "object")]
+    deep = [(".".join("d" * depth), "object") for depth in range(1, 301)]
+    found = queries.payload_schema_discovery(lake.spark, lake.folder)
+    assert_same_rows(found, [(*shape, 1, 1) for shape in shallow + deep])
+
+
+def test_drift_is_looked_for_in_fitting_values_of_good_bodies_only(lake_of):
+    body = '{"cries":{"old":1},"cries":{"new":null},"forms":[5,"{\\"no\\":1}",{"x":{"y":1}}],"stats":{"no":1}}'
+    lake = lake_of(detail_responses=[detail(1, "a", body=body), detail(2, "a", body='{"no":1} more')])
+    expected = [(path, 1, at(1), at(1)) for path in ("cries.new", "forms[].x")]
+    assert_same_rows(queries.schema_drift(lake.spark, lake.folder), expected)
+
+
+def test_the_quarantine_and_the_misfit_report_agree_on_repeated_keys(lake_of):
+    lake = lake_of(raw_details=[{"data": '{"id":"x","id":2}'}, {"data": '{"id":1,"id":"x"}'}])
+    assert_same_rows(queries.decode_misfit_report(lake.spark, lake.folder), [("id", "string", 1, 1)])
+    quarantined = typed_job_quarantine(lake.spark, lake.folder)
+    assert_same_rows(quarantined, [('{"id":1,"id":"x"}', "misfit", None, None)])
