@@ -116,7 +116,6 @@ def similar_creatures(
     _, sets, members = _distinct_sets(typed, min_moves)
     twins = sets.where("n_members > 1").select("set_id", "set_id", F.size("items"), F.size("items"))
     links = checkpoint(similar_sets(sets, threshold).union(twins))
-    members = checkpoint(members)
     one_side = checkpoint(match(links, members.toDF("a", "set_a"), ["set_a"]))
     both_sides = match(one_side, members.toDF("b", "set_b"), ["set_b"]).where("set_a != set_b OR a < b")
     return both_sides.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "n_shared", "n_either")
@@ -134,7 +133,7 @@ def families(
     linked = sets.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
     labelled = checkpoint(linked.selectExpr("set_id", "n_members", "coalesce(component, set_id) AS family_id"))
     sizes = labelled.groupBy("family_id").agg(F.sum("n_members").alias("family_size"))
-    compared = lookup(checkpoint(members), lookup(labelled, sizes, ["family_id"]), ["set_id"])
+    compared = lookup(members, lookup(labelled, sizes, ["family_id"]), ["set_id"])
     alone = creatures.where(F.size("items") < min_moves).selectExpr("id", "id AS family_id", "1L AS family_size")
     return compared.select(alone.columns).union(alone)
 
@@ -144,4 +143,4 @@ def _distinct_sets(typed: DataFrame, min_moves: int) -> tuple[DataFrame, DataFra
     creatures = checkpoint(move_sets(typed).withColumnRenamed("moves", "items"))
     compared = creatures.where(F.size("items") >= min_moves)
     sets = checkpoint(compared.groupBy("items").agg(F.min("id").alias("set_id"), F.count("*").alias("n_members")))
-    return creatures, sets, lookup(compared, sets, ["items"]).select("id", "set_id")
+    return creatures, sets, checkpoint(compared.join(sets, "items").select("id", "set_id"))

@@ -1,105 +1,62 @@
 """Suggest the moves that a creature's document most likely lacks.
 
-Each move that a creature has votes for every other move, with the share of its own learners that
-also learn that one. Every move takes part and every vote counts. Votes are whole numbers, so the
-result does not depend on the order of summing, nor on which of the two ways below computes it.
+This is item-based top-N recommendation (Deshpande and Karypis, ACM TOIS 2004). Each move that a
+creature has votes for the moves that most often come with it, with the share of its own learners
+that also learn them. Votes are whole numbers, so the result does not depend on the order of summing.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.analytics.creatures import move_sets
 from bestiary.analytics.moves import joint_learners, learners
-from bestiary.operators.joins import match
-from bestiary.sources.scratch import checkpoint, counted_checkpoint, measured_checkpoint
-
-# A matrix of 2048 by 2048 votes takes 32 MB.
-MAX_BROADCAST_MOVES = 2048
+from bestiary.operators.joins import lookup
+from bestiary.sources.scratch import checkpoint, measured_checkpoint
 
 _FULL_VOTE = 1_000_000
 # Imaginary extra learners of each move, which weaken the votes of moves that few creatures have.
 _SHRINKAGE = 5
-_CREATURES_PER_STEP = 1024
 
 
-def suggest_moves(typed: DataFrame, k: int = 5, max_broadcast_moves: int = MAX_BROADCAST_MOVES) -> DataFrame:
+def suggest_moves(typed: DataFrame, k: int = 5, votes_per_move: int = 64) -> DataFrame:
     """Each creature's k most likely missing moves: ``id``, ``place``, ``move_name`` and ``score``.
 
     The score, from 0 to 1, is the mean vote; ties go to the smaller name, and a move without any
     vote is not suggested. A creature without moves is offered the most common ones, scored by the
-    share of creatures that have them. The votes are broadcast if there are few enough moves, else joined.
+    share of creatures that have them. The work is ``votes_per_move`` rows for each move held,
+    however many different moves there are.
     """
     has_moves = F.size("moves") > 0
     creatures, totals = measured_checkpoint(move_sets(typed), n_sets=F.count_if(has_moves))
     sets = creatures.where(has_moves)
-    counts, n_moves = counted_checkpoint(learners(sets))
-    both_ways = "inline(array((move_a AS move, move_b AS move_name), (move_b AS move, move_a AS move_name)))"
-    votes = joint_learners(sets).selectExpr("n_both", both_ways).join(counts, "move")
-    votes = votes.selectExpr("move", "move_name", f"ceil(n_both * {_FULL_VOTE} / (n + {_SHRINKAGE})) AS vote")
-
-    elect = _elect_by_matrix if n_moves <= max_broadcast_moves else _elect_by_join
-    elected = elect(sets, votes, k).selectExpr("id", "place", "move_name", f"votes / n_voters / {_FULL_VOTE} AS score")
+    counts = checkpoint(learners(sets))
+    elected = _elect(sets, _ballots(sets, counts, votes_per_move), k)
     return elected.unionByName(_most_common(creatures.where(~has_moves), counts, totals["n_sets"], k))
 
 
-def _most_common(creatures: DataFrame, counts: DataFrame, n_sets: int, k: int) -> DataFrame:
-    """The same k moves for each of the creatures."""
-    top = counts.orderBy(F.desc("n"), "move").limit(k).agg(F.expr("sort_array(collect_list(struct(-n, move, n)))"))
-    return creatures.select("id", F.posexplode(top.scalar())).selectExpr(
-        "id", "pos + 1 AS place", "col.move AS move_name", f"col.n / {n_sets} AS score"
-    )
+def _ballots(sets: DataFrame, counts: DataFrame, votes_per_move: int) -> DataFrame:
+    """Each ``move`` with its ``ballot``: its strongest companions, each a ``move_name`` and a ``vote``."""
+    both_ways = "inline(array((move_a AS move, move_b AS move_name), (move_b AS move, move_a AS move_name)))"
+    votes = joint_learners(sets).selectExpr("n_both", both_ways).join(counts, "move")
+    votes = votes.selectExpr("move", "move_name", f"ceil(n_both * {_FULL_VOTE} / (n + {_SHRINKAGE})) AS vote")
+    place = F.row_number().over(Window.partitionBy("move").orderBy(F.desc("vote"), "move_name"))
+    strongest = votes.withColumn("place", place).where(F.col("place") <= votes_per_move)
+    return strongest.groupBy("move").agg(F.collect_list(F.struct("move_name", "vote")).alias("ballot"))
 
 
-def _elect_by_join(sets: DataFrame, votes: DataFrame, k: int) -> DataFrame:
-    """Sum each creature's votes by a shuffle, which works for any number of moves."""
+def _elect(sets: DataFrame, ballots: DataFrame, k: int) -> DataFrame:
     held = sets.select("id", F.size("moves").alias("n_voters"), F.explode("moves").alias("move"))
-    cast = match(held, checkpoint(votes), ["move"])
+    cast = lookup(held, ballots, ["move"]).select("id", "n_voters", F.inline("ballot"))
     totals = cast.groupBy("id", "n_voters", "move_name").agg(F.sum("vote").alias("votes"))
     missing = totals.join(held.selectExpr("id", "move AS move_name"), ["id", "move_name"], "anti")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("votes"), "move_name"))
-    return missing.withColumn("place", place).where(F.col("place") <= k)
-
-
-def _elect_by_matrix(sets: DataFrame, votes: DataFrame, k: int) -> DataFrame:
-    """Sum each creature's votes where it lies, against a broadcast matrix whose size was checked."""
-    cells = votes.toArrow()
-    moves = pc.unique(cells["move"]).sort()
-    matrix = np.zeros((len(moves), len(moves)))
-    voter, candidate = (pc.index_in(cells[name], moves).to_numpy() for name in ("move", "move_name"))
-    matrix[voter, candidate] = cells["vote"].to_numpy()
-    model = sets.sparkSession.sparkContext.broadcast((moves, matrix))
-
-    def elect_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _CREATURES_PER_STEP):
-                yield _elect(batch.slice(start, _CREATURES_PER_STEP), *model.value, k)
-
-    return sets.mapInArrow(elect_all, "id long, place int, move_name string, votes long, n_voters int")
+    score = (F.col("votes") / F.col("n_voters") / _FULL_VOTE).alias("score")
+    return missing.select("id", place.alias("place"), "move_name", score).where(F.col("place") <= k)
 
 
-def _elect(sets: pa.RecordBatch, moves: pa.Array, matrix: np.ndarray, k: int) -> pa.RecordBatch:
-    """One product of the creatures' 0/1 rows with the vote matrix, then the k best moves of each row."""
-    n_voters = pc.list_value_length(sets["moves"])
-    holder = np.repeat(np.arange(len(sets)), n_voters)
-    move = pc.index_in(sets["moves"].flatten(), moves).fill_null(-1).to_numpy()
-    held = np.zeros((len(sets), len(moves)))
-    held[holder[move >= 0], move[move >= 0]] = 1
-    totals = (held @ matrix * (1 - held)).astype(np.int64)
-
-    best = np.argsort(-totals, axis=1, kind="stable")[:, :k]
-    creature, place = np.nonzero(np.take_along_axis(totals, best, axis=1))
-    elected = best[creature, place]
-    return pa.record_batch(
-        {
-            "id": sets["id"].take(creature),
-            "place": pa.array(place + 1, pa.int32()),
-            "move_name": moves.take(elected),
-            "votes": totals[creature, elected],
-            "n_voters": n_voters.take(creature),
-        }
+def _most_common(creatures: DataFrame, counts: DataFrame, n_sets: int, k: int) -> DataFrame:
+    """The same k moves for each of the creatures."""
+    top = counts.orderBy(F.desc("n"), "move").limit(k).agg(F.expr("sort_array(collect_list(struct(-n, move, n)))"))
+    return creatures.select("id", F.posexplode(top.scalar())).selectExpr(
+        "id", "pos + 1 AS place", "col.move AS move_name", f"col.n / {n_sets} AS score"
     )

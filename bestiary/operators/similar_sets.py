@@ -1,13 +1,19 @@
 """Exact Jaccard similarity join. Two filters that lose no pair leave few sets to compare.
 
-**Signatures** (Wang, Li and Feng, SIGMOD 2012). Sort every set with its rarest items first. A set
-of n items can lack a partner's overlap in at most ``slack = n - ceil(threshold * n)`` of them, so
-the first k items that it shares with a partner lie among its first ``slack + k``. Each choice of k
-such items is a signature, and only sets with a common signature meet.
+**Signatures.** Only sets with a common signature meet. A signature must be specific although the
+vocabulary is fixed and the sets keep coming, as moves and creatures do, or the meetings would grow
+with the square of the sets. A pair uses the kind of signature that suits its smaller set.
 
-The classic k = 1 turns quadratic when the vocabulary is fixed and the sets keep coming, as moves
-and creatures do. So k is as large as a set's size allows: 4 for ordinary sets, falling to 1 for
-sets so large that they would have too many signatures. A pair uses the k of its smaller set.
+*Small sets* (Wang, Li and Feng, SIGMOD 2012). Sort every set with its rarest items first. A set of n
+items can lack a partner's overlap in at most ``slack = n - ceil(threshold * n)`` of them, so the
+first four items that it shares with a partner lie among its first ``slack + 4``. Each choice of four
+such items, or of all that a tiny set must share, is a signature.
+
+*Large sets* would have too many of those (Pagh, "Locality-sensitive hashing without false negatives",
+SODA 2016). Split the vocabulary into so many parts that partners differ in at most r items of some
+part. Give each item a vector of r + 1 bits, and let each non-zero mask select the items whose vector
+has an odd overlap with it. Some mask selects none of any r items. So a part's items under a mask are
+a signature, and r grows with the number of large sets to keep chance meetings rare.
 
 **Bitmaps** (Sandes, Teodoro and Melo, Information Systems 2020). Each item flips one bit of its
 set's bitmap, so two sets differ in at least as many items as their bitmaps do in bits. That rules
@@ -21,12 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import lookup, match
-from bestiary.sources.scratch import checkpoint
+from bestiary.settings import task_count
+from bestiary.sources.scratch import checkpoint, measured_checkpoint
 
 _MAX_WIDTH = 4
-_MAX_WIDE_SIGNATURES = 256
+_MAX_SLACK = 6
+_MIN_RADIUS = 4
 _BITMAP_WORDS = [f"bits{index}" for index in range(4)]
 
+# Numbers of parts are rounded up to powers of this, so that a set needs few splits for all its partners.
+_PARTS_STEP = 1.125
+
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of sets whose intersection is at least ``threshold`` of their union.
@@ -38,10 +49,17 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         raise ValueError("the threshold must be above 0 and at most 1")
     part, whole = threshold.as_integer_ratio()
 
-    candidates = _candidates(checkpoint(_signatures(_summaries(sets), threshold)), threshold)
-    items = sets.select("set_id", "items")
+    is_large = F.expr(_is_large("size", threshold))
+    summaries, counts = measured_checkpoint(_summaries(sets), n_large=F.count_if(is_large))
+    signatures = _prefix_signatures(summaries, threshold)
+    if counts["n_large"]:
+        radius = max(math.ceil(math.log10(counts["n_large"])) + 1, _MIN_RADIUS)
+        large = summaries.where(is_large).repartition(task_count(sets.sparkSession), "set_id")
+        signatures = signatures.unionByName(_covering_signatures(large, threshold, radius))
+
+    candidates = _candidates(checkpoint(signatures), threshold)
     for side in "ab":
-        candidates = lookup(checkpoint(candidates), items.toDF(f"set_{side}", side), [f"set_{side}"])
+        candidates = candidates.join(sets.select("set_id", "items").toDF(f"set_{side}", side), f"set_{side}")
     compared = candidates.selectExpr(
         "set_a",
         "set_b",
@@ -52,7 +70,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _summaries(sets: DataFrame) -> DataFrame:
-    """Per ``set_id``: ``tokens``, the hashes of its items with the rarest first, and its bitmap."""
+    """Per ``set_id``: ``tokens``, the hashes of its items with the rarest first, its ``size`` and its bitmap."""
     uses = sets.select("set_id", F.explode("items").alias("item")).select("set_id", F.xxhash64("item").alias("token"))
     counted = lookup(uses, uses.groupBy("token").count(), ["token"])
     # A token's lowest six bits choose its bit in a word, and the others choose the word.
@@ -61,25 +79,31 @@ def _summaries(sets: DataFrame) -> DataFrame:
         for index, word in enumerate(_BITMAP_WORDS)
     ]
     tokens = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
-    return counted.groupBy("set_id").agg(tokens, *words)
+    return counted.groupBy("set_id").agg(tokens, F.count("*").cast("int").alias("size"), *words)
 
 
-def _signatures(summaries: DataFrame, threshold: Fraction) -> DataFrame:
-    """``signature``, ``set``, ``size``, the bitmap, and ``reach``, the greatest overlap still possible."""
+def _least_overlap(size: str, threshold: Fraction) -> str:
     part, whole = threshold.as_integer_ratio()
+    return f"int(({size} * {part}L + {whole - 1}) div {whole})"
 
-    def least_overlap(size: str) -> str:
-        return f"int(({size} * {part}L + {whole - 1}) div {whole})"
 
-    width_for_n = " ".join(
-        f"WHEN {least_overlap('n')} >= greatest({width}, n - {_max_slack(width)}) THEN {width}"
-        for width in range(_MAX_WIDTH, 1, -1)
-    )
-    smaller_partners = f"sequence({least_overlap('size')}, size)"
-    choices = summaries.withColumn("size", F.size("tokens")).selectExpr(
+def _is_large(size: str, threshold: Fraction) -> str:
+    return f"({size} - {_least_overlap(size, threshold)} > {_MAX_SLACK})"
+
+
+def _for_smaller_partners(choice: str, threshold: Fraction) -> str:
+    """A row for each distinct choice, other than null, over the sizes ``n`` that a smaller partner can have."""
+    sizes = f"sequence({_least_overlap('size', threshold)}, size)"
+    return f"explode(array_distinct(array_compact(transform({sizes}, n -> {choice}))))"
+
+
+def _prefix_signatures(summaries: DataFrame, threshold: Fraction) -> DataFrame:
+    """``signature``, ``set``, ``size``, the bitmap, and ``reach``, the greatest overlap still possible."""
+    width = f"if({_is_large('n', threshold)}, null, least({_least_overlap('n', threshold)}, {_MAX_WIDTH}))"
+    choices = summaries.selectExpr(
         "*",
-        f"size - {least_overlap('size')} AS slack",
-        f"explode(array_distinct(transform({smaller_partners}, n -> CASE {width_for_n} ELSE 1 END))) AS width",
+        f"size - {_least_overlap('size', threshold)} AS slack",
+        f"{_for_smaller_partners(width, threshold)} AS width",
         "0L AS signature",
         "-1 AS position",
     )
@@ -93,9 +117,22 @@ def _signatures(summaries: DataFrame, threshold: Fraction) -> DataFrame:
     return choices.selectExpr("signature", "set_id AS set", "size", *_BITMAP_WORDS, reach)
 
 
-def _max_slack(width: int) -> int:
-    slacks = range(_MAX_WIDE_SIGNATURES)
-    return max(slack for slack in slacks if math.comb(slack + width, width) <= _MAX_WIDE_SIGNATURES)
+def _covering_signatures(summaries: DataFrame, threshold: Fraction, radius: int) -> DataFrame:
+    """The same columns for large sets: one row per split of the vocabulary, part and mask."""
+    part, whole = threshold.as_integer_ratio()
+    enough = f"((n * {whole - part}L div {part}) div {radius + 1} + 1)"
+    rounded = f"int(ceil(pow({_PARTS_STEP}D, ceil(log({_PARTS_STEP}D, {enough})))))"
+    n_parts = _for_smaller_partners(f"if({_is_large('n', threshold)}, {rounded}, null)", threshold)
+    splits = summaries.selectExpr("*", f"{n_parts} AS n_parts")
+
+    by_part = "transform(sequence(0, n_parts - 1), part -> filter(tokens, token -> pmod(token >> 32, n_parts) = part))"
+    parts = splits.selectExpr("*", f"posexplode({by_part}) AS (part, members)")
+    n_masks = 2 ** (radius + 1) - 1
+    masks = parts.selectExpr("*", f"explode(sequence(1, {n_masks})) AS mask")
+    is_selected = f"bit_count((pmod(token, {n_masks}) + 1) & mask) % 2 = 1"
+    selection = f"aggregate(members, 0L, (so_far, token) -> if({is_selected}, so_far ^ token, so_far))"
+    signature = f"xxhash64(n_parts, part, mask, {selection}) AS signature"
+    return masks.selectExpr(signature, "set_id AS set", "size", *_BITMAP_WORDS, "size AS reach")
 
 
 def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:

@@ -120,8 +120,27 @@ def test_suggestions_find_hidden_moves_better_than_popularity_does(spark, sample
     assert sum(move in suggested[key] for key, move in hidden.items()) > 1.3 * by_popularity
 
 
-def test_broadcast_and_joined_votes_give_the_same_suggestions(any_lake):
-    assert_same_rows(suggest_moves(any_lake.creatures()), suggest_moves(any_lake.creatures(), max_broadcast_moves=0))
+def test_suggestions_equal_those_of_counting_every_vote_by_hand(any_lake):
+    sets = {key: moves for key, moves in tuples_of(move_sets(any_lake.creatures())) if moves}
+    together = defaultdict(Counter)
+    for moves in sets.values():
+        for move in moves:
+            together[move].update(moves)
+
+    def strongest(votes, n):
+        return sorted(votes.items(), key=lambda item: (-item[1], item[0]))[:n]
+
+    ballots = {
+        move: strongest({other: -(-n * 10**6 // (own[move] + 5)) for other, n in own.items() if other != move}, 8)
+        for move, own in together.items()
+    }
+    expected = []
+    for key, moves in sets.items():
+        votes = sum((Counter({name: n for name, n in ballots[move] if name not in moves}) for move in moves), Counter())
+        elected = enumerate(strongest(votes, 5), 1)
+        expected += [(key, place, name, n / len(moves) / 10**6) for place, (name, n) in elected]
+    suggested = tuples_of(suggest_moves(any_lake.creatures(), votes_per_move=8))
+    assert_same_rows([row for row in suggested if row[0] in sets], expected)
 
 
 def test_a_creature_without_moves_is_offered_the_most_common_ones(lake_of):

@@ -14,12 +14,12 @@ from bestiary.operators import joins
 from bestiary.operators.chains import follow_links
 from bestiary.operators.components import connected_components
 from bestiary.operators.copies import repeat_rows
-from bestiary.operators.joins import lookup, match, prefilter
+from bestiary.operators.joins import fetch, lookup, match, prefilter
 from bestiary.operators.neighbours import nearest_neighbours
 from bestiary.operators.running import greatest_before, row_numbers, running_sum
 from bestiary.operators.similar_sets import similar_sets
 from bestiary.operators.skyline import skyline
-from bestiary.settings import BROADCAST_BYTES, ROWS_PER_SLICE
+from bestiary.settings import BROADCAST_BYTES, FILTER_WORDS, ROWS_PER_SLICE, overridden
 from tests.support import assert_same_rows, tuples_of
 
 SKEWED_ROWS = [("hot", 0)] * 20 + [("hot", n) for n in range(10)] + [(None, 1)] * 9 + [("a", 1), ("b", 2), ("b", None)]
@@ -65,7 +65,20 @@ def test_a_side_is_broadcast_only_below_its_measured_size(shuffling_spark, capsy
     found.explain()
     assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
     assert found.count() == n_wanted
-    assert prefilter(rows, wanted).count() == (n_wanted if is_broadcast else 100)
+
+
+@pytest.mark.parametrize(("n_words", "most_kept"), [(1, 20_000), (250, 1300)])
+def test_a_prefilter_keeps_every_wanted_row_and_few_others_while_it_has_room(spark, n_words, most_kept):
+    with overridden(spark, {FILTER_WORDS: n_words}):
+        kept = prefilter(spark.range(20_000), spark.range(1000))
+    assert kept.where("id < 1000").count() == 1000 and kept.count() <= most_kept
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_fetching_from_a_source_with_copies_equals_joining_its_distinct_rows(either_spark, how):
+    rows = either_spark.createDataFrame(SKEWED_ROWS, "key string, a int")
+    source = either_spark.createDataFrame([("hot", 1), ("b", 2), ("unwanted", 3), (None, 4)] * 3, "key string, b int")
+    assert_same_rows(fetch(rows, source, "key", how), rows.join(source.distinct(), "key", how))
 
 
 def test_keys_of_different_types_are_refused(spark):
@@ -171,6 +184,21 @@ def test_no_similar_pair_is_missed_at_any_set_size(spark, threshold):
     assert_same_rows(similar_sets(frame, threshold), expected)
 
 
+@pytest.mark.parametrize("size", [100, 300])
+def test_four_times_the_large_sets_make_about_four_times_the_meetings(spark, monkeypatch, size):
+    meetings = []
+
+    def count_meetings(left, right, keys):
+        meetings.append(left.groupBy(keys).count().selectExpr("sum(count * count)").first()[0])
+        return left.join(right, keys)
+
+    monkeypatch.setattr("bestiary.operators.similar_sets.match", count_meetings)
+    drawn = f"slice(sort_array(transform(sequence(1, 800), n -> struct(xxhash64(id, n), n))).n, 1, {size}) AS items"
+    for n_sets in (1001, 4004):
+        similar_sets(spark.range(n_sets).selectExpr("id AS set_id", drawn), Fraction(4, 5))
+    assert meetings[1] < 4.5 * meetings[0]
+
+
 @pytest.mark.parametrize("max_leaders", [8, 1000])
 def test_the_skyline_is_exact_even_when_it_outgrows_the_leaders(spark, max_leaders):
     points = [point for point in product(range(6), repeat=3) if sum(point) <= 6] * 2
