@@ -5,7 +5,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from bestiary.cli import commands
-from bestiary.functions.urls import LAST_OFFSET, PAGE_SIZE
+from bestiary.functions.urls import PAGE_SIZE
 from bestiary.sources.http import RequestPolicy
 
 
@@ -23,7 +23,9 @@ def build_parser(description: str) -> ArgumentParser:
     peek.add_argument("--name", help="also show this name's document")
 
     refresh = add_command("refresh", commands.refresh_all, _source(), _walk(), _guard())
-    refresh.add_argument("--resume", metavar="ID", help="journal the stages under this id; skip those it has finished")
+    way = refresh.add_mutually_exclusive_group()
+    way.add_argument("--resume", metavar="ID", help="journal the stages under this id; skip those it has finished")
+    way.add_argument("--audit", metavar="TABLE", help="tell there how many of each page's entries became documents")
 
     listing = add_command("listing", commands.load_listing, _source(), _walk(), _guard())
     listing.add_argument("--mode", choices=["replace", "merge"], default="replace")
@@ -32,7 +34,12 @@ def build_parser(description: str) -> ArgumentParser:
     details.add_argument("--mode", choices=["replace", "top-up", "retry"], default="replace")
 
     typed = add_command("typed", commands.load_typed)
-    typed.add_argument("--mode", choices=["replace", "strict", "upsert", "delete-retired"], default="replace")
+    typed_modes = ["replace", "plain", "strict", "upsert", "delete-retired", "upgrade"]
+    typed.add_argument("--mode", choices=typed_modes, default="replace")
+
+    migrate = add_command("migrate", commands.migrate)
+    migrate.add_argument("destination", help="the new lake's folder")
+    migrate.add_argument("--format", choices=["parquet", "orc", "delta"], help="default: Delta if installed, else ORC")
 
     derive = add_command("derive", commands.derive)
     derive.add_argument("table", choices=commands.DERIVED)
@@ -80,9 +87,7 @@ def _source() -> ArgumentParser:
 def _walk() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--page-size", type=int, default=PAGE_SIZE, help="entries per page (default: %(default)s)")
-    end = options.add_mutually_exclusive_group()
-    end.add_argument("--last-offset", type=int, default=LAST_OFFSET, help="greatest offset (default: %(default)s)")
-    end.add_argument("--all-pages", action="store_true", help="walk the whole catalog")
+    options.add_argument("--last-offset", type=int, help="greatest offset, such as 200 (default: the whole catalog)")
     return options
 
 

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.analytics import queries as analytics_queries
+from bestiary.functions.json_text import decode, decode_plainly
 from bestiary.functions.urls import PAGE_SIZE
-from bestiary.plans import archive, details, exports, history, listing, refresh, typed
+from bestiary.plans import archive, details, exports, history, listing, migration, refresh, typed, upgrade
 from bestiary.plans import queries as job_queries
 from bestiary.reports import lookups
 from bestiary.reports import queries as report_queries
+from bestiary.schemas import with_newer_fields
 from bestiary.sources.catalog import Catalog, RecordedCatalog
 from bestiary.sources.http import RequestPolicy
-from bestiary.sources.lake import LISTING, RAW, TYPED, Lake
+from bestiary.sources.lake import LISTING, PAGE_REPORT, RAW, TYPED, Lake
 from bestiary.sources.live import LiveCatalog
+from bestiary.sources.tables import open_table
 from bestiary.streaming import ingest, monitors
 from bestiary.streaming import queries as stream_queries
 from bestiary.streaming.base import Stream
@@ -56,7 +59,8 @@ def refresh_all(lake: Lake, options: Namespace) -> None:
     if options.resume:
         refresh.resumable_refresh(catalog, lake, options.resume, max_loss=options.max_loss, **_walk(options))
     else:
-        refresh.refresh(catalog, lake, max_loss=options.max_loss, **_walk(options))
+        audit = lake.table(options.audit) if options.audit else None
+        refresh.refresh(catalog, lake, max_loss=options.max_loss, audit=audit, **_walk(options))
 
 
 def load_listing(lake: Lake, options: Namespace) -> None:
@@ -65,7 +69,7 @@ def load_listing(lake: Lake, options: Namespace) -> None:
     if options.mode == "merge":
         listing.merge_listing(catalog.page_responses(**_walk(options)), table)
     else:
-        page_report = lake.table("page_report")
+        page_report = lake.table(PAGE_REPORT)
         listing.load_listing(catalog, table, max_loss=options.max_loss, page_report=page_report, **_walk(options))
 
 
@@ -89,8 +93,17 @@ def load_typed(lake: Lake, options: Namespace) -> None:
         typed.upsert_typed(lake.detail_responses(), table)
     elif options.mode == "delete-retired":
         typed.delete_retired(lake.detail_responses(), table, lake.table("tombstones"))
+    elif options.mode == "upgrade":
+        upgrade.upgrade_schema(table, lake.detail_responses(), with_newer_fields(table.read().schema))
     else:
-        typed.load_typed(lake.table(RAW), table)
+        typed.load_typed(lake.table(RAW), table, decode_plainly if options.mode == "plain" else decode)
+
+
+def migrate(lake: Lake, options: Namespace) -> None:
+    """Copy the listing, the raw documents and the typed table to another format, and verify the copies."""
+    target = options.format or migration.preferred_format(lake.spark)
+    paths = {name: f"{options.destination}/{name}.{target}" for name in (LISTING, RAW, TYPED)}
+    migration.migrate({lake.table(name): open_table(lake.spark, path, target) for name, path in paths.items()})
 
 
 def derive(lake: Lake, options: Namespace) -> None:
@@ -123,11 +136,8 @@ def stream(lake: Lake, options: Namespace) -> None:
 
 
 def compact(lake: Lake, options: Namespace) -> None:
-    """Gather a table's small files into large ones, and print the folders that may then be deleted."""
-    table = lake.table(options.table)
-    table.compact()
-    for path in table.superseded_paths():
-        print(path)
+    """Gather a table's small files into large ones."""
+    lake.table(options.table).compact()
 
 
 def query(lake: Lake, options: Namespace) -> None:
@@ -149,4 +159,4 @@ def _catalog(lake: Lake, options: Namespace) -> Catalog:
 
 
 def _walk(options: Namespace) -> dict:
-    return {"page_size": options.page_size, "last_offset": None if options.all_pages else options.last_offset}
+    return {"page_size": options.page_size, "last_offset": options.last_offset}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from bestiary.functions.time import utc_day
+from bestiary.operators.joins import hot_keys, lookup, prefilter
 from bestiary.schemas import DETAIL_RESPONSE
 from bestiary.sources.files import Folder, file_writer
 from bestiary.sources.lake import Lake
@@ -32,12 +33,13 @@ class ResponseArchive:
         Late rows join their day as further files, so no stored file is rewritten, and a rerun after
         a stop adds just what is missing. Only the ids of the days concerned are read.
         """
-        new = _dated_once(responses)
         if self._folder.exists():
             day = utc_day("requested_at")
             first, last = responses.agg(F.min(day), F.max(day)).first()
-            new = new.join(self.read().where(F.col(_DAY).between(first, last)), "response_id", "anti")
-        self._write(new, "append")
+            archived = self.read().where(F.col(_DAY).between(first, last)).select("response_id")
+            known = prefilter(archived, responses.select("response_id"))
+            responses = lookup(responses, known, ["response_id"], "anti")
+        self._write(_dated_once(responses), "append")
 
     def rewrite_day(self, day: date, responses: DataFrame) -> None:
         """Replace one day's folder with that day's responses, if there are any. Other days stay.
@@ -47,7 +49,6 @@ class ResponseArchive:
         self._write(_dated_once(responses.where(utc_day("requested_at") == day)), "overwrite")
 
     def _write(self, dated: DataFrame, mode: str) -> None:
-        # Dropping copies has spread the rows evenly, so even a very large day needs no second shuffle.
         file_writer(dated).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=_DAY)
 
 
@@ -64,4 +65,13 @@ def daily_summary(archived: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _dated_once(responses: DataFrame) -> DataFrame:
-    return responses.dropDuplicates(["response_id"]).withColumn(_DAY, utc_day("requested_at"))
+    """Each response once, in ranges of day and id. A task then writes to few days, and files follow the bytes.
+
+    One shuffle both sorts the days and brings copies together. Only a response with very many copies,
+    which would swamp its range, has them dropped beforehand.
+    """
+    if hot := hot_keys(responses, ["response_id"]):
+        is_hot = F.xxhash64("response_id").isin(*hot)
+        responses = responses.where(~is_hot).union(responses.where(is_hot).dropDuplicates(["response_id"]))
+    dated = responses.withColumn(_DAY, utc_day("requested_at"))
+    return dated.repartitionByRange(_DAY, "response_id").dropDuplicates([_DAY, "response_id"])

@@ -5,6 +5,7 @@ to a new lake in the shared checkpoint folder, never to ``lake_dir``, and return
 what the job stored.
 """
 
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from bestiary import schemas
+from bestiary.functions.json_text import decode_plainly
+from bestiary.functions.urls import PAGE_SIZE, TRIAL_LAST_OFFSET
 from bestiary.operators.documents import lengths, species_name
 from bestiary.operators.joins import lookup
 from bestiary.operators.pages import explode_entries, from_envelopes
-from bestiary.plans import archive, details, exports, history, listing, refresh, typed
+from bestiary.plans import archive, details, exports, history, listing, migration, refresh, typed, upgrade
 from bestiary.sources.catalog import RecordedCatalog
-from bestiary.sources.lake import LISTING, RAW, TYPED, Lake
+from bestiary.sources.lake import LISTING, PAGE_REPORT, RAW, TYPED, Lake
+from bestiary.sources.tables import EmptyLoadError, open_table
 
 
 def listing_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Land every page of the catalog's listing as a table of names and URLs, replacing the last load."""
     catalog, out = RecordedCatalog(Lake(spark, lake_dir)), Lake.scratch(spark)
-    listing.load_listing(catalog, out.table(LISTING), last_offset=None, page_report=out.table("page_report"))
+    listing.load_listing(catalog, out.table(LISTING), page_report=out.table(PAGE_REPORT))
     return out.listing()
 
 
 def listing_bounded_range(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The entries of the default walk, pages of 60 up to offset 200: a small load for trying things out."""
-    pages = listing.answered_pages(RecordedCatalog(Lake(spark, lake_dir)))
+    """The entries of a trial walk, pages of 60 up to offset 200: a small load for trying things out."""
+    pages = listing.answered_pages(RecordedCatalog(Lake(spark, lake_dir)), PAGE_SIZE, TRIAL_LAST_OFFSET)
     return explode_entries(pages, F.col("results"), "page_offset")
 
 
@@ -73,15 +77,17 @@ def details_job_incremental(spark: SparkSession, lake_dir: str) -> DataFrame:
 def details_job_retry(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Land documents with up to three requests per name, and keep every other name as a dead letter."""
     lake, out = Lake(spark, lake_dir), Lake.scratch(spark)
-    return details.load_details_with_retries(
-        lake.table(LISTING), RecordedCatalog(lake), out.table(RAW), out.table("dead_letters")
-    )
+    catalog, dead_letters = RecordedCatalog(lake), out.table("dead_letters")
+    try:
+        return details.load_details_with_retries(lake.table(LISTING), catalog, out.table(RAW), dead_letters)
+    except EmptyLoadError:
+        return dead_letters.read()
 
 
 def typed_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Decode the raw documents into the 19 nested columns of the typed table; shows scalars and array lengths."""
     table = Lake.scratch(spark).table(TYPED)
-    typed.load_typed(Lake(spark, lake_dir).table(RAW), table)
+    typed.load_typed(Lake(spark, lake_dir).table(RAW), table, decode_plainly)
     return table.read(schemas.DOCUMENT).select(
         "id",
         "name",
@@ -132,12 +138,52 @@ def typed_to_json(spark: SparkSession, lake_dir: str) -> DataFrame:
 def catalog_refresh_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Refresh listing, raw documents and typed table in one go; shows the typed rows."""
     out = Lake.scratch(spark)
-    refresh.refresh(RecordedCatalog(Lake(spark, lake_dir)), out, last_offset=None)
+    refresh.refresh(RecordedCatalog(Lake(spark, lake_dir)), out)
     scalars = ["id", "name", "base_experience", "height", "weight", "is_default"]
     rows = out.table(TYPED).read(schemas.DOCUMENT)
     return rows.select(*scalars, species_name(), *lengths("abilities", "moves"))
 
 
+def refresh_page_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Refresh the lake and account for every page: its entries, and how many of them became documents."""
+    out = Lake.scratch(spark)
+    audit = out.table("page_audit")
+    with suppress(EmptyLoadError):
+        refresh.refresh(RecordedCatalog(Lake(spark, lake_dir)), out, audit=audit)
+    return audit.read()
+
+
+def typed_schema_upgrade(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Widen a copy of the typed table by four fields that decoding dropped, filled from the detail log."""
+    lake = Lake(spark, lake_dir)
+    copy = Lake.scratch(spark).store(TYPED, lake.creatures())
+    upgrade.upgrade_schema(copy, lake.detail_responses(), schemas.with_newer_fields(schemas.CREATURE))
+    return copy.read().selectExpr(
+        "id",
+        "name",
+        "weight",
+        "lore",
+        "habitat.zone AS habitat_zone",
+        "array_max(habitat.depths) AS max_depth",
+        "sprites.thumbnail",
+        "zeroifnull(array_size(filter(types, element -> element.is_innate))) AS n_innate",
+        f"{upgrade.SOURCE} AS response_id",
+    )
+
+
+def lake_format_migration(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Copy the three stored tables twice to Delta, or else ORC; shows each column as a standard reader gets it."""
+    lake, folder, target = Lake(spark, lake_dir), Lake.scratch(spark).folder, migration.preferred_format(spark)
+    copies = {name: open_table(spark, f"{folder}/{name}.{target}", target) for name in (LISTING, RAW, TYPED)}
+    for _ in range(2):
+        migration.migrate({lake.table(name): copy for name, copy in copies.items()})
+    profiles = [
+        migration.column_profile(migration.read_by_path(copy)).select(F.lit(name).alias("table_name"), "*")
+        for name, copy in copies.items()
+    ]
+    return reduce(DataFrame.union, profiles)
+
+
 def latest_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Compact the detail log into the last good document per name, so that a later failure loses nothing."""
     table = Lake.scratch(spark).table("current_documents")
@@ -155,10 +201,11 @@ def document_history(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def typed_snapshot(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Rebuild the typed table as it stood before the last detail run began, as when undoing that run."""
-    responses, table = Lake(spark, lake_dir).detail_responses(), Lake.scratch(spark).table("snapshot")
+    responses, table = Lake(spark, lake_dir).detail_responses(), Lake.scratch(spark).table(TYPED)
     history.write_snapshot(responses, history.start_of_last_run(responses), table)
-    fields = ["id", "base_experience", "weight", *lengths("moves")]
-    return table.read().select(F.col("requested_name").alias("name"), "response_id", "requested_at", *fields)
+    notes = {"_requested_name": "name", "_response_id": "response_id", "_requested_at": "requested_at"}
+    rows = table.read().select(*notes, "id", "base_experience", "weight", *lengths("moves"))
+    return rows.withColumnsRenamed(notes)
 
 
 def normalize_job(spark: SparkSession, lake_dir: str) -> DataFrame:

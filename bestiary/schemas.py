@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -85,6 +86,14 @@ HOLDING_PATHS = (
 _FOR_ANALYSIS = {"id": StructField("id", LONG), "order": StructField("sort_order", INT)}
 CREATURE = StructType([_FOR_ANALYSIS.get(field.name, field) for field in DOCUMENT])
 
+# The top-level fields that are new or have grown since the service began to send more.
+_NEWER = {
+    "types": _array(slot=INT, type=LINK, is_innate=BOOLEAN),
+    "sprites": struct(**_FRONT, **_BACK, other=struct(**_STYLES), thumbnail=STRING),
+    "lore": STRING,
+    "habitat": struct(zone=STRING, depths=ArrayType(DoubleType())),
+}
+
 LISTING = LINK
 RAW = struct(data=STRING)
 RESOURCE = struct(url=STRING, kind=STRING, name=STRING)
@@ -103,6 +112,11 @@ PAGE_RESPONSE = struct(response_id=LONG, run_no=INT, page_offset=LONG, page_limi
 DETAIL_RESPONSE = struct(response_id=LONG, run_no=INT, name=STRING, **_EXCHANGE)
 
 
+def with_newer_fields(typed: StructType) -> StructType:
+    """A typed table's schema, in either layout, with lore, habitat, thumbnail and innate types."""
+    return struct(**{field.name: field.dataType for field in typed if not field.name.startswith("_")} | _NEWER)
+
+
 def pick(schema: StructType, *paths: str) -> StructType:
     """The part of a schema that dotted paths such as ``moves.move.name`` reach, in their order.
 

@@ -11,7 +11,7 @@ from bestiary.sources.tables import ShortLoadError, open_table
 from tests.support import assert_same_rows, detail, page, write_rows
 
 QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
-PAGES = [page(1, 0, ["a", "b"]), page(2, 240, ["c"])]
+PAGES = [page(1, 0, ["a", "b"]), page(2, 60, ["c"])]
 DETAILS = [detail(3, "a"), detail(4, "b"), detail(5, "c")]
 
 
@@ -29,21 +29,23 @@ def run(lake, command):
 
 
 def test_every_load_mode_works_on_the_tables_that_the_others_left(lake):
-    run(lake, "refresh")
+    run(lake, "refresh --last-offset 0")
     assert lake.creatures().count() == 2
-    for command in ["listing --mode merge --all-pages", "details --mode top-up", "typed --mode strict"]:
+    for command in ["listing --mode merge", "details --mode top-up", "typed --mode strict"]:
         run(lake, command)
     assert lake.creatures().count() == 3
-    for command in ["listing", "details --mode retry", "details", "typed", "refresh --resume today"]:
+    for command in ["listing --last-offset 0", "details --mode retry", "details", "typed", "typed --mode plain"]:
         run(lake, command)
+    run(lake, "refresh --last-offset 0 --resume today")
     assert lake.creatures().count() == 2
-    for command in ["typed --mode upsert", "typed --mode delete-retired"]:
+    for command in ["typed --mode upsert", "typed --mode delete-retired", "typed --mode upgrade"]:
         run(lake, command)
     assert_same_rows(lake.creatures().select("id", "name"), [(3, "a"), (4, "b"), (5, "c")])
 
 
 def test_derived_tables_and_query_results_land_in_the_lake(lake, capsys):
-    run(lake, "refresh --all-pages")
+    run(lake, "refresh --audit audit")
+    assert lake.table("audit").read().count() == 2
     sizes = {"current_documents": 3, "document_history": 3, "exported_documents": 3, "exported_pages": 1}
     for table, n_rows in sizes.items():
         run(lake, f"derive {table}")
@@ -74,13 +76,13 @@ def test_the_session_chooses_the_table_format(spark, lake_of, out):
         run(out, "listing")
     finally:
         spark.conf.unset(TABLE_FORMAT)
-    assert spark.read.option("recursiveFileLookup", True).orc(f"{out.folder}/catalog_listing.orc").count() == 2
+    assert spark.read.orc(f"{out.folder}/catalog_listing.orc").count() == 3
 
 
 def test_tables_may_lie_outside_the_lakes_folder(lake, tmp_path):
     run(lake, f"refresh --path raw_details={tmp_path}/bronze/documents --path typed_creatures={tmp_path}/silver")
     assert not lake.table(RAW).exists()
-    assert_same_rows(open_table(lake.spark, f"{tmp_path}/silver").read().select("name"), [("a",), ("b",)])
+    assert_same_rows(open_table(lake.spark, f"{tmp_path}/silver").read().select("name"), [("a",), ("b",), ("c",)])
 
 
 def test_a_peek_shows_the_first_page_and_one_document(lake, capsys):
@@ -92,13 +94,14 @@ def test_a_peek_shows_the_first_page_and_one_document(lake, capsys):
 
 def test_a_snapshot_holds_what_was_fetched_before_a_utc_time(lake):
     run(lake, "snapshot earlier --before 2025-03-03T00:05:00")
-    assert_same_rows(lake.table("earlier").read().select("requested_name", "id"), [("a", 3), ("b", 4)])
+    assert_same_rows(lake.table("earlier").read().select("_requested_name", "id"), [("a", 3), ("b", 4)])
 
 
-def test_compacting_prints_the_folders_that_are_no_longer_needed(lake, capsys):
-    before = lake.table(DETAIL_LOG).current_paths()
+def test_compacting_gathers_the_files_of_a_table(lake):
+    log = lake.table(DETAIL_LOG)
+    log.overwrite(log.read().repartition(3))
     run(lake, f"compact {DETAIL_LOG}")
-    assert capsys.readouterr().out.split() == before
+    assert len(log.read().inputFiles()) == 1
     assert lake.detail_responses().count() == len(DETAILS)
 
 
@@ -109,12 +112,12 @@ def test_every_query_is_documented():
 
 
 def test_a_load_that_loses_too_much_keeps_the_tables(lake, lake_of):
-    run(lake, "refresh --all-pages")
-    lost_page = lake_of(page_responses=[PAGES[0], page(2, 240, status=503)], detail_responses=DETAILS)
+    run(lake, "refresh")
+    lost_page = lake_of(page_responses=[PAGES[0], page(2, 60, status=503)], detail_responses=DETAILS)
     lost_name = lake_of(page_responses=PAGES, detail_responses=DETAILS[:2])
     for logs in (lost_page, lost_name):
         with pytest.raises(ShortLoadError):
-            run(lake, f"refresh --all-pages --logs {logs.folder} --max-loss 0.3")
+            run(lake, f"refresh --logs {logs.folder} --max-loss 0.3")
         assert (lake.listing().count(), lake.raw().count()) == (3, 3)
     run(lake, f"details --logs {lost_name.folder} --max-loss 0.34")
     assert lake.raw().count() == 2
