@@ -13,10 +13,11 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.operators.literals import literal_rows
+from bestiary.schemas import LONG, struct
 from bestiary.settings import broadcast_bytes, filter_words, rows_per_slice, task_count
 from bestiary.sources.scratch import measured_checkpoint
 
@@ -147,7 +148,7 @@ def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[
 
 def _with_counts(frame: DataFrame, keys: Sequence[str], hot: list[dict[str, int]]) -> DataFrame:
     """Add the hot keys' numbers of slices, at most ``MAX_HOT_KEYS`` rows. Other keys get 1."""
-    counts = frame.sparkSession.createDataFrame(pa.Table.from_pylist(hot))
+    counts = literal_rows(frame.sparkSession, hot, struct(**dict.fromkeys(hot[0], LONG)))
     joined = frame.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(counts), "_key", "left")
     return joined.fillna(1, counts.columns[1:])
 

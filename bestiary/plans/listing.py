@@ -3,15 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from bestiary.functions.responses import page_problem
 from bestiary.functions.text import is_filled
 from bestiary.functions.urls import PAGE_SIZE
 from bestiary.operators.answers import latest
+from bestiary.operators.literals import literal_rows
 from bestiary.operators.pages import entries, latest_pages, open_pages, with_unrecorded_pages
 from bestiary.schemas import BOOLEAN, INT, LISTING, LONG, STRING, TIMESTAMP, struct
 from bestiary.sources.catalog import Catalog
@@ -114,7 +113,7 @@ def replay_listing_runs(responses: DataFrame, table: Table) -> DataFrame:
                 n_rows = 0
             held = table.read(LISTING).agg(F.count("*"), F.count_distinct("name")).first()
             offers.append(dict(zip(_OFFER.names, (run_no, n_rows, n_rows > 0, *held))))
-    return table.spark.createDataFrame(pa.Table.from_pylist(offers, to_arrow_schema(_OFFER)))
+    return literal_rows(table.spark, offers, _OFFER)
 
 
 def merge_listing(responses: DataFrame, table: Table) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.urls import PAGE_SIZE
+from bestiary.operators.literals import literal_rows
 from bestiary.plans.audit import WitnessedCatalog, page_audit
 from bestiary.plans.details import load_details
 from bestiary.plans.listing import load_listing
@@ -72,9 +73,8 @@ def resumable_refresh(
     journal = lake.table(JOURNAL)
 
     def record(stage: str | None, n_rows: int | None) -> None:
-        values = zip((refresh_id, start_no, stage, n_rows), _JOURNAL_ROW)
-        row = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in values]
-        journal.append(lake.spark.range(1, numPartitions=1).select(row))
+        row = dict(zip(_JOURNAL_ROW.names, (refresh_id, start_no, stage, n_rows)))
+        journal.append(literal_rows(lake.spark, [row], _JOURNAL_ROW))
 
     def history() -> DataFrame:
         return journal.read(_JOURNAL_ROW).where(F.col("refresh_id") == refresh_id)

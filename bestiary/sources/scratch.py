@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -27,13 +29,17 @@ class NewFolder(Folder):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a session in a single process may leave it unset. It gets a new folder that lasts as long as that process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="bestiary-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
