@@ -69,8 +69,8 @@ def stored_rows(lake_dir: str, table: str) -> list[dict]:
 
 def run_sql(lake_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{lake_dir}/{table}.parquet").create_view(table)
+        for table in Path(lake_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
