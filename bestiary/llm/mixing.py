@@ -6,7 +6,6 @@ and a document is then drawn with its cell's weight as its probability. Document
 DataFrame functions only.
 """
 
-import json
 import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -14,9 +13,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from bestiary.llm.columns import boxed, unboxed
 from bestiary.operators.joins import lookup
+from bestiary.operators.literals import literal_rows
+from bestiary.schemas import STRING, struct
 from bestiary.sources.scratch import counted_checkpoint, measured_checkpoint
 
 log = logging.getLogger(__name__)
@@ -120,10 +122,8 @@ def _rake_locally(
             gap = max([gap, *[abs(factor - 1) for factor in factors.values()]])
         if gap <= tolerance:
             break
-    # As a literal, the rows reach the executors without a Python worker.
-    listed = F.lit(json.dumps([{"cell": row.cell, "weight": weight} for row, weight in zip(table, weights)]))
-    parsed = F.from_json(listed, "array<struct<cell: array<string>, weight: double>>")
-    return cells.sparkSession.range(1, numPartitions=1).select(F.inline(parsed)), gap
+    listed = [{"cell": row.cell, "weight": weight} for row, weight in zip(table, weights)]
+    return literal_rows(cells.sparkSession, listed, struct(cell=ArrayType(STRING), weight=DoubleType())), gap
 
 
 def _rake_in_spark(

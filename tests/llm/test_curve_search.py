@@ -60,7 +60,8 @@ def test_ties_go_to_the_smallest_ids_in_a_large_group_of_copies(spark):
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    rows = [(1, [1.0, 0, 0]), (1, [1.0, 0, 0]), (2, [-2.0, 1, 0]), (3, [0.0, 1, 0]), (3, [3.0, 0, 0]), (None, [9.0, 9, 9])]
+    rows = [(1, [1.0, 0, 0]), (1, [1.0, 0, 0]), (2, [-2.0, 1, 0]), (3, [0.0, 1, 0]), (3, [3.0, 0, 0])]
+    rows.append((None, [9.0, 9, 9]))
     table = vectors_frame(spark, rows + list(enumerate(unusable_vectors(3), 10)), "double")
     table = with_extras(table, "vector", "member", "score", "rank")
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 3)"), 20)

@@ -39,7 +39,8 @@ def test_links_and_components_equal_those_of_comparing_all_pairs(spark, dimensio
     bases = unit_rows(random.standard_normal((60, dimension)))
     near = at_cosine(bases, 0.9501, random)
     crowd = at_cosine(np.repeat(bases[:1], 100, axis=0), 0.975, random)
-    parts = [bases, 7 * near, at_cosine(near[:20], 0.96, random), at_cosine(bases, 0.9499, random), crowd, crowd[[0] * 9]]
+    parts = [bases, 7 * near, at_cosine(near[:20], 0.96, random), at_cosine(bases, 0.9499, random)]
+    parts += [crowd, crowd[[0] * 9]]
     vectors = random.permutation(np.vstack(parts)).astype(np.float32)
 
     linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95

@@ -15,7 +15,8 @@ def dictionaries(spark):
 
 
 def judged(spark, texts, dictionaries, **settings):
-    return identify_language(texts_frame(spark, list(enumerate(texts))), dictionaries, **settings).sort("doc_id").collect()
+    docs = texts_frame(spark, list(enumerate(texts)))
+    return identify_language(docs, dictionaries, **settings).sort("doc_id").collect()
 
 
 def test_unseen_texts_get_their_language_whatever_their_case_and_signs(spark, dictionaries):

@@ -52,10 +52,10 @@ def test_the_weights_meet_every_marginal_and_the_sample_comes_close(docs, token_
 
 def test_raking_as_spark_jobs_gives_the_same_weights(docs):
     local, spread = (
-        mix(docs, F.col("n_tokens"), marginals(), token_share=0.72, max_sweeps=2, local_cells=limit).where("doc_id < 300")
+        mix(docs, F.col("n_tokens"), marginals(), token_share=0.72, max_sweeps=2, local_cells=limit)
         for limit in (100, 0)
     )
-    assert_same_rows(spread, local)
+    assert_same_rows(spread.where("doc_id < 300"), local.where("doc_id < 300"))
 
 
 def test_targets_out_of_reach_are_reported(spark, caplog):

@@ -39,7 +39,8 @@ def scores_by_brute_force(rows: list[tuple], training: list[str], weights: np.nd
     def probability(gram):
         orders = [n for n in (1, 2, 3) if contexts[gram[-n:-1]]]
         mixture = weights[64 * orders[-1] + contexts[gram[-orders[-1] : -1]].bit_length()]
-        return mixture[0] / (n_distinct + 1) + sum(mixture[n] * grams[gram[-n:]] / contexts[gram[-n:-1]] for n in orders)
+        counted = sum(mixture[n] * grams[gram[-n:]] / contexts[gram[-n:-1]] for n in orders)
+        return mixture[0] / (n_distinct + 1) + counted
 
     results = []
     for doc_id, text in rows:

@@ -66,8 +66,8 @@ def test_odd_rows_are_packed_or_skipped_and_copies_spread_over_shards(spark):
 
 
 def test_the_sequences_give_back_every_text(spark):
-    rows = [(n, prose(n, n)) for n in (1, 5, 31, 32, 33, 64, 5000)] + [(6, None), (7, ""), (None, "a\n b"), (5, "other")]
-    rows.append(rows[0])
+    rows = [(n, prose(n, n)) for n in (1, 5, 31, 32, 33, 64, 5000)]
+    rows += [(6, None), (7, ""), (None, "a\n b"), (5, "other"), rows[0]]
     sequences = pack_texts(with_extras(texts_frame(spark, rows), "words", "piece"), COSTS).collect()
     assert all(row.n_tokens == sum(piece.n_tokens for piece in row.pieces) <= row.capacity for row in sequences)
     assert all(row.doc_ids == [piece.doc_id for piece in row.pieces] for row in sequences)

@@ -1,39 +1,32 @@
 """The queries on the sample tables, against SQL, brute force or held-out labels."""
 
 import zlib
-from importlib.resources import files
 
-import duckdb
 import numpy as np
 import pytest
 
 from bestiary.llm import queries, recipe
+from bestiary.sql import restated
 from tests.llm.test_curve_search import recall_of
 from tests.llm.test_simhash import fingerprint, labels_within
-from tests.support import assert_same_rows, assert_same_table, stored_rows
+from tests.support import assert_same_rows, assert_same_table, run_sql, stored_rows
 
 
 def crc32(doc_id: int) -> int:
     return zlib.crc32(str(doc_id).encode())
 
 
-def restated(name: str, folder: str):
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return connection.sql((files("bestiary.llm") / "sql" / f"{name}.sql").read_text()).to_arrow_table()
-
-
 @pytest.mark.parametrize("query", [queries.repeated_passages, queries.embedding_groups])
 def test_a_query_matches_its_sql(spark, sample_dir, query):
-    assert_same_table(query(spark, sample_dir), restated(query.__name__, sample_dir))
+    assert_same_table(query(spark, sample_dir), run_sql(sample_dir, restated("llm", query.__name__)))
 
 
 def test_simhash_groups_match_brute_force(spark, sample_dir):
     docs = sorted(stored_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     prints = [fingerprint(row["text"]) for row in docs]
     labels = labels_within(prints, 4)
-    expected = [(row["doc_id"], f"{bits:016x}", docs[label]["doc_id"]) for row, bits, label in zip(docs, prints, labels)]
+    ids = [row["doc_id"] for row in docs]
+    expected = [(doc_id, f"{bits:016x}", ids[label]) for doc_id, bits, label in zip(ids, prints, labels)]
     assert_same_rows(queries.simhash_groups(spark, sample_dir), expected)
 
 
@@ -41,13 +34,15 @@ def test_held_out_languages_are_predicted(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in stored_rows(sample_dir, "documents")}
     rows = queries.predicted_languages(spark, sample_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {doc_id: crc32(doc_id) % 4 == 2 for doc_id in truth}
-    assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out and row.lang_pred != "und"]) > 0.98
+    judged = [row for row in rows if row.held_out and row.lang_pred != "und"]
+    assert np.mean([row.lang_pred == truth[row.doc_id] for row in judged]) > 0.98
 
 
 def test_curve_neighbours_reach_their_recall(spark, sample_dir):
     rows = sorted(stored_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
-    assert recall_of(queries.curve_neighbours(spark, sample_dir).collect(), vectors, range(0, len(rows), 20), 20) >= 0.95
+    found = queries.curve_neighbours(spark, sample_dir).collect()
+    assert recall_of(found, vectors, range(0, len(rows), 20), 20) >= 0.95
 
 
 def test_the_source_mix_expects_its_share_of_the_tokens(spark, sample_dir, caplog):

@@ -86,8 +86,10 @@ def test_validators_and_references_must_agree(spark):
 
 
 def test_only_permitted_headers_are_updated(spark):
-    stored = ["Content-Length: 1", "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b", "Keep-Alive: 1", "Age: 1"]
-    fresh = ["content-length: 0", "set-cookie: c", "set-cookie: d", "Connection: close, Age", "Age: 9", "Vary: x,\r\n y"]
+    stored = ["Content-Length: 1", "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b"]
+    stored += ["Keep-Alive: 1", "Age: 1"]
+    fresh = ["content-length: 0", "set-cookie: c", "set-cookie: d"]
+    fresh += ["Connection: close, Age", "Age: 9", "Vary: x,\r\n y"]
     row = resolved(spark, [response("r", "x://a", 1, *stored), revisit("v", "x://a", 2, *fresh)]).first()
     assert row.status == 200
     merged = ["Content-Length: 1", "Content-Type: text/html", "Age: 1", "set-cookie: c", "set-cookie: d", "Vary: x, y"]
@@ -105,8 +107,9 @@ def test_a_much_fetched_page_is_resolved_across_slices(spark):
 
 
 def test_records_without_a_url_or_a_time_match_nothing(spark):
-    records = [None, b"", b"junk", response("r", None, 1), response("r", "x://a", None), response(None, "x://b", 1, body=b"b")]
-    records += [revisit("no url", None, 2), revisit("no time", "x://b", None), revisit("a", "x://a", 2), revisit(None, "x://b", 2)]
+    records = [None, b"", b"junk", response("r", None, 1), response("r", "x://a", None)]
+    records += [response(None, "x://b", 1, body=b"b"), revisit(None, "x://b", 2)]
+    records += [revisit("no url", None, 2), revisit("no time", "x://b", None), revisit("a", "x://a", 2)]
     expected = [("no url", None), ("no time", None), ("a", None), (None, b"b")]
     assert_same_rows(resolved(spark, records).select("record_id", "payload"), expected)
 

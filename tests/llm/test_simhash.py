@@ -23,7 +23,8 @@ def fingerprint(text: str | None) -> int:
 
 def labels_within(prints: list[int], distance: int) -> list[int]:
     pairs = combinations(range(len(prints)), 2)
-    return smallest_reachable(len(prints), [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance])
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
+    return smallest_reachable(len(prints), links)
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):
