@@ -58,15 +58,20 @@ def tally(rows: DataFrame, shapes: Column) -> DataFrame:
     return counts.select(kind_and_path[1].alias("path"), kind_and_path[0].alias("kind"), "n_values", "n_documents")
 
 
+def _as(value: Column, data_type: str) -> Column:
+    """Null if the variant is of another kind. A ``try_cast`` would throw and catch an exception for that."""
+    return F.try_variant_get(value, "$", data_type)
+
+
 def _members(value: Column, path_of: Callable[[Column], Column]) -> Column:
-    entries = F.map_entries(value.try_cast(_OBJECT))
+    entries = F.map_entries(_as(value, _OBJECT))
     return F.transform(entries, lambda entry: _node(path_of(entry["key"]), entry["value"]))
 
 
 def _children(node: Column) -> Column:
     members = _members(node["value"], lambda key: F.concat(node["path"], F.lit("."), key))
     item_path = F.concat(node["path"], F.lit("[]"))
-    elements = F.transform(node["value"].try_cast(_ARRAY), lambda item: _node(item_path, item))
+    elements = F.transform(_as(node["value"], _ARRAY), lambda item: _node(item_path, item))
     return F.when(node["kind"] == "object", members).otherwise(elements)
 
 
@@ -74,8 +79,8 @@ def _node(path: Column, value: Column) -> Column:
     # Naming a container's type would walk all of it, so containers are recognised by a cast.
     scalar_kinds = F.expr("map('STRING', 'string', 'VOID', 'null', 'BOOLEAN', 'boolean')")
     kind = (
-        F.when(value.try_cast("struct<>").isNotNull(), "object")
-        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
+        F.when(_as(value, "struct<>").isNotNull(), "object")
+        .when(_as(value, "array<struct<>>").isNotNull(), "array")
         .otherwise(F.coalesce(scalar_kinds[F.schema_of_variant(value)], F.lit("number")))
     )
     return F.struct(path.alias("path"), kind.alias("kind"), value.alias("value"))
@@ -85,7 +90,7 @@ def _undeclared(value: str, data_type: DataType, path: str) -> str:
     """SQL for the undeclared paths at and below a variant. It gives none if the variant is of another kind."""
     if isinstance(data_type, ArrayType):
         each = _undeclared("_item", data_type.elementType, f"{path}[]")
-        return f"coalesce(flatten(transform(try_cast({value} AS {_ARRAY}), _item -> {each})), array())"
+        return f"coalesce(flatten(transform(try_variant_get({value}, '$', '{_ARRAY}'), _item -> {each})), array())"
     if not isinstance(data_type, StructType):
         return "array()"
     prefix, declared = f"{path}." if path else "", ", ".join(f"'{name}'" for name in data_type.names)
@@ -95,5 +100,5 @@ def _undeclared(value: str, data_type: DataType, path: str) -> str:
         for field in data_type
         if isinstance(field.dataType, (ArrayType, StructType))
     ]
-    found = f"transform(array(try_cast({value} AS {_OBJECT})), _object -> concat({', '.join(parts)}))[0]"
+    found = f"transform(array(try_variant_get({value}, '$', '{_OBJECT}')), _object -> concat({', '.join(parts)}))[0]"
     return f"coalesce({found}, array())"
