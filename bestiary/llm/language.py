@@ -8,6 +8,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bestiary.llm.arrays import use_small_batches
 from bestiary.llm.columns import boxed, unboxed, words
 
 UNDETERMINED = "und"
@@ -64,6 +65,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], *, min
     """
     if not dictionaries:
         return unboxed(boxed(docs), lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0), accepted=F.lit(False))
+    use_small_batches(docs.sparkSession)
     languages = sorted(dictionaries)
     contents = [dictionaries[lang] for lang in languages] + [b""] * (len(languages) == 1)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import GOLDEN, Batches, mix, offsets_of, text_blocks, values_of
+from bestiary.llm.arrays import GOLDEN, Batches, mix, offsets_of, text_blocks, use_small_batches, values_of
 from bestiary.llm.interpolation import EVENTS, Totals, count_events, estimates, fit_weights
 from bestiary.llm.parcels import FAN_OUT, PARCELS, Packer, Parcel, Route, by_address, gathered
 from bestiary.llm.words import Words
@@ -102,6 +102,7 @@ def score_texts(
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
     spark = docs.sparkSession
+    use_small_batches(spark)
     blocks, sizes = _stored_blocks(docs, is_training, deleted_one_in, block_bytes)
     n_buckets = max(math.ceil(sizes["n_tokens"] / _GRAMS_PER_BUCKET), 2 * task_count(spark))
     there, back = Route(_QUESTION, n_buckets, fan_out), Route(_ANSWER, sizes["n_addresses"], fan_out)

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import Batches, ranges, text_blocks, values_of
+from bestiary.llm.arrays import Batches, ranges, text_blocks, use_small_batches, values_of
 from bestiary.llm.cells import Forest, by_cell, cells, meetings, whole_cells
 from bestiary.llm.columns import boxed, document_key, unboxed
 from bestiary.llm.words import Words
@@ -77,6 +77,7 @@ def fingerprint_components(
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each document's ``key``, ``fingerprint`` and ``group``, the smallest fingerprint that it reaches."""
+    use_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), "text")
     schema = texts.select("key", F.lit(None).cast("long").alias("fingerprint")).schema
     prints = checkpoint(texts.mapInArrow(partial(_fingerprint_blocks, shingle_words), schema))
@@ -134,8 +135,7 @@ def _fingerprints(words: Words, shingle_words: int) -> np.ndarray:
     n_shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     owner, starts = np.repeat(np.arange(n_texts), n_shingles), ranges(words.first[:-1], n_shingles)
     stops = np.minimum(starts + shingle_words, words.first[owner + 1])
-    spans = map(slice, words.bounds[starts].tolist(), (words.bounds[stops] - 1).tolist())
-    shingles = map(words.data.tobytes().__getitem__, spans)
+    shingles = words.between(words.bounds[starts], words.bounds[stops] - 1)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(starts))
 
     # Counting each byte's values per text takes eight passes over the hashes instead of 64.

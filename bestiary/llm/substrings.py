@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import Batches, mix, runs, text_blocks, values_of
+from bestiary.llm.arrays import Batches, mix, runs, text_blocks, use_small_batches, values_of
 from bestiary.llm.columns import WORD, boxed, document_key, unboxed
 from bestiary.llm.parcels import FAN_OUT, PARCELS, Route, by_address
 from bestiary.llm.words import Words, sequence_hashes
@@ -71,6 +71,7 @@ def remove_repeated_passages(
     row with a null id neither loses words nor makes others lose any. Other columns pass through,
     unless they have a result's name, and an empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     shape = _Shape(window_words, min(minimiser_words, window_words))
     texts = docs.select(document_key().alias("key"), "text").select("key.*", "text").dropna()
     n_buckets, hot = _plan_buckets(texts, shape, bucket_bytes)
@@ -114,15 +115,24 @@ def _minimisers(word_hashes: np.ndarray, shape: _Shape) -> np.ndarray:
     return reduce(np.minimum, (hashes[step : step + n_windows] for step in range(shape.window - shape.minimiser + 1)))
 
 
+def _runs_of(words: Words, shape: _Shape, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of windows with one key: its text, its first word, its number of words and that key."""
+    word_hashes, (owners, starts) = words.hashes(), words.windows(shape.window)
+    keys = _minimisers(word_hashes, shape)[starts]
+    if len(hot):
+        is_hot = hot[np.searchsorted(hot[:-1], keys)] == keys
+        keys[is_hot] = sequence_hashes(word_hashes, shape.window)[starts[is_hot]]
+    firsts, n_windows = runs(owners, keys)
+    return owners[firsts], starts[firsts], n_windows + shape.window - 1, keys[firsts]
+
+
 def _measure_blocks(shape: _Shape, batches: Batches) -> Batches:
     """The bytes that each minimiser would send if it recurs in a block, and under null all others'."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         words = Words.of(block["text"])
-        owners, starts = words.windows(shape.window)
-        keys = _minimisers(words.hashes(), shape)[starts]
-        firsts, n_windows = runs(owners, keys)
-        sizes = words.bounds[starts[firsts] + n_windows + shape.window - 1] - words.bounds[starts[firsts]]
-        distinct, which, n_runs = np.unique(keys[firsts].view(np.int64), return_inverse=True, return_counts=True)
+        _, starts, n_words, keys = _runs_of(words, shape, hot=np.zeros(0, np.uint64))
+        sizes = words.bounds[starts + n_words] - words.bounds[starts]
+        distinct, which, n_runs = np.unique(keys.view(np.int64), return_inverse=True, return_counts=True)
         n_bytes, recurs = np.bincount(which, sizes).astype(np.int64), n_runs > 2
         yield pa.record_batch(
             {
@@ -133,37 +143,49 @@ def _measure_blocks(shape: _Shape, batches: Batches) -> Batches:
 
 
 def _post_runs(shape: _Shape, hot: np.ndarray, route: Route, batches: Batches) -> Batches:
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        block = block.take(runs(values_of(block, "doc_id"), values_of(block, "checksum"))[0])
-        words = Words.of(block["text"])
-        word_hashes, (owners, starts) = words.hashes(), words.windows(shape.window)
-        keys = _minimisers(word_hashes, shape)[starts]
-        if len(hot):
-            is_hot = hot[np.searchsorted(hot[:-1], keys)] == keys
-            keys[is_hot] = sequence_hashes(word_hashes, shape.window)[starts[is_hot]]
-
-        firsts, n_windows = runs(owners, keys)
-        owners, starts, keys, n_words = owners[firsts], starts[firsts], keys[firsts], n_windows + shape.window - 1
-        doc_ids, phrases = values_of(block, "doc_id")[owners], words.phrases(starts, n_words)
-
-        # Of a run's copies only the earliest need be compared, so a common passage leaves a block once.
-        settled = _follows_earlier(phrases.dictionary_encode().indices.to_numpy(), doc_ids)
-        keys[settled] = doc_ids[settled].view(np.uint64)
-        yield route.post(
-            bucket=mix(keys) % route.n_buckets,
-            doc_id=doc_ids,
-            checksum=values_of(block, "checksum")[owners],
-            start=starts - words.first[owners],
-            n_words=n_words,
-            words=pc.if_else(settled, pa.scalar(b"", pa.large_binary()), phrases),
-        )
-
+    return map(partial(_post_block, shape, hot, route), text_blocks(batches, _BLOCK_BYTES))
+
+
+def _post_block(shape: _Shape, hot: np.ndarray, route: Route, block: pa.RecordBatch) -> pa.RecordBatch:
+    distinct_rows, _ = runs(values_of(block, "doc_id"), values_of(block, "checksum"))
+    block = block.take(distinct_rows)
+    words = Words.of(block["text"])
+    owners, starts, n_words, keys = _runs_of(words, shape, hot)
+    doc_ids = values_of(block, "doc_id")[owners]
+
+    # Of a run's copies only the earliest need be compared, so a common passage leaves a block once.
+    settled = _follows_earlier(words, starts, n_words, keys, doc_ids)
+    keys[settled] = doc_ids[settled].view(np.uint64)
+    buckets = mix(keys) % route.n_buckets
+    order = np.argsort(buckets, kind="stable")
+    return route.post(
+        bucket=buckets[order],
+        doc_id=doc_ids[order],
+        checksum=values_of(block, "checksum")[owners[order]],
+        start=(starts - words.first[owners])[order],
+        n_words=n_words[order],
+        words=words.phrases(starts[order], np.where(settled, 0, n_words)[order]),
+    )
+
+
+def _follows_earlier(
+    words: Words, starts: np.ndarray, n_words: np.ndarray | int, hashes: np.ndarray, doc_ids: np.ndarray
+) -> np.ndarray:
+    """For stretches of words, whether an equal one has a smaller id. Equal stretches must have equal hashes.
+
+    Sorting by hash sets the unique ones aside, and the rest are sorted by their words.
+    """
+    order = np.argsort(hashes)
+    _, n_alike = runs(hashes[order])
+    alike = order[np.repeat(n_alike > 1, n_alike)]
+    phrases = words.phrases(starts[alike], np.broadcast_to(n_words, len(starts))[alike])
+    kinds = pc.rank(phrases, tiebreaker="dense").to_numpy().astype(np.int64)
 
-def _follows_earlier(kinds: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Whether another item of the same kind has a smaller id. Kinds are numbers up to the item count."""
-    earliest = np.full(len(kinds) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, kinds, doc_ids)
-    return doc_ids > earliest[kinds]
+    earliest = np.full(len(alike) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, kinds, doc_ids[alike])
+    follows = np.zeros(len(starts), bool)
+    follows[alike] = doc_ids[alike] > earliest[kinds]
+    return follows
 
 
 def _repeated_spans(shape: _Shape, route: Route, bucket_bytes: int, batches: Batches) -> Batches:
@@ -178,25 +200,14 @@ def _repeated_spans(shape: _Shape, route: Route, bucket_bytes: int, batches: Bat
             yield _spans(records, settled, 0, values_of(records, "n_words")[settled])
 
             owners, starts = words.windows(shape.window)
-            repeated = _repeated_windows(words, starts, values_of(records, "doc_id")[owners], shape.window)
+            hashes = sequence_hashes(words.hashes(), shape.window)[starts]
+            repeated = _follows_earlier(words, starts, shape.window, hashes, values_of(records, "doc_id")[owners])
             firsts, n_windows = runs(owners, repeated)
             lost, n_lost = firsts[repeated[firsts]], n_windows[repeated[firsts]]
             yield _spans(records, owners[lost], starts[lost] - words.first[owners[lost]], n_lost + shape.window - 1)
             undecided = records.filter(np.bincount(owners[~repeated], minlength=records.num_rows) > 0)
 
 
-def _repeated_windows(words: Words, starts: np.ndarray, doc_ids: np.ndarray, width: int) -> np.ndarray:
-    """Sort the windows by hash, which sets the unique ones aside, and the rest by their words."""
-    hashes = sequence_hashes(words.hashes(), width)[starts]
-    order = np.argsort(hashes)
-    _, n_alike = runs(hashes[order])
-    alike = order[np.repeat(n_alike > 1, n_alike)]
-    kinds = pc.rank(words.phrases(starts[alike], np.full(len(alike), width)), tiebreaker="dense").to_numpy()
-    repeated = np.zeros(len(starts), bool)
-    repeated[alike] = _follows_earlier(kinds.astype(np.int64), doc_ids[alike])
-    return repeated
-
-
 def _each_once(records: pa.RecordBatch) -> pa.RecordBatch:
     """Without the further copies of a run that repeated rows have sent."""
     identity = [values_of(records, name) for name in ("doc_id", "checksum", "start")]

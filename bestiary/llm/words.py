@@ -1,5 +1,6 @@
 """The words of a block of texts as flat arrays, so that no step loops over words in Python."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,9 @@ from bestiary.llm.arrays import GOLDEN, bytes_of, mix, offsets_of, ranges, strin
 _SPACE = np.uint8(ord(" "))
 _FIRST_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
+# So many words' working arrays fit a processor's cache.
+_WORDS_AT_ONCE = 32 * 1024
+
 
 @dataclass(frozen=True)
 class Words:
@@ -59,26 +63,38 @@ class Words:
         """Each text as one phrase."""
         return strings_of(self.data, self.bounds[self.first])
 
-    def phrases(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    def phrases(self, starts: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
         """Stretches of words as strings, with a space after each word. They may overlap."""
-        data, bounds = bytes_of(strings_of(self.data, self.bounds).take(ranges(starts, lengths)))
-        return strings_of(data, bounds[offsets_of(lengths)])
+        stretches = self.between(self.bounds[starts], self.bounds[starts + lengths])
+        return pa.array(stretches, pa.large_binary(), size=len(starts))
+
+    def between(self, first_bytes: np.ndarray, end_bytes: np.ndarray) -> Iterator[bytes]:
+        """Stretches of ``data``, one at a time."""
+        return map(self.data.tobytes().__getitem__, map(slice, memoryview(first_bytes), memoryview(end_bytes)))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        starts, sizes = self.bounds[:-1], np.diff(self.bounds)
-        hashes = mix(eight_from[starts] & _FIRST_BYTES[np.minimum(sizes, 8)])
-
-        long = np.flatnonzero(sizes > 8)
-        n_more = (sizes[long] - 1) // 8
-        owner, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
-        more = eight_from[starts[owner] + skipped] & _FIRST_BYTES[np.minimum(sizes[owner] - skipped, 8)]
-        hashes[long] += np.add.reduceat(mix(mix(more) + skipped.astype(np.uint64)), offsets_of(n_more)[:-1])
+        hashes = np.empty(self.first[-1], np.uint64)
+        for start in range(0, len(hashes), _WORDS_AT_ONCE):
+            stop = start + _WORDS_AT_ONCE
+            hashes[start:stop] = _hashes(eight_from, self.bounds[start : stop + 1])
         return hashes
 
 
+def _hashes(eight_from: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    hashes = mix(eight_from[starts] & _FIRST_BYTES[np.minimum(sizes, 8)])
+
+    long = np.flatnonzero(sizes > 8)
+    n_more = (sizes[long] - 1) // 8
+    owner, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
+    more = eight_from[starts[owner] + skipped] & _FIRST_BYTES[np.minimum(sizes[owner] - skipped, 8)]
+    hashes[long] += np.add.reduceat(mix(mix(more) + skipped.astype(np.uint64)), offsets_of(n_more)[:-1])
+    return hashes
+
+
 def sequence_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` words from each word on, as far as that many follow."""
     n_sequences = max(len(word_hashes) - width + 1, 0)
