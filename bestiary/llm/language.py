@@ -17,6 +17,10 @@ MAX_LANGUAGES = 500
 # A long text soon repeats itself more than any dictionary, so it is encoded piece by piece.
 _PIECE_BYTES = 1024
 
+# The encoder seeks no match in an input's last bytes, and stores what it can barely shrink as it is.
+# Without this filler, texts of a few words would tie.
+_FILLER = bytes(32)
+
 # A search thorough enough that sizes tell of the dictionary, not of luck in finding its short words.
 _SEARCH = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 3}
 _TABLES = {"window_log": 19, "hash_log": 17, "chain_log": 17}
@@ -107,5 +111,5 @@ def _encoder(content: bytes) -> zstandard.ZstdCompressor:
 
 def _sizes(letters: bytes, encoders: list[zstandard.ZstdCompressor]) -> list[int]:
     spaced = b" " + letters + b" "
-    pieces = [spaced[start : start + _PIECE_BYTES] for start in range(0, len(spaced), _PIECE_BYTES)]
+    pieces = [spaced[start : start + _PIECE_BYTES] + _FILLER for start in range(0, len(spaced), _PIECE_BYTES)]
     return [sum(map(len, map(encoder.compress, pieces))) for encoder in encoders]

@@ -28,6 +28,11 @@ def test_unseen_texts_get_their_language_whatever_their_case_and_signs(spark, di
     assert all(row.accepted and 0 < row.score <= 1 for row in rows)
 
 
+def test_a_single_word_is_enough(spark, dictionaries):
+    rows = judged(spark, ["Bergung.", "kalu"], dictionaries)
+    assert [(row.lang_pred, row.accepted) for row in rows] == [("bb", True), ("aa", True)]
+
+
 def test_a_long_text_is_judged_whole(spark, dictionaries):
     (row,) = judged(spark, [f"{prose(1, 3000, 'aa')} {prose(2, 60_000, 'bb')}"], dictionaries)
     assert row.lang_pred == "bb"
