@@ -36,20 +36,23 @@ def learn_dictionaries(
     language or without a letter teach nothing, and repeated texts count once.
     """
     rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter("text"))
-    rows = rows.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= samples)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw")).limit(MAX_LANGUAGES + 1).collect()
-    if len(last_draws) > MAX_LANGUAGES:
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the rows name more than {MAX_LANGUAGES} languages")
-    if not last_draws:
+    if not sizes:
         return {}
 
-    last_draw = F.create_map(*[F.lit(value) for row in last_draws for value in row])[F.col("lang")]
-    sample = rows.where(F.col("draw") <= last_draw).withColumn("text", F.trim(_letters("text")))
-    start = F.pmod("draw", F.greatest(F.length("text") - sample_chars + 1, F.lit(1))).cast("int") + 1
-    found = sample.select("lang", "draw", F.explode(words(F.substring("text", start, sample_chars))).alias("word"))
-    counts = found.groupBy("lang", "word").agg(F.count_distinct("draw").alias("n_texts"))
+    # The scan keeps a little over twice the sample, so the commonest language makes no larger task than any other.
+    shares = F.create_map(*[F.lit(part) for lang, n_texts in sizes for part in (lang, 2 * (samples + 32) / n_texts)])
+    drawn = rows.where(F.col("draw") < shares[F.col("lang")]).withColumn("text", F.trim(_letters("text")))
+    start = F.pmod(F.hash("draw"), F.greatest(F.length("text") - sample_chars + 1, F.lit(1))) + 1
+    passages = drawn.withColumn("text", F.substring("text", start, sample_chars)).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    sample = passages.withColumn("place", place).where(F.col("place") <= samples)
+
+    found = sample.select("lang", F.explode(F.array_distinct(words("text"))).alias("word"))
+    counts = found.groupBy("lang", "word").agg(F.count("*").alias("n_texts"))
     listed = F.array_join(F.array_sort(F.collect_list(F.struct("n_texts", "word")))["word"], " ")
     contents = counts.groupBy("lang").agg(F.right(listed, F.lit(dictionary_chars)))
     return {lang: f" {content} ".encode() for lang, content in contents.collect()}
