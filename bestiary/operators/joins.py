@@ -55,10 +55,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def fetch(rows: DataFrame, source: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join narrow rows to a wide source in which rows with one key are copies. ``how`` is inner or left.
 
-    The source is read once, and little more than the wanted rows of it are shuffled. A hot key is
-    sliced as in ``lookup``.
+    The source is read once and shuffled once; ``prefilter`` it if few of its rows are wanted. A hot
+    key is sliced as in ``lookup``.
     """
-    sliced, spread, on = _sliced(rows, prefilter(source, rows.select(key)), [key])
+    sliced, spread, on = _sliced(rows, source, [key])
     return sliced.join(spread.dropDuplicates(on).hint("merge"), on, how).drop("_slice")
 
 
