@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bestiary.llm.urls import canonical_url
 from bestiary.llm.warc import header
-from bestiary.operators.joins import fetch
+from bestiary.operators.joins import fetch, prefilter
 from bestiary.operators.running import greatest_before
 from bestiary.sources.scratch import checkpoint
 
@@ -51,8 +51,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     says_unchanged = F.col("profile").endswith("/server-not-modified") | (F.col("status") == 304)
     is_revisit = (F.col("record_type") == "revisit") & says_unchanged
 
-    content = F.struct(F.xxhash64("payload"), F.crc32("payload"), F.length("payload")).alias("content")
-    described = F.struct("fetched_at", "record_id", content, "payload_digest", "status", headers.alias("headers"))
+    # With the hash, even responses whose ids are null or repeated find their own payloads again.
+    identity = F.struct("fetched_at", "record_id", F.xxhash64("payload").alias("hash")).alias("identity")
+    described = F.struct(identity, "payload_digest", "status", headers.alias("headers"))
     revisit = F.struct("record_id", "url", "refers_to", "payload_digest", headers.alias("headers"))
     events = records.where(is_full | is_revisit).select(
         canonical_url("url").alias("page"),
@@ -61,7 +62,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.when(is_revisit, revisit).alias("revisit"),
     )
     # At one instant revisits sort first, so that they see earlier responses only.
-    order = ["fetched_at", F.col("revisit").isNull(), F.coalesce("revisit.record_id", "response.record_id")]
+    order = ["fetched_at", F.col("revisit").isNull(), F.coalesce("revisit.record_id", "response.identity.record_id")]
     matched = greatest_before(events, "response", "original", order=order, by=["page"]).dropna(subset=["revisit"])
     matched = matched.withColumn("original", F.when(F.col("page").isNotNull(), F.col("original")))
 
@@ -72,22 +73,24 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "revisit.url",
         "fetched_at",
         "outcome",
-        F.col("original.record_id").alias("original_id"),
-        F.col("original.fetched_at").alias("original_at"),
+        F.col("original.identity.record_id").alias("original_id"),
+        F.col("original.identity.fetched_at").alias("original_at"),
         F.when(is_resolved, F.col("original.status")).alias("status"),
         F.when(is_resolved, F.col("merged")).alias("headers"),
-        F.when(is_resolved, F.col("original.content")).alias("content"),
+        "original.identity",
     )
-    return fetch(checkpoint(judged), records.select(content, "payload"), "content", "left").drop("content")
+    judged = checkpoint(judged)
+    resolved = judged.where(is_resolved)
+    restored = fetch(resolved, prefilter(records.select(identity, "payload"), resolved.select("identity")), "identity")
+    return restored.unionByName(judged.where(~is_resolved), allowMissingColumns=True).drop("identity")
 
 
 def _outcome(revisit: Column, original: Column) -> Column:
-    names_another = (revisit["refers_to"] != original["record_id"]) | (
-        revisit["payload_digest"] != original["payload_digest"]
-    )
+    other_record = revisit["refers_to"] != original["identity"]["record_id"]
+    other_payload = revisit["payload_digest"] != original["payload_digest"]
     return (
         F.when(original.isNull(), "no_original")
-        .when(names_another, "other_original")
+        .when(other_record | other_payload, "other_original")
         .when(_validators_agree(original["headers"], revisit["headers"]), RESOLVED)
         .otherwise("validator_mismatch")
     )
