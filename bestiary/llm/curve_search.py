@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bestiary.llm.arrays import Batches, matrix_of, ranges, runs, values_of
 from bestiary.llm.cells import by_cell, cell_bounds, cells, whole_cells
 from bestiary.llm.hilbert import Curve
-from bestiary.llm.vectors import common_dimension, row_products, unit_rows, usable_vectors
+from bestiary.llm.vectors import common_dimension, norm, row_products, unit_rows, usable_vectors
 from bestiary.operators.running import running_sum
 from bestiary.settings import task_count
 from bestiary.sources.scratch import checkpoint, measured_checkpoint
@@ -69,11 +69,8 @@ def nearest_neighbours(
     an empty table gives no rows.
     """
     dimension = common_dimension(embeddings)
-    items, size = measured_checkpoint(
-        _one_per_id(embeddings, dimension),
-        n_rows=F.count("*"),
-        max_norm=F.max(F.aggregate("vector", F.lit(0.0), lambda norm, component: F.hypot(norm, component))),
-    )
+    items = _one_per_id(embeddings, dimension)
+    items, size = measured_checkpoint(items, n_rows=F.count("*"), max_norm=F.max(norm("vector")))
     asking = checkpoint(_one_per_id(queries, dimension))
     trial = _sample(asking, trial_queries)
     if not size["n_rows"] or not trial.num_rows:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from bestiary.llm.arrays import Batches, matrix_of, values_of
 from bestiary.llm.cells import Forest, by_cell, cells, meetings, whole_cells
+from bestiary.llm.cliques import find_cliques, links_within, set_apart
 from bestiary.llm.cross_polytope import CrossPolytope, visits
 from bestiary.llm.vectors import common_dimension, unit_rows, usable_vectors
 from bestiary.operators.components import connected_components
+from bestiary.operators.joins import lookup
 from bestiary.settings import task_count
 from bestiary.sources.scratch import checkpoint, counted_checkpoint
 
@@ -25,6 +27,7 @@ def near_duplicate_vectors(
     miss_rate: float = 1e-4,
     n_probes: int = 4,
     cell_side: int = 256,
+    crowd_size: int = 16,
     seed: int = 0,
 ) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -34,8 +37,10 @@ def near_duplicate_vectors(
     with a far smaller one. ``n_links`` counts the other rows linked directly. The component is the
     smallest id that links reach, and the row with that id is kept.
 
-    Equal vectors are hashed once and carry their number. A pair is counted only where it first meets,
-    so links are added up inside the tasks and never listed.
+    Equal vectors are hashed once and carry their number. Where ``crowd_size`` or more vectors share a
+    bucket, those close enough to their centre are verified against it, which proves all their links
+    with each other at once. Any other pair is counted only where it first meets, so links are added
+    up inside the tasks and never listed.
 
     A vector that is null, zero, has a null or non-finite component or is not of the commonest length
     links with nothing and is kept, as is a row with a null id. Repeated rows each get their result
@@ -48,7 +53,7 @@ def near_duplicate_vectors(
     distinct, n_distinct = counted_checkpoint(distinct.withColumn("member", F.monotonically_increasing_id()))
 
     family = CrossPolytope.design(dimension, n_distinct, threshold, miss_rate, n_probes, seed)
-    found = _verified_links(distinct, family, threshold, cell_side)
+    found = _verified_links(distinct, family, threshold, cell_side, crowd_size)
     links = found.groupBy("member").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select(F.col("member").alias("a"), F.col("root").alias("b")))
     linked = distinct.join(links, "member", "left").join(roots.withColumnRenamed("node", "member"), "member", "left")
@@ -63,7 +68,9 @@ def near_duplicate_vectors(
     return judged.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _verified_links(distinct: DataFrame, family: CrossPolytope, threshold: float, cell_side: int) -> DataFrame:
+def _verified_links(
+    distinct: DataFrame, family: CrossPolytope, threshold: float, cell_side: int, crowd_size: int
+) -> DataFrame:
     """Partial results by ``member``: some of its ``n_links``, and a ``root`` that it is connected with."""
 
     @F.arrow_udf("array<long>")
@@ -72,12 +79,15 @@ def _verified_links(distinct: DataFrame, family: CrossPolytope, threshold: float
         return pa.FixedSizeListArray.from_arrays(keys.ravel(), keys[0].size).cast(pa.list_(pa.int64()))
 
     hashed = checkpoint(distinct.select("member", "n_copies", "vector", keys_of("vector").alias("keys")))
-    visited = hashed.select("member", F.posexplode("keys").alias("visit", "bucket"))
+    each_visit, is_entry = F.posexplode("keys").alias("visit", "bucket"), F.col("visit") % family.n_probes == 0
+    cliques = find_cliques(distinct, hashed.select("member", each_visit).where(is_entry), threshold, crowd_size)
+    marked = lookup(hashed.select("member", "keys"), cliques.drop("n_copies"), ["member"], "left")
+
     # Vectors join only the few rows that share a bucket with another.
-    meeting = cells(visited.where(F.col("visit") % family.n_probes == 0), visited, cell_side)
+    meeting = cells(*set_apart(marked.select("member", "clique", each_visit), is_entry), cell_side)
     loaded = by_cell(meeting.join(hashed.hint("merge"), "member"))
-    verify = partial(_verify, family.n_probes, threshold)
-    return checkpoint(loaded.mapInArrow(verify, "member long, n_links long, root long"))
+    verified = loaded.mapInArrow(partial(_verify, family.n_probes, threshold), "member long, n_links long, root long")
+    return checkpoint(verified.union(links_within(cliques)))
 
 
 def _verify(n_probes: int, threshold: float, batches: Batches) -> Batches:

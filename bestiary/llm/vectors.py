@@ -23,6 +23,11 @@ def _is_usable(vector: str) -> Column:
     return (F.size(F.array_compact(vector)) == F.size(vector)) & (largest > 0) & (largest < float("inf"))
 
 
+def norm(vector: str) -> Column:
+    """The Euclidean length, also of vectors whose squares are too huge or too tiny for a double."""
+    return F.aggregate(vector, F.lit(0.0), lambda length, component: F.hypot(length, component))
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """The rows at length 1, in double precision. Huge and tiny rows are scaled first."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(float)

@@ -1,6 +1,10 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
+from bestiary.llm import embedding_dedup
+from bestiary.llm.cells import by_cell
 from bestiary.llm.cross_polytope import CrossPolytope, rotate
 from bestiary.llm.embedding_dedup import near_duplicate_vectors
 from bestiary.llm.vectors import unit_rows
@@ -15,6 +19,12 @@ def at_cosine(vectors: np.ndarray, cosine: float, random: np.random.Generator) -
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
+def by_all_pairs(vectors: np.ndarray) -> list[tuple]:
+    linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
+    labels = smallest_reachable(len(vectors), np.argwhere(linked).tolist())
+    return [(n, int(linked[n].sum()) - 1, label, n == label) for n, label in enumerate(labels)]
+
+
 def test_one_round_is_the_hadamard_matrix_and_rounds_keep_angles():
     hadamard = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]) / 4
     assert np.allclose(rotate(np.eye(16), np.ones((1, 16))), hadamard)
@@ -43,10 +53,31 @@ def test_links_and_components_equal_those_of_comparing_all_pairs(spark, dimensio
     parts += [crowd, crowd[[0] * 9]]
     vectors = random.permutation(np.vstack(parts)).astype(np.float32)
 
-    linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
-    labels = smallest_reachable(len(vectors), np.argwhere(linked).tolist())
     found = near_duplicate_vectors(vectors_frame(spark, list(enumerate(vectors))), miss_rate=1e-8, cell_side=16)
-    assert_same_rows(found, [(n, int(linked[n].sum()) - 1, label, n == label) for n, label in enumerate(labels)])
+    assert_same_rows(found, by_all_pairs(vectors))
+
+
+def test_crowds_keep_their_links_with_copies_fringes_and_each_other(spark):
+    random = np.random.default_rng(7)
+    centre = unit_rows(random.standard_normal((1, 48)))
+    beside = at_cosine(centre, 0.93, random)
+    rings = [(centre, 150, 0.998), (centre, 40, 0.9875), (centre, 40, 0.953), (beside, 60, 0.99)]
+    parts = [at_cosine(np.repeat(around, size, axis=0), cosine, random) for around, size, cosine in rings]
+    vectors = random.permutation(np.vstack([*parts, parts[0][[0, 0, 1]], 1e200 * parts[0][:2], 1e-200 * parts[0][:2]]))
+    found = near_duplicate_vectors(vectors_frame(spark, list(enumerate(vectors)), "double"), miss_rate=1e-8)
+    assert_same_rows(found, by_all_pairs(vectors))
+
+
+def test_a_third_of_all_rows_in_one_tight_crowd_is_not_compared_in_pairs(spark):
+    random = np.random.default_rng(8)
+    others = unit_rows(random.standard_normal((1001, 64)))
+    vectors = np.vstack([at_cosine(np.repeat(others[:1], 500, axis=0), 0.995, random), others[1:]]).astype(np.float32)
+    with patch.object(embedding_dedup, "by_cell", wraps=by_cell) as sent:
+        found = near_duplicate_vectors(vectors_frame(spark, list(enumerate(vectors))))
+    assert_same_rows(found, [(n, 499, 0, n == 0) if n < 500 else (n, 0, n, True) for n in range(1500)])
+
+    sides = sent.call_args.args[0].groupBy("bucket", "cell").pivot("is_probe", [False, True]).count().fillna(0)
+    assert sum(n_entries * n_probes for _, _, n_entries, n_probes in sides.collect()) < 5 * len(vectors)
 
 
 def test_unusable_rows_stay_alone_and_repeated_rows_link(spark):
