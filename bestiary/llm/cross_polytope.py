@@ -14,10 +14,12 @@ from bestiary.llm.vectors import unit_rows
 
 _ROUNDS = 3
 _MIN_WIDTH = 32
-_BUCKETS_PER_VECTOR = 16
 _VALUES_AT_ONCE = 64 * 1024
 _TRIAL_PAIRS = 2000
 
+# A vector visits up to about a hundred buckets, and each stranger that it meets there has to be shuffled.
+_BUCKETS_PER_VECTOR = 256
+
 
 @dataclass(frozen=True)
 class CrossPolytope:

@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.llm.arrays import Batches, matrix_of, values_of
@@ -13,7 +13,7 @@ from bestiary.llm.cliques import find_cliques, links_within, set_apart
 from bestiary.llm.cross_polytope import CrossPolytope, visits
 from bestiary.llm.vectors import common_dimension, unit_rows, usable_vectors
 from bestiary.operators.components import connected_components
-from bestiary.operators.joins import lookup
+from bestiary.operators.joins import lookup, prefilter
 from bestiary.settings import task_count
 from bestiary.sources.scratch import checkpoint, counted_checkpoint
 
@@ -56,15 +56,16 @@ def near_duplicate_vectors(
     found = _verified_links(distinct, family, threshold, cell_side, crowd_size)
     links = found.groupBy("member").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select(F.col("member").alias("a"), F.col("root").alias("b")))
-    linked = distinct.join(links, "member", "left").join(roots.withColumnRenamed("node", "member"), "member", "left")
+    linked = lookup(distinct, links.join(roots.withColumnRenamed("node", "member"), "member"), ["member"], "left")
+    linked = linked.withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1).where("n_links > 0")
     linked = checkpoint(linked.withColumn("component", F.coalesce("component", "member")))
-    names = checkpoint(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    results = linked.join(names.hint("merge"), "component").select(
-        "vector", (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"), "component_id"
-    )
+    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    results = lookup(linked, names, ["component"]).select("vector", "n_links", "component_id")
 
-    alone = rows.where("vec_id IS NULL OR vector IS NULL").select("vec_id", F.lit(0).cast("long"), "vec_id")
-    judged = rows.dropna().join(results.hint("merge"), "vector").drop("vector").union(alone)
+    judged = lookup(rows.dropna(), results, ["vector"], "left")
+    judged = judged.unionByName(rows.where("vec_id IS NULL OR vector IS NULL"), allowMissingColumns=True).select(
+        "vec_id", F.zeroifnull("n_links").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+    )
     return judged.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
@@ -79,17 +80,24 @@ def _verified_links(
         return pa.FixedSizeListArray.from_arrays(keys.ravel(), keys[0].size).cast(pa.list_(pa.int64()))
 
     hashed = checkpoint(distinct.select("member", "n_copies", "vector", keys_of("vector").alias("keys")))
-    each_visit, is_entry = F.posexplode("keys").alias("visit", "bucket"), F.col("visit") % family.n_probes == 0
-    cliques = find_cliques(distinct, hashed.select("member", each_visit).where(is_entry), threshold, crowd_size)
-    marked = lookup(hashed.select("member", "keys"), cliques.drop("n_copies"), ["member"], "left")
-
-    # Vectors join only the few rows that share a bucket with another.
-    meeting = cells(*set_apart(marked.select("member", "clique", each_visit), is_entry), cell_side)
-    loaded = by_cell(meeting.join(hashed.hint("merge"), "member"))
+    is_entry = F.col("visit") % family.n_probes == 0
+    visited = _in_company(hashed.select("member", F.posexplode("keys").alias("visit", "bucket")), is_entry)
+    cliques = find_cliques(distinct, visited.where(is_entry), threshold, crowd_size)
+    marked = lookup(visited, cliques.drop("n_copies"), ["member"], "left")
+
+    # Only the few vectors that have another to meet are shuffled.
+    meeting = checkpoint(cells(*set_apart(marked, is_entry), cell_side))
+    loaded = by_cell(meeting.join(prefilter(hashed, meeting.select("member")).hint("merge"), "member"))
     verified = loaded.mapInArrow(partial(_verify, family.n_probes, threshold), "member long, n_links long, root long")
     return checkpoint(verified.union(links_within(cliques)))
 
 
+def _in_company(visited: DataFrame, is_entry: Column) -> DataFrame:
+    """The visits to the buckets that hold an entry and get some other visit. Most buckets do not."""
+    counts = visited.groupBy("bucket").agg(F.count("*").alias("n_visits"), F.bool_or(is_entry).alias("has_entry"))
+    return checkpoint(lookup(visited, counts.where("has_entry AND n_visits > 1").select("bucket"), ["bucket"], "semi"))
+
+
 def _verify(n_probes: int, threshold: float, batches: Batches) -> Batches:
     for rows in whole_cells(batches):
         vectors, n_copies = unit_rows(matrix_of(rows, "vector")), values_of(rows, "n_copies")

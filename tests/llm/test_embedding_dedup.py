@@ -8,6 +8,7 @@ from bestiary.llm.cells import by_cell
 from bestiary.llm.cross_polytope import CrossPolytope, rotate
 from bestiary.llm.embedding_dedup import near_duplicate_vectors
 from bestiary.llm.vectors import unit_rows
+from bestiary.settings import BROADCAST_BYTES, ROWS_PER_SLICE, overridden
 from tests.llm.corpus import smallest_reachable, unusable_vectors, vectors_frame
 from tests.llm.frames import with_extras
 from tests.support import assert_same_rows
@@ -80,6 +81,16 @@ def test_a_third_of_all_rows_in_one_tight_crowd_is_not_compared_in_pairs(spark):
     assert sum(n_entries * n_probes for _, _, n_entries, n_probes in sides.collect()) < 5 * len(vectors)
 
 
+def test_hot_copies_and_crowds_need_no_small_side(spark):
+    random = np.random.default_rng(9)
+    others = unit_rows(random.standard_normal((20, 48)))
+    crowd = at_cosine(np.repeat(others[:1], 40, axis=0), 0.987, random)
+    vectors = np.vstack([others, crowd, crowd[[3] * 300]]).astype(np.float32)
+    with overridden(spark, {BROADCAST_BYTES: 0, ROWS_PER_SLICE: 200}):
+        found = near_duplicate_vectors(vectors_frame(spark, list(enumerate(vectors))), miss_rate=1e-8)
+        assert_same_rows(found, by_all_pairs(vectors))
+
+
 def test_unusable_rows_stay_alone_and_repeated_rows_link(spark):
     rows = [(1, [1e200, 0, 0]), (1, [1e200, 0, 0]), (2, [1e-200, 0, 0]), (3, [-1.0, 0, 0]), (None, [1e200, 0, 0])]
     unusable = list(enumerate(unusable_vectors(3) * 2, 10))
