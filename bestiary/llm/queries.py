@@ -13,6 +13,7 @@ from bestiary.llm.ngram_model import score_texts
 from bestiary.llm.packing import pack
 from bestiary.llm.simhash import near_duplicates
 from bestiary.llm.substrings import remove_repeated_passages
+from bestiary.sources.scratch import checkpoint
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +62,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select(
         "doc_id", "source", "lang", recipe.topic().alias("topic"), word_count("text").alias("n_tokens")
     )
-    return mix(docs, F.col("n_tokens"), recipe.marginals(F.col("topic")), token_share=recipe.TOKEN_SHARE)
+    # The mix reads its rows twice, so the texts are reduced to topics and counts first.
+    return mix(checkpoint(docs), F.col("n_tokens"), recipe.marginals(F.col("topic")), token_share=recipe.TOKEN_SHARE)
 
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
