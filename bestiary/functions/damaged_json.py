@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from bestiary.schemas import STRING, struct
+from bestiary.schemas import STRING
 
 # By default, Spark's parser gives up on a string of more than 20 million characters.
 ANY_LENGTH = str(2**31 - 1)
@@ -49,7 +49,7 @@ def _fits(outline: str, data_type: DataType) -> str:
 
 def _object(text: str, outline: str, schema: StructType) -> str:
     if not _checked(schema):
-        return _parse(text, schema)
+        return _open(text, schema)
     values = [
         f"'{field.name}', {_value(f'_level.text.`{field.name}`', f'_level.outline.`{field.name}`', field.dataType)}"
         for field in schema
@@ -95,12 +95,12 @@ def _checked(schema: StructType) -> StructType:
 
 def _open(text: str, container: StructType | ArrayType) -> str:
     """One level of an object or array, with every value as text."""
-    is_array = isinstance(container, ArrayType)
-    return _parse(text, ArrayType(STRING) if is_array else struct(**dict.fromkeys(container.names, STRING)))
-
-
-def _parse(text: str, data_type: DataType) -> str:
-    return f"from_json({text}, '{data_type.json()}', map('maxStringLen', '{ANY_LENGTH}'))"
+    # The schema is DDL: Spark reads one given as JSON only after it has failed to parse it as DDL.
+    if isinstance(container, ArrayType):
+        schema = "array<string>"
+    else:
+        schema = f"struct<{', '.join(f'`{name}`: string' for name in container.names)}>"
+    return f"from_json({text}, '{schema}', map('maxStringLen', '{ANY_LENGTH}'))"
 
 
 def _let(value: str, name: str, body: str) -> str:
