@@ -1,13 +1,14 @@
 """Approximate nearest neighbours along shifted space-filling curves (Liao, Lopez and Leutenegger, ICDE 2001).
 
 Every vector is sorted along each of several Hilbert curves. A query reads a window of neighbouring
-keys on each, and what the windows hold is merged and ranked by its exact inner product. How wide a
-window must be depends on the data, so it is measured against brute force before the search.
+keys on each, and what the windows hold is merged and ranked by its exact inner product. How many
+curves are worth their shuffle, and how wide their windows must be, depends on the data, so both are
+measured against brute force before the search.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,7 @@ from bestiary.llm.hilbert import Curve
 from bestiary.llm.vectors import common_dimension, norm, row_products, unit_rows, usable_vectors
 from bestiary.operators.running import running_sum
 from bestiary.settings import task_count
-from bestiary.sources.scratch import checkpoint, measured_checkpoint
+from bestiary.sources.scratch import checkpoint, counted_checkpoint, measured_checkpoint, shuffles_released, staged
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,12 @@ _TILES_PER_REACH = 2
 _MIN_TILE, _MAX_TILE = 32, 4096
 _QUERIES_AT_ONCE = 256
 
+# Shuffling a vector to its tile costs about as much as this many inner products in a matrix product.
+_PRODUCTS_PER_SHUFFLE = 400
+
+# Any curve tears some neighbours far apart, and the trial may not meet them. Other shifts mend that.
+_MIN_CURVES = 3
+
 
 @dataclass(frozen=True)
 class _Index:
@@ -59,38 +66,52 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. Scores are exact,
     in double precision, and ties go to the smaller id. The curves are fitted on ``fit_sample`` vectors
     and index all. Up to ``trial_queries`` queries are first compared with all rows, and the windows are
-    made just wide enough to hold the share ``recall`` of their true neighbours. Clustered vectors
-    need narrow windows. Vectors without structure need a fixed share of the table, and the search then
-    costs as much as brute force.
+    made just wide enough to hold the share ``recall`` of their true neighbours. Each further curve
+    narrows the windows but shuffles all vectors again, so only as many of the ``n_curves`` are searched
+    as pay for themselves. Clustered vectors need narrow windows. Vectors without structure need a fixed
+    share of the table, and the search then costs as much as brute force.
 
     Rows take no part if their id is null, or their vector is null, zero, has a null or non-finite
     component or is not of the commonest length. Rows with one id count once, with their greatest
     vector. A query gets all candidates if there are fewer than ``k``. Other columns are ignored, and
     an empty table gives no rows.
     """
-    dimension = common_dimension(embeddings)
-    items = _one_per_id(embeddings, dimension)
-    items, size = measured_checkpoint(items, n_rows=F.count("*"), max_norm=F.max(norm("vector")))
-    asking = checkpoint(_one_per_id(queries, dimension))
-    trial = _sample(asking, trial_queries)
-    if not size["n_rows"] or not trial.num_rows:
-        return _ranked(embeddings.sparkSession.createDataFrame([], _FOUND), k)
-
-    sample = _on_sphere(matrix_of(_sample(items, fit_sample), "vector"), size["max_norm"])
-    random = np.random.default_rng(seed)
-    index = _Index([Curve.fit(sample, n_axes, random) for _ in range(n_curves)], size["max_norm"])
-    vectors = items.withColumn("is_probe", F.lit(False)).union(asking.withColumn("is_probe", F.lit(True)))
-    places = _places(vectors, index, size["n_rows"])
-
-    truth = _ranked(items.mapInArrow(partial(_compare_with_all, trial, k), _FOUND), k)
-    reach = max(_needed_reach(places, truth, recall), k + 1)
-    log.info("windows reach %d of %d vectors to either side on %d curves", reach, size["n_rows"], n_curves)
-
-    tiles = _tiles(places, reach, size["n_rows"], n_curves)
+    spark, dimension = embeddings.sparkSession, common_dimension(embeddings)
+    with shuffles_released(spark):
+        items = _one_per_id(embeddings, dimension)
+        items, size = measured_checkpoint(items, n_rows=F.count("*"), max_norm=F.max(norm("vector")))
+        asking, n_queries = counted_checkpoint(_one_per_id(queries, dimension))
+        n_items = size["n_rows"]
+        if not n_items or not n_queries:
+            return _ranked(spark.createDataFrame([], _FOUND), k)
+
+        sample = _on_sphere(matrix_of(_sample(items, fit_sample), "vector"), size["max_norm"])
+        random = np.random.default_rng(seed)
+        index = _Index([Curve.fit(sample, n_axes, random) for _ in range(n_curves)], size["max_norm"])
+        vectors = items.withColumn("is_probe", F.lit(False)).union(asking.withColumn("is_probe", F.lit(True)))
+        places = _places(vectors, index, n_items)
+
+        compared = items.mapInArrow(partial(_compare_with_all, _sample(asking, trial_queries), k), _FOUND)
+        reaches = _needed_reaches(places, _ranked(compared, k), recall, n_curves).clip(min=k + 1)
+        n_searched = cheapest_curve_count(reaches, n_items, n_queries)
+        reach = int(reaches[n_searched - 1])
+        log.info("windows reach %d of %d vectors to either side on %d curves", reach, n_items, n_searched)
+        tiles = _tiles(places.where(F.col("curve") < n_searched), reach, n_items, n_searched)
+
     loaded = tiles.join(vectors.hint("merge"), ["member", "is_probe"])
     return _ranked(by_cell(loaded).mapInArrow(partial(_search_tiles, k), _FOUND), k)
 
 
+def cheapest_curve_count(reaches: Sequence[int], n_items: int, n_queries: int) -> int:
+    """How many curves to search, if windows must have these ``reaches`` on one curve, on two and so on."""
+
+    def cost(n_curves: int) -> int:
+        window = min(2 * int(reaches[n_curves - 1]), n_items)
+        return n_curves * (_PRODUCTS_PER_SHUFFLE * n_items + window * n_queries)
+
+    return min(range(min(_MIN_CURVES, len(reaches)), len(reaches) + 1), key=cost)
+
+
 def _one_per_id(embeddings: DataFrame, dimension: int) -> DataFrame:
     rows = usable_vectors(embeddings, dimension).dropna().withColumnRenamed("vec_id", "member")
     spread = rows.groupBy("member").agg(F.max("vector").alias("vector"))
@@ -111,20 +132,23 @@ def _places(vectors: DataFrame, index: _Index, n_items: int) -> DataFrame:
     """Each vector's ``place`` on each ``curve``: the number of indexed vectors before it."""
     keys = vectors.mapInArrow(partial(_curve_keys, index), "curve long, key long, is_probe boolean, member long")
     # A query stands before the vectors of its own key, where the smallest ids of any copies are.
-    keys = keys.withColumn("counts", (~F.col("is_probe")).cast("long"))
-    counted = running_sum(checkpoint(keys), "counts", "n_so_far", order=["curve", "key", "counts", "member"])
-    place = F.col("n_so_far") - F.col("counts") - F.col("curve") * n_items
-    return checkpoint(counted.select("curve", "is_probe", "member", place.alias("place")))
+    with staged(keys.withColumn("counts", (~F.col("is_probe")).cast("long"))) as stored:
+        counted = running_sum(stored, "counts", "n_so_far", order=["curve", "key", "counts", "member"])
+        place = F.col("n_so_far") - F.col("counts") - F.col("curve") * n_items
+        return checkpoint(counted.select("curve", "is_probe", "member", place.alias("place")))
 
 
-def _needed_reach(places: DataFrame, truth: DataFrame, recall: float) -> int:
-    """How far along its best curve a query must look to see that share of its true neighbours."""
+def _needed_reaches(places: DataFrame, truth: DataFrame, recall: float, n_curves: int) -> np.ndarray:
+    """How far a query must look to see that share of its true neighbours: on one curve, on two and so on."""
     from_query = places.where("is_probe").select("curve", F.col("member").alias("query_id"), F.col("place").alias("at"))
     pairs = checkpoint(from_query.join(F.broadcast(truth), "query_id"))
     items = places.where("NOT is_probe").withColumnRenamed("member", "vec_id")
-    by_pair = items.join(F.broadcast(pairs), ["curve", "vec_id"]).groupBy("query_id", "vec_id")
-    gaps = values_of(by_pair.agg(F.min(F.abs(F.col("place") - F.col("at"))).alias("gap")).toArrow(), "gap")
-    return int(np.quantile(gaps, recall, method="higher")) if len(gaps) else 0
+    met = items.join(F.broadcast(pairs), ["curve", "vec_id"])
+    gaps = met.select("query_id", "vec_id", "curve", F.abs(F.col("place") - F.col("at")).alias("gap")).toArrow()
+    if not gaps.num_rows:
+        return np.zeros(n_curves, np.int64)
+    by_pair = values_of(gaps.sort_by([(name, "ascending") for name in gaps.column_names]), "gap").reshape(-1, n_curves)
+    return np.quantile(np.minimum.accumulate(by_pair, axis=1), recall, axis=0, method="higher")
 
 
 def _tiles(places: DataFrame, reach: int, n_items: int, n_curves: int) -> DataFrame:

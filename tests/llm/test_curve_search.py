@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from bestiary.llm.curve_search import nearest_neighbours
+from bestiary.llm.curve_search import cheapest_curve_count, nearest_neighbours
 from bestiary.llm.hilbert import hilbert_keys
 from tests.llm.corpus import unusable_vectors, vectors_frame
 from tests.llm.frames import with_extras
@@ -51,6 +51,13 @@ def test_queries_outside_the_trial_reach_the_recall_too(spark, caplog, kind):
         assert int(re.search(r"windows reach (\d+)", caplog.text)[1]) < 30
 
 
+def test_further_curves_are_searched_only_if_they_save_more_than_their_shuffle():
+    reaches = [400_000, 100_000, 30_000, 8000, 2000, 500, 480, 470]
+    assert cheapest_curve_count(reaches, n_items=1_000_000, n_queries=100) == 3
+    assert cheapest_curve_count(reaches, n_items=1_000_000, n_queries=1_000_000) == 6
+    assert cheapest_curve_count(reaches[:2], n_items=1_000_000, n_queries=100) == 2
+
+
 def test_ties_go_to_the_smallest_ids_in_a_large_group_of_copies(spark):
     others = np.random.default_rng(2).uniform(-0.4, 0.4, (600, 4))
     table = vectors_frame(spark, [(n, others[n // 2] if n % 2 else [1.0] * 4) for n in range(1200)])
