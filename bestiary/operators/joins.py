@@ -11,7 +11,6 @@ ordinary shuffle and holds less than a thousandth of the work. The result is alw
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,9 @@ MAX_SLICES = 4096
 # What a row takes in a broadcast hash table beyond its values.
 _BYTES_PER_ROW = 64
 
-_BITS_PER_KEY = 3
+# A Bloom filter's block is eight 64-bit words, and a key sets one bit in each word of one block.
+_BLOCK_WORDS = 8
+_KEYS_PER_BLOCK = 32
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -65,17 +66,19 @@ def fetch(rows: DataFrame, source: DataFrame, key: str, how: str = "inner") -> D
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop most rows whose key is not among the ``wanted`` ones, without shuffling them.
 
-    This only saves later work, and an exact join must follow. The keys are broadcast as a Bloom
-    filter of a fixed greatest size, which lets more rows through the fuller it gets.
+    This only saves later work, and an exact join must follow. The keys are counted and broadcast as a
+    blocked Bloom filter of two bytes each. Once that has its greatest size, more keys let more rows through.
     """
     _require_same_types(rows, wanted, wanted.columns)
-    hashed = F.xxhash64(*wanted.columns)
-    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(filter_words(rows.sparkSession)))
-    places = [F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_KEY)]
-    each_bit = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    bits = reduce(lambda some, more: some.bitwiseOR(more), each_bit)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    most_blocks = filter_words(rows.sparkSession) // _BLOCK_WORDS
+    n_blocks = max(min(math.ceil(wanted.count() / _KEYS_PER_BLOCK), most_blocks), 1)
+    hashed, block = F.xxhash64(*wanted.columns), f"pmod(xxhash64(_hash), {n_blocks})"
+    bits = {f"_word{n}": f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BLOCK_WORDS)}
+
+    by_block = wanted.select(hashed.alias("_hash")).groupBy(F.expr(block).alias("_block"))
+    blocks = by_block.agg(*[F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()])
+    is_hit = " AND ".join([f"{block} = _block", *[f"({word} & {bit}) != 0" for word, bit in bits.items()]])
+    return rows.withColumn("_hash", hashed).join(F.broadcast(blocks), F.expr(is_hit), "semi").drop("_hash")
 
 
 def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

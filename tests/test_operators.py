@@ -1,5 +1,6 @@
 """The generic operators against brute force, on their plain paths and on their hot-key paths."""
 
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, product
@@ -74,6 +75,17 @@ def test_a_prefilter_keeps_every_wanted_row_and_few_others_while_it_has_room(spa
     assert kept.where("id < 1000").count() == 1000 and kept.count() <= most_kept
 
 
+def test_a_prefilter_broadcasts_one_row_for_many_keys(spark, capsys):
+    kept = prefilter(spark.range(100_000), spark.range(32_000))
+    assert kept.columns == ["id"] and 32_000 <= len(kept.collect()) < 32_300
+    kept.explain("formatted")
+    assert float(re.search(r"BroadcastQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)[1]) <= 1000
+
+
+def test_a_prefilter_without_wanted_keys_keeps_no_row(spark):
+    assert prefilter(spark.range(100), spark.range(0)).count() == 0
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_fetching_from_a_source_with_copies_equals_joining_its_distinct_rows(either_spark, how):
     rows = either_spark.createDataFrame(SKEWED_ROWS, "key string, a int")
