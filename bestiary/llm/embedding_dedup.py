@@ -15,7 +15,7 @@ from bestiary.llm.vectors import common_dimension, unit_rows, usable_vectors
 from bestiary.operators.components import connected_components
 from bestiary.operators.joins import lookup, prefilter
 from bestiary.settings import task_count
-from bestiary.sources.scratch import checkpoint, counted_checkpoint
+from bestiary.sources.scratch import checkpoint, counted_checkpoint, shuffles_released, staged
 
 _VALUES_AT_ONCE = 2_000_000
 
@@ -50,23 +50,27 @@ def near_duplicate_vectors(
     rows = usable_vectors(embeddings, dimension)
     distinct = rows.dropna().groupBy("vector").agg(F.count("*").alias("n_copies"), F.min("vec_id").alias("first_id"))
     distinct = distinct.repartition(task_count(embeddings.sparkSession), "first_id")
-    distinct, n_distinct = counted_checkpoint(distinct.withColumn("member", F.monotonically_increasing_id()))
+    with shuffles_released(embeddings.sparkSession):
+        distinct, n_distinct = counted_checkpoint(distinct.withColumn("member", F.monotonically_increasing_id()))
+        family = CrossPolytope.design(dimension, n_distinct, threshold, miss_rate, n_probes, seed)
+        results = _linked_vectors(distinct, _verified_links(distinct, family, threshold, cell_side, crowd_size))
 
-    family = CrossPolytope.design(dimension, n_distinct, threshold, miss_rate, n_probes, seed)
-    found = _verified_links(distinct, family, threshold, cell_side, crowd_size)
+    judged = lookup(rows.dropna(), results, ["vector"], "left")
+    judged = judged.unionByName(rows.where("vec_id IS NULL OR vector IS NULL"), allowMissingColumns=True).select(
+        "vec_id", F.zeroifnull("n_links").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+    )
+    return judged.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def _linked_vectors(distinct: DataFrame, found: DataFrame) -> DataFrame:
+    """Each ``vector`` that has a link or a copy, with its ``n_links`` and ``component_id``."""
     links = found.groupBy("member").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select(F.col("member").alias("a"), F.col("root").alias("b")))
     linked = lookup(distinct, links.join(roots.withColumnRenamed("node", "member"), "member"), ["member"], "left")
     linked = linked.withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1).where("n_links > 0")
     linked = checkpoint(linked.withColumn("component", F.coalesce("component", "member")))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    results = lookup(linked, names, ["component"]).select("vector", "n_links", "component_id")
-
-    judged = lookup(rows.dropna(), results, ["vector"], "left")
-    judged = judged.unionByName(rows.where("vec_id IS NULL OR vector IS NULL"), allowMissingColumns=True).select(
-        "vec_id", F.zeroifnull("n_links").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
-    )
-    return judged.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return lookup(linked, names, ["component"]).select("vector", "n_links", "component_id")
 
 
 def _verified_links(
@@ -79,15 +83,17 @@ def _verified_links(
         keys = family.buckets(matrix_of(pa.table({"vector": vectors}), "vector"))
         return pa.FixedSizeListArray.from_arrays(keys.ravel(), keys[0].size).cast(pa.list_(pa.int64()))
 
-    hashed = checkpoint(distinct.select("member", "n_copies", "vector", keys_of("vector").alias("keys")))
+    # The keys outweigh the vectors, so they are dropped early and worked out again for the few that need them.
     is_entry = F.col("visit") % family.n_probes == 0
-    visited = _in_company(hashed.select("member", F.posexplode("keys").alias("visit", "bucket")), is_entry)
+    with staged(distinct.select("member", keys_of("vector").alias("keys"))) as hashed:
+        visited = _in_company(hashed.select("member", F.posexplode("keys").alias("visit", "bucket")), is_entry)
     cliques = find_cliques(distinct, visited.where(is_entry), threshold, crowd_size)
     marked = lookup(visited, cliques.drop("n_copies"), ["member"], "left")
 
     # Only the few vectors that have another to meet are shuffled.
     meeting = checkpoint(cells(*set_apart(marked, is_entry), cell_side))
-    loaded = by_cell(meeting.join(prefilter(hashed, meeting.select("member")).hint("merge"), "member"))
+    visitors = prefilter(distinct.drop("first_id"), meeting.select("member")).withColumn("keys", keys_of("vector"))
+    loaded = by_cell(meeting.join(visitors.hint("merge"), "member"))
     verified = loaded.mapInArrow(partial(_verify, family.n_probes, threshold), "member long, n_links long, root long")
     return checkpoint(verified.union(links_within(cliques)))
 

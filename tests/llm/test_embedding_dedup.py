@@ -101,3 +101,12 @@ def test_unusable_rows_stay_alone_and_repeated_rows_link(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_vectors(vectors_frame(spark, [])).count() == 0
+
+
+def test_a_vector_gets_the_same_keys_in_any_batch():
+    vectors = np.random.default_rng(7).standard_normal((1500, 48)).astype(np.float32)
+    vectors[::2] = np.sign(vectors[::2])
+    family = CrossPolytope.design(48, len(vectors), threshold=0.95, miss_rate=1e-4, n_probes=4, seed=0)
+    together = family.buckets(vectors)
+    for part in (slice(0, 1), slice(3, 10), slice(1, None, 3)):
+        assert (family.buckets(vectors[part].copy()) == together[part]).all()
