@@ -1,8 +1,8 @@
 """Suggest the moves that a creature's document most likely lacks.
 
 This is item-based top-N recommendation (Deshpande and Karypis, ACM TOIS 2004). Each move that a
-creature has votes for the moves that most often come with it, with the share of its own learners
-that also learn them. Votes are whole numbers, so the result does not depend on the order of summing.
+creature has votes for every move that ever comes with it, with the share of its own learners that
+also learn that one. Votes are whole numbers, so the result does not depend on the order of summing.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,47 +11,61 @@ from pyspark.sql import functions as F
 from bestiary.analytics.creatures import move_sets
 from bestiary.analytics.moves import joint_learners, learners
 from bestiary.operators.joins import lookup
+from bestiary.settings import task_count
 from bestiary.sources.scratch import checkpoint, measured_checkpoint
 
 _FULL_VOTE = 1_000_000
 # Imaginary extra learners of each move, which weaken the votes of moves that few creatures have.
 _SHRINKAGE = 5
+# A move's vote on itself. It outweighs all other votes, so no set elects a move that it already has.
+_VETO = -(2**62)
+_MOVES_PER_BLOCK = 32
 
 
-def suggest_moves(typed: DataFrame, k: int = 5, votes_per_move: int = 64) -> DataFrame:
+def suggest_moves(typed: DataFrame, k: int = 5) -> DataFrame:
     """Each creature's k most likely missing moves: ``id``, ``place``, ``move_name`` and ``score``.
 
     The score, from 0 to 1, is the mean vote; ties go to the smaller name, and a move without any
     vote is not suggested. A creature without moves is offered the most common ones, scored by the
-    share of creatures that have them. The work is ``votes_per_move`` rows for each move held,
-    however many different moves there are.
+    share of creatures that have them. Every vote counts. Votes are summed once for each distinct
+    set of moves, and one row carries a move's votes for a whole block of candidates.
     """
     has_moves = F.size("moves") > 0
     creatures, totals = measured_checkpoint(move_sets(typed), n_sets=F.count_if(has_moves))
     sets = creatures.where(has_moves)
-    counts = checkpoint(learners(sets))
-    elected = _elect(sets, _ballots(sets, counts, votes_per_move), k)
+    counts = checkpoint(learners(sets).withColumn("number", F.row_number().over(Window.orderBy("move")) - 1))
+    distinct = checkpoint(sets.groupBy("moves").agg(F.min("id").alias("set_id")))
+    winners = _elect(distinct, _ballots(sets, counts), k)
+    named = winners.join(counts.selectExpr("number", "move AS move_name"), "number")
+    members = checkpoint(sets.join(distinct, "moves").select("id", "set_id"))
+    elected = lookup(members, named, ["set_id"]).select("id", "place", "move_name", "score")
     return elected.unionByName(_most_common(creatures.where(~has_moves), counts, totals["n_sets"], k))
 
 
-def _ballots(sets: DataFrame, counts: DataFrame, votes_per_move: int) -> DataFrame:
-    """Each ``move`` with its ``ballot``: its strongest companions, each a ``move_name`` and a ``vote``."""
+def _ballots(sets: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each ``move`` and ``block`` of candidates that it votes on, with a ``ballot`` of one vote for each of them."""
     both_ways = "inline(array((move_a AS move, move_b AS move_name), (move_b AS move, move_a AS move_name)))"
-    votes = joint_learners(sets).selectExpr("n_both", both_ways).join(counts, "move")
-    votes = votes.selectExpr("move", "move_name", f"ceil(n_both * {_FULL_VOTE} / (n + {_SHRINKAGE})) AS vote")
-    place = F.row_number().over(Window.partitionBy("move").orderBy(F.desc("vote"), "move_name"))
-    strongest = votes.withColumn("place", place).where(F.col("place") <= votes_per_move)
-    return strongest.groupBy("move").agg(F.collect_list(F.struct("move_name", "vote")).alias("ballot"))
+    pairs = joint_learners(sets).selectExpr("n_both", both_ways).join(counts.select("move", "n"), "move")
+    pairs = pairs.join(counts.selectExpr("move AS move_name", "number"), "move_name")
+    votes = pairs.selectExpr("move", "number", f"ceil(n_both * {_FULL_VOTE} / (n + {_SHRINKAGE})) AS vote")
+    votes = votes.union(counts.select("move", "number", F.lit(_VETO)))
+    by_block = votes.groupBy("move", F.expr(f"number DIV {_MOVES_PER_BLOCK}").alias("block"))
+    cast = by_block.agg(F.expr(f"map_from_entries(collect_list((number % {_MOVES_PER_BLOCK}, vote))) AS by_slot"))
+    ballot = F.array(*[F.coalesce(F.try_element_at("by_slot", F.lit(n)), F.lit(0)) for n in range(_MOVES_PER_BLOCK)])
+    return cast.select("move", "block", ballot.alias("ballot"))
 
 
 def _elect(sets: DataFrame, ballots: DataFrame, k: int) -> DataFrame:
-    held = sets.select("id", F.size("moves").alias("n_voters"), F.explode("moves").alias("move"))
-    cast = lookup(held, ballots, ["move"]).select("id", "n_voters", F.inline("ballot"))
-    totals = cast.groupBy("id", "n_voters", "move_name").agg(F.sum("vote").alias("votes"))
-    missing = totals.join(held.selectExpr("id", "move AS move_name"), ["id", "move_name"], "anti")
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("votes"), "move_name"))
+    """Each ``set_id`` with the ``place``, ``number`` and ``score`` of its k best missing moves."""
+    spread = sets.repartition(task_count(sets.sparkSession), "set_id")
+    held = spread.select("set_id", F.size("moves").alias("n_voters"), F.explode("moves").alias("move"))
+    sums = F.array(*[F.sum(F.col("ballot")[slot]) for slot in range(_MOVES_PER_BLOCK)])
+    blocks = lookup(held, ballots, ["move"]).groupBy("set_id", "n_voters", "block").agg(sums.alias("sums"))
+    totals = blocks.selectExpr("set_id", "n_voters", "block", "posexplode(sums) AS (slot, votes)")
+    missing = totals.where("votes > 0").withColumn("number", F.col("block") * _MOVES_PER_BLOCK + F.col("slot"))
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("votes"), "number"))
     score = (F.col("votes") / F.col("n_voters") / _FULL_VOTE).alias("score")
-    return missing.select("id", place.alias("place"), "move_name", score).where(F.col("place") <= k)
+    return missing.select("set_id", place.alias("place"), "number", score).where(F.col("place") <= k)
 
 
 def _most_common(creatures: DataFrame, counts: DataFrame, n_sets: int, k: int) -> DataFrame:

@@ -131,7 +131,7 @@ def test_suggestions_equal_those_of_counting_every_vote_by_hand(any_lake):
         return sorted(votes.items(), key=lambda item: (-item[1], item[0]))[:n]
 
     ballots = {
-        move: strongest({other: -(-n * 10**6 // (own[move] + 5)) for other, n in own.items() if other != move}, 8)
+        move: [(other, -(-n * 10**6 // (own[move] + 5))) for other, n in own.items() if other != move]
         for move, own in together.items()
     }
     expected = []
@@ -139,10 +139,18 @@ def test_suggestions_equal_those_of_counting_every_vote_by_hand(any_lake):
         votes = sum((Counter({name: n for name, n in ballots[move] if name not in moves}) for move in moves), Counter())
         elected = enumerate(strongest(votes, 5), 1)
         expected += [(key, place, name, n / len(moves) / 10**6) for place, (name, n) in elected]
-    suggested = tuples_of(suggest_moves(any_lake.creatures(), votes_per_move=8))
+    suggested = tuples_of(suggest_moves(any_lake.creatures()))
     assert_same_rows([row for row in suggested if row[0] in sets], expected)
 
 
+def test_weak_companions_are_suggested_to_a_creature_that_has_all_the_strong_ones(lake_of):
+    common = [f"common-{n}" for n in range(100)]
+    rows = [creature(1, moves=common), creature(2, moves=common), creature(3, moves=[*common, "rare", "arcane"])]
+    offers = [(1, "arcane", 1 / 8), (2, "rare", 1 / 8)]
+    suggested = suggest_moves(lake_of(typed_creatures=rows).creatures())
+    assert_same_rows(suggested, [(key, *offer) for key in (1, 2) for offer in offers])
+
+
 def test_a_creature_without_moves_is_offered_the_most_common_ones(lake_of):
     rows = [creature(1, moves="abc"), creature(2, moves="cd"), creature(3), creature(4, moves=[None])]
     suggested = suggest_moves(lake_of(typed_creatures=rows).creatures(), k=2).where("id > 2")
