@@ -3,28 +3,35 @@
 Tokens share their weights if their longest seen context has the same length and its count lies
 between the same two powers of two. Orders whose context was never seen get no weight, so the
 mixture is a proper distribution after every context.
+
+The weights are fitted on the exact estimates of all held-out tokens. These grow with the corpus, so
+they stay spread over the tasks and each step is a pass over them. Plain expectation-maximisation
+would take hundreds of passes; Newton's acceleration (Louis, 1982) reaches its fixed point in a few.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import values_of
+from bestiary.llm.arrays import Batches, runs
+from bestiary.sources.scratch import measured_checkpoint
 
-EVENTS = "bucket long, levels long, n_tokens long"
+# ``packed`` is a compressed matrix with a row for each distinct event: its estimates, then its number of tokens.
+EVENTS = "bucket long, packed binary"
 
 _OCTAVES = 64
-
-# To be counted, held-out estimates are rounded to half an octave and kept in one byte per order.
-# That bounds a bucket's distinct events whatever the size of the corpus.
-_LEVELS_PER_OCTAVE = 2
-_LEVEL_OF_ZERO = 255
+_MIN_TASK_BYTES = 1024**2
 
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-7
+# The floating-point error allowed for in a token's log likelihood.
+_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -55,27 +62,23 @@ def estimates(counts: np.ndarray, text_starts: np.ndarray, totals: Totals) -> tu
 
 
 def count_events(buckets: np.ndarray, by_order: np.ndarray) -> pa.RecordBatch:
-    """How many held-out tokens have each combination of bucket and rounded estimates, as ``EVENTS``."""
-    with np.errstate(divide="ignore"):
-        rounded = np.minimum(np.rint(-_LEVELS_PER_OCTAVE * np.log2(by_order)), _LEVEL_OF_ZERO).astype(np.int64)
-    levels = sum(level << 8 * n for n, level in enumerate(rounded))
-    events = pa.table({"bucket": buckets, "levels": levels}).group_by(["bucket", "levels"], use_threads=False)
-    counted = events.aggregate([([], "count_all")]).rename_columns({"count_all": "n_tokens"})
-    return counted.combine_chunks().to_batches()[0]
+    """How many of a block's held-out tokens have each combination of bucket and estimates, as ``EVENTS``."""
+    ranked = np.lexsort([*by_order[1:], buckets])
+    starts, n_tokens = runs(buckets[ranked], *by_order[:, ranked])
+    buckets, by_order = buckets[ranked[starts]], by_order[:, ranked[starts]]
+    rows = []
+    for start, length in zip(*runs(buckets)):
+        bucket, own = int(buckets[start]), slice(start, start + length)
+        matrix = np.column_stack([*by_order[: bucket // _OCTAVES + 1, own], n_tokens[own]])
+        rows.append({"bucket": bucket, "packed": zstandard.compress(matrix.tobytes(), 1)})
+    return pa.RecordBatch.from_pylist(rows)
 
 
 def fit_weights(events: DataFrame, order: int) -> np.ndarray:
     """The weights by bucket and order. A bucket without events takes those of the nearest with some."""
-
-    def fit(table: pa.Table) -> pa.Table:
-        bucket = table["bucket"][0].as_py()
-        table = table.sort_by("levels")
-        levels = values_of(table, "levels")[:, None] >> 8 * np.arange(bucket // _OCTAVES + 1) & 0xFF
-        by_order = np.where(levels == _LEVEL_OF_ZERO, 0, 2.0 ** (-levels / _LEVELS_PER_OCTAVE))
-        return pa.table({"bucket": [bucket], "weights": [maximise_likelihood(by_order, values_of(table, "n_tokens"))]})
-
-    summed = events.groupBy("bucket", "levels").agg(F.sum("n_tokens").alias("n_tokens"))
-    fitted = dict(summed.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>").collect())
+    events, size = measured_checkpoint(events, n_bytes=F.sum(F.length("packed")))
+    events = events.coalesce((size["n_bytes"] or 0) // _MIN_TASK_BYTES + 1)
+    fitted = _converge(events, _first_guesses(events))
 
     weights = np.zeros(((order + 1) * _OCTAVES, order + 1))
     for bucket in range(len(weights)):
@@ -97,3 +100,72 @@ def maximise_likelihood(by_order: np.ndarray, n_tokens: np.ndarray) -> np.ndarra
         if np.abs(weights - before).max() < _TOLERANCE:
             break
     return weights
+
+
+def _first_guesses(events: DataFrame) -> dict[int, np.ndarray]:
+    """Each bucket's weights in its largest block. The optimum is unique, so a good start only saves passes."""
+
+    def guess(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.record_batch({"bucket": [row["bucket"]], "weights": [maximise_likelihood(*_unpack(**row))]})
+
+    largest = events.groupBy("bucket").agg(F.expr("max((length(packed), packed)).packed AS packed"))
+    guesses = largest.mapInArrow(guess, "bucket long, weights array<double>").collect()
+    return {bucket: np.array(weights) for bucket, weights in guesses}
+
+
+def _converge(events: DataFrame, trials: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Step each bucket's weights to their fixed point on all its events. A step that loses likelihood is halved."""
+    fitted, accepted = {}, {}
+    for _ in range(_MAX_ITERATIONS):
+        if not trials:
+            return fitted
+        sums = events.mapInArrow(partial(_expect, trials), "bucket long, likelihood double, shares array<double>")
+        likelihoods, shares = {bucket: np.log(weights).sum() for bucket, weights in trials.items()}, defaultdict(float)
+        for row in sums.collect():
+            likelihoods[row.bucket] += row.likelihood
+            shares[row.bucket] += np.reshape(row.shares, (len(trials[row.bucket]), -1))
+
+        tried, trials = trials, {}
+        for bucket, weights in tried.items():
+            before, to_beat = accepted.get(bucket, (weights, -np.inf))
+            if likelihoods[bucket] < to_beat - _NOISE * shares[bucket].sum():
+                trials[bucket] = (before + weights) / 2
+                continue
+            accepted[bucket] = weights, likelihoods[bucket]
+            growth = _newton_step(weights, shares[bucket])
+            (fitted if np.abs(growth).max() < _TOLERANCE else trials)[bucket] = weights * (1 + growth)
+    raise RuntimeError(f"the mixture weights did not converge in {_MAX_ITERATIONS} passes")
+
+
+def _expect(weights: dict[int, np.ndarray], batches: Batches) -> Batches:
+    """A task's sums by bucket: each token's log likelihood, and the products of every two orders' shares in it."""
+    likelihoods, shares = defaultdict(float), defaultdict(float)
+    for batch in batches:
+        for row in batch.to_pylist():
+            if (bucket := row["bucket"]) in weights:
+                by_order, n_tokens = _unpack(**row)
+                mixed = by_order @ weights[bucket]
+                share = by_order * weights[bucket] / mixed[:, None]
+                likelihoods[bucket] += (n_tokens * np.log(mixed)).sum()
+                shares[bucket] += (share.T * n_tokens) @ share
+    if shares:
+        flat = [matrix.ravel() for matrix in shares.values()]
+        yield pa.record_batch({"bucket": list(shares), "likelihood": list(likelihoods.values()), "shares": flat})
+
+
+def _newton_step(weights: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Each weight's relative change towards its share of the explained tokens. They stay positive and sum to 1."""
+    explained = shares.sum(axis=1) + 1
+    surplus = explained - weights * explained.sum()
+    curvature = shares + np.diag(np.maximum(1 - surplus, 1))
+    free, along = np.linalg.solve(curvature, np.column_stack([surplus, weights])).T
+    growth = free - along * (weights @ free) / (weights @ along)
+    return growth * 0.9 / max(-growth.min(), 0.9)
+
+
+def _unpack(bucket: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A row of ``EVENTS`` as its estimates by event and order, and each event's number of tokens."""
+    matrix = np.frombuffer(zstandard.decompress(packed)).reshape(-1, bucket // _OCTAVES + 2)
+    return matrix[:, :-1], matrix[:, -1]

@@ -1,6 +1,7 @@
 import math
 import random
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -67,6 +68,33 @@ def test_scores_equal_those_of_counting_in_one_place(spark, monkeypatch, setting
     assert np.allclose(fitted[0].sum(axis=1), 1)
 
 
+def test_weights_equal_those_of_expectation_maximisation_on_exact_estimates(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(ngram_model, "fit_weights", lambda *given: fitted.append(fit_weights(*given)) or fitted[0])
+    rows = [(seed, chain(seed, 40)) for seed in range(200)]
+    score_texts(texts_frame(spark, rows), F.lit(True), block_bytes=1000)
+
+    retained, deleted = [], []
+    for doc_id, text in rows:
+        (retained if zlib.crc32(f"deleted:{doc_id}".encode()) % 10 else deleted).extend(trigrams(text))
+    grams = Counter(gram[-n:] for gram in retained for n in (1, 2, 3))
+    contexts = Counter(gram[-n:-1] for gram in retained for n in (1, 2, 3))
+    uniform = 1 / (len({gram[-1] for gram in retained}) + 1)
+    by_bucket = defaultdict(list)
+    for gram in deleted:
+        orders = [n for n in (1, 2, 3) if contexts[gram[-n:-1]]]
+        bucket = 64 * orders[-1] + contexts[gram[-orders[-1] : -1]].bit_length()
+        by_bucket[bucket].append([uniform, *[grams[gram[-n:]] / contexts[gram[-n:-1]] for n in orders]])
+
+    assert len(by_bucket) > 5
+    for bucket, tokens in by_bucket.items():
+        by_order, weights = np.array(tokens), np.ones(len(tokens[0]))
+        for _ in range(5000):
+            explained = (by_order * weights / (by_order @ weights)[:, None]).sum(axis=0) + 1
+            weights = explained / explained.sum()
+        assert fitted[0][bucket, : len(weights)] == pytest.approx(weights, rel=1e-9)
+
+
 def test_longer_contexts_predict_unseen_texts_better(spark):
     docs = texts_frame(spark, [(seed, chain(seed, 100)) for seed in range(300)])
     totals = [
