@@ -8,6 +8,7 @@ so Python's C parser and encoder run over Arrow batches.
 
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,14 +18,31 @@ from bestiary.schemas import STRING
 
 _STRING_OR_INFINITY = re.compile(r'("(?:[^"\\]|\\.)*+")|Infinity')
 
+_PIECE_BYTES = 1024**2
+
 
 def canonical_json(text: Column) -> Column:
-    """The text in the raw table's form. It must be well-formed JSON or null."""
+    """The text in the raw table's form. It must be well-formed JSON or null.
+
+    A Python worker holds the batch that Spark hands it, so write large tables within ``settings.small_batches``.
+    """
     return F.arrow_udf(_rewrite_all, STRING)(text)
 
 
-def _rewrite_all(texts: pa.Array) -> pa.Array:
-    return pa.array([text and _rewrite(text) for text in texts.to_pylist()], pa.string())
+def _rewrite_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts are taken one by one and given back in small pieces, so that no batch is copied as a whole."""
+    for texts in batches:
+        piece, n_bytes = [], 0
+        for scalar in texts:
+            text = scalar.as_py()
+            written = text and _rewrite(text)
+            piece.append(written)
+            n_bytes += len(written or b"")
+            if n_bytes >= _PIECE_BYTES:
+                yield pa.array(piece, pa.string())
+                piece, n_bytes = [], 0
+        if piece:
+            yield pa.array(piece, pa.string())
 
 
 def _rewrite(text: str) -> bytes:

@@ -21,7 +21,7 @@ from bestiary.operators.documents import decode_documents
 from bestiary.operators.joins import prefilter
 from bestiary.operators.pages import listed_names
 from bestiary.schemas import STRING, struct
-from bestiary.settings import rows_per_slice
+from bestiary.settings import rows_per_slice, small_batches
 from bestiary.sources.catalog import Catalog
 from bestiary.sources.http import MAX_REQUESTS
 from bestiary.sources.scratch import checkpoint, measured_checkpoint, staged
@@ -58,7 +58,7 @@ def load_details(listing: Table, catalog: Catalog, destination: Table, *, max_lo
     usable = names.where(is_filled("name"))
     responses = catalog.detail_responses(usable)
 
-    with _logging_failures(_latest_answers(usable, responses)) as answers:
+    with small_batches(listing.spark), _logging_failures(_latest_answers(usable, responses)) as answers:
         documents = first_copies(_found(answers), "n_listed")
         if listed["n_hot_names"]:
             # The few names with very many rows are answered once more, to spread their copies.
@@ -87,7 +87,11 @@ def top_up_details(listing: Table, catalog: Catalog, raw: Table) -> DataFrame:
 
     missing = names.where(F.isnull("action")).select("name")
     responses = prefilter(catalog.detail_responses(missing), missing)
-    with _logging_failures(_latest_answers(missing, responses)) as judged, staged(_with_data(judged)) as answers:
+    with (
+        small_batches(listing.spark),
+        _logging_failures(_latest_answers(missing, responses)) as judged,
+        staged(_with_data(judged)) as answers,
+    ):
         found = F.isnull("problem")
         n_rows = raw.append(answers.where(found).select("data", F.col("name").alias("_requested_name")))
         action = F.when(found, "appended").otherwise("failed").alias("action")
@@ -118,7 +122,11 @@ def load_details_with_retries(
         .when(is_fault(), "gave_up")
         .otherwise("rejected")
     )
-    with _logging_failures(_judged(final, responses)) as logged, staged(_with_data(logged)) as answers:
+    with (
+        small_batches(listing.spark),
+        _logging_failures(_judged(final, responses)) as logged,
+        staged(_with_data(logged)) as answers,
+    ):
         outcomes = checkpoint(answers.select("name", "n_requests", "response_id", outcome.alias("outcome")))
         dead_letters.overwrite(outcomes.where(F.col("outcome") != "landed"), allow_empty=True)
         destination.overwrite(answers.where(landed).select("data"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 from bestiary.functions.urls import COLLECTION_URL, PAGE_SIZE
 from bestiary.operators.documents import document_json
 from bestiary.operators.pages import to_envelopes
+from bestiary.settings import small_batches
 from bestiary.sources.lake import Lake
 from bestiary.sources.scratch import staged
 from bestiary.sources.tables import Table, overwrite_all
@@ -18,7 +19,8 @@ PARENT_TABLE = "creature"
 
 def export_documents(typed: DataFrame, destination: Table) -> int:
     """Write each typed row as a JSON document, in a table that the typed load can read again."""
-    return destination.overwrite(typed.select(document_json(typed).alias("data")), allow_empty=True)
+    with small_batches(typed.sparkSession):
+        return destination.overwrite(typed.select(document_json(typed).alias("data")), allow_empty=True)
 
 
 def export_pages(

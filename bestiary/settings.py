@@ -1,7 +1,7 @@
 """The library's settings, which are read from the Spark session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +46,14 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, Spark hands Python about 2 MB of rows at a time. A longer row still goes whole.
+
+    By default a batch grows with its task to 10,000 rows or 64 MB, in each of an executor's Python workers.
+    """
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * 1024**2})
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change the session's settings for the length of a ``with`` block."""
