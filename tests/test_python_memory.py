@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from bestiary.functions.canonical import _rewrite_all, canonical_json
 from bestiary.operators import documents
 from bestiary.plans import details, queries
+from bestiary.plans.refresh import resumable_refresh
 from bestiary.settings import SHUFFLE_PARTITIONS
+from bestiary.sources.catalog import RecordedCatalog
 from bestiary.sources.lake import Lake
 from bestiary.sources.tables import EmptyLoadError
-from tests.support import assert_same_rows, creature, detail, link, page, write_lake
+from tests.support import assert_same_rows, creature, detail, link, page, stored_rows, write_lake
 
 MB = 1024**2
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -91,3 +93,13 @@ def test_a_failed_load_leaves_the_sessions_batch_size_as_it_was(spark, empty_dir
     with pytest.raises(EmptyLoadError):
         queries.details_job(session, empty_dir)
     assert session.conf.get(BATCH_BYTES, None) == own_size
+
+
+def test_a_restarted_refresh_rewrites_documents_in_small_batches(heavy, largest_batch, lake_of, tmp_path):
+    out = Lake(heavy.spark, str(tmp_path / "out"))
+    only_pages = Lake(heavy.spark, lake_of(page_responses=stored_rows(heavy.folder, "page_responses")).folder)
+    with pytest.raises(EmptyLoadError):
+        resumable_refresh(RecordedCatalog(only_pages), out, "nightly")
+    journal = resumable_refresh(RecordedCatalog(heavy), out, "nightly")
+    assert_same_rows(journal, [("listing", 1, 100), ("details", 2, 100), ("typed", 2, 100)])
+    assert largest_batch() < 3 * MB
