@@ -103,3 +103,9 @@ def test_a_restarted_refresh_rewrites_documents_in_small_batches(heavy, largest_
     journal = resumable_refresh(RecordedCatalog(heavy), out, "nightly")
     assert_same_rows(journal, [("listing", 1, 100), ("details", 2, 100), ("typed", 2, 100)])
     assert largest_batch() < 3 * MB
+
+
+def test_an_audited_refresh_rewrites_documents_in_small_batches(heavy, largest_batch):
+    audit = queries.refresh_page_audit(heavy.spark, heavy.folder)
+    assert_same_rows(audit, [(0, "loaded", 60, 0, 60, 0, 0), (60, "loaded", 40, 0, 40, 0, 0)])
+    assert largest_batch() < 3 * MB
