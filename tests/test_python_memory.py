@@ -11,7 +11,7 @@ from bestiary.functions.canonical import _rewrite_all, canonical_json
 from bestiary.operators import documents
 from bestiary.plans import details, queries
 from bestiary.plans.refresh import resumable_refresh
-from bestiary.settings import SHUFFLE_PARTITIONS
+from bestiary.settings import SHUFFLE_PARTITIONS, overridden
 from bestiary.sources.catalog import RecordedCatalog
 from bestiary.sources.lake import Lake
 from bestiary.sources.tables import EmptyLoadError
@@ -109,3 +109,10 @@ def test_an_audited_refresh_rewrites_documents_in_small_batches(heavy, largest_b
     audit = queries.refresh_page_audit(heavy.spark, heavy.folder)
     assert_same_rows(audit, [(0, "loaded", 60, 0, 60, 0, 0), (60, "loaded", 40, 0, 40, 0, 0)])
     assert largest_batch() < 3 * MB
+
+
+def test_a_refresh_uses_small_batches_also_in_a_session_with_large_ones(heavy, largest_batch):
+    with overridden(heavy.spark, {BATCH_BYTES: "128m"}):
+        typed = queries.catalog_refresh_job(heavy.spark, heavy.folder)
+    assert_same_rows(typed.select("id", "name"), [(document["id"], document["name"]) for document in DOCUMENTS])
+    assert largest_batch() < 3 * MB
