Decode each batch of stream_current_creatures once

Symptom: stream_current_creatures scanned a batch up to three times and decoded its chosen bodies twice.
Evidence: The event log shows the write missing the cached changes and repeating their scan, join and decode; 862,912 rows were read for 239,999 responses.
Fix: upsert can find the touched partitions from narrow keys, so the stream passes its chosen names and no longer caches decoded rows.
Effect: at 1 GB of input CPU 1835 -> 1324 s, shuffle 5.50 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 1.68 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 4060 -> 3295 s, shuffle 25.52 -> 23.79 GB, spill 1.42 -> 0.88 GB, read 26.63 -> 9.46 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 984 -> 984 MB; with hot keys, at 1 GB of input CPU 1681 -> 1304 s, shuffle 4.34 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 1.44 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -44,15 +44,24 @@ def first_arrivals(seen: Table, events: DataFrame, batch_id: int) -> DataFrame:
 
 
 def upsert(
-    table: Table, changes: DataFrame, key: Column, merge: Callable[[DataFrame], DataFrame], batch_id: int
+    table: Table,
+    changes: DataFrame,
+    key: Column,
+    merge: Callable[[DataFrame], DataFrame],
+    batch_id: int,
+    changed_keys: DataFrame | None = None,
 ) -> None:
     """Rewrite the partitions that the changes touch with what ``merge`` makes of their rows and the changes.
 
     The table is partitioned by a hash of the key, which all rows that ``merge`` combines must share.
     A partition's rows name the batch that wrote them, so a replay skips the partitions it has done.
+
+    The changes are read once to find their partitions and once to merge them. If they are costly to
+    compute, pass cheaper rows with the same keys as ``changed_keys``, which then serve the first read.
     """
     part = F.pmod(F.hash(key), F.lit(_part_count(table)))
-    rows, touched = changes, set(changes.agg(F.collect_set(part)).first()[0])
+    keyed = changes if changed_keys is None else changed_keys
+    rows, touched = changes, set(keyed.agg(F.collect_set(part)).first()[0])
     if table.exists():
         stored = table.read().where(F.col(PART).isin(touched))
         touched -= set(stored.where(F.col(_BATCH) >= batch_id).agg(F.collect_set(PART)).first()[0])

@@ -60,8 +60,8 @@ class CurrentCreatures(Stream):
             deletions.append(chosen.where(is_not_found()).select(source), batch_id=batch_id)
             deleted = prefilter(deletions.read(), chosen.select("requested_name")).withColumn("is_gone", F.lit(True))
             found = decode_documents(with_bodies(chosen.where(~is_not_found()), batch), text="body", keep=source)
-            with cached(found.unionByName(deleted, allowMissingColumns=True)) as changes:
-                upsert(self.table, changes, F.col("requested_name"), _live_rows, batch_id)
+            changes = found.unionByName(deleted, allowMissingColumns=True)
+            upsert(self.table, changes, F.col("requested_name"), _live_rows, batch_id, changed_keys=chosen)
 
     def read(self) -> DataFrame:
         """``requested_name``, ``response_id``, ``requested_at`` and the 19 fields of each live name."""

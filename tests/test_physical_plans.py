@@ -14,6 +14,7 @@ from bestiary.reports import queries as reports
 from bestiary.schemas import CREATURE
 from bestiary.settings import BROADCAST_BYTES
 from bestiary.sources.lake import DETAIL_LOG, LISTING, TYPED, Lake
+from bestiary.streaming import queries as streams
 
 
 @pytest.fixture
@@ -140,3 +141,12 @@ def test_only_the_chosen_bodies_are_shuffled(refetched, tmp_path, job):
     shuffled = sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', (tmp_path / "events").read_text())))
     chosen_bytes = 100 * 200 * 64
     assert 0.5 * chosen_bytes < shuffled < 1.5 * chosen_bytes
+
+
+def test_a_batch_of_responses_is_read_once_to_choose_and_once_to_decode(refetched, tmp_path):
+    with event_log(refetched.spark, tmp_path):
+        current = streams.stream_current_creatures(refetched.spark, refetched.folder)
+    n_read = sum(map(int, re.findall(r'"Records Read":(\d+)', (tmp_path / "events").read_text())))
+    assert current.count() == 100
+    # The rest are stored rows and cached choices.
+    assert 2 * 3000 <= n_read < 2.3 * 3000

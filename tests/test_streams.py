@@ -83,6 +83,19 @@ def test_a_late_response_neither_overwrites_nor_revives(deliver, out):
     assert current.read().columns[3:] == DOCUMENT.names
 
 
+@pytest.mark.parametrize("after_writes", [1, 2])
+def test_odd_and_repeated_responses_change_nothing_across_a_crash(deliver, deliver_and_crash, out, after_writes):
+    current = CurrentCreatures(out.table("current"))
+    # The broken bodies are made up for the test.
+    odd = [detail(20 + number, "a", body=body) for number, body in enumerate([None, "", "{}", '{"id":'])]
+    odd += [detail(30, None), detail(31, " "), detail(32, None, 404), detail(33, "a", None)]
+    deliver(current, **{DETAIL_LOG: odd})
+    assert current.read().count() == 0
+    deliver_and_crash(current, after_writes, **{DETAIL_LOG: [detail(1, "a"), detail(2, "b"), *odd] * 2})
+    deliver(current, **{DETAIL_LOG: [detail(3, "b", 404)] * 2})
+    assert_same_rows(current.read().select("requested_name", "id"), [("a", 1)])
+
+
 def test_the_stored_table_holds_one_row_per_live_name_even_if_the_setting_changes(deliver, out):
     current = CurrentCreatures(out.table("current"))
     deliver(current, **{DETAIL_LOG: [detail(number, name) for number, name in enumerate("abc")]})
