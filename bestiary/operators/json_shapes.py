Walk documents by their depth in payload_schema_discovery

Symptom: payload_schema_discovery spent most of its CPU on steps that found nothing, the more so the wider the document.
Evidence: The scan stage took 73 of 74 CPU seconds; the walk ran one aggregate step per bracket, and each step copies all paths found so far.
Fix: Walk ten levels, and go on in longer stretches only while the document has deeper values, so every depth is still covered.
Effect: at 1 GB of input CPU 1190 -> 993 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 113 -> 79 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9006 -> 4317 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 556 -> 228 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1833 -> 1044 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 177 -> 82 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,18 +29,9 @@ def last_key_wins(spark: SparkSession) -> AbstractContextManager[None]:
 
 def value_shapes(text: str) -> Column:
     """``KIND PATH`` for every value below the root, at any depth, found level by level."""
-
-    def descend(walk: Column, _: Column) -> Column:
-        shapes = F.transform(walk["nodes"], lambda node: F.concat_ws(" ", node["kind"], node["path"]))
-        containers = F.filter(walk["nodes"], lambda node: node["kind"].isin("object", "array"))
-        below = F.flatten(F.transform(containers, _children))
-        deeper = F.struct(below.alias("nodes"), F.concat(walk["shapes"], shapes).alias("shapes"))
-        return F.when(F.size(walk["nodes"]) > 0, deeper).otherwise(walk)
-
     top = _members(F.try_parse_json(text), lambda key: key)
     start = F.struct(top.alias("nodes"), F.array().cast("array<string>").alias("shapes"))
-    levels = F.sequence(F.lit(0), F.least(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(_PARSER_DEPTH)))
-    return F.when(is_json_object(text), F.aggregate(levels, start, descend)["shapes"])
+    return F.when(is_json_object(text), _walk_to_end(start))
 
 
 def undeclared_keys(text: str, schema: StructType) -> Column:
@@ -58,6 +49,29 @@ def tally(rows: DataFrame, shapes: Column) -> DataFrame:
     return counts.select(kind_and_path[1].alias("path"), kind_and_path[0].alias("kind"), "n_values", "n_documents")
 
 
+def _walk_to_end(walk: Column, n_levels: int = 10) -> Column:
+    """The ``shapes`` of a walk once it has no ``nodes`` left.
+
+    ``aggregate`` cannot stop early, and even an idle step copies all shapes found so far. So the levels
+    are taken in stretches, and one ten times as long follows only if the document goes deeper.
+    """
+
+    def finish(walked: Column) -> Column:
+        if n_levels >= _PARSER_DEPTH:
+            return walked["shapes"]
+        return F.when(F.size(walked["nodes"]) > 0, _walk_to_end(walked, 10 * n_levels)).otherwise(walked["shapes"])
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(n_levels)), walk, _descend, finish)
+
+
+def _descend(walk: Column, _: Column) -> Column:
+    shapes = F.transform(walk["nodes"], lambda node: F.concat_ws(" ", node["kind"], node["path"]))
+    containers = F.filter(walk["nodes"], lambda node: node["kind"].isin("object", "array"))
+    below = F.flatten(F.transform(containers, _children))
+    deeper = F.struct(below.alias("nodes"), F.concat(walk["shapes"], shapes).alias("shapes"))
+    return F.when(F.size(walk["nodes"]) > 0, deeper).otherwise(walk)
+
+
 def _as(value: Column, data_type: str) -> Column:
     """Null if the variant is of another kind. A ``try_cast`` would throw and catch an exception for that."""
     return F.try_variant_get(value, "$", data_type)

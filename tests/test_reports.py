@@ -6,6 +6,8 @@ from datetime import timedelta
 from itertools import pairwise
 from unicodedata import normalize
 
+from pyspark.sql import functions as F
+
 from bestiary.functions.nested import leaves
 from bestiary.plans.queries import typed_job_quarantine
 from bestiary.reports import queries
@@ -190,6 +192,28 @@ def test_shapes_are_found_at_any_depth_and_under_the_last_of_a_repeated_key(lake
     assert_same_rows(found, [(*shape, 1, 1) for shape in shallow + deep])
 
 
+def test_shapes_are_counted_in_null_odd_and_repeated_rows_of_every_depth(lake_of):
+    # The odd and broken documents are made up for the test.
+    depths = [1, 10, 11, 11, 110, 111]
+    texts = [None, "", "{}", "[1]", "null", '{"d":', *['{"d":' * depth + "{}" + "}" * depth for depth in depths]]
+    lake = lake_of(raw_details=[{"data": text} for text in texts])
+    n_reaching = {level: sum(depth >= level for depth in depths) for level in range(1, 112)}
+    expected = [(".".join("d" * level), "object", n, n) for level, n in n_reaching.items()]
+    assert_same_rows(queries.payload_schema_discovery(lake.spark, lake.folder), expected)
+
+
+def test_the_steps_of_a_walk_follow_the_depth_of_a_document_and_not_its_width(lake_of, monkeypatch):
+    aggregate = F.aggregate
+
+    def short_aggregate(steps, *arguments):
+        return aggregate(F.when(F.size(steps) <= 20, steps).otherwise(F.raise_error("too many steps")), *arguments)
+
+    monkeypatch.setattr(F, "aggregate", short_aggregate)
+    lake = lake_of(raw_details=[{"data": '{"a":[' + ",".join(["{}"] * 500) + "]}"}])
+    found = queries.payload_schema_discovery(lake.spark, lake.folder)
+    assert_same_rows(found, [("a", "array", 1, 1), ("a[]", "object", 500, 1)])
+
+
 def test_drift_is_looked_for_in_fitting_values_of_good_bodies_only(lake_of):
     body = '{"cries":{"old":1},"cries":{"new":null},"forms":[5,"{\\"no\\":1}",{"x":{"y":1}}],"stats":{"no":1}}'
     lake = lake_of(detail_responses=[detail(1, "a", body=body), detail(2, "a", body='{"no":1} more')])
