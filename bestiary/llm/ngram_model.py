@@ -3,10 +3,11 @@
 The model is as large as the corpus, so it is never gathered. The texts are cut into blocks. For
 each order, a block sends its distinct n-grams with their local counts to hash buckets, and every
 bucket adds up the counts and answers each block. However common an n-gram is, a block sends it once.
+A block knows its own counts and is told those of the other blocks, so most long n-grams need no answer.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -33,17 +34,10 @@ _BATCH_BYTES = 32 * 1024**2
 
 _TEXTS = pa.schema({"doc_id": pa.int64(), "lacks_id": pa.int8(), "text": pa.large_binary()})
 _QUESTION = pa.schema(
-    {
-        "bucket": pa.int32(),
-        "block": pa.int32(),
-        "slot": pa.int32(),
-        "gram": pa.uint64(),
-        "role": pa.int8(),
-        "count": pa.int32(),
-    }
+    {"bucket": pa.int32(), "block": pa.int32(), "slot": pa.int32(), "gram": pa.uint64(), "count": pa.int32()}
 )
 _ANSWER = pa.schema(
-    {"bucket": pa.int32(), "order": pa.int8(), "slot": pa.int32(), "count": pa.int64(), "deleted": pa.int64()}
+    {"bucket": pa.int32(), "order": pa.int8(), "slot": pa.int32(), "elsewhere": pa.int64(), "retained": pa.int64()}
 )
 _SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -181,25 +175,26 @@ def _ask(order: int, there: Route, batches: Batches) -> Batches:
             block=np.full(len(grams), address, np.int32),
             slot=np.arange(len(grams), dtype=np.int32),
             gram=grams,
-            role=np.full(len(grams), address % 3, np.int8),
             count=counts.astype(np.int32) * (address % 3 != _UNSEEN),
         )
 
 
 def _answer(order: int, there: Route, back: Route, batches: Batches) -> Batches:
-    """Read each bucket twice, to add up and to answer. In between it stays compressed."""
+    """Add up each bucket and answer it. Only one that exceeds a batch is unpacked twice."""
     for _, parcels in by_address(batches):
         parcels = list(parcels)
-        grams, counts, deleted = _add_up(there.open(parcels, _BATCH_BYTES))
-        n_distinct = {"retained": np.count_nonzero(counts - deleted), "trained": np.count_nonzero(counts)}
-        for questions in there.open(parcels, _BATCH_BYTES):
-            found = np.searchsorted(grams, values_of(questions, "gram"))
+        trained, retained, located = _add_up(partial(there.open, parcels, _BATCH_BYTES))
+        n_distinct = {"retained": np.count_nonzero(retained), "trained": np.count_nonzero(trained)}
+        for questions, found in located:
+            elsewhere = trained[found] - values_of(questions, "count")
+            answered = _worth_answering(elsewhere)
+            blocks = values_of(questions, "block")[answered]
             rows = back.post(
-                bucket=questions["block"],
-                order=np.full(len(found), order, np.int8),
-                slot=questions["slot"],
-                count=counts[found],
-                deleted=deleted[found] * (values_of(questions, "role") == _DELETED),
+                bucket=blocks,
+                order=np.full(len(blocks), order, np.int8),
+                slot=values_of(questions, "slot")[answered],
+                elsewhere=elsewhere[answered],
+                retained=retained[found[answered]] * (blocks % 3 == _DELETED),
             )
             # A bucket's distinct n-grams are reported once, on its first row.
             is_first = np.arange(rows.num_rows) == 0
@@ -208,28 +203,49 @@ def _answer(order: int, there: Route, back: Route, batches: Batches) -> Batches:
             yield rows
 
 
-def _add_up(batches: Batches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct n-grams, with their counts in all training texts and in the deleted ones."""
-    grams, counts, deleted = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
-    for questions in batches:
+def _add_up(read: Callable[[], Batches]) -> tuple[np.ndarray, np.ndarray, Iterable[tuple[pa.RecordBatch, np.ndarray]]]:
+    """The counts of a bucket's distinct n-grams in all training texts and in the retained ones.
+
+    With them comes each batch of questions, and where in the counts its n-grams are.
+    """
+    grams, trained, retained = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+    for n_batches, questions in enumerate(read(), 1):
         more = values_of(questions, "count")
         grams, which = np.unique(np.append(grams, values_of(questions, "gram")), return_inverse=True)
-        counts = np.bincount(which, np.append(counts, more))
-        deleted = np.bincount(which, np.append(deleted, more * (values_of(questions, "role") == _DELETED)))
-    return grams, counts.astype(np.int64), deleted.astype(np.int64)
+        trained = np.bincount(which, np.append(trained, more))
+        retained = np.bincount(which, np.append(retained, more * (values_of(questions, "block") % 3 == _RETAINED)))
+    if n_batches == 1:
+        located = [(questions, which)]
+    else:
+        located = ((batch, np.searchsorted(grams, values_of(batch, "gram"))) for batch in read())
+    return trained.astype(np.int64), retained.astype(np.int64), located
+
+
+def _worth_answering(elsewhere: np.ndarray) -> np.ndarray | slice:
+    """The questions whose n-gram other blocks counted. If most are, all, as slots without gaps compress better."""
+    is_needed = elsewhere > 0
+    # A bucket needs at least one row to report its distinct n-grams on.
+    is_needed[0] = True
+    return slice(None) if is_needed.mean() > 0.5 else np.flatnonzero(is_needed)
 
 
 def _counted_blocks(order: int, batches: Batches, *, with_deleted: bool) -> Iterator[tuple[_Block, np.ndarray]]:
-    """Each block, and by order the count of the n-gram that ends in each of its tokens."""
+    """Each block, and by order the count of the n-gram that ends in each of its tokens.
+
+    Only the blocks of deleted texts are told the counts without those texts.
+    """
     packer = Packer(_ANSWER)
-    for _, parcels in by_address(batches):
+    for address, parcels in by_address(batches):
         block = _Block.unpack(next(parcels))
         counts = np.zeros((order, len(block.tokens)))
         for answers in map(packer.unpack, parcels):
-            found = values_of(answers, "count") - (0 if with_deleted else values_of(answers, "deleted"))
+            found = values_of(answers, "elsewhere" if with_deleted else "retained")
             counts[values_of(answers, "order") - 1, values_of(answers, "slot")] = found
         for n in range(order):
-            counts[n] = counts[n, np.unique(block.grams(n + 1), return_inverse=True)[1]]
+            slots = np.unique(block.grams(n + 1), return_inverse=True)[1]
+            if with_deleted and address % 3 != _UNSEEN:
+                np.add.at(counts[n], slots, 1.0)
+            counts[n] = counts[n].take(slots)
         yield block, counts
 
 

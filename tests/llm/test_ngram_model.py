@@ -4,12 +4,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from bestiary.llm import ngram_model
 from bestiary.llm.interpolation import fit_weights, maximise_likelihood
 from bestiary.llm.ngram_model import score_texts
+from bestiary.llm.parcels import Route
 from tests.llm.corpus import lower_words_of, texts_frame
 from tests.llm.frames import with_extras
 from tests.support import assert_same_rows
@@ -95,6 +97,35 @@ def test_weights_equal_those_of_expectation_maximisation_on_exact_estimates(spar
         assert fitted[0][bucket, : len(weights)] == pytest.approx(weights, rel=1e-9)
 
 
+@pytest.mark.parametrize("texts", [[None, "", " \t"], [None, "a b a", "A  b a", "c"]], ids=["no words", "some words"])
+def test_null_and_repeated_ids_are_scored_whatever_their_texts(spark, monkeypatch, texts):
+    fitted = []
+    monkeypatch.setattr(ngram_model, "fit_weights", lambda *given: fitted.append(fit_weights(*given)) or fitted[0])
+    rows = [(doc_id, text) for doc_id in (None, 1, 1, 2) for text in texts]
+    found = score_texts(texts_frame(spark, rows), F.col("doc_id") == 1)
+    assert_same_rows(found, scores_by_brute_force(rows, texts * 2, fitted[0]))
+
+
+def trigram_questions(texts: list[str], route: Route) -> list[pa.RecordBatch]:
+    """What training texts ask if each is a block of its own."""
+    rows = pa.record_batch({"doc_id": range(len(texts)), "text": texts, "role": [ngram_model._RETAINED] * len(texts)})
+    blocks = pa.concat_batches(list(ngram_model._pack_blocks(1, [rows])))
+    addresses = pa.array(3 * blocks["serial"].to_numpy() + blocks["role"].to_numpy())
+    return list(ngram_model._ask(3, route, [blocks.append_column("address", addresses)]))
+
+
+def test_a_bucket_is_unpacked_once_and_answers_for_shared_n_grams(monkeypatch):
+    there, back = Route(ngram_model._QUESTION, 1), Route(ngram_model._ANSWER, 6)
+    texts = ["same start " + " ".join(f"{own}{number}" for number in range(100)) for own in "xy"]
+    opened, open_parcels = [], Route.open
+    monkeypatch.setattr(Route, "open", lambda route, *given: opened.append(route) or open_parcels(route, *given))
+    (rows,) = ngram_model._answer(3, there, back, trigram_questions(texts, there))
+    assert opened == [there]
+    (answers,) = back.open(rows["parcel"].to_pylist(), 1024**2)
+    # Both blocks hear of their two shared trigrams, and the bucket's first question is always answered.
+    assert answers.num_rows in (4, 5)
+
+
 def test_longer_contexts_predict_unseen_texts_better(spark):
     docs = texts_frame(spark, [(seed, chain(seed, 100)) for seed in range(300)])
     totals = [
